@@ -12,6 +12,11 @@ from marketlens.functions.numbers import ratio
 CRITICAL_Z = 1.96
 
 
+def is_significant(z: Column, critical_z: float = CRITICAL_Z) -> Column:
+    """Whether a z-score is too far from zero to be chance. An undefined one is not."""
+    return F.coalesce(F.abs(z) > critical_z, F.lit(False))
+
+
 class ProportionTest(NamedTuple):
     rate_a: Column
     rate_b: Column
@@ -36,7 +41,7 @@ def proportion_test(
     pooled = ratio(hits_a + hits_b, size_a + size_b)
     error = F.sqrt(pooled * (1 - pooled) * (ratio(F.lit(1), size_a) + ratio(F.lit(1), size_b)))
     z = ratio(rate_a - rate_b, error)
-    return ProportionTest(rate_a, rate_b, error, z, F.coalesce(F.abs(z) > critical_z, F.lit(False)))
+    return ProportionTest(rate_a, rate_b, error, z, is_significant(z, critical_z))
 
 
 class LineFit(NamedTuple):

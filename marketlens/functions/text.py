@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ColumnLike, as_column
 
+# Every kind of ASCII white space other than a single space.
+_IRREGULAR_SPACING = ("  ", "\t", "\n", "\v", "\f", "\r")
+
 
 def normalized(text: ColumnLike) -> Column:
     """The form in which copies of a text are equal.
@@ -12,7 +15,10 @@ def normalized(text: ColumnLike) -> Column:
     Letters are lower-cased, each run of ASCII white space becomes one space and the ends are
     trimmed. Accents, punctuation and no-break spaces still tell texts apart.
     """
-    return F.lower(F.trim(F.regexp_replace(text, r"\s+", " ")))
+    text = as_column(text)
+    # Searching bytes is far cheaper than the regular expression, which few texts need.
+    irregular = F.greatest(*map(text.contains, _IRREGULAR_SPACING))
+    return F.lower(F.trim(F.when(irregular, F.regexp_replace(text, r"\s+", " ")).otherwise(text)))
 
 
 def has_content(text: ColumnLike) -> Column:

@@ -23,12 +23,12 @@ def days(count: int) -> Column:
 
 def elapsed_hours(start: ColumnLike, end: ColumnLike) -> Column:
     """Fractional hours from `start` to `end`; negative if `end` is earlier."""
-    return _elapsed_seconds(start, end) / 3600
+    return _elapsed_microseconds(start, end) / 3600e6
 
 
 def elapsed_days(start: ColumnLike, end: ColumnLike) -> Column:
     """Fractional days from `start` to `end`; negative if `end` is earlier."""
-    return _elapsed_seconds(start, end) / 86400
+    return _elapsed_microseconds(start, end) / 86400e6
 
 
 def day_of(time: ColumnLike) -> Column:
@@ -46,5 +46,6 @@ def month_of(time: ColumnLike) -> Column:
     return F.trunc(day_of(time), "month")
 
 
-def _elapsed_seconds(start: ColumnLike, end: ColumnLike) -> Column:
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")
+def _elapsed_microseconds(start: ColumnLike, end: ColumnLike) -> Column:
+    seconds = (as_column(end) - as_column(start)).cast("decimal(18,6)")
+    return F.rint(seconds.cast("double") * 1e6)

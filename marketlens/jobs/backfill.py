@@ -24,7 +24,8 @@ def event_log_backfill(spark: SparkSession, source: Source, store: str | None =
     lost = _lost_events(*read_tables(spark, source, USERS, PROFILES, DISCOUNTS), log)
     lowest_id = log.agg(F.least(F.min("event_id"), F.lit(0))).scalar()
     numbered = with_position(lost, ["user_id", "event_type"], "position")
-    target.append(EVENTS.name, numbered.withColumn("event_id", lowest_id - F.col("position")), batch)
+    added = numbered.withColumn("event_id", lowest_id - F.col("position"))
+    target.append(EVENTS.name, added, batch)
     return target.read_batch(EVENTS.name, batch).select(*lost.columns, "event_id")
 
 

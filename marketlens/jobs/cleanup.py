@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.duplicates import with_original
 from marketlens.plans.rollups import flag_booked
-from marketlens.plans.rules import STALE_AFTER_DAYS, is_inactive, is_long_on_offer, latest, title_key
+from marketlens.plans.rules import (
+    STALE_AFTER_DAYS,
+    is_inactive,
+    is_long_on_offer,
+    latest,
+    title_key,
+)
 from marketlens.sources.schema import BOOKINGS, LISTINGS
 from marketlens.sources.store import TableStore, open_store
 from marketlens.sources.tables import Source, read_tables
@@ -48,7 +54,7 @@ def with_cleanup_action(
 ) -> DataFrame:
     """Add the first `action` that applies: remove, drop_copy (with `original_id`), archive, keep.
 
-    Inactive listings are removed before copies are judged, so a repost of a withdrawn listing
+    Inactive listings are removed before copies are sought, so a repost of a withdrawn listing
     stays in the catalog.
     """
     live = listings.where(~is_inactive()).select("listing_id", "title", "created_at")

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from marketlens.operators.constraints import conform, first_violation, split_rejects
 from marketlens.sources.schema import IMPORTS, LISTINGS
-from marketlens.sources.store import TableStore, open_store, quarantine_of
+from marketlens.sources.store import TableStore, new_batch, open_store, quarantine_of
 from marketlens.sources.tables import Source, read_tables
 from marketlens.workspace import materialize
 
@@ -16,16 +16,17 @@ _VERSION_COLUMNS = "listing_id long, sent_at timestamp_ntz, import_id long, merg
 
 
 def listing_import_upsert(
-    spark: SparkSession, source: Source, store: str | None = None, batch: str = "feed"
+    spark: SparkSession, source: Source, store: str | None = None, batch: str | None = None
 ) -> DataFrame:
     """Merge the feed into the stored catalog, and return that with each listing's `merge_action`.
 
-    A store without a catalog is first given a copy of the source's. `batch` names the delivery.
+    A store without a catalog is first given a copy of the source's. Name the delivery with
+    `batch` to let a rerun finish exactly the merge that a failed run began.
     """
     listings, feed = read_tables(spark, source, LISTINGS, IMPORTS)
     target = open_store(spark, store)
     target.seed(LISTINGS.name, listings, LISTINGS.key)
-    merge_imports(feed, target, batch)
+    merge_imports(feed, target, batch or new_batch())
     actions = target.read(VERSIONS).select("listing_id", "merge_action")
     catalog = target.read(LISTINGS.name)
     return catalog.join(actions, "listing_id", "left").fillna({"merge_action": "kept"})
@@ -62,6 +63,7 @@ def _changes(valid: DataFrame, catalog: DataFrame, versions: DataFrame) -> DataF
         "listing_id", F.col("view_count").alias("stored_views"), F.lit(True).alias("known")
     )
     known = F.col("known")
+    views = F.when(known, F.col("stored_views")).otherwise(F.col("view_count"))
     return (
         valid.groupBy("listing_id")
         .agg(F.max_by(values, version).alias("newest"))
@@ -69,7 +71,7 @@ def _changes(valid: DataFrame, catalog: DataFrame, versions: DataFrame) -> DataF
         .join(versions.select("listing_id", version.alias("applied")), "listing_id", "left")
         .where(F.isnull("applied") | (version > F.col("applied")))
         .join(stored, "listing_id", "left")
-        .withColumn("view_count", F.when(known, F.col("stored_views")).otherwise(F.col("view_count")))
+        .withColumn("view_count", views)
         .withColumn("merge_action", F.when(known, "updated").otherwise("inserted"))
         .drop("applied", "stored_views", "known")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.jobs.warehouse import without_repeats
-from marketlens.operators.reshape import side_by_side
+from marketlens.operators.reshape import as_rows, stack
 from marketlens.sources.schema import LISTINGS, WAREHOUSE, Table
 from marketlens.sources.store import TableStore, open_store
 from marketlens.sources.tables import Source, read_table
@@ -21,7 +21,7 @@ class LoadStopped(Exception):
 def mirror_tables(
     source: Source,
     store: TableStore,
-    batch: str = "initial",
+    batch: str,
     audit: Callable[[Table, DataFrame], None] | None = None,
 ) -> None:
     """Append the distinct rows of each warehouse table in turn, rejecting and changing nothing.
@@ -52,27 +52,31 @@ def warehouse_load_resume(
         if table.name == stop_in:
             raise LoadStopped(table.name)
 
-    loaded_in_run, counts = {}, []
-    for run, audit in enumerate((stop_midway, None, None), start=1):
+    runs = {"rows_after_stop": stop_midway, "rows_after_resume": None, "rows_after_repeat": None}
+    loaded_in_run, counts = {}, {}
+    for run, (column, audit) in enumerate(runs.items(), start=1):
         # Each run opens the store anew, so it knows only what earlier runs left on disk.
         target = TableStore(spark, root)
         with suppress(LoadStopped):
             mirror_tables(source, target, batch, audit)
-        counts.append(_row_counts(target))
+        counts[column] = _row_counts(target)
         for table in WAREHOUSE:
             if target.has_batch(table.name, batch):
                 loaded_in_run.setdefault(table.name, run)
 
-    return spark.createDataFrame(
-        [
-            (table.name, order, loaded_in_run[table.name], *(run[table.name] for run in counts))
-            for order, table in enumerate(WAREHOUSE, start=1)
-        ],
-        "table_name string, load_order int, loaded_in_run int, "
-        "rows_after_stop long, rows_after_resume long, rows_after_repeat long",
+    rows = (
+        {
+            "table_name": table.name,
+            "load_order": order,
+            "loaded_in_run": loaded_in_run[table.name],
+            **{column: F.lit(counts[column].get(table.name, 0)).cast("long") for column in runs},
+        }
+        for order, table in enumerate(WAREHOUSE, start=1)
     )
+    return as_rows(spark.range(1), rows)
 
 
 def _row_counts(store: TableStore) -> dict[str, int]:
-    counts = (store.read(table.name).agg(F.count("*").alias(table.name)) for table in WAREHOUSE)
-    return side_by_side(*counts).first().asDict()
+    """The number of visible rows in each table that has any."""
+    names = (store.read(table.name).select(F.lit(table.name).alias("name")) for table in WAREHOUSE)
+    return dict(stack(names).groupBy("name").count().collect())

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.jobs.parallel import run_together
-from marketlens.plans import catalog, consistency, duplicates, liquidity, moderation, segments, tracking
+from marketlens.plans import (
+    catalog,
+    consistency,
+    duplicates,
+    liquidity,
+    moderation,
+    segments,
+    tracking,
+)
 from marketlens.sources.schema import WAREHOUSE, Table
 from marketlens.sources.store import TableStore, open_store
 from marketlens.sources.tables import Source, read_table
@@ -59,7 +67,7 @@ def write_report(tables: TableStore, output: TableStore) -> DataFrame:
     spark = tables.spark
     tables.register_views()
     views = {table.name: spark.table(table.name) for table in WAREHOUSE}
-    run_together(spark, lambda query: output.replace(query.__name__, query(spark, views)), _SECTIONS)
+    run_together(spark, lambda plan: output.replace(plan.__name__, plan(spark, views)), _SECTIONS)
     scores = output.read("listing_quality_score")
     output.replace("catalog_problem_summary", catalog.summarize_problems(scores))
     return spark.sql(

@@ -14,10 +14,10 @@ from marketlens.operators.constraints import (
     reason,
     split_rejects,
 )
-from marketlens.operators.joins import lookup
+from marketlens.operators.joins import flag_matches, lookup
 from marketlens.operators.reshape import stack, tally
 from marketlens.sources.schema import TABLES, Table
-from marketlens.sources.store import TableStore, open_store, quarantine_of
+from marketlens.sources.store import TableStore, new_batch, open_store, quarantine_of
 from marketlens.sources.tables import Source, read_table
 from marketlens.workspace import materialize
 
@@ -33,15 +33,16 @@ class NewRows(NamedTuple):
 
 
 def warehouse_load(
-    spark: SparkSession, source: Source, store: str | None = None, batch: str = "initial"
+    spark: SparkSession, source: Source, store: str | None = None, batch: str | None = None
 ) -> DataFrame:
     """Append the eleven tables to a warehouse, parents first, and account for every row read.
 
     A row is quarantined for the first of: a null in a required column, a text that is too long,
     and a foreign key without a loaded parent, so rejections cascade. Values are never changed.
-    `batch` names the extract: loading it again, or after a failure, doubles nothing.
+    Rows that the warehouse already holds count as repeated. Name the extract with `batch` to let
+    a rerun skip the writes that had finished, and report as if it were the first.
     """
-    target = open_store(spark, store)
+    target, batch = open_store(spark, store), batch or new_batch()
     ledgers = run_parents_first(
         spark, lambda table: _load_table(read_table(spark, source, table), table, target, batch)
     )
@@ -56,13 +57,13 @@ def without_repeats(rows: DataFrame, table: Table, stored: DataFrame | None = No
     stored = rows.limit(0) if stored is None else stored
 
     def count(candidates: DataFrame) -> tuple[int, bool]:
-        keys = stack([candidates.select(table.key, F.lit(1).alias("new")), stored.select(table.key)])
+        keys = stack([candidates.withColumn("new", F.lit(1)), stored])
         return keys.agg(F.count("new"), F.count(table.key) == F.count_distinct(table.key)).first()
 
     read, unique = count(rows)
     if unique:
         return NewRows(rows, read, 0)
-    distinct = materialize(rows.subtract(stored))
+    distinct = materialize(rows.distinct().subtract(stored))
     kept, unique = count(distinct)
     if not unique:
         raise KeyConflict(f"{table.name} has differing rows with the same {table.key}")
@@ -73,7 +74,7 @@ def _load_table(raw: DataFrame, table: Table, store: TableStore, batch: str) ->
     """Load one table, and return counters that add up to its line of the report."""
     store.create(table.name, table.struct, table.key)
     new = without_repeats(raw, table, store.read(table.name, before=batch))
-    accepted, rejected = split_rejects(_judge(new.rows, table, store))
+    accepted, rejected = split_rejects(_with_reject_reason(new.rows, table, store))
     quarantine = quarantine_of(table.name)
     store.create(quarantine, rejected.schema)
     store.append(quarantine, rejected, batch)
@@ -93,30 +94,19 @@ def _load_table(raw: DataFrame, table: Table, store: TableStore, batch: str) ->
     ]
 
 
-def _judge(rows: DataFrame, table: Table, store: TableStore) -> DataFrame:
+def _with_reject_reason(rows: DataFrame, table: Table, store: TableStore) -> DataFrame:
     """Add each row's `reject_reason`.
 
     The missing parent keys are found from the key columns alone and written out. They are usually
     few enough for Spark to broadcast, and then the wide rows go from scan to sink unshuffled.
     """
-    judged = rows.withColumn("reject_reason", first_violation(table))
-    if not table.foreign_keys:
-        return judged
-    missing = materialize(
-        stack(
-            rows.select(F.col(field.name).alias("value"))
-            .distinct()
-            .subtract(store.read(field.parent).select(TABLES[field.parent].key))
-            .withColumn("column", F.lit(field.name))
-            for field in table.foreign_keys
-        )
-    )
+    checked = rows.withColumn("reject_reason", first_violation(table))
     for field in table.foreign_keys:
-        orphans = missing.where(F.col("column") == field.name).select(
-            F.col("value").alias(field.name), F.lit(True).alias("_orphan")
-        )
-        verdict = F.coalesce("reject_reason", reason(ORPHAN, field, F.col("_orphan")))
-        judged = lookup(judged, orphans, field.name, table.key).select(
+        parents = store.read(field.parent).select(TABLES[field.parent].key).toDF(field.name)
+        used = flag_matches(rows.select(field.name).distinct(), parents, field.name, "has_parent")
+        missing = materialize(used.where("NOT has_parent"))
+        verdict = F.coalesce("reject_reason", reason(ORPHAN, field, ~F.col("has_parent")))
+        checked = lookup(checked, missing, field.name, table.key).select(
             *table.columns, verdict.alias("reject_reason")
         )
-    return judged
+    return checked

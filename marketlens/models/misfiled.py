@@ -55,7 +55,8 @@ def _with_words(listings: DataFrame) -> DataFrame:
 def _fit(training: DataFrame, hashed_words: int) -> PipelineModel:
     indexer = StringIndexer(inputCol="category_id", outputCol="label").fit(training)
     if not indexer.labels:
-        return PipelineModel([SQLTransformer(statement="SELECT *, NULL AS predicted FROM __THIS__")])
+        no_prediction = SQLTransformer(statement="SELECT *, NULL AS predicted FROM __THIS__")
+        return PipelineModel([no_prediction])
     # The indexer stays out of the saved model, which therefore never sees a category.
     stages = [
         HashingTF(inputCol="words", outputCol="features", numFeatures=hashed_words),

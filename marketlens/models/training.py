@@ -15,14 +15,15 @@ from marketlens.functions.columns import ColumnLike, as_column
 from marketlens.functions.times import days
 from marketlens.plans.rules import latest
 from marketlens.sources.files import Files
-from marketlens.workspace import scratch_folder
+from marketlens.workspace import checkpoint, scratch_folder
 
 logger = logging.getLogger(__name__)
 
 HOLDOUT_DAYS = 28
 
 _HASHED_FEATURES = 512
-_NEWTON_STEPS = 15
+_NEWTON_STEPS = 25
+_LOG_STEP = 0.25
 
 # The ridge penalty is worth this many rows, so a city or category needs about as many to count.
 _PRIOR_ROWS = 50
@@ -60,10 +61,11 @@ def is_held_out(table: DataFrame, time: str) -> Column:
 
 
 def log_features(name: str, quantity: ColumnLike) -> dict[str, Column]:
-    """A heavy-tailed quantity as its logarithm, and a category for when it has none."""
+    """A heavy-tailed quantity as its rounded logarithm, and a category for when it has none."""
     quantity = as_column(quantity).cast("double")
+    logarithm = F.rint(F.log1p(quantity) / _LOG_STEP) * _LOG_STEP
     return {
-        f"log_{name}": F.when(quantity > 0, F.log1p(quantity)).otherwise(0.0),
+        f"log_{name}": F.when(quantity > 0, logarithm).otherwise(0.0),
         f"no_{name}": F.when(quantity.isNull(), "unknown").when(quantity <= 0, "zero"),
     }
 
@@ -71,9 +73,10 @@ def log_features(name: str, quantity: ColumnLike) -> dict[str, Column]:
 def fit_probability(training: DataFrame, features: list[str]) -> PipelineModel:
     """A model that adds the `probability` that the boolean `label` is true.
 
-    It is a logistic regression fitted by Newton steps, which takes a handful of passes over the
-    data. Text and boolean features are categories, and null features are skipped. Without both
-    labels to learn from, the model gives their constant share.
+    It is a logistic regression fitted by Newton steps. Equal examples are first merged into one
+    with a weight, so the data is read once and the steps run over the distinct examples only.
+    Text and boolean features are categories, and null features are skipped. Without both labels
+    to learn from, the model gives their constant share.
     """
     size, positives = training.agg(F.count("*"), F.count_if("label")).first()
     if positives in (0, size):
@@ -84,11 +87,17 @@ def fit_probability(training: DataFrame, features: list[str]) -> PipelineModel:
     regression = GeneralizedLinearRegression(
         family="binomial",
         predictionCol="probability",
+        weightCol="weight",
         regParam=_PRIOR_ROWS / size,
         maxIter=_NEWTON_STEPS,
         tol=1e-2,
     )
-    examples = hasher.transform(training).select("features", F.col("label").cast("double"))
+    # Weights are shares and not counts. Spark starts a heavy example at a probability near its
+    # label, from where the steps can diverge; a light one starts near one half.
+    merged = training.groupBy(*features, F.col("label").cast("double").alias("label")).agg(
+        (F.count("*") / size).alias("weight")
+    )
+    examples = checkpoint(hasher.transform(merged).select("features", "label", "weight"))
     return PipelineModel([hasher, regression.fit(examples)])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.joins import lookup
-from marketlens.workspace import checkpoint
+from marketlens.workspace import materialize
 
 REPLICATES = 10_000
 SEED = 42
@@ -23,7 +23,7 @@ CONFIDENCE = 0.95
 
 # A group of d distinct values gets sqrt(d) / _BLOCK_SCALE blocks, so that neither the number of
 # blocks nor their size grows faster than the square root.
-_BLOCK_SCALE = 8
+_BLOCK_SCALE = 5
 
 # A task draws at most this many replicate-by-value counts at a time.
 _CELLS_PER_DRAW = 2_000_000
@@ -65,7 +65,8 @@ def resample_totals(
     blocks = _value_blocks(units.select(F.col(group).alias("group"), F.col(value).alias("value")))
     group_field = f"group {units.schema[group].dataType.simpleString()}"
     picks = (
-        blocks.select("group", "block", "size", F.xxhash64(F.lit(seed), "group").alias("group_seed"))
+        blocks.select("group", "block", "size")
+        .withColumn("group_seed", F.xxhash64(F.lit(seed), "group"))
         .groupBy("group")
         .applyInPandas(share_among_blocks, f"{group_field}, block long, picks array<long>")
     )
@@ -102,7 +103,7 @@ def percentile_interval(value: str, confidence: float = CONFIDENCE) -> list[Colu
 
 def _value_blocks(units: DataFrame) -> DataFrame:
     """One row per group and block: its sorted `amounts`, their `counts` and the `size` in units."""
-    values = checkpoint(units.dropna().groupBy("group", "value").count())
+    values = materialize(units.dropna().groupBy("group", "value").count())
     layout = values.groupBy("group").agg(
         F.ceil(F.sqrt(F.count("*")) / _BLOCK_SCALE).alias("blocks")
     )

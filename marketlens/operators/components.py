@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.joins import lookup
-from marketlens.workspace import checkpoint
+from marketlens.workspace import materialize
 
 EDGES_PER_BLOCK = 500_000
 
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     renamings = []
     while True:
         blocks = max(1, math.ceil(edges.count() / edges_per_block))
-        renaming = checkpoint(_choose_names(edges, blocks, seed=len(renamings)))
+        renaming = materialize(_choose_names(edges, blocks, seed=len(renamings)))
         if blocks == 1:
             break
         renamings.append(renaming)
@@ -37,13 +37,13 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
 
     # The later renamings are the smaller ones, so composing backwards does the least work.
     for earlier in reversed(renamings):
-        renaming = checkpoint(_rename(earlier, "component", "node", renaming))
+        renaming = materialize(_rename(earlier, "component", "node", renaming))
     return renaming
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpoint(ordered.where("a != b").distinct())
+    return materialize(ordered.where("a != b").distinct())
 
 
 def _rename(rows: DataFrame, column: str, row_id: str, renaming: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def _choose_names(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    def contract_block(block: pd.DataFrame) -> pd.DataFrame:
+    def merge_block(block: pd.DataFrame) -> pd.DataFrame:
         ends = np.concatenate([block["a"], block["b"]])
         priorities = np.concatenate([block["a_priority"], block["b_priority"]])
         _, first_seen, index = np.unique(priorities, return_index=True, return_inverse=True)
@@ -72,9 +72,10 @@ def _choose_names(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
     # Blocks are chosen per edge, so a node with very many edges is spread over all of them.
     block = F.pmod(F.xxhash64(F.lit(seed), "a", "b"), F.lit(blocks))
     return (
-        edges.withColumns({"a_priority": priority("a"), "b_priority": priority("b"), "block": block})
+        edges.withColumns({"a_priority": priority("a"), "b_priority": priority("b")})
+        .withColumn("block", block)
         .groupBy("block")
-        .applyInPandas(contract_block, "node long, component long")
+        .applyInPandas(merge_block, "node long, component long")
         .groupBy("node")
         .agg(F.min_by("component", priority("component")).alias("component"))
     )

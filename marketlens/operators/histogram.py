@@ -24,9 +24,10 @@ def histogram(rows: DataFrame, value: str, bins: int = 10) -> DataFrame:
     # Values are compared with the very edges that are reported, so rounding cannot misplace one.
     edges = F.col("edges")
     starts = F.slice(edges, 1, F.array_size(edges) - 1)
+    bin_no = F.array_size(F.filter(starts, lambda start: start <= F.col(value)))
     counts = (
         rows.select(value, layout.scalar().alias("edges"))
-        .groupBy(F.array_size(F.filter(starts, lambda start: start <= F.col(value))).alias("bin_no"))
+        .groupBy(bin_no.alias("bin_no"))
         .agg(F.count(value).alias("members"))
     )
     return (

@@ -24,8 +24,6 @@ _PROBE_ROWS_PER_SLICE = 100
 # Only the largest keys are sliced. Any other key holds under 0.1% of the rows and is joined whole.
 _MAX_HOT_KEYS = 1000
 
-_SLICE = "_slice"
-
 
 def flag_matches(rows: DataFrame, others: DataFrame, on: str, flag: str) -> DataFrame:
     """Add a `flag`, never null, that says whether `others` has a row with the same `on` value."""
@@ -42,24 +40,36 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    keys = [on] if isinstance(on, str) else list(on)
-    hot = None if _is_small(table) else _find_hot_keys(rows, keys, row_id)
+    keys = _shared_keys(rows, table, on)
+    hot = None if _will_broadcast(table) else _find_hot_keys(rows, keys, row_id)
     if hot is None:
         return rows.join(table, keys, how)
-    return hot.deal(rows, row_id).join(hot.repeat(table), [*keys, _SLICE], how).drop(_SLICE)
+    dealt, repeated = hot.deal(rows, row_id, "_slice"), hot.repeat(table, "_slice")
+    return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
-def with_children(parents: DataFrame, children: DataFrame, on: str, child_id: str) -> DataFrame:
+def with_children(
+    parents: DataFrame, children: DataFrame, on: str, child_id: str, parent_id: str | None = None
+) -> DataFrame:
     """The same rows as `parents.join(children, on, "left")`, where `children` may have hot keys.
 
     Adaptive execution cannot split the right side of a left join. `child_id` must not be null.
+    If the parents can have hot keys as well, `parent_id` tells their rows apart.
     """
-    hot = _find_hot_keys(children.where(F.col(on).isNotNull()), [on], child_id)
+    keys = _shared_keys(parents, children, on)
+    hot = _find_hot_keys(children.where(F.col(on).isNotNull()), keys, child_id)
+    if hot:
+        parents = hot.repeat(parents, "_child_slice")
+        children = hot.deal(children, child_id, "_child_slice")
+        keys.append("_child_slice")
+    if parent_id:
+        joined = lookup(parents, children, keys, parent_id)
+    else:
+        joined = parents.join(children, keys, "left")
     if hot is None:
-        return parents.join(children, on, "left")
-    joined = hot.repeat(parents).join(hot.deal(children, child_id), [on, _SLICE], "left")
+        return joined
     # A hot parent has children, so a slice that received none must not yield a childless row.
-    return joined.where(F.col(child_id).isNotNull() | ~hot.is_hot).drop(_SLICE)
+    return joined.where(F.col(child_id).isNotNull() | ~hot.is_hot).drop("_child_slice")
 
 
 @dataclass(frozen=True)
@@ -67,18 +77,28 @@ class _HotKeys:
     is_hot: Column
     slices: int
 
-    def deal(self, rows: DataFrame, row_id: str) -> DataFrame:
+    def deal(self, rows: DataFrame, row_id: str, name: str) -> DataFrame:
         slice_no = F.pmod(F.hash(row_id), F.lit(self.slices))
-        return rows.withColumn(_SLICE, F.when(self.is_hot, slice_no).otherwise(0))
+        return rows.withColumn(name, F.when(self.is_hot, slice_no).otherwise(0))
 
-    def repeat(self, rows: DataFrame) -> DataFrame:
+    def repeat(self, rows: DataFrame, name: str) -> DataFrame:
         last = F.when(self.is_hot, self.slices - 1).otherwise(0)
-        return rows.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), last)))
+        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), last)))
+
+
+def _shared_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> list[str]:
+    """The key columns. Hot keys are recognized by hash, so both sides must type them alike."""
+    keys = [on] if isinstance(on, str) else list(on)
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"{key} is both {left_types[key]} and {right_types[key]}")
+    return keys
 
 
 def _find_hot_keys(rows: DataFrame, keys: list[str], row_id: str) -> _HotKeys | None:
     """Estimate which keys need slicing. The answer shapes the join and never its result."""
-    if _is_small(rows):
+    if _has_small_inputs(rows):
         return None
     conf = rows.sparkSession.conf
     rows_per_slice = int(conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
@@ -102,7 +122,16 @@ def _find_hot_keys(rows: DataFrame, keys: list[str], row_id: str) -> _HotKeys |
     )
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _will_broadcast(rows: DataFrame) -> bool:
+    return _within_broadcast_limit(rows, [rows._jdf.queryExecution().optimizedPlan()])
+
+
+def _has_small_inputs(rows: DataFrame) -> bool:
+    """Measured at the scans, because the optimizer takes a join to be the product of its sides."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return _within_broadcast_limit(rows, [scans.apply(index) for index in range(scans.size())])
+
+
+def _within_broadcast_limit(rows: DataFrame, plans: list) -> bool:
+    estimate = sum(int(plan.stats().sizeInBytes()) for plan in plans)
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

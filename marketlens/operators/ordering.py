@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ColumnLike
 from marketlens.operators.joins import lookup
-from marketlens.workspace import checkpoint
+from marketlens.workspace import checkpoint, materialize
 
 
 def with_position(rows: DataFrame, order_by: Sequence[ColumnLike], name: str) -> DataFrame:
     """Number the rows from 1, without gaps. `order_by` must tell all rows apart."""
-    # Range bounds come from a sample, so the layout is saved before it is counted and read.
+    # Range bounds come from sampling passes. So the input is saved to spare it being computed
+    # again for each, and the layout is saved so that it cannot change once it has been counted.
     placed = checkpoint(
-        rows.repartitionByRange(*order_by)
+        checkpoint(rows)
+        .repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
@@ -40,12 +42,12 @@ def with_rank(rows: DataFrame, by: Sequence[str], value: str, row_id: str, name:
     placed = with_position(rows, [*by, F.desc(value), row_id], "_position").withColumns(
         {"_group": F.struct(*by), "_tie": F.struct(*by, value)}
     )
-    groups = placed.groupBy("_group").agg(F.min("_position").alias("_group_start"))
-    ties = placed.groupBy("_group", "_tie").agg(F.min("_position").alias("_tie_start"))
-    ranks = lookup(ties, groups, "_group", "_tie").select(
-        "_tie", (F.col("_tie_start") - F.col("_group_start") + 1).alias(name)
-    )
-    return lookup(placed, ranks, "_tie", row_id).select(*rows.columns, name)
+    ranked = placed
+    for key in ("_group", "_tie"):
+        starts = placed.groupBy(key).agg(F.min("_position").alias(f"{key}_start"))
+        ranked = lookup(ranked, materialize(starts), key, row_id)
+    rank = F.col("_tie_start") - F.col("_group_start") + 1
+    return ranked.select(*rows.columns, rank.alias(name))
 
 
 def aggregate_with_median(

@@ -70,7 +70,7 @@ def views_conversion_buckets(spark: SparkSession, source: Source, width: int = 3
 def booking_city_flows(spark: SparkSession, source: Source) -> DataFrame:
     """How local trade is: bookings, cancellations and GMV from buyer's city to listing's city."""
     bookings, users, listings, deals = read_tables(spark, source, BOOKINGS, USERS, LISTINGS, DEALS)
-    homes = users.select(F.col("user_id").alias("buyer_id"), F.col("city_id").alias("buyer_city_id"))
+    homes = users.select("user_id", "city_id").toDF("buyer_id", "buyer_city_id")
     places = listings.select("listing_id", F.col("city_id").alias("listing_city_id"))
     trips = lookup(bookings, homes, "buyer_id", "booking_id", "inner")
     trips = lookup(trips, places, "listing_id", "booking_id", "inner")

@@ -15,7 +15,7 @@ from marketlens.operators.reshape import stack
 from marketlens.plans.rules import is_active, title_key
 from marketlens.sources.schema import LISTINGS
 from marketlens.sources.tables import Source, read_table
-from marketlens.workspace import checkpoint
+from marketlens.workspace import materialize
 
 
 def duplicate_copies(spark: SparkSession, source: Source) -> DataFrame:
@@ -51,9 +51,9 @@ def duplicate_source_groups(spark: SparkSession, source: Source) -> DataFrame:
     if both were edited in turn. Blank text links nothing, and unlinked listings get no row.
     """
     listings = read_table(spark, source, LISTINGS)
-    links = checkpoint(_shared_text_links(listings))
+    links = materialize(_shared_text_links(listings))
     components = connected_components(links.select("node", "other_node"))
-    members = checkpoint(
+    members = materialize(
         lookup(links, components, "node", "listing_id").select(
             "listing_id", "seller_id", "created_at", F.coalesce("component", "node").alias("group")
         )
@@ -74,7 +74,7 @@ def _shared_text_links(listings: DataFrame) -> DataFrame:
     A shared text is a single node, named after its lowest listing id. A template with millions of
     copies therefore adds no pairs, and only listings that bridge two texts become edges.
     """
-    texts = checkpoint(
+    texts = materialize(
         stack(
             listings.where(has_content(field)).select(
                 "listing_id",

@@ -32,10 +32,14 @@ def listing_deal_fact(spark: SparkSession, source: Source) -> DataFrame:
     trades = with_children(bookings, deals, "booking_id", "deal_id").withColumn(
         "trade_id", F.xxhash64("booking_id", "deal_id")
     )
-    promoted = with_children(
-        _with_country_and_city(listings, users, cities), promotions, "listing_id", "promo_id"
+    placed = _with_country_and_city(listings, users, cities).select(
+        "listing_id", "country", "city_name"
     )
-    return with_children(promoted, trades, "listing_id", "trade_id").select(
+    chain = with_children(placed, promotions, "listing_id", "promo_id")
+    chain = with_children(chain, trades, "listing_id", "trade_id", parent_id="promo_id")
+    # The listing's texts are most of the bytes. They join last, so they are shuffled only once.
+    chain = chain.withColumn("row_id", F.xxhash64("listing_id", "promo_id", "trade_id"))
+    return lookup(chain, listings, "listing_id", "row_id").select(
         *LISTINGS.columns,
         "booking_id",
         "buyer_id",

@@ -27,7 +27,9 @@ def city_liquidity(spark: SparkSession, source: Source) -> DataFrame:
     )
     residents = users.groupBy("city_id").agg(F.count("*").alias("users"))
     closed = deals_with_listing(listings, bookings, deals).select("city_id", "days", "deal_id")
-    sales = aggregate_with_median(closed, ["city_id"], "days", "deal_id", F.count("*").alias("deals"))
+    sales = aggregate_with_median(
+        closed, ["city_id"], "days", "deal_id", F.count("*").alias("deals")
+    )
     return (
         cities.join(residents, "city_id", "left")
         .join(_supply_per_city(listings), "city_id", "left")

@@ -148,8 +148,8 @@ def bootstrap_histogram(
     interval = resampled.agg(F.struct(*percentile_interval("difference"))).scalar()
     return (
         histogram(resampled, "difference", bins)
-        .withColumn("interval", interval)
-        .select("bin_no", "bin_start", "bin_end", F.col("members").alias("replicates"), "interval.*")
+        .withColumns({"replicates": F.col("members"), "interval": interval})
+        .select("bin_no", "bin_start", "bin_end", "replicates", "interval.*")
     )
 
 

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution size the partitions of cached micro-batches too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Loads and micro-batches repeat more plans than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs several JVM round trips each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

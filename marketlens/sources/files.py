@@ -11,7 +11,9 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str):
         self._root = root
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path, self._paths_of = hadoop.Path, hadoop.FileUtil.stat2Paths
+        self._as_sequence = spark._jvm.scala.Predef.genericWrapArray
         self._system = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -22,8 +24,9 @@ class Files:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
-        entries = self._system.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # The paths leave the JVM as one string; fetching each would cost a round trip.
+        paths = self._as_sequence(self._paths_of(self._system.listStatus(self._path(folder))))
+        return sorted(path.rpartition("/")[2] for path in paths.mkString("\n").splitlines())
 
     def touch(self, path: str) -> None:
         """Create an empty file, which must not exist yet."""

@@ -27,6 +27,8 @@ from marketlens.workspace import scratch_folder
 # Sees the written rows before they become visible, and raises to keep them hidden.
 Audit = Callable[[DataFrame], None]
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 _APPEND, _UPSERT, _REPLACE = "append", "upsert", "replace"
 
 
@@ -58,7 +60,7 @@ class TableStore:
         return [name for name in self._files.list_names("") if name in self]
 
     def create(self, name: str, schema: StructType, key: str | None = None) -> None:
-        """Declare a table unless it exists. Only a table with a `key` takes upserts."""
+        """Declare a table unless it exists. Upserts need a `key`, which is never null."""
         if name not in self:
             definition = {"schema": schema.toNullable().jsonValue(), "key": key}
             self._files.write_text(f"{name}/_table.json", json.dumps(definition))
@@ -85,7 +87,11 @@ class TableStore:
             raise ValueError(f"table {name} has no key")
         self._write(name, rows, _UPSERT, batch)
         if sum(commit.mode == _UPSERT for commit in self._live(name)) >= self._compact_after:
-            self.replace(name, self.read(name))
+            self.compact(name)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table in one piece, so that readers have nothing to merge."""
+        self.replace(name, self.read(name))
 
     def replace(
         self,
@@ -100,22 +106,20 @@ class TableStore:
         self._write(name, rows, _REPLACE, batch or new_batch(), audit, partition_by)
 
     def read(
-        self, name: str, before: str | None = None, matching: DataFrame | None = None
+        self, name: str, before: str | None = None, narrow: RowFilter | None = None
     ) -> DataFrame:
         """A snapshot of a table, which later writes do not change.
 
         `before` gives the table as it was before that batch, so that a retried batch sees what
-        its first attempt saw. `matching` keeps the rows that agree with one of its rows on its
-        columns, which must be ones that an upsert never changes.
+        its first attempt saw. `narrow` filters the rows before upserts are merged in, and so may
+        look only at columns that an upsert never changes.
         """
         schema, key = self._definition(name)
         live = self._live(name, before)
 
         def scan(commits: list[_Commit], columns: StructType) -> DataFrame:
             rows = self._scan(name, commits, columns)
-            if matching is None:
-                return rows
-            return rows.join(matching.distinct(), matching.columns, "semi").select(rows.columns)
+            return narrow(rows).select(rows.columns) if narrow else rows
 
         base = scan([commit for commit in live if commit.mode != _UPSERT], schema)
         upserts = [commit for commit in live if commit.mode == _UPSERT]
@@ -125,9 +129,7 @@ class TableStore:
         # A key has at most one row per upsert, so the window's groups are small.
         age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_commit")))
         newest = changes.withColumn("_age", age).where("_age = 1").select(schema.names)
-        changed = changes.select(F.col(key).alias("_changed"))
-        untouched = base.join(changed, F.col(key).eqNullSafe(F.col("_changed")), "left_anti")
-        return untouched.unionByName(newest)
+        return base.join(changes, key, "left_anti").select(schema.names).unionByName(newest)
 
     def read_batch(self, name: str, batch: str) -> DataFrame:
         """The rows that one batch wrote."""

@@ -1,5 +1,6 @@
 """Reading the input tables of a query."""
 
+from pathlib import Path
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +14,15 @@ class NamedTables(Protocol):
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
 
-# Where a query reads from. A string is a folder that holds `<table>.parquet` for each table.
-Source = str | NamedTables
+# Where a query reads from. A path is a folder that holds `<table>.parquet` for each table.
+Source = str | Path | NamedTables
 
 
 def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
-    """The declared columns of one table. The schema is given, so no job runs to infer it."""
-    if isinstance(source, str):
+    """One table with its declared columns and types. No job runs to infer a schema."""
+    if isinstance(source, str | Path):
         return spark.read.schema(table.struct).parquet(f"{source}/{table.name}.parquet")
-    return source[table.name].select(table.columns)
+    return source[table.name].select(table.columns).to(table.struct)
 
 
 def read_tables(spark: SparkSession, source: Source, *tables: Table) -> list[DataFrame]:

@@ -8,7 +8,7 @@ from marketlens.operators.constraints import first_violation, split_rejects
 from marketlens.sources.schema import EVENTS
 from marketlens.sources.store import TableStore, open_store, quarantine_of
 from marketlens.sources.tables import Source
-from marketlens.streaming.job import StreamJob, cached, within_span
+from marketlens.streaming.job import StreamJob, cached, sharing_id
 
 LOG = EVENTS.name
 QUARANTINE = quarantine_of(LOG)
@@ -30,9 +30,9 @@ class ClickstreamIngest(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         with cached(rows.distinct()) as events:
-            span = within_span(events, "event_id")
+            same_id = sharing_id(events, "event_id")
             for table, arrived in zip((LOG, QUARANTINE), split_rejects(events)):
-                seen = self.store.read(table, matching=arrived.select("event_id")).where(span)
+                seen = self.store.read(table, narrow=same_id)
                 self.store.append(table, arrived.join(seen, "event_id", "left_anti"), batch)
 
     def result(self) -> DataFrame:

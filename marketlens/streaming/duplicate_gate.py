@@ -11,7 +11,7 @@ from marketlens.operators.reshape import stack
 from marketlens.sources.schema import IMPORTS, LISTINGS
 from marketlens.sources.store import TableStore, open_store
 from marketlens.sources.tables import Source, read_table
-from marketlens.streaming.job import StreamJob, cached
+from marketlens.streaming.job import StreamJob, cached, sharing_key
 
 VERDICTS = "duplicate_gate_verdicts"
 _OWNERS = "duplicate_gate_title_owners"
@@ -22,7 +22,7 @@ _VERDICT_COLUMNS = (
 
 
 class DuplicateGate(StreamJob):
-    """Judges each submission of a new listing: `accepted`, `catalog_copy` or `import_copy`.
+    """Marks each submission of a new listing as `accepted`, `catalog_copy` or `import_copy`.
 
     Every title has one stored owner: its first catalog listing, or else its earliest submission.
     When an even earlier submission arrives late, it takes the title over, and only that title's
@@ -56,10 +56,10 @@ class DuplicateGate(StreamJob):
             cached(self._title_owners(submissions, batch)) as owners,
         ):
             changed = owners.where(~F.col("owner").eqNullSafe(F.col("former_owner")))
-            taken_over = changed.where(F.col("former_owner").isNotNull()).select("title_key")
-            to_revise = self.store.read(VERDICTS, matching=taken_over).select(submissions.columns)
-            to_judge = to_revise.unionByName(submissions).distinct()
-            self.store.upsert(VERDICTS, _with_verdict(to_judge, owners), batch)
+            taken_over = changed.where(F.col("former_owner").isNotNull())
+            to_revise = self.store.read(VERDICTS, narrow=sharing_key(taken_over, "title_key"))
+            to_decide = to_revise.select(submissions.columns).unionByName(submissions).distinct()
+            self.store.upsert(VERDICTS, _with_verdict(to_decide, owners), batch)
             self.store.upsert(_OWNERS, changed.select("title_key", "owner.*"), batch)
 
     def result(self) -> DataFrame:
@@ -68,10 +68,11 @@ class DuplicateGate(StreamJob):
     def _without_edits(self, imports: DataFrame) -> DataFrame:
         # Narrowing the catalog to the batch first keeps it from being shuffled for the anti join.
         edited = self._catalog_ids.join(imports.select("listing_id").distinct(), "listing_id")
-        return imports.join(edited, "listing_id", "left_anti")
+        return lookup(imports, edited, "listing_id", "import_id", "left_anti")
 
     def _title_owners(self, submissions: DataFrame, batch: str) -> DataFrame:
-        stored = self.store.read(_OWNERS, before=batch, matching=submissions.select("title_key"))
+        same_title = sharing_key(submissions, "title_key")
+        stored = self.store.read(_OWNERS, before=batch, narrow=same_title)
         claim = F.struct("sent_at", "import_id", "listing_id")
         return (
             stack([stored.withColumn("former_owner", claim), submissions])
@@ -92,5 +93,5 @@ def _with_verdict(submissions: DataFrame, owners: DataFrame) -> DataFrame:
         .when(original == F.col("listing_id"), "accepted")
         .otherwise("import_copy")
     )
-    judged = lookup(submissions, owners, "title_key", "import_id", "inner")
-    return judged.withColumns({"verdict": verdict, "original_id": original})
+    owned = lookup(submissions, owners, "title_key", "import_id", "inner")
+    return owned.withColumns({"verdict": verdict, "original_id": original})

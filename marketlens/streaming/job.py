@@ -4,12 +4,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlens.operators.joins import lookup
 from marketlens.sources.schema import Table
-from marketlens.sources.store import TableStore
+from marketlens.sources.store import RowFilter, TableStore
 from marketlens.sources.tables import Source, read_table
 from marketlens.workspace import scratch_folder
 
@@ -42,7 +43,7 @@ class StreamJob(ABC):
         """The current result, read from the store."""
 
     def start(self, inbox: str, files_per_batch: int = 1000, **trigger: object) -> StreamingQuery:
-        """Start from the saved progress. `trigger` is passed on, as in `processingTime="1 minute"`."""
+        """Start from the saved progress. `trigger` holds the arguments of Spark's trigger."""
         streams = (
             self.spark.readStream.schema(table.struct)
             .option("maxFilesPerTrigger", files_per_batch)
@@ -94,7 +95,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def within_span(rows: DataFrame, key: str) -> Column:
-    """A filter for the range of `key` in `rows`, with which a scan skips older Parquet files."""
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    return F.col(key).between(low, high)
+def sharing_key(arrivals: DataFrame, key: str) -> RowFilter:
+    """A filter that keeps the stored rows whose `key` occurs among the `arrivals`."""
+    keys = arrivals.select(key).distinct()
+    return lambda stored: lookup(stored, keys, key, stored.columns[0], "left_semi")
+
+
+def sharing_id(arrivals: DataFrame, key: str) -> RowFilter:
+    """Like `sharing_key`, for a key that grows over time: its range lets scans skip older files."""
+    low, high = arrivals.agg(F.min(key), F.max(key)).first()
+    same_key = sharing_key(arrivals, key)
+    return lambda stored: same_key(stored.where(F.col(key).between(low, high)))

@@ -12,7 +12,7 @@ from marketlens.plans.rules import is_confirmed
 from marketlens.sources.schema import BOOKINGS, DEALS
 from marketlens.sources.store import TableStore, open_store
 from marketlens.sources.tables import Source
-from marketlens.streaming.job import StreamJob, cached, within_span
+from marketlens.streaming.job import StreamJob, cached, sharing_id
 
 CLOSE_WITHIN_HOURS = 72
 
@@ -48,10 +48,10 @@ class BookingDealMatch(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         with cached(rows) as arrivals:
-            span, touched = within_span(arrivals, "booking_id"), arrivals.select("booking_id")
+            touched = sharing_id(arrivals, "booking_id")
 
             def with_history(new: DataFrame, table: str) -> DataFrame:
-                old = self.store.read(table, matching=touched).where(span).select(new.columns)
+                old = self.store.read(table, narrow=touched).select(new.columns)
                 return old.unionByName(new).distinct()
 
             new_bookings = arrivals.where(F.col("booked_at").isNotNull()).select(_BOOKING)

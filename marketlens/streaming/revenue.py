@@ -29,7 +29,7 @@ class DailyRevenue(StreamJob):
     def __init__(self, store: TableStore):
         super().__init__(store)
         amounts = ", ".join(f"{name} {MONEY_TOTAL}" for name in _AMOUNTS)
-        store.create(LEDGER, StructType.fromDDL(f"revenue_date date, {amounts}"), "revenue_date")
+        store.create(LEDGER, StructType.fromDDL(f"day string, revenue_date date, {amounts}"), "day")
 
     def transform(self, promotions: DataFrame, bookings: DataFrame, deals: DataFrame) -> DataFrame:
         confirmed_fee = F.when(is_confirmed(), F.col("booking_fee"))
@@ -49,11 +49,13 @@ class DailyRevenue(StreamJob):
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         # Spark saves the state only when the batch is computed, even if the write is then skipped.
         with cached(rows) as days:
-            self.store.upsert(LEDGER, days, batch)
+            day = F.coalesce(F.col("revenue_date").cast("string"), F.lit("undated"))
+            self.store.upsert(LEDGER, days.withColumn("day", day), batch)
 
     def result(self) -> DataFrame:
         revenue = F.col("promotion_revenue") + F.col("accrued_fees")
-        return self.store.read(LEDGER).withColumn("take_rate_pct", percent(revenue, "gmv"))
+        ledger = self.store.read(LEDGER).drop("day")
+        return ledger.withColumn("take_rate_pct", percent(revenue, "gmv"))
 
 
 def stream_daily_revenue(spark: SparkSession, source: Source) -> DataFrame:
