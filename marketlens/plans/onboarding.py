@@ -1,12 +1,13 @@
 """The path from registration to pet profile to partner discount."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.numbers import percent, rounded_percent
+from marketlens.functions.numbers import percent, ratio, rounded_percent, total
 from marketlens.functions.statistics import proportion_test
 from marketlens.operators.funnels import flag_steps, funnel_steps
-from marketlens.operators.joins import flag_matches, lookup
+from marketlens.operators.joins import lookup
+from marketlens.plans.rollups import flag_owners, flag_traders
 from marketlens.plans.rules import MARKETS, ONBOARDING_STEPS, PROFILE_CREATED, STEP_COUNTS
 from marketlens.sources.schema import BOOKINGS, DISCOUNTS, EVENTS, LISTINGS, PROFILES, USERS
 from marketlens.sources.tables import Source, read_tables
@@ -110,26 +111,23 @@ def profile_activity(spark: SparkSession, source: Source) -> DataFrame:
     Any booking makes a buyer, even a cancelled one, and any listing makes a seller.
     """
     profiles, bookings, listings = read_tables(spark, source, PROFILES, BOOKINGS, LISTINGS)
-    buyers = bookings.select(F.col("buyer_id").alias("user_id"))
-    sellers = listings.select(F.col("seller_id").alias("user_id"))
-    people = profiles.groupBy("user_id", "has_pet_profile").count()
-    people = flag_matches(people, buyers, "user_id", "buyer")
-    people = flag_matches(people, sellers, "user_id", "seller")
+    per_user = profiles.groupBy("user_id", "has_pet_profile").count()
+    people = flag_traders(per_user, bookings, listings)
+
+    def share(role: str) -> Column:
+        return ratio(total(F.when(F.col(role), F.col("count"))), F.sum("count"))
+
     return people.groupBy("has_pet_profile").agg(
         F.sum("count").alias("profiles"),
-        *(
-            (F.sum(F.col(role).cast("int") * F.col("count")) / F.sum("count")).alias(f"{role}_share")
-            for role in ("buyer", "seller")
-        ),
+        share("buyer").alias("buyer_share"),
+        share("seller").alias("seller_share"),
     )
 
 
 def partner_reach(spark: SparkSession, source: Source) -> DataFrame:
     """How many users and pet owners each discount partner reaches in each market."""
     discounts, users, profiles = read_tables(spark, source, DISCOUNTS, USERS, PROFILES)
-    people = flag_matches(
-        users.select("user_id", "country"), profiles.where("has_pet_profile"), "user_id", "owner"
-    )
+    people = flag_owners(users.select("user_id", "country"), profiles)
     markets = people.groupBy("country").agg(F.count_if("owner").alias("market_owners"))
     uses = discounts.groupBy("partner_name", "user_id").count()
     reach = (

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import money, money_total, percent
+from marketlens.operators.duplicates import with_original
 from marketlens.operators.reshape import side_by_side, stack
 from marketlens.plans.rules import is_cancelled, is_confirmed
 from marketlens.sources.schema import BOOKINGS, DEALS, PROMOTIONS
@@ -70,6 +71,35 @@ def realized_take_rate(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def double_charges(spark: SparkSession, source: Source) -> DataFrame:
+    """Charges that repeat an earlier one under a new id, inflating revenue until refunded.
+
+    A repeat has the same listing, time and positive amount as its original, and the same product
+    or buyer. Charges without a time cannot be told from genuine second purchases.
+    """
+    promotions, bookings = read_tables(spark, source, PROMOTIONS, BOOKINGS)
+    charges = {
+        "promotion": promotions.select(
+            "promo_id", "promo_type", "listing_id", "purchased_at", "amount_paid"
+        ),
+        "booking_fee": bookings.select(
+            "booking_id", "buyer_id", "listing_id", "booked_at", "booking_fee"
+        ),
+    }
+    shared = ["listing_id", "charged_at", "amount"]
+
+    def repeats(flow: str) -> DataFrame:
+        rows = charges[flow].toDF("charge_id", "subject", *shared)
+        rows = rows.where(F.col("charged_at").isNotNull() & (F.col("amount") > 0))
+        return (
+            with_original(rows, F.struct("subject", *shared), "charge_id", "charged_at")
+            .where(F.col("charge_id") != F.col("original_id"))
+            .select(F.lit(flow).alias("source"), "charge_id", "original_id", *shared)
+        )
+
+    return stack(map(repeats, charges))
+
+
 def _money_totals(spark: SparkSession, source: Source) -> DataFrame:
     promotions, bookings, deals = read_tables(spark, source, PROMOTIONS, BOOKINGS, DEALS)
     totals = side_by_side(

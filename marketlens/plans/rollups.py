@@ -86,6 +86,19 @@ def flag_title_copies(listings: DataFrame) -> DataFrame:
     return flag_copies(listings, title_key(), "listing_id", "created_at")
 
 
+def flag_owners(users: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add `owner`: whether any of the user's profiles has the pet form filled in."""
+    return flag_matches(users, profiles.where("has_pet_profile"), "user_id", "owner")
+
+
+def flag_traders(users: DataFrame, bookings: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add `buyer` and `seller`: whether the user has any booking, and any listing."""
+    buyers = bookings.select(F.col("buyer_id").alias("user_id"))
+    sellers = listings.select(F.col("seller_id").alias("user_id"))
+    flagged = flag_matches(users, buyers, "user_id", "buyer")
+    return flag_matches(flagged, sellers, "user_id", "seller")
+
+
 def deals_with_listing(listings: DataFrame, bookings: DataFrame, deals: DataFrame) -> DataFrame:
     """Each deal that leads to a listing, with that listing's columns and the `days` it took."""
     booked = lookup(

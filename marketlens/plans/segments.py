@@ -1,12 +1,11 @@
 """Demand by category, and by cell: a pair of city and category."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import money_total, percent, ratio, total
-from marketlens.functions.statistics import proportion_test
+from marketlens.functions.statistics import is_significant, proportion_test
 from marketlens.operators.hierarchy import ancestors
-from marketlens.operators.joins import lookup
 from marketlens.operators.ordering import first_rows
 from marketlens.operators.reshape import stack
 from marketlens.plans.onboarding import pet_type_segment
@@ -48,10 +47,11 @@ def category_tree_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """
     categories = read_table(spark, source, CATEGORIES)
     chains = ancestors(categories, "category_id", "parent_id")
+    sales = [total("deals").alias("deals"), money_total("gmv").alias("gmv")]
     own = (
         _listings_with_sales(spark, source)
         .groupBy(F.col("category_id").alias("node"))
-        .agg(F.count("*").alias("listings"), F.sum("deals").alias("deals"), F.sum("gmv").alias("gmv"))
+        .agg(F.count("*").alias("listings"), *sales)
     )
     places = chains.groupBy(F.col("node").alias("category_id")).agg(
         (F.max("distance") + 1).alias("depth"),
@@ -60,12 +60,7 @@ def category_tree_rollup(spark: SparkSession, source: Source) -> DataFrame:
     subtrees = (
         chains.join(own, "node", "left")
         .groupBy(F.col("ancestor").alias("category_id"))
-        .agg(
-            F.count("*").alias("subtree_size"),
-            total("listings").alias("listings"),
-            total("deals").alias("deals"),
-            money_total("gmv").alias("gmv"),
-        )
+        .agg(F.count("*").alias("subtree_size"), total("listings").alias("listings"), *sales)
     )
     return places.join(subtrees, "category_id").withColumn(
         "liquidity_pct", percent("deals", "listings")
@@ -124,13 +119,19 @@ def segment_gap(spark: SparkSession, source: Source) -> DataFrame:
     segments = stack(
         rows.toDF("segment", "pct").withColumn("cut", F.lit(cut)) for cut, rows in cuts.items()
     )
-    return segments.groupBy("cut").agg(
-        F.min_by("segment", F.struct(-F.col("pct"), "segment")).alias("best_segment"),
-        F.max("pct").alias("best_pct"),
-        F.min_by("segment", F.struct("pct", "segment")).alias("worst_segment"),
-        F.min("pct").alias("worst_pct"),
-        (F.max("pct") - F.min("pct")).alias("gap_points"),
-        ratio(F.max("pct"), F.min("pct")).alias("gap_ratio"),
+    return segments.groupBy("cut").agg(*_best_against_worst("segment", "pct"))
+
+
+def city_category_spread(spark: SparkSession, source: Source, min_listings: int = 1) -> DataFrame:
+    """Each city's most against its least liquid category. A wide gap makes its average useless.
+
+    Raise `min_listings` to keep cells that are too small to trust from taking either end.
+    """
+    return (
+        _cells(spark, source)
+        .where(F.col("listings") >= min_listings)
+        .groupBy("city_id")
+        .agg(F.count("*").alias("categories"), *_best_against_worst("category_id", "liquidity_pct"))
     )
 
 
@@ -139,12 +140,10 @@ def segment_significance(spark: SparkSession, source: Source) -> DataFrame:
 
     There is no correction for testing many cells, so about one in twenty passes by chance.
     """
-    cells = (
-        _listings_with_sales(spark, source)
-        .groupBy("city_id", "category_id")
-        .agg(F.count("*").alias("listings"), F.count_if(F.col("deals") > 0).alias("sold_listings"))
+    cells = _sold_per_cell(spark, source)
+    catalog = cells.agg(
+        F.struct(F.sum("listings").alias("size"), F.sum("sold_listings").alias("sold"))
     )
-    catalog = cells.agg(F.struct(F.sum("listings").alias("size"), F.sum("sold_listings").alias("sold")))
     test = proportion_test(
         "sold_listings",
         "listings",
@@ -160,6 +159,54 @@ def segment_significance(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def category_consistency(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether a category outsells the others within cities, or is merely big in the busy ones.
+
+    Its sold listings are compared with what it would sell at each city's own rate, by the
+    Cochran-Mantel-Haenszel test. A city with a single category offers no comparison.
+    """
+    city = Window.partitionBy("city_id")
+    size, sold = F.col("listings"), F.col("sold_listings")
+    city_size, city_rate = F.col("city_size"), ratio("city_sold", "city_size")
+    expected = F.sum(size * city_rate)
+    variance = F.sum(size * city_rate * (1 - city_rate) * ratio(city_size - size, city_size - 1))
+    z = ratio(F.sum(sold) - expected, F.sqrt(variance))
+    return (
+        _sold_per_cell(spark, source)
+        .withColumns({"city_size": F.sum(size).over(city), "city_sold": F.sum(sold).over(city)})
+        .where(size < city_size)
+        .groupBy("category_id")
+        .agg(
+            F.count("*").alias("cities"),
+            F.count_if(ratio(sold, size) > city_rate).alias("cities_ahead"),
+            F.sum(sold).alias("sold_listings"),
+            expected.alias("expected_sold"),
+            ratio(F.sum(sold), expected).alias("lift"),
+            z.alias("z"),
+            is_significant(z).alias("significant"),
+        )
+    )
+
+
+def _best_against_worst(label: str, pct: str) -> list[Column]:
+    return [
+        F.min_by(label, F.struct(-F.col(pct), label)).alias(f"best_{label}"),
+        F.max(pct).alias("best_pct"),
+        F.min_by(label, F.struct(pct, label)).alias(f"worst_{label}"),
+        F.min(pct).alias("worst_pct"),
+        (F.max(pct) - F.min(pct)).alias("gap_points"),
+        ratio(F.max(pct), F.min(pct)).alias("gap_ratio"),
+    ]
+
+
+def _sold_per_cell(spark: SparkSession, source: Source) -> DataFrame:
+    return (
+        _listings_with_sales(spark, source)
+        .groupBy("city_id", "category_id")
+        .agg(F.count("*").alias("listings"), F.count_if(F.col("deals") > 0).alias("sold_listings"))
+    )
+
+
 def _listings_with_sales(spark: SparkSession, source: Source) -> DataFrame:
     return with_sales(*read_tables(spark, source, LISTINGS, BOOKINGS, DEALS))
 

@@ -23,6 +23,7 @@ from marketlens.plans.catalog import (
     stale_listings,
 )
 from marketlens.plans.cohorts import cohort_lifetime_value, ordered_onboarding_cohorts
+from marketlens.plans.comparisons import comparison_significance
 from marketlens.plans.consistency import (
     chronology_check,
     consistency_audit,
@@ -82,11 +83,19 @@ from marketlens.plans.promotions import (
     promotion_segment,
     promotion_seller_churn,
 )
-from marketlens.plans.revenue import realized_take_rate, revenue_mix, revenue_sources, take_rate
+from marketlens.plans.revenue import (
+    double_charges,
+    realized_take_rate,
+    revenue_mix,
+    revenue_sources,
+    take_rate,
+)
 from marketlens.plans.segments import (
+    category_consistency,
     category_segment,
     category_tree_rollup,
     city_category_liquidity,
+    city_category_spread,
     liquidity_extremes,
     segment_gap,
     segment_significance,
@@ -121,6 +130,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         active_listing_sample,
         ordered_onboarding_cohorts,
         cohort_lifetime_value,
+        comparison_significance,
         consistency_audit,
         zero_view_bookings,
         chronology_check,
@@ -169,12 +179,15 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         revenue_mix,
         take_rate,
         realized_take_rate,
+        double_charges,
         category_segment,
         category_tree_rollup,
         city_category_liquidity,
         liquidity_extremes,
         segment_gap,
+        city_category_spread,
         segment_significance,
+        category_consistency,
         registration_audit,
         event_type_inventory,
         event_coverage,
