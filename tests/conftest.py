@@ -8,6 +8,7 @@ import pytest
 from marketlens.operators.joins import ROWS_PER_SLICE
 from marketlens.session import build_session
 from marketlens.sources.store import TableStore
+from tests.builders import awkward_marketplace, write_tables
 from tests.support import session_settings
 
 
@@ -16,6 +17,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -30,6 +32,17 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def marketplace(tmp_path_factory):
+    """Writes a folder of input tables from the few rows that a test states."""
+    return lambda **tables: write_tables(tmp_path_factory.mktemp("tables"), **tables)
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_marketplace(seed=1))
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))

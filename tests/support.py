@@ -1,9 +1,13 @@
-"""Comparing Spark results with their SQL definitions."""
+"""Making small DataFrames, and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from marketlens.sources.schema import TABLES
 
@@ -26,9 +30,31 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
-def rows_of(frame, *columns):
+def frame(spark, schema, rows):
+    """A DataFrame of literal rows. Going through Arrow needs no Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def plan_of(result):
+    """The physical plan of a DataFrame, as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def by_key(result, key):
+    """The rows of a DataFrame by the value of a column that is unique."""
+    rows = result.collect()
+    keyed = {row[key]: row for row in rows}
+    assert len(keyed) == len(rows), f"{key} is repeated"
+    return keyed
+
+
+def rows_of(result, *columns):
     """The rows of a DataFrame as tuples, in a fixed order."""
-    return in_order((frame.select(*columns) if columns else frame).collect())
+    return in_order((result.select(*columns) if columns else result).collect())
 
 
 def in_order(rows):
@@ -50,16 +76,16 @@ def assert_same_rows(actual, expected):
         assert same, f"{found} instead of {wanted}"
 
 
-def assert_matches_sql(frame, sql, folder):
+def assert_matches_sql(result, sql, folder):
     """The same column names, types and rows as `sql` gives in DuckDB over a folder of tables."""
     with duckdb.connect() as database:
         for name in TABLES:
             database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         columns = [column[:2] for column in database.execute(f"DESCRIBE {sql}").fetchall()]
         expected = database.execute(sql).fetchall()
-    found = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in frame.dtypes]
+    found = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
     assert found == columns, f"{found} instead of {columns}"
-    assert_same_rows(frame.collect(), expected)
+    assert_same_rows(result.collect(), expected)
 
 
 def _same(a, b):
