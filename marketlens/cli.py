@@ -1,4 +1,4 @@
-"""The command line: list the queries, run one, or run a streaming job."""
+"""The command line: list and run queries, run streaming jobs and bucket tables."""
 
 import argparse
 import ast
@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from marketlens.queries import QUERIES
 from marketlens.session import build_session
 from marketlens.sources.database import Database
+from marketlens.sources.metastore import Metastore
 from marketlens.sources.schema import LISTINGS, USERS
 from marketlens.sources.store import TableStore
 from marketlens.sources.tables import Source, read_table
@@ -45,7 +46,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False)
-    inputs.add_argument("--input", help="a folder of <table>.parquet, a store or a JDBC URL")
+    inputs.add_argument(
+        "--input", help="a folder of <table>.parquet, a store, a JDBC URL or metastore:<database>"
+    )
     inputs.add_argument("--jdbc-properties", type=Path, help="a file of name=value lines")
 
     parser = argparse.ArgumentParser(prog="marketlens", description=__doc__)
@@ -57,6 +60,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="write the result to this new folder instead of showing it")
     run.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
     run.add_argument("--show", type=int, default=40, help="how many rows to show")
+    run.add_argument("--sort", nargs="+", metavar="COLUMN", help="order the rows by these columns")
+    run.add_argument("--descending", action="store_true", help="put the greatest values first")
     run.add_argument(
         "--set",
         type=_option,
@@ -73,6 +78,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--store", required=True, help="holds the job's tables and progress")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.set_defaults(command=_stream)
+
+    bucket = commands.add_parser("bucket", parents=[inputs], help="make bucketed metastore tables")
+    bucket.add_argument("database")
+    bucket.add_argument("--buckets", type=int, required=True)
+    bucket.set_defaults(command=_bucket)
     return parser
 
 
@@ -101,6 +111,9 @@ def _run(arguments: argparse.Namespace) -> None:
 
     spark = build_session(arguments.query)
     result = QUERIES[arguments.query](spark, _source(spark, arguments), **options)
+    # Showing the first rows in order is cheap; sorting a whole output happens only on request.
+    if arguments.sort or not arguments.output:
+        result = result.sort(arguments.sort or result.columns, ascending=not arguments.descending)
     if arguments.output:
         result.write.save(arguments.output, arguments.format, header=True)
     else:
@@ -118,6 +131,11 @@ def _stream(arguments: argparse.Namespace) -> None:
         job.catch_up(arguments.inbox)
 
 
+def _bucket(arguments: argparse.Namespace) -> None:
+    spark = build_session("bucket")
+    Metastore(spark, arguments.database).load(_source(spark, arguments), arguments.buckets)
+
+
 def _parameters(query: str) -> dict[str, inspect.Parameter]:
     """A query's parameters after the session and the source."""
     return dict(list(inspect.signature(QUERIES[query]).parameters.items())[2:])
@@ -128,6 +146,8 @@ def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
         sys.exit("--input is needed")
     if arguments.input.startswith("jdbc:"):
         return Database(spark, arguments.input, _jdbc_properties(arguments))
+    if arguments.input.startswith("metastore:"):
+        return Metastore(spark, arguments.input.removeprefix("metastore:"))
     store = TableStore(spark, arguments.input)
     return store if store.names() else arguments.input
 

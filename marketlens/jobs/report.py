@@ -1,5 +1,8 @@
 """The standing report over stored tables: tracking audit, catalog scoring and city cuts."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.jobs.parallel import run_together
@@ -55,7 +58,7 @@ def stored_sql_report(
         tables.create(table.name, table.struct, table.key)
         tables.replace(table.name, read_table(spark, source, table))
 
-    run_together(spark, keep, WAREHOUSE)
+    run_together(spark, (partial(keep, table) for table in WAREHOUSE))
     return write_report(tables, open_store(spark, output))
 
 
@@ -67,7 +70,11 @@ def write_report(tables: TableStore, output: TableStore) -> DataFrame:
     spark = tables.spark
     tables.register_views()
     views = {table.name: spark.table(table.name) for table in WAREHOUSE}
-    run_together(spark, lambda plan: output.replace(plan.__name__, plan(spark, views)), _SECTIONS)
+
+    def write(section: Callable[[SparkSession, Source], DataFrame]) -> None:
+        output.replace(section.__name__, section(spark, views))
+
+    run_together(spark, (partial(write, section) for section in _SECTIONS))
     scores = output.read("listing_quality_score")
     output.replace("catalog_problem_summary", catalog.summarize_problems(scores))
     return spark.sql(

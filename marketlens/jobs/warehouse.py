@@ -1,11 +1,12 @@
 """Loading raw extracts into a typed warehouse that holds no repeated key and no orphan."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.jobs.parallel import run_parents_first
+from marketlens.jobs.parallel import run_parents_first, run_together
 from marketlens.operators.constraints import (
     LENGTH,
     NULL,
@@ -16,7 +17,7 @@ from marketlens.operators.constraints import (
 )
 from marketlens.operators.joins import flag_matches, lookup
 from marketlens.operators.reshape import stack, tally
-from marketlens.sources.schema import TABLES, Table
+from marketlens.sources.schema import TABLES, Field, Table
 from marketlens.sources.store import TableStore, new_batch, open_store, quarantine_of
 from marketlens.sources.tables import Source, read_table
 from marketlens.workspace import materialize
@@ -77,8 +78,8 @@ def _load_table(raw: DataFrame, table: Table, store: TableStore, batch: str) ->
     accepted, rejected = split_rejects(_with_reject_reason(new.rows, table, store))
     quarantine = quarantine_of(table.name)
     store.create(quarantine, rejected.schema)
-    store.append(quarantine, rejected, batch)
-    store.append(table.name, accepted, batch)
+    writes = ((table.name, accepted), (quarantine, rejected))
+    run_together(store.spark, (partial(store.append, name, rows, batch) for name, rows in writes))
 
     name = F.lit(table.name).alias("table_name")
     reasons = (
@@ -100,11 +101,15 @@ def _with_reject_reason(rows: DataFrame, table: Table, store: TableStore) -> Dat
     The missing parent keys are found from the key columns alone and written out. They are usually
     few enough for Spark to broadcast, and then the wide rows go from scan to sink unshuffled.
     """
-    checked = rows.withColumn("reject_reason", first_violation(table))
-    for field in table.foreign_keys:
+
+    def missing_parents(field: Field) -> DataFrame:
         parents = store.read(field.parent).select(TABLES[field.parent].key).toDF(field.name)
         used = flag_matches(rows.select(field.name).distinct(), parents, field.name, "has_parent")
-        missing = materialize(used.where("NOT has_parent"))
+        return materialize(used.where("NOT has_parent"))
+
+    searches = (partial(missing_parents, field) for field in table.foreign_keys)
+    checked = rows.withColumn("reject_reason", first_violation(table))
+    for field, missing in zip(table.foreign_keys, run_together(store.spark, searches)):
         verdict = F.coalesce("reject_reason", reason(ORPHAN, field, ~F.col("has_parent")))
         checked = lookup(checked, missing, field.name, table.key).select(
             *table.columns, verdict.alias("reject_reason")

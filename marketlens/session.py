@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Split a skewed join partition even when the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash instead of sorting when every partition of one side proves to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let adaptive execution size the partitions of cached micro-batches too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Loads and micro-batches repeat more plans than the default cache of compiled code holds.

@@ -29,9 +29,9 @@ class ClickstreamIngest(StreamJob):
         return events.withColumn("reject_reason", first_violation(EVENTS))
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows.distinct()) as events:
+        with cached(rows) as events:
             same_id = sharing_id(events, "event_id")
-            for table, arrived in zip((LOG, QUARANTINE), split_rejects(events)):
+            for table, arrived in zip((LOG, QUARANTINE), split_rejects(events.distinct())):
                 seen = self.store.read(table, narrow=same_id)
                 self.store.append(table, arrived.join(seen, "event_id", "left_anti"), batch)
 

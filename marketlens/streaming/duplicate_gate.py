@@ -51,7 +51,7 @@ class DuplicateGate(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
         with (
-            cached(rows.distinct()) as imports,
+            cached(rows) as imports,
             cached(self._without_edits(imports)) as submissions,
             cached(self._title_owners(submissions, batch)) as owners,
         ):
@@ -60,7 +60,8 @@ class DuplicateGate(StreamJob):
             to_revise = self.store.read(VERDICTS, narrow=sharing_key(taken_over, "title_key"))
             to_decide = to_revise.select(submissions.columns).unionByName(submissions).distinct()
             self.store.upsert(VERDICTS, _with_verdict(to_decide, owners), batch)
-            self.store.upsert(_OWNERS, changed.select("title_key", "owner.*"), batch)
+            new_owners = changed.select("title_key", "owner.*").hint("rebalance")
+            self.store.upsert(_OWNERS, new_owners, batch)
 
     def result(self) -> DataFrame:
         return self.store.read(VERDICTS).drop("sent_at", "title_key")

@@ -50,7 +50,8 @@ class DailyRevenue(StreamJob):
         # Spark saves the state only when the batch is computed, even if the write is then skipped.
         with cached(rows) as days:
             day = F.coalesce(F.col("revenue_date").cast("string"), F.lit("undated"))
-            self.store.upsert(LEDGER, days.withColumn("day", day), batch)
+            # There is one row per day, which is not worth a file per state partition.
+            self.store.upsert(LEDGER, days.withColumn("day", day).coalesce(1), batch)
 
     def result(self) -> DataFrame:
         revenue = F.col("promotion_revenue") + F.col("accrued_fees")

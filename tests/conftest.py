@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from marketlens.operators.joins import ROWS_PER_SLICE
 from marketlens.session import build_session
 from marketlens.sources.store import TableStore
 from tests.builders import awkward_marketplace, write_tables
-from tests.support import session_settings
+from tests.support import LARGE_DATA_PLANS, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -50,11 +49,5 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def large_data_plans(spark):
-    """Make small tables take the paths of large ones: no broadcast, many tasks, sliced keys."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        ROWS_PER_SLICE: "5",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LARGE_DATA_PLANS):
         yield

@@ -1,16 +1,23 @@
 """Making small DataFrames, and comparing results."""
 
-import io
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketlens.operators.joins import ROWS_PER_SLICE
 from marketlens.sources.schema import TABLES
 
+# These make small tables take the paths of large ones: no broadcast, many tasks, sliced keys.
+LARGE_DATA_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    ROWS_PER_SLICE: "5",
+}
+
 _DUCKDB_TYPES = {"int": "INTEGER", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
 
 
@@ -39,9 +46,8 @@ def frame(spark, schema, rows):
 
 def plan_of(result):
     """The physical plan of a DataFrame, as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
 
 
 def by_key(result, key):

@@ -22,6 +22,14 @@ def test_run_passes_parameters_and_writes_the_result(spark, marketplace, tmp_pat
     assert rows_of(spark.read.parquet(output), "listing_id") == [(1,), (2,)]
 
 
+def test_run_shows_the_top_rows_by_a_metric(spark, marketplace, capsys):
+    folder = marketplace(listing_promotions=[{}], view_bookings=[{}])
+    ranking = ["--sort", "amount", "--descending", "--show", "1"]
+    main(["run", "revenue_sources", "--input", folder, *ranking])
+    shown = capsys.readouterr().out
+    assert "promotion" in shown and "booking_fee" not in shown
+
+
 def test_run_names_the_parameters_when_one_is_unknown(marketplace):
     with pytest.raises(SystemExit, match="delay_hours"):
         main(["run", "first_listings", "--input", marketplace(), "--set", "size=2"])

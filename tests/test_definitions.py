@@ -1,33 +1,41 @@
 """Every query with an exact answer gives the rows of its plain-SQL definition."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from marketlens.definitions import sql_definitions
 from marketlens.queries import QUERIES
-from tests.support import assert_matches_sql, plan_of, session_settings
+from tests.builders import write_tables
+from tests.support import LARGE_DATA_PLANS, assert_matches_sql, plan_of, session_settings
 
 DEFINITIONS = sql_definitions()
-pytestmark = pytest.mark.parametrize("name", DEFINITIONS)
 
+# The awkward tables hold times that this zone skips when its clocks change.
+AWKWARD_SETTINGS = {**LARGE_DATA_PLANS, "spark.sql.session.timeZone": "Europe/Kyiv"}
 
-def check(spark, name, folder):
+
+def compare(spark, name, folder):
     result = QUERIES[name](spark, folder)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     assert_matches_sql(result, DEFINITIONS[name], folder)
 
 
-def test_on_sample_tables(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
-
-
-def test_on_awkward_tables_in_a_zone_with_daylight_saving(
-    spark, awkward_tables, large_data_plans, name
-):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Europe/Kyiv"}):
-        check(spark, name, awkward_tables)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, data_root, awkward_tables, tmp_path_factory):
+    """The outcomes for one set of tables. Small queries mostly wait, so several run at once."""
+    folder, settings = {
+        "sample": (data_root / "sf0.01", {}),
+        "awkward": (awkward_tables, AWKWARD_SETTINGS),
+        "empty": (write_tables(tmp_path_factory.mktemp("empty")), {}),
+    }[request.param]
+    tests = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    with session_settings(spark, settings), ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, spark, name, folder) for name in reversed(names)}
 
 
-def test_on_empty_tables(spark, marketplace, name):
-    check(spark, name, marketplace())
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
