@@ -104,8 +104,7 @@ def _run(arguments: argparse.Namespace) -> None:
     for name, text in arguments.set:
         if name not in parameters:
             sys.exit(f"{arguments.query} has no parameter {name}; it has {list(parameters)}")
-        is_text = parameters[name].annotation in (str, str | None)
-        options[name] = text if is_text else ast.literal_eval(text)
+        options[name] = _value(text, parameters[name])
     if "properties" in parameters:
         options.setdefault("properties", _jdbc_properties(arguments))
 
@@ -133,6 +132,8 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 def _bucket(arguments: argparse.Namespace) -> None:
     spark = build_session("bucket")
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        sys.exit("the tables would be forgotten on exit: set spark.sql.catalogImplementation=hive")
     Metastore(spark, arguments.database).load(_source(spark, arguments), arguments.buckets)
 
 
@@ -141,6 +142,17 @@ def _parameters(query: str) -> dict[str, inspect.Parameter]:
     return dict(list(inspect.signature(QUERIES[query]).parameters.items())[2:])
 
 
+def _value(text: str, parameter: inspect.Parameter) -> object:
+    if parameter.annotation in (str, str | None):
+        return text
+    if isinstance(parameter.default, tuple):
+        return tuple(text.split(","))
+    try:
+        return ast.literal_eval(text)
+    except (ValueError, SyntaxError):
+        sys.exit(f"{parameter.name} takes a value like {parameter.default!r}, not {text}")
+
+
 def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
     if not arguments.input:
         sys.exit("--input is needed")

@@ -1,6 +1,6 @@
 """The standing report over stored tables: tracking audit, catalog scoring and city cuts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,8 @@ from marketlens.sources.schema import WAREHOUSE, Table
 from marketlens.sources.store import TableStore, open_store
 from marketlens.sources.tables import Source, read_table
 
-# Each section is written under the name of its query.
+Query = Callable[[SparkSession, Source], DataFrame]
+
 _SECTIONS = (
     tracking.event_coverage,
     tracking.tracking_gaps,
@@ -70,11 +71,7 @@ def write_report(tables: TableStore, output: TableStore) -> DataFrame:
     spark = tables.spark
     tables.register_views()
     views = {table.name: spark.table(table.name) for table in WAREHOUSE}
-
-    def write(section: Callable[[SparkSession, Source], DataFrame]) -> None:
-        output.replace(section.__name__, section(spark, views))
-
-    run_together(spark, (partial(write, section) for section in _SECTIONS))
+    write_sections(_SECTIONS, views, output)
     scores = output.read("listing_quality_score")
     output.replace("catalog_problem_summary", catalog.summarize_problems(scores))
     return spark.sql(
@@ -84,3 +81,12 @@ def write_report(tables: TableStore, output: TableStore) -> DataFrame:
         problems=output.read("catalog_problem_summary"),
         cities=output.read("city_liquidity"),
     )
+
+
+def write_sections(queries: Iterable[Query], source: Source, output: TableStore) -> None:
+    """Run queries side by side. Each result replaces the table of its query's name."""
+
+    def write(query: Query) -> None:
+        output.replace(query.__name__, query(output.spark, source))
+
+    run_together(output.spark, (partial(write, query) for query in queries))

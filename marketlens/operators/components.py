@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.joins import lookup
 from marketlens.workspace import materialize
 
-EDGES_PER_BLOCK = 500_000
+EDGES_PER_BLOCK = 100_000
 
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:

@@ -1,39 +1,82 @@
-"""Ancestors in a parent-pointer hierarchy of any depth, loops included."""
+"""Totals over a parent-pointer hierarchy of any depth, loops included.
 
-from pyspark.sql import DataFrame
+The method is pointer doubling. Each node keeps a jump to an ancestor; in every pass it hands its
+totals to that ancestor and takes over the ancestor's jump. Depth d thus takes about log2(d) passes
+over one row per node, and the pairs of node and ancestor are never listed.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.joins import lookup
-from marketlens.workspace import checkpoint
+from marketlens.operators.components import connected_components
+from marketlens.operators.joins import flag_matches, lookup
+from marketlens.operators.reshape import stack
+from marketlens.workspace import materialize
 
 
-def ancestors(nodes: DataFrame, node_id: str, parent_id: str) -> DataFrame:
-    """One row per `node` and `ancestor`, with their `distance`; a node is its own at distance 0.
+def roll_up(nodes: DataFrame, node_id: str, parent_id: str, measures: Sequence[str]) -> DataFrame:
+    """Each node's `depth` and `root_id`, and each measure summed over it and all nodes below it.
 
-    A chain ends before a node would repeat, or at a node whose parent is null or unknown, which
-    is marked `is_root`. Each pass appends to every chain the chain of its farthest ancestor so
-    far, so depth d takes about log2(d) passes.
+    A node's chain ends at a null or unknown parent, or before a node would repeat. `depth` is the
+    chain's length and `root_id` its last node, or null if the chain ran into a loop.
     """
-    links = nodes.select(F.col(node_id).alias("node"), F.col(parent_id).alias("parent"))
-    known = nodes.select(F.col(node_id).alias("parent"), F.lit(True).alias("has_parent"))
-    links = lookup(links, known, "parent", "node")
-    selves = links.select("node", "node", F.lit(0), F.isnull("has_parent"))
-    # Whether a chain's farthest ancestor is a root is learned when its own chain is appended.
-    parents = links.where("has_parent AND node != parent").select(
-        "node", "parent", F.lit(1), F.lit(False)
-    )
-    chains = checkpoint(selves.union(parents).toDF("node", "ancestor", "distance", "is_root"))
+    links = nodes.select(F.col(node_id).alias("node"), F.col(parent_id).alias("parent"), *measures)
+    known = links.select(F.col("node").alias("parent"), F.col("node").alias("jump"))
+    links = materialize(lookup(links, known, "parent", "node").drop("parent"))
+    rolled, loop_nodes = _climb(links, measures)
+    if loop_nodes:
+        on_loop = rolled.select(F.col("jump").alias("node"))
+        rolled = _climb_to_loops(flag_matches(links, on_loop, "node", "on_loop"), measures)
+    return rolled.select(F.col("node").alias(node_id), "depth", "root_id", *measures)
 
-    reach = 1
-    while not (ends := chains.where(F.col("distance") == reach)).isEmpty():
-        ends = ends.select("node", F.col("ancestor").alias("via"))
-        onward = chains.withColumnRenamed("node", "via").withColumn(
-            "distance", F.col("distance") + reach
+
+def _climb(links: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, int]:
+    """Double the jumps until their targets get no fewer. Any that remain lie on loops."""
+    state = links.withColumns({"depth": F.lit(1), "root_id": F.col("node")})
+    before = None
+    while (targets := state.agg(F.count_distinct("jump")).first()[0]) not in (0, before):
+        above = state.select(
+            F.col("node").alias("jump"), F.struct("jump", "depth", "root_id").alias("above")
+        )
+        moved = lookup(state, above, "jump", "node").select(
+            "node",
+            *measures,
+            "above.jump",
+            (F.col("depth") + F.coalesce("above.depth", F.lit(0))).alias("depth"),
+            F.coalesce("above.root_id", "root_id").alias("root_id"),
         )
-        chains = checkpoint(
-            chains.unionByName(lookup(ends, onward, "via", "node", "inner").drop("via"))
-            .groupBy("node", "ancestor")
-            .agg(F.min("distance").alias("distance"), F.bool_or("is_root").alias("is_root"))
+        handed_up = state.select(F.col("jump").alias("node"), *measures).dropna(subset="node")
+        place = (F.max(name).alias(name) for name in ("jump", "depth", "root_id"))
+        state = materialize(
+            stack([moved, handed_up]).groupBy("node").agg(*place, *_sums(links, measures))
         )
-        reach *= 2
-    return chains
+        before = targets
+    return state, targets
+
+
+def _climb_to_loops(links: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Roll up with the loop nodes as roots, then let the nodes of each loop share its totals."""
+    trees, _ = _climb(links.withColumn("jump", F.when(~F.col("on_loop"), F.col("jump"))), measures)
+    rings = links.where("on_loop").select("node", "jump")
+    members = rings.join(connected_components(rings), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("loop_id")
+    )
+    loops = (
+        members.join(trees, "node")
+        .groupBy("loop_id")
+        .agg(F.struct(F.count("*").alias("_length"), *_sums(links, measures)).alias("loop"))
+    )
+    entries = lookup(members, loops, "loop_id", "node").withColumnRenamed("node", "root_id")
+    shared = F.when(F.col("node") == F.col("root_id"), F.col("loop"))
+    return lookup(trees, entries, "root_id", "node").select(
+        "node",
+        (F.col("depth") + F.coalesce("loop._length", F.lit(1)) - 1).cast("int").alias("depth"),
+        F.when(F.isnull("loop"), F.col("root_id")).alias("root_id"),
+        *(F.coalesce(shared[name], name).alias(name) for name in measures),
+    )
+
+
+def _sums(links: DataFrame, measures: Sequence[str]) -> list[Column]:
+    return [F.sum(name).cast(links.schema[name].dataType).alias(name) for name in measures]

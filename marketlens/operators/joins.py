@@ -16,10 +16,10 @@ from marketlens.operators.sampling import sample_by_id
 
 # Session setting: a key with more rows than this is hot, and is cut into slices of this size.
 ROWS_PER_SLICE = "spark.marketlens.join.rowsPerSlice"
-_DEFAULT_ROWS_PER_SLICE = 50_000
+_DEFAULT_ROWS_PER_SLICE = 10_000
 
 # Keys are counted on a sample in which a full slice is expected to leave this many rows.
-_PROBE_ROWS_PER_SLICE = 100
+_PROBE_ROWS_PER_SLICE = 20
 
 # Only the largest keys are sliced. Any other key holds under 0.1% of the rows and is joined whole.
 _MAX_HOT_KEYS = 1000
@@ -74,16 +74,16 @@ def with_children(
 
 @dataclass(frozen=True)
 class _HotKeys:
+    """Expressions over the key: whether it is hot, and its number of slices (1 if it is not)."""
+
     is_hot: Column
-    slices: int
+    slices: Column
 
     def deal(self, rows: DataFrame, row_id: str, name: str) -> DataFrame:
-        slice_no = F.pmod(F.hash(row_id), F.lit(self.slices))
-        return rows.withColumn(name, F.when(self.is_hot, slice_no).otherwise(0))
+        return rows.withColumn(name, F.pmod(F.hash(row_id), self.slices))
 
     def repeat(self, rows: DataFrame, name: str) -> DataFrame:
-        last = F.when(self.is_hot, self.slices - 1).otherwise(0)
-        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), last)))
+        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), self.slices - 1)))
 
 
 def _shared_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> list[str]:
@@ -105,7 +105,7 @@ def _find_hot_keys(rows: DataFrame, keys: list[str], row_id: str) -> _HotKeys |
     fraction = min(1.0, _PROBE_ROWS_PER_SLICE / rows_per_slice)
     key_hash = F.xxhash64(*keys)
     largest = (
-        sample_by_id(rows, row_id, fraction)
+        sample_by_id(rows.where(F.col(row_id).isNotNull()), row_id, fraction)
         .groupBy(key_hash.alias("key_hash"))
         .agg((F.count("*") / (fraction * rows_per_slice)).alias("slices"))
         .where(F.col("slices") > 1)
@@ -116,10 +116,10 @@ def _find_hot_keys(rows: DataFrame, keys: list[str], row_id: str) -> _HotKeys |
         return None
     # A few slices per shuffle partition already spread a key over the whole cluster.
     enough = 8 * int(conf.get("spark.sql.shuffle.partitions"))
-    return _HotKeys(
-        is_hot=key_hash.isin([key.key_hash for key in largest]),
-        slices=min(math.ceil(largest[0].slices), enough),
-    )
+    slices = {key.key_hash: min(math.ceil(key.slices), enough) for key in largest}
+    slices_of = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in slices.items())})")
+    is_hot = key_hash.isin(*slices)
+    return _HotKeys(is_hot, F.when(is_hot, slices_of[key_hash]).otherwise(1))
 
 
 def _will_broadcast(rows: DataFrame) -> bool:

@@ -24,7 +24,7 @@ def ordered_onboarding_cohorts(spark: SparkSession, source: Source) -> DataFrame
     def time_of(step: str) -> Column:
         return F.when(F.col("event_type") == step, F.col("event_ts"))
 
-    steps = events.where(F.col("event_type").isin(PROFILE_CREATED, DISCOUNT_USED))
+    steps = events.where(F.col("event_type").isin(PROFILE_CREATED, DISCOUNT_USED)).distinct()
     times = (
         lookup(steps, users.select("user_id", "registered_at"), "user_id", "event_id", "inner")
         .where(F.col("event_ts") >= F.col("registered_at"))

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.numbers import money_total, percent, ratio, total
+from marketlens.functions.numbers import money, money_total, percent, ratio, total
 from marketlens.functions.statistics import is_significant, proportion_test
-from marketlens.operators.hierarchy import ancestors
+from marketlens.operators.hierarchy import roll_up
 from marketlens.operators.ordering import first_rows
 from marketlens.operators.reshape import stack
 from marketlens.plans.onboarding import pet_type_segment
@@ -45,24 +45,23 @@ def category_tree_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
     A category whose chain of parents runs into a loop has a null `root_id`.
     """
-    categories = read_table(spark, source, CATEGORIES)
-    chains = ancestors(categories, "category_id", "parent_id")
-    sales = [total("deals").alias("deals"), money_total("gmv").alias("gmv")]
     own = (
         _listings_with_sales(spark, source)
-        .groupBy(F.col("category_id").alias("node"))
-        .agg(F.count("*").alias("listings"), *sales)
-    )
-    places = chains.groupBy(F.col("node").alias("category_id")).agg(
-        (F.max("distance") + 1).alias("depth"),
-        F.max(F.when(F.col("is_root"), F.col("ancestor"))).alias("root_id"),
+        .groupBy("category_id")
+        .agg(
+            F.count("*").alias("listings"),
+            total("deals").alias("deals"),
+            money_total("gmv").alias("gmv"),
+        )
     )
-    subtrees = (
-        chains.join(own, "node", "left")
-        .groupBy(F.col("ancestor").alias("category_id"))
-        .agg(F.count("*").alias("subtree_size"), total("listings").alias("listings"), *sales)
+    categories = (
+        read_table(spark, source, CATEGORIES)
+        .join(own, "category_id", "left")
+        .fillna(0, ["listings", "deals"])
+        .withColumns({"gmv": money("gmv"), "subtree_size": F.lit(1).cast("long")})
     )
-    return places.join(subtrees, "category_id").withColumn(
+    measures = ["subtree_size", "listings", "deals", "gmv"]
+    return roll_up(categories, "category_id", "parent_id", measures).withColumn(
         "liquidity_pct", percent("deals", "listings")
     )
 

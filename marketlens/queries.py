@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from marketlens.jobs.analysis import product_analysis
 from marketlens.jobs.backfill import event_log_backfill
 from marketlens.jobs.cleanup import catalog_cleanup
 from marketlens.jobs.database_load import database_batch_load
@@ -199,6 +200,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         not_null_check,
         type_bounds_check,
         conform_schema,
+        product_analysis,
         event_log_backfill,
         catalog_cleanup,
         database_batch_load,

@@ -12,6 +12,7 @@ Nothing is overwritten or deleted. Each table takes one writer at a time.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -24,6 +25,8 @@ from pyspark.sql.types import StructType
 from marketlens.sources.files import Files
 from marketlens.workspace import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 # Sees the written rows before they become visible, and raises to keep them hidden.
 Audit = Callable[[DataFrame], None]
 
@@ -101,7 +104,10 @@ class TableStore:
         audit: Audit | None = None,
         partition_by: Sequence[str] = (),
     ) -> None:
-        """Make `rows` the table's whole content, creating the table if need be."""
+        """Make `rows` the table's whole content, creating the table if need be.
+
+        A table that is written with `partition_by` can only be replaced, not added to.
+        """
         self.create(name, rows.schema)
         self._write(name, rows, _REPLACE, batch or new_batch(), audit, partition_by)
 
@@ -204,7 +210,10 @@ class TableStore:
 
 def open_store(spark: SparkSession, root: str | None = None) -> TableStore:
     """The store at `root`, or a new, empty one in the cluster's shared folder."""
-    return TableStore(spark, root or scratch_folder(spark, "store"))
+    if root is None:
+        root = scratch_folder(spark, "store")
+        logger.info("no store was named, so this is a dry run into %s", root)
+    return TableStore(spark, root)
 
 
 def new_batch() -> str:

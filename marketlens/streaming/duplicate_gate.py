@@ -69,7 +69,7 @@ class DuplicateGate(StreamJob):
     def _without_edits(self, imports: DataFrame) -> DataFrame:
         # Narrowing the catalog to the batch first keeps it from being shuffled for the anti join.
         edited = self._catalog_ids.join(imports.select("listing_id").distinct(), "listing_id")
-        return lookup(imports, edited, "listing_id", "import_id", "left_anti")
+        return lookup(imports.distinct(), edited, "listing_id", "import_id", "left_anti")
 
     def _title_owners(self, submissions: DataFrame, batch: str) -> DataFrame:
         same_title = sharing_key(submissions, "title_key")

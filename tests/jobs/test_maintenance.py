@@ -1,6 +1,7 @@
 import pytest
 
 from marketlens.definitions import sql_definitions
+from marketlens.jobs.analysis import product_analysis
 from marketlens.jobs.backfill import event_log_backfill
 from marketlens.jobs.cleanup import ARCHIVE, REMOVED, SEARCH_CATALOG, catalog_cleanup, read_output
 from marketlens.jobs.imports import listing_import_upsert
@@ -11,7 +12,7 @@ from marketlens.sources.schema import LISTINGS
 from marketlens.sources.store import TableStore
 from marketlens.sources.tables import read_table
 from tests.builders import after
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, by_key, rows_of
 
 
 def test_the_newest_valid_version_wins_and_merging_again_changes_nothing(spark, marketplace, store):
@@ -91,3 +92,14 @@ def test_every_written_section_of_the_report_is_right(spark, awkward_tables, sto
         assert_matches_sql(output[section], sql_definitions()[section], awkward_tables)
     stored_events = spark.sql("SELECT * FROM clickstream_events")
     assert_matches_sql(stored_events, "SELECT * FROM clickstream_events", awkward_tables)
+
+
+def test_the_analysis_writes_right_sections_and_quotes_them(spark, awkward_tables, store):
+    headlines = by_key(product_analysis(spark, awkward_tables, store.root), "metric")
+    exact = [section for section in store.names() if not section.startswith("bootstrap")]
+    assert (len(store.names()), len(exact), len(headlines)) == (19, 17, 10)
+    for section in exact:
+        assert_matches_sql(store[section], sql_definitions()[section], awkward_tables)
+    for section, metric, value in headlines.values():
+        assert rows_of(store[section], metric) == [(value,)]
+    assert store["bootstrap_histogram"].first().ci_low == headlines["ci_low"].value

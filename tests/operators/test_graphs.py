@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 
 from marketlens.operators.components import connected_components
-from marketlens.operators.hierarchy import ancestors
+from marketlens.operators.hierarchy import roll_up
 from tests.support import frame, rows_of
 
 
@@ -41,17 +41,26 @@ def test_components_equal_those_of_a_search(spark, edges_per_block):
     assert all(component in nodes for component, nodes in members.items())
 
 
-def test_ancestors_equal_a_walk_up_deep_chains_and_loops(spark):
-    parents = {number: number - 1 or None for number in range(1, 18)}
-    parents |= {100: 101, 101: 102, 102: 100, 103: 100, 200: 200, 300: 999, 301: 300}
-    expected = []
+@pytest.mark.parametrize("with_loops", [False, True])
+def test_a_roll_up_equals_walking_up_from_every_node(spark, with_loops):
+    parents = {number: number - 1 or None for number in range(1, 10)} | {300: 999, 301: 300}
+    if with_loops:
+        # A loop of five with a tail longer than any tree, a loop of two and a loop of one.
+        parents |= {100: 104} | {number: number - 1 for number in range(101, 125)}
+        parents |= {150: 102, 200: 201, 201: 200, 250: 250, 251: 250}
+    chains = {}
     for node in parents:
-        chain = [node]
+        chain = chains[node] = [node]
         while parents[chain[-1]] in parents and parents[chain[-1]] not in chain:
             chain.append(parents[chain[-1]])
-        expected += [
-            (node, above, distance, parents[above] not in parents)
-            for distance, above in enumerate(chain)
-        ]
-    nodes = frame(spark, "id long, parent long", parents.items())
-    assert rows_of(ancestors(nodes, "id", "parent")) == sorted(expected)
+    expected = [
+        (
+            node,
+            len(chain),
+            None if parents[chain[-1]] in chain else chain[-1],
+            sum(below**2 for below in parents if node in chains[below]),
+        )
+        for node, chain in chains.items()
+    ]
+    nodes = frame(spark, "id long, parent long", parents.items()).selectExpr("*", "id * id AS mass")
+    assert rows_of(roll_up(nodes, "id", "parent", ["mass"])) == sorted(expected)

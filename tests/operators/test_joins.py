@@ -60,6 +60,12 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, large_da
         assert largest_task_share(with_children(one, many, "key", "id")) < 0.12
 
 
+def test_hot_keys_beyond_those_that_are_sliced_are_joined_whole(spark, large_data_plans):
+    many = spark.range(12_000).select("id", (F.col("id") % 1200).alias("key"))
+    one = spark.range(1200).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    assert rows_of(lookup(many, one, "key", "id", "inner")) == rows_of(many.join(one, "key"))
+
+
 def test_a_small_table_is_simply_broadcast(children, parents):
     plan = plan_of(lookup(children, parents, "key", "id"))
     assert "BroadcastHashJoin" in plan and "_slice" not in plan

@@ -35,6 +35,18 @@ def test_run_names_the_parameters_when_one_is_unknown(marketplace):
         main(["run", "first_listings", "--input", marketplace(), "--set", "size=2"])
 
 
+def test_run_reads_lists_and_explains_unreadable_values(spark, marketplace, capsys):
+    main(["run", "two_proportion_ztest", "--input", marketplace(), "--set", "markets=UA,SK"])
+    assert "rate_sk" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="like 400"):
+        main(["run", "first_listings", "--input", marketplace(), "--set", "count=many"])
+
+
+def test_bucketing_needs_a_lasting_metastore(spark, marketplace):
+    with pytest.raises(SystemExit, match="catalogImplementation"):
+        main(["bucket", "shop", "--input", marketplace(), "--buckets", "2"])
+
+
 def test_a_streamed_store_can_be_queried(store, tmp_path, capsys):
     landing = tmp_path / "inbox" / "clickstream_events"
     landing.mkdir(parents=True)
