@@ -11,6 +11,7 @@ from marketlens.models.training import (
     fit_probability,
     is_held_out,
     log_features,
+    with_probability,
 )
 from marketlens.operators.joins import lookup
 from marketlens.plans.rules import is_cancelled, is_confirmed
@@ -40,7 +41,7 @@ def booking_cancellation_model(
     )
     run = ModelFolder(spark, folder)
     model = run.save(fit_probability(examples.where("NOT held_out"), features))
-    scored = model.transform(examples).select("booking_id", "label", "held_out", "probability")
+    scored = with_probability(model, examples).drop(*features)
     run.report(classifier_quality(scored))
     return scored
 
@@ -49,9 +50,8 @@ def score_bookings(
     model: PipelineModel, bookings: DataFrame, listings: DataFrame, users: DataFrame
 ) -> DataFrame:
     """Add the `probability` of cancellation to any bookings, such as the pending ones."""
-    return model.transform(_with_features(bookings, listings, users)).select(
-        *bookings.columns, "probability"
-    )
+    scored = with_probability(model, _with_features(bookings, listings, users))
+    return scored.select(*bookings.columns, "probability")
 
 
 def _with_features(bookings: DataFrame, listings: DataFrame, users: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from marketlens.models.training import (
     fit_probability,
     is_held_out,
     log_features,
+    with_probability,
 )
 from marketlens.plans.rollups import with_sales
 from marketlens.sources.schema import BOOKINGS, DEALS, LISTINGS
@@ -34,16 +35,14 @@ def deal_prediction_model(
     )
     run = ModelFolder(spark, folder)
     model = run.save(fit_probability(examples.where("NOT held_out"), list(features)))
-    scored = model.transform(examples).select("listing_id", "label", "held_out", "probability")
+    scored = with_probability(model, examples).drop(*features)
     run.report(classifier_quality(scored))
     return scored
 
 
 def score_listings(model: PipelineModel, listings: DataFrame) -> DataFrame:
     """Add the `probability` of a deal to any listings, with a model that was saved earlier."""
-    return model.transform(listings.withColumns(_features())).select(
-        *listings.columns, "probability"
-    )
+    return with_probability(model, listings.withColumns(_features())).drop(*_features())
 
 
 def offer_features() -> dict[str, Column]:

@@ -5,13 +5,15 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ColumnLike, as_column
+from marketlens.functions.numbers import total
 from marketlens.functions.times import days
 from marketlens.plans.rules import latest
 from marketlens.sources.files import Files
@@ -21,12 +23,11 @@ logger = logging.getLogger(__name__)
 
 HOLDOUT_DAYS = 28
 
-_HASHED_FEATURES = 512
-_NEWTON_STEPS = 25
+_HASHED_FEATURES = 2**16
 _LOG_STEP = 0.25
 
-# The ridge penalty is worth this many rows, so a city or category needs about as many to count.
-_PRIOR_ROWS = 50
+# The ridge penalty, as the prior variance of a coefficient. It keeps rare cities from overfitting.
+_PRIOR_VARIANCE = 0.1
 
 
 class ModelFolder:
@@ -71,36 +72,40 @@ def log_features(name: str, quantity: ColumnLike) -> dict[str, Column]:
 
 
 def fit_probability(training: DataFrame, features: list[str]) -> PipelineModel:
-    """A model that adds the `probability` that the boolean `label` is true.
+    """A logistic regression of the boolean `label`, to be applied by `with_probability`.
 
-    It is a logistic regression fitted by Newton steps. Equal examples are first merged into one
-    with a weight, so the data is read once and the steps run over the distinct examples only.
-    Text and boolean features are categories, and null features are skipped. Without both labels
-    to learn from, the model gives their constant share.
+    Equal examples are first merged into one with a weight, so the data is read once and the
+    solver passes over the distinct examples only. Text and boolean features are categories, and
+    null features are skipped. Without both labels to learn from, the model is their share.
     """
-    size, positives = training.agg(F.count("*"), F.count_if("label")).first()
-    if positives in (0, size):
-        share = 1 if positives else 0
-        statement = f"SELECT *, {share}D AS probability FROM __THIS__"
-        return PipelineModel([SQLTransformer(statement=statement)])
     hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=features, outputCol="features")
-    regression = GeneralizedLinearRegression(
-        family="binomial",
-        predictionCol="probability",
-        weightCol="weight",
-        regParam=_PRIOR_ROWS / size,
-        maxIter=_NEWTON_STEPS,
-        tol=1e-2,
+    merged = training.groupBy(*features, "label").count().sortWithinPartitions(*features, "label")
+    examples = checkpoint(
+        hasher.transform(merged).select("features", F.col("label").cast("double"), "count")
     )
-    # Weights are shares and not counts. Spark starts a heavy example at a probability near its
-    # label, from where the steps can diverge; a light one starts near one half.
-    merged = training.groupBy(*features, F.col("label").cast("double").alias("label")).agg(
-        (F.count("*") / size).alias("weight")
+    size, positives = examples.agg(total("count"), total(F.col("label") * F.col("count"))).first()
+    if positives in (0, size):
+        statement = f"SELECT *, {1 if positives else 0}D AS probability FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=statement)])
+    regression = LogisticRegression(
+        weightCol="count",
+        regParam=1 / (_PRIOR_VARIANCE * size),
+        standardization=False,
+        tol=1e-5,
+        rawPredictionCol="",
+        predictionCol="",
     )
-    examples = checkpoint(hasher.transform(merged).select("features", "label", "weight"))
     return PipelineModel([hasher, regression.fit(examples)])
 
 
+def with_probability(model: PipelineModel, rows: DataFrame, name: str = "probability") -> DataFrame:
+    """Add the probability of a true label to rows that have the model's features."""
+    probability = F.col("probability")
+    if isinstance(model.stages[-1], LogisticRegressionModel):
+        probability = vector_to_array(probability)[1]
+    return model.transform(rows).select(*rows.columns, probability.alias(name))
+
+
 def classifier_quality(scored: DataFrame) -> dict[str, float | None]:
     """The size, calibration and ROC AUC of the held-out rows. AUC needs both labels."""
     held_out = scored.where("held_out").select("probability", F.col("label").cast("double"))

@@ -10,6 +10,7 @@ from marketlens.models.training import (
     classifier_quality,
     fit_probability,
     is_held_out,
+    with_probability,
 )
 from marketlens.plans.rollups import flag_booked, flag_paid
 from marketlens.sources.schema import BOOKINGS, LISTINGS, PROMOTIONS
@@ -62,7 +63,7 @@ def _effect_features(promoted: Column) -> dict[str, Column]:
 
 def _with_chance(model: PipelineModel, rows: DataFrame, promoted: bool, name: str) -> DataFrame:
     supposed = rows.withColumns(_effect_features(F.lit(promoted)))
-    return model.transform(supposed).select(*rows.columns, F.col("probability").alias(name))
+    return with_probability(model, supposed, name).select(*rows.columns, name)
 
 
 def _quality(scored: DataFrame) -> dict[str, float | None]:

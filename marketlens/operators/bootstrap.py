@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from marketlens.operators.joins import lookup
 from marketlens.workspace import materialize
@@ -25,8 +26,11 @@ CONFIDENCE = 0.95
 # blocks nor their size grows faster than the square root.
 _BLOCK_SCALE = 5
 
-# A task draws at most this many replicate-by-value counts at a time.
-_CELLS_PER_DRAW = 2_000_000
+# Up to this many units per value, picking units one by one is cheaper than a multinomial draw.
+_FEW_UNITS = 4
+
+# A task works on at most this many replicate-by-value cells at a time.
+_CELLS_PER_DRAW = 500_000
 
 
 def resample_totals(
@@ -40,45 +44,10 @@ def resample_totals(
     """
     if replicates < 1:
         raise ValueError("at least one replicate is needed")
-
-    def generator(stream: int) -> np.random.Generator:
-        return np.random.default_rng(int(stream) % 2**64)
-
-    def share_among_blocks(blocks: pd.DataFrame) -> pd.DataFrame:
-        blocks = blocks.sort_values("block")
-        sizes = blocks["size"].to_numpy()
-        random = generator(blocks["group_seed"].iloc[0])
-        picks = random.multinomial(sizes.sum(), sizes / sizes.sum(), size=replicates)
-        return blocks[["group", "block"]].assign(picks=list(picks.T))
-
-    def draw_within_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in (row for batch in batches for row in batch.itertuples()):
-            random, chances = generator(block.block_seed), block.counts / block.size
-            step = max(1, _CELLS_PER_DRAW // len(chances))
-            totals = [
-                random.multinomial(block.picks[start : start + step], chances) @ block.amounts
-                for start in range(0, replicates, step)
-            ]
-            observed = block.counts @ block.amounts
-            yield pd.DataFrame([(block.group, block.size, observed, np.concatenate(totals))])
-
-    blocks = _value_blocks(units.select(F.col(group).alias("group"), F.col(value).alias("value")))
-    group_field = f"group {units.schema[group].dataType.simpleString()}"
-    picks = (
-        blocks.select("group", "block", "size")
-        .withColumn("group_seed", F.xxhash64(F.lit(seed), "group"))
-        .groupBy("group")
-        .applyInPandas(share_among_blocks, f"{group_field}, block long, picks array<long>")
-    )
-    # Blocks are few bytes and much work, so their partitions must not be coalesced by size.
-    tasks = units.sparkSession.sparkContext.defaultParallelism
+    blocks = _value_blocks(units.select(group, value).toDF("group", "value"))
+    blocks = blocks.join(_picks_per_block(blocks, replicates, seed), ["group", "block"])
     return (
-        blocks.join(picks, ["group", "block"])
-        .withColumn("block_seed", F.xxhash64(F.lit(seed), "group", "block"))
-        .repartition(tasks)
-        .mapInPandas(
-            draw_within_blocks, f"{group_field}, size long, observed long, totals array<long>"
-        )
+        _totals_per_block(blocks, seed)
         .select("group", "size", "observed", F.posexplode("totals").alias("index", "total"))
         .groupBy(F.col("group").alias(group), (F.col("index") + 1).alias("replicate"))
         .agg(*(F.sum(name).alias(name) for name in ("size", "observed", "total")))
@@ -102,18 +71,63 @@ def percentile_interval(value: str, confidence: float = CONFIDENCE) -> list[Colu
 
 
 def _value_blocks(units: DataFrame) -> DataFrame:
-    """One row per group and block: its sorted `amounts`, their `counts` and the `size` in units."""
+    """One row per group and block: sorted `amounts`, their `counts`, `size` and `observed`."""
     values = materialize(units.dropna().groupBy("group", "value").count())
     layout = values.groupBy("group").agg(
         F.ceil(F.sqrt(F.count("*")) / _BLOCK_SCALE).alias("blocks")
     )
     members = F.sort_array(F.collect_list(F.struct("value", "count")))
     return (
-        lookup(values, layout, "group", "value", "inner")
+        lookup(values, layout, "group", "value")
         .groupBy("group", F.pmod(F.xxhash64("value"), "blocks").alias("block"))
         .agg(
             members["value"].alias("amounts"),
             members["count"].alias("counts"),
             F.sum("count").alias("size"),
+            F.sum(F.col("value") * F.col("count")).alias("observed"),
         )
     )
+
+
+def _picks_per_block(blocks: DataFrame, replicates: int, seed: int) -> DataFrame:
+    """For each block, the number of `picks` that fall into it in each replicate."""
+
+    def share(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("block")
+        sizes = group["size"].to_numpy()
+        random = np.random.default_rng(group["seed"].iloc[0])
+        picks = random.multinomial(sizes.sum(), sizes / sizes.sum(), size=replicates)
+        return group[["group", "block"]].assign(picks=list(picks.T))
+
+    schema = blocks.select("group", "block").schema.add("picks", ArrayType(LongType()))
+    sizes = blocks.select("group", "block", "size", _seed_for(seed, "group"))
+    return sizes.groupBy("group").applyInPandas(share, schema)
+
+
+def _totals_per_block(blocks: DataFrame, seed: int) -> DataFrame:
+    """For each block, the `totals` of the values that it contributes to each replicate."""
+
+    def draw(random: np.random.Generator, block: pd.Series, picks: np.ndarray) -> np.ndarray:
+        amounts, counts, size = block["amounts"], block["counts"], block["size"]
+        if size > _FEW_UNITS * len(amounts):
+            return random.multinomial(picks, counts / size) @ amounts
+        running = np.append(0, random.choice(np.repeat(amounts, counts), picks.sum())).cumsum()
+        return np.diff(running[picks.cumsum()], prepend=0)
+
+    def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, block in batch.iterrows():
+                random, picks = np.random.default_rng(block["seed"]), block["picks"]
+                parts = 1 + len(picks) * len(block["amounts"]) // _CELLS_PER_DRAW
+                totals = [draw(random, block, part) for part in np.array_split(picks, parts)]
+                row = block["group"], block["size"], block["observed"], np.concatenate(totals)
+                yield pd.DataFrame([row])
+
+    schema = blocks.select("group", "size", "observed").schema.add("totals", ArrayType(LongType()))
+    # Blocks are few bytes and much work, so their partitions must not be coalesced by size.
+    spread = blocks.repartition(blocks.sparkSession.sparkContext.defaultParallelism)
+    return spread.select("*", _seed_for(seed, "group", "block")).mapInPandas(resample, schema)
+
+
+def _seed_for(seed: int, *keys: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 1).alias("seed")

@@ -26,7 +26,7 @@ class DuplicateGate(StreamJob):
 
     Every title has one stored owner: its first catalog listing, or else its earliest submission.
     When an even earlier submission arrives late, it takes the title over, and only that title's
-    stored verdicts are revised.
+    stored verdicts are revised. The catalog's titles are indexed once, when the store is new.
     """
 
     name = "duplicate_gate"
