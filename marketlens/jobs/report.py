@@ -15,7 +15,7 @@ from marketlens.plans import (
     segments,
     tracking,
 )
-from marketlens.sources.schema import WAREHOUSE, Table
+from marketlens.sources.schema import COMPLAINTS, WAREHOUSE, Table
 from marketlens.sources.store import TableStore, open_store
 from marketlens.sources.tables import Source, read_table
 
@@ -27,7 +27,6 @@ _SECTIONS = (
     consistency.consistency_audit,
     catalog.listing_quality_score,
     duplicates.duplicate_clusters,
-    moderation.complaints_by_duplicate,
     moderation.moderation_backlog,
     liquidity.city_liquidity,
     liquidity.dead_share,
@@ -72,7 +71,11 @@ def write_report(tables: TableStore, output: TableStore) -> DataFrame:
     tables.register_views()
     views = {table.name: spark.table(table.name) for table in WAREHOUSE}
     write_sections(_SECTIONS, views, output)
+
+    # Two sections follow from the written scores, which spares grouping all titles again.
     scores = output.read("listing_quality_score")
+    copies, complaints = scores.withColumnRenamed("duplicate", "is_copy"), views[COMPLAINTS.name]
+    output.replace("complaints_by_duplicate", moderation.complaint_rates(copies, complaints))
     output.replace("catalog_problem_summary", catalog.summarize_problems(scores))
     return spark.sql(
         HEADLINES_SQL,

@@ -37,8 +37,13 @@ def moderation_coverage(spark: SparkSession, source: Source) -> DataFrame:
 def complaints_by_duplicate(spark: SparkSession, source: Source) -> DataFrame:
     """The complaint rate of copies and of the rest. If they are equal, copies go unnoticed."""
     listings, complaints = read_tables(spark, source, LISTINGS, COMPLAINTS)
+    return complaint_rates(flag_title_copies(listings), complaints)
+
+
+def complaint_rates(flagged: DataFrame, complaints: DataFrame) -> DataFrame:
+    """Count the complaints about listings that already carry their `is_copy` flag."""
     return (
-        with_complaints(flag_title_copies(listings), complaints)
+        with_complaints(flagged, complaints)
         .groupBy("is_copy")
         .agg(
             F.count("*").alias("listings"),

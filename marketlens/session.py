@@ -12,6 +12,11 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let adaptive execution size the partitions of cached micro-batches too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Streaming state has a row per user, so keep it on disk and upload only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Loads and micro-batches repeat more plans than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs several JVM round trips each.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators.joins import lookup
+from marketlens.sources.files import Files
 from marketlens.sources.schema import Table
 from marketlens.sources.store import RowFilter, TableStore
 from marketlens.sources.tables import Source, read_table
@@ -29,6 +30,7 @@ class StreamJob(ABC):
     def __init__(self, store: TableStore):
         self.store = store
         self.spark = store.spark
+        self._checkpoint = f"{store.root}/_streams/{self.name}"
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ class StreamJob(ABC):
         writer = (
             self.transform(*streams)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store.root}/_streams/{self.name}")
+            .option("checkpointLocation", self._checkpoint)
             .foreachBatch(lambda rows, number: self.write_batch(rows, f"{self.name}-{number}"))
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
@@ -70,6 +72,8 @@ class StreamJob(ABC):
         The rows are dealt by hash into deliveries, so they arrive far out of order, and the job
         is stopped and restarted between them. Use it to reconcile a stream with a batch extract.
         """
+        if Files(self.spark, self._checkpoint).exists("offsets"):
+            raise ValueError(f"{self.name} has run in this store, so a replay would count twice")
         inbox = scratch_folder(self.spark, "inbox")
         for delivery in range(deliveries):
             for table in self.inputs:

@@ -141,6 +141,12 @@ def test_an_earlier_submission_takes_over(spark, store, inbox, marketplace, deli
     assert inbox.deliver(job, listing_imports=[newest])[-1] == (20, 13, "import_copy", 11)
 
 
+def test_a_replay_refuses_a_store_that_the_job_has_run_in(store, inbox, marketplace):
+    inbox.deliver(DailyRevenue(store), deals=[{}])
+    with pytest.raises(ValueError, match="twice"):
+        DailyRevenue(store).replay(marketplace(deals=[{}]))
+
+
 def test_a_running_job_picks_up_files_as_they_land(store, inbox):
     job = DailyRevenue(store)
     query = job.start(inbox.path, processingTime="100 milliseconds")
