@@ -150,3 +150,30 @@ def test_revenue_and_take_rate(spark, example):
     assert figures(revenue.take_rate(spark, example)) == [(7090, gmv, 18.97)]
     realized = figures(revenue.realized_take_rate(spark, example))
     assert realized == [(750, 900, 0, 5440, gmv, 6190, 18.97, 16.56)]
+
+
+def test_the_best_cell_sells_over_twice_as_well_as_the_worst(spark, marketplace):
+    listings, sold = [], []
+    for category, (deals, size) in enumerate([(6, 171), (15, 327), (13, 170), (18, 197)]):
+        sold += range(len(listings) + 1, len(listings) + 1 + deals)
+        listings += [{"category_id": category}] * size
+    folder = marketplace(
+        listings=listings,
+        view_bookings=[{"booking_id": key, "listing_id": key} for key in sold],
+        deals=[{"booking_id": key} for key in sold],
+    )
+    cells = figures(segments.city_category_liquidity(spark, folder), "liquidity_pct")
+    gap = segments.segment_gap(spark, folder).where("cut = 'city_category'")
+    assert cells == [(3.51,), (4.59,), (7.65,), (9.14,)]
+    assert figures(gap, "gap_ratio", places=1) == [(2.6,)]
+
+
+def test_views_make_no_difference_to_bookings(spark, marketplace):
+    listings, booked = [], []
+    buckets = {29: (135, 451), 30: (134, 465), 89: (119, 424), 90: (139, 451), 149: (131, 443)}
+    for views, (bookings, size) in buckets.items():
+        booked += range(len(listings) + 1, len(listings) + 1 + bookings)
+        listings += [{"view_count": views}] * size
+    folder = marketplace(listings=listings, view_bookings=[{"listing_id": key} for key in booked])
+    rates = figures(demand.views_conversion_buckets(spark, folder), "bucket_start", "booking_pct")
+    assert rates == [(0, 29.93), (30, 28.82), (60, 28.07), (90, 30.82), (120, 29.57)]
