@@ -1,4 +1,4 @@
-"""The command line: list and run queries, run streaming jobs and bucket tables."""
+"""The command line: list and run queries, run streaming jobs and maintain tables."""
 
 import argparse
 import ast
@@ -83,6 +83,11 @@ def _parser() -> argparse.ArgumentParser:
     bucket.add_argument("database")
     bucket.add_argument("--buckets", type=int, required=True)
     bucket.set_defaults(command=_bucket)
+
+    compact = commands.add_parser("compact", help="merge a stored table and list what can expire")
+    compact.add_argument("store")
+    compact.add_argument("table")
+    compact.set_defaults(command=_compact)
     return parser
 
 
@@ -137,6 +142,12 @@ def _bucket(arguments: argparse.Namespace) -> None:
     Metastore(spark, arguments.database).load(_source(spark, arguments), arguments.buckets)
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    store = TableStore(build_session("compact"), arguments.store)
+    store.compact(arguments.table)
+    print(*store.unused_folders(arguments.table), sep="\n")
+
+
 def _parameters(query: str) -> dict[str, inspect.Parameter]:
     """A query's parameters after the session and the source."""
     return dict(list(inspect.signature(QUERIES[query]).parameters.items())[2:])

@@ -47,6 +47,16 @@ def test_bucketing_needs_a_lasting_metastore(spark, marketplace):
         main(["bucket", "shop", "--input", marketplace(), "--buckets", "2"])
 
 
+def test_compact_keeps_the_rows_and_lists_the_old_folders(spark, store, capsys):
+    store.seed("numbers", spark.range(2))
+    store.append("numbers", spark.range(2, 3), "more")
+    main(["compact", store.root, "numbers"])
+    expirable = capsys.readouterr().out.split()
+    assert len(expirable) == 2
+    assert not any(folder in file for folder in expirable for file in store["numbers"].inputFiles())
+    assert rows_of(store["numbers"]) == [(0,), (1,), (2,)]
+
+
 def test_a_streamed_store_can_be_queried(store, tmp_path, capsys):
     landing = tmp_path / "inbox" / "clickstream_events"
     landing.mkdir(parents=True)
