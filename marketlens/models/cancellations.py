@@ -13,7 +13,6 @@ from marketlens.models.training import (
     log_features,
     with_probability,
 )
-from marketlens.operators.joins import lookup
 from marketlens.plans.rules import is_cancelled, is_confirmed
 from marketlens.sources.schema import BOOKINGS, LISTINGS, USERS
 from marketlens.sources.tables import Source, read_tables
@@ -57,8 +56,8 @@ def score_bookings(
 def _with_features(bookings: DataFrame, listings: DataFrame, users: DataFrame) -> DataFrame:
     offers = listings.select("listing_id", "category_id", "city_id", "price", "created_at")
     buyers = users.select(F.col("user_id").alias("buyer_id"), F.col("city_id").alias("home_id"))
-    joined = lookup(bookings, offers, "listing_id", "booking_id")
-    return lookup(joined, buyers, "buyer_id", "booking_id").withColumns(_features())
+    joined = bookings.join(offers, "listing_id", "left")
+    return joined.join(buyers, "buyer_id", "left").withColumns(_features())
 
 
 def _features() -> dict[str, Column]:

@@ -14,7 +14,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.joins import lookup
 from marketlens.workspace import materialize
 
 EDGES_PER_BLOCK = 100_000
@@ -33,11 +32,11 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
         if blocks == 1:
             break
         renamings.append(renaming)
-        edges = _simplify(_rename(_rename(edges, "a", "b", renaming), "b", "a", renaming))
+        edges = _simplify(_rename(_rename(edges, "a", renaming), "b", renaming))
 
     # The later renamings are the smaller ones, so composing backwards does the least work.
     for earlier in reversed(renamings):
-        renaming = materialize(_rename(earlier, "component", "node", renaming))
+        renaming = materialize(_rename(earlier, "component", renaming))
     return renaming
 
 
@@ -46,9 +45,9 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where("a != b").distinct())
 
 
-def _rename(rows: DataFrame, column: str, row_id: str, renaming: DataFrame) -> DataFrame:
+def _rename(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     names = renaming.select(F.col("node").alias(column), F.col("component").alias("_name"))
-    renamed = lookup(rows, names, column, row_id).withColumn(column, F.coalesce("_name", column))
+    renamed = rows.join(names, column, "left").withColumn(column, F.coalesce("_name", column))
     return renamed.select(rows.columns)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.components import connected_components
-from marketlens.operators.joins import flag_matches, lookup
+from marketlens.operators.joins import flag_matches
 from marketlens.operators.reshape import stack
 from marketlens.workspace import materialize
 
@@ -24,7 +24,7 @@ def roll_up(nodes: DataFrame, node_id: str, parent_id: str, measures: Sequence[s
     """
     links = nodes.select(F.col(node_id).alias("node"), F.col(parent_id).alias("parent"), *measures)
     known = links.select(F.col("node").alias("parent"), F.col("node").alias("jump"))
-    links = materialize(lookup(links, known, "parent", "node").drop("parent"))
+    links = materialize(links.join(known, "parent", "left").drop("parent"))
     rolled, loop_nodes = _climb(links, measures)
     if loop_nodes:
         on_loop = rolled.select(F.col("jump").alias("node"))
@@ -40,7 +40,7 @@ def _climb(links: DataFrame, measures: Sequence[str]) -> tuple[DataFrame, int]:
         above = state.select(
             F.col("node").alias("jump"), F.struct("jump", "depth", "root_id").alias("above")
         )
-        moved = lookup(state, above, "jump", "node").select(
+        moved = state.join(above, "jump", "left").select(
             "node",
             *measures,
             "above.jump",
@@ -63,14 +63,14 @@ def _climb_to_loops(links: DataFrame, measures: Sequence[str]) -> DataFrame:
     members = rings.join(connected_components(rings), "node", "left").select(
         "node", F.coalesce("component", "node").alias("loop_id")
     )
-    loops = (
+    loops = materialize(
         members.join(trees, "node")
         .groupBy("loop_id")
         .agg(F.struct(F.count("*").alias("_length"), *_sums(links, measures)).alias("loop"))
     )
-    entries = lookup(members, loops, "loop_id", "node").withColumnRenamed("node", "root_id")
+    entries = members.join(loops, "loop_id").withColumnRenamed("node", "root_id")
     shared = F.when(F.col("node") == F.col("root_id"), F.col("loop"))
-    return lookup(trees, entries, "root_id", "node").select(
+    return trees.join(entries, "root_id", "left").select(
         "node",
         (F.col("depth") + F.coalesce("loop._length", F.lit(1)) - 1).cast("int").alias("depth"),
         F.when(F.isnull("loop"), F.col("root_id")).alias("root_id"),

@@ -1,28 +1,65 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-The cheapest cure for a hot key is to aggregate before joining, as `flag_matches` does. Where the
-rows themselves must meet, `lookup` and `with_children` deal the rows of each hot key into slices
-and repeat the other side's row for every slice. All other keys are joined as usual.
+Most joins need nothing from here. Either both sides are aggregated to the key first, as in
+`flag_matches`, or adaptive execution splits the large partition. It cannot do so on the right side
+of a left join, or when the other side is an aggregate on the key. For those cases, `with_children`
+and `lookup` deal the rows of each hot key into slices and repeat the other side's row for every
+slice. The plans are lazy, and the same at every size.
 """
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.sampling import sample_by_id
+from marketlens.functions.columns import ColumnLike
 
 # Session setting: a key with more rows than this is hot, and is cut into slices of this size.
 ROWS_PER_SLICE = "spark.marketlens.join.rowsPerSlice"
 _DEFAULT_ROWS_PER_SLICE = 10_000
 
-# Keys are counted on a sample in which a full slice is expected to leave this many rows.
-_PROBE_ROWS_PER_SLICE = 20
-
-# Only the largest keys are sliced. Any other key holds under 0.1% of the rows and is joined whole.
-_MAX_HOT_KEYS = 1000
+# Slices are never finer than this share of all rows. No more than 2**20 keys can exceed such a
+# share, which bounds the broadcast of their hashes without leaving any hot key out.
+_FINEST_SHARE = 2.0**-20
+
+
+class HotKeys:
+    """The number of slices for every key that overfills one. It shapes a join, not its result."""
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        on: str | Sequence[str],
+        size: Column | None = None,
+        rows_per_slice: int | None = None,
+    ):
+        """Only the keys of `rows` are read. `size` says how many rows each one stands for."""
+        self._key_hash = F.xxhash64(*_as_list(on))
+        total = F.count("*") if size is None else F.sum(size)
+        rows_per_slice = rows_per_slice or int(
+            rows.sparkSession.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE))
+        )
+        full = F.greatest(F.lit(rows_per_slice), rows.agg(total).scalar() * _FINEST_SHARE)
+        self._slices = F.broadcast(
+            rows.groupBy(self._key_hash.alias("_key_hash"))
+            .agg(total.alias("_rows"))
+            .select("_key_hash", F.ceil(F.col("_rows") / full).cast("int").alias("_slices"))
+            .where(F.col("_slices") > 1)
+        )
+
+    def deal(self, rows: DataFrame, row_id: ColumnLike) -> DataFrame:
+        """Add the `_slice` that each row goes to."""
+        dealt = F.pmod(F.hash(row_id), "_slices")
+        return self._with_slices(rows).select(*rows.columns, dealt.alias("_slice"))
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every `_slice` of its key, of which there are `_slices`."""
+        every = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+        return self._with_slices(rows).select(*rows.columns, "_slices", every.alias("_slice"))
+
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        hashed = rows.withColumn("_key_hash", self._key_hash)
+        return hashed.join(self._slices, "_key_hash", "left").fillna({"_slices": 1})
 
 
 def flag_matches(rows: DataFrame, others: DataFrame, on: str, flag: str) -> DataFrame:
@@ -32,106 +69,51 @@ def flag_matches(rows: DataFrame, others: DataFrame, on: str, flag: str) -> Data
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], row_id: str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    row_id: ColumnLike,
+    how: str = "left",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The same rows as `rows.join(table, on, how)`, where `rows` may have hot keys.
 
-    `row_id` names a column that tells the rows of one key apart.
+    `row_id` tells the rows of one key apart. The keys of `rows` are counted, so if they come from
+    a join, pass the `hot` keys of the table behind it instead.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = _shared_keys(rows, table, on)
-    hot = None if _will_broadcast(table) else _find_hot_keys(rows, keys, row_id)
-    if hot is None:
-        return rows.join(table, keys, how)
-    dealt, repeated = hot.deal(rows, row_id, "_slice"), hot.repeat(table, "_slice")
-    return dealt.join(repeated, [*keys, "_slice"], how).drop("_slice")
+    hot = hot or HotKeys(rows, keys)
+    joined = hot.deal(rows, row_id).join(hot.repeat(table), [*keys, "_slice"], how)
+    return joined.drop("_slice", "_slices")
 
 
 def with_children(
-    parents: DataFrame, children: DataFrame, on: str, child_id: str, parent_id: str | None = None
+    parents: DataFrame, children: DataFrame, on: str, child_id: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """The same rows as `parents.join(children, on, "left")`, where `children` may have hot keys.
 
-    Adaptive execution cannot split the right side of a left join. `child_id` must not be null.
-    If the parents can have hot keys as well, `parent_id` tells their rows apart.
+    `child_id` must not be null, and `hot` is as in `lookup`.
     """
     keys = _shared_keys(parents, children, on)
-    hot = _find_hot_keys(children.where(F.col(on).isNotNull()), keys, child_id)
-    if hot:
-        parents = hot.repeat(parents, "_child_slice")
-        children = hot.deal(children, child_id, "_child_slice")
-        keys.append("_child_slice")
-    if parent_id:
-        joined = lookup(parents, children, keys, parent_id)
-    else:
-        joined = parents.join(children, keys, "left")
-    if hot is None:
-        return joined
+    children = children.where(F.col(on).isNotNull())
+    hot = hot or HotKeys(children, keys)
+    joined = hot.repeat(parents).join(hot.deal(children, child_id), [*keys, "_slice"], "left")
     # A hot parent has children, so a slice that received none must not yield a childless row.
-    return joined.where(F.col(child_id).isNotNull() | ~hot.is_hot).drop("_child_slice")
-
-
-@dataclass(frozen=True)
-class _HotKeys:
-    """Expressions over the key: whether it is hot, and its number of slices (1 if it is not)."""
+    whole = joined.where(F.col(child_id).isNotNull() | (F.col("_slices") == 1))
+    return whole.drop("_slice", "_slices")
 
-    is_hot: Column
-    slices: Column
 
-    def deal(self, rows: DataFrame, row_id: str, name: str) -> DataFrame:
-        return rows.withColumn(name, F.pmod(F.hash(row_id), self.slices))
-
-    def repeat(self, rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), self.slices - 1)))
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
 
 
 def _shared_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> list[str]:
     """The key columns. Hot keys are recognized by hash, so both sides must type them alike."""
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _as_list(on)
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     for key in keys:
         if left_types[key] != right_types[key]:
             raise TypeError(f"{key} is both {left_types[key]} and {right_types[key]}")
     return keys
-
-
-def _find_hot_keys(rows: DataFrame, keys: list[str], row_id: str) -> _HotKeys | None:
-    """Estimate which keys need slicing. The answer shapes the join and never its result."""
-    if _has_small_inputs(rows):
-        return None
-    conf = rows.sparkSession.conf
-    rows_per_slice = int(conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
-    fraction = min(1.0, _PROBE_ROWS_PER_SLICE / rows_per_slice)
-    key_hash = F.xxhash64(*keys)
-    largest = (
-        sample_by_id(rows.where(F.col(row_id).isNotNull()), row_id, fraction)
-        .groupBy(key_hash.alias("key_hash"))
-        .agg((F.count("*") / (fraction * rows_per_slice)).alias("slices"))
-        .where(F.col("slices") > 1)
-        .orderBy(F.desc("slices"))
-        .take(_MAX_HOT_KEYS)
-    )
-    if not largest:
-        return None
-    # A few slices per shuffle partition already spread a key over the whole cluster.
-    enough = 8 * int(conf.get("spark.sql.shuffle.partitions"))
-    slices = {key.key_hash: min(math.ceil(key.slices), enough) for key in largest}
-    slices_of = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in slices.items())})")
-    is_hot = key_hash.isin(*slices)
-    return _HotKeys(is_hot, F.when(is_hot, slices_of[key_hash]).otherwise(1))
-
-
-def _will_broadcast(rows: DataFrame) -> bool:
-    return _within_broadcast_limit(rows, [rows._jdf.queryExecution().optimizedPlan()])
-
-
-def _has_small_inputs(rows: DataFrame) -> bool:
-    """Measured at the scans, because the optimizer takes a join to be the product of its sides."""
-    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return _within_broadcast_limit(rows, [scans.apply(index) for index in range(scans.size())])
-
-
-def _within_broadcast_limit(rows: DataFrame, plans: list) -> bool:
-    estimate = sum(int(plan.stats().sizeInBytes()) for plan in plans)
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -6,34 +6,44 @@ each task's rows are numbered from the count of all rows before it.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ColumnLike
+from marketlens.functions.numbers import total
 from marketlens.operators.joins import lookup
 from marketlens.workspace import checkpoint, materialize
 
+# The bits of `monotonically_increasing_id` that count the rows of a partition.
+_ROW_IN_PARTITION = 2**33 - 1
+
 
 def with_position(rows: DataFrame, order_by: Sequence[ColumnLike], name: str) -> DataFrame:
     """Number the rows from 1, without gaps. `order_by` must tell all rows apart."""
-    # Range bounds come from sampling passes. So the input is saved to spare it being computed
-    # again for each, and the layout is saved so that it cannot change once it has been counted.
+    # Range bounds come from a sample, so the layout is saved before it is counted.
     placed = checkpoint(
-        checkpoint(rows)
-        .repartitionByRange(*order_by)
+        rows.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    # One row per shuffle partition.
-    ranges = placed.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
-    shifts = [0] * (1 + max((row["_range"] for row in ranges), default=0))
-    position = 1
-    for range_no, first_serial, size in sorted(ranges):
-        shifts[range_no] = position - first_serial
-        position += size
-    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})")[F.col("_range")]
-    return placed.select(*rows.columns, (F.col("_serial") + shift).alias(name))
+    within_range = F.col("_serial").bitwiseAND(_ROW_IN_PARTITION) + 1
+    position = _total_before_range(placed, F.count("*")) + within_range
+    return placed.select(*rows.columns, position.alias(name))
+
+
+def with_running_total(
+    rows: DataFrame, order_by: Sequence[ColumnLike], value: str, name: str
+) -> DataFrame:
+    """Add the sum of the whole number `value` over all earlier rows; 0 for the first."""
+    placed = materialize(
+        rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
+    )
+    in_range = Window.partitionBy("_range").orderBy(*order_by)
+    earlier = F.sum(value).over(in_range.rowsBetween(Window.unboundedPreceding, -1))
+    before = _total_before_range(placed, total(value)) + F.coalesce(earlier, F.lit(0))
+    return placed.select(*rows.columns, before.alias(name))
 
 
 def with_rank(rows: DataFrame, by: Sequence[str], value: str, row_id: str, name: str) -> DataFrame:
@@ -76,3 +86,10 @@ def first_rows(rows: DataFrame, order_by: Sequence[ColumnLike], count: int) -> D
     """The first `count` rows with their `position` from 1. Each task keeps only its own best."""
     position = F.row_number().over(Window.orderBy(*order_by))
     return rows.orderBy(*order_by).limit(count).withColumn("position", position)
+
+
+def _total_before_range(placed: DataFrame, aggregate: Column) -> Column:
+    """`aggregate` summed over all ranges before a row's own. One row per range is collected."""
+    totals = dict(placed.groupBy("_range").agg(aggregate).collect())
+    sums = accumulate((totals.get(no, 0) for no in range(max(totals, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{value}L' for value in sums)})")[F.col("_range")]

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import money_total, ratio
 from marketlens.functions.times import elapsed_hours, month_of, week_of
-from marketlens.operators.joins import lookup
 from marketlens.operators.ordering import aggregate_with_median
 from marketlens.operators.reshape import stack
 from marketlens.plans.rules import DISCOUNT_USED, PROFILE_CREATED, is_confirmed
@@ -24,9 +23,9 @@ def ordered_onboarding_cohorts(spark: SparkSession, source: Source) -> DataFrame
     def time_of(step: str) -> Column:
         return F.when(F.col("event_type") == step, F.col("event_ts"))
 
-    steps = events.where(F.col("event_type").isin(PROFILE_CREATED, DISCOUNT_USED)).distinct()
+    steps = events.where(F.col("event_type").isin(PROFILE_CREATED, DISCOUNT_USED))
     times = (
-        lookup(steps, users.select("user_id", "registered_at"), "user_id", "event_id", "inner")
+        steps.join(users.select("user_id", "registered_at"), "user_id")
         .where(F.col("event_ts") >= F.col("registered_at"))
         .groupBy("user_id")
         .agg(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import money_total, total
-from marketlens.operators.joins import lookup
 from marketlens.operators.reshape import as_rows, side_by_side, stack, tally
 from marketlens.plans.rollups import bookings_with_deals, deals_with_listing
 from marketlens.plans.rules import (
@@ -81,7 +80,7 @@ def _people_checks(
     users: DataFrame, profiles: DataFrame, discounts: DataFrame, events: DataFrame
 ) -> DataFrame:
     registrations = users.select("user_id", "registered_at")
-    logged = lookup(events.distinct(), registrations, "user_id", "event_id").select(
+    logged = events.distinct().join(registrations, "user_id", "left").select(
         "user_id",
         F.lit(1).alias("events"),
         (F.col("event_ts") < F.col("registered_at")).alias("early_events"),
@@ -109,16 +108,16 @@ def _people_checks(
 
 def _trade_checks(listings: DataFrame, bookings: DataFrame, deals: DataFrame) -> DataFrame:
     bookings = bookings.select("booking_id", "listing_id", "booked_at", "status")
-    closed = lookup(deals, bookings.withColumn("has_booking", F.lit(True)), "booking_id", "deal_id")
+    closed = deals.join(bookings.withColumn("has_booking", F.lit(True)), "booking_id", "left")
     # Bookings and deals meet their listing in the same join, so the listings are shuffled once.
-    records = stack([bookings, closed]).withColumn("record_id", F.coalesce("deal_id", "booking_id"))
+    records = stack([bookings, closed])
     listed = listings.select("listing_id", "created_at", "view_count", F.lit(True).alias("listed"))
 
     is_deal = F.col("deal_id").isNotNull()
     created, booked, closed_at = F.col("created_at"), F.col("booked_at"), F.col("closed_at")
     unseen_listing = F.when(F.col("view_count") == 0, F.col("listing_id"))
     parent = F.when(is_deal, F.col("has_booking")).otherwise(F.col("listed"))
-    return lookup(records, listed, "listing_id", "record_id").agg(
+    return records.join(listed, "listing_id", "left").agg(
         F.count_if(is_deal & is_cancelled()).alias("deal_on_cancelled_booking"),
         F.count_distinct(unseen_listing).alias("booked_listing_without_views"),
         F.count_if(closed_at < created).alias("deal_before_listing"),

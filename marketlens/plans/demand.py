@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from marketlens.functions.numbers import bucket_start, money_total, percent, total
 from marketlens.functions.statistics import line_fit
 from marketlens.operators.funnels import funnel_losses, funnel_steps
-from marketlens.operators.joins import lookup
 from marketlens.operators.reshape import side_by_side, stack
 from marketlens.plans.onboarding import onboarding_counts
 from marketlens.plans.rollups import bookings_with_deals, deals_with_listing, flag_booked
@@ -72,8 +71,7 @@ def booking_city_flows(spark: SparkSession, source: Source) -> DataFrame:
     bookings, users, listings, deals = read_tables(spark, source, BOOKINGS, USERS, LISTINGS, DEALS)
     homes = users.select("user_id", "city_id").toDF("buyer_id", "buyer_city_id")
     places = listings.select("listing_id", F.col("city_id").alias("listing_city_id"))
-    trips = lookup(bookings, homes, "buyer_id", "booking_id", "inner")
-    trips = lookup(trips, places, "listing_id", "booking_id", "inner")
+    trips = bookings.join(homes, "buyer_id").join(places, "listing_id")
     is_local = F.col("buyer_city_id") == F.col("listing_city_id")
     from_city = F.sum("bookings").over(Window.partitionBy("buyer_city_id"))
     return (

@@ -54,7 +54,7 @@ def duplicate_source_groups(spark: SparkSession, source: Source) -> DataFrame:
     links = materialize(_shared_text_links(listings))
     components = connected_components(links.select("node", "other_node"))
     members = materialize(
-        lookup(links, components, "node", "listing_id").select(
+        links.join(components, "node", "left").select(
             "listing_id", "seller_id", "created_at", F.coalesce("component", "node").alias("group")
         )
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import total
-from marketlens.operators.joins import lookup, with_children
+from marketlens.operators.joins import HotKeys, with_children
 from marketlens.plans.rollups import bookings_with_deals, with_complaints, with_demand, with_spend
 from marketlens.sources.schema import (
     BOOKINGS,
@@ -36,10 +36,10 @@ def listing_deal_fact(spark: SparkSession, source: Source) -> DataFrame:
         "listing_id", "country", "city_name"
     )
     chain = with_children(placed, promotions, "listing_id", "promo_id")
-    chain = with_children(chain, trades, "listing_id", "trade_id", parent_id="promo_id")
+    busy = HotKeys(_trade_rows(bookings, deals), "listing_id", size=F.col("trade_rows"))
+    chain = with_children(chain, trades, "listing_id", "trade_id", busy)
     # The listing's texts are most of the bytes. They join last, so they are shuffled only once.
-    chain = chain.withColumn("row_id", F.xxhash64("listing_id", "promo_id", "trade_id"))
-    return lookup(chain, listings, "listing_id", "row_id").select(
+    return chain.join(listings, "listing_id").select(
         *LISTINGS.columns,
         "booking_id",
         "buyer_id",
@@ -61,15 +61,10 @@ def join_fanout_check(spark: SparkSession, source: Source) -> DataFrame:
     listings, bookings, deals, promotions = read_tables(
         spark, source, LISTINGS, BOOKINGS, DEALS, PROMOTIONS
     )
-    trade_rows = (
-        bookings_with_deals(bookings, deals)
-        .groupBy("listing_id")
-        .agg(F.sum(F.greatest("deals", F.lit(1))).alias("trade_rows"))
-    )
     promotion_rows = promotions.groupBy("listing_id").agg(F.count("*").alias("promotion_rows"))
     rows = F.coalesce("trade_rows", F.lit(1)) * F.coalesce("promotion_rows", F.lit(1))
     return (
-        listings.join(trade_rows, "listing_id", "left")
+        listings.join(_trade_rows(bookings, deals), "listing_id", "left")
         .join(promotion_rows, "listing_id", "left")
         .agg(
             F.count("*").alias("listings"),
@@ -90,7 +85,7 @@ def listing_summary(spark: SparkSession, source: Source) -> DataFrame:
         spark, source, BOOKINGS, DEALS, PROMOTIONS, COMPLAINTS
     )
     summary = _with_country_and_city(listings, users, cities)
-    summary = lookup(summary, categories, "category_id", "listing_id")
+    summary = summary.join(categories, "category_id", "left")
     summary = with_demand(summary, bookings, deals)
     summary = with_complaints(with_spend(summary, promotions), complaints)
     return summary.select(
@@ -112,5 +107,14 @@ def listing_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 def _with_country_and_city(listings: DataFrame, users: DataFrame, cities: DataFrame) -> DataFrame:
     sellers = users.select(F.col("user_id").alias("seller_id"), "country")
-    located = lookup(listings, cities.select("city_id", "city_name"), "city_id", "listing_id")
-    return lookup(located, sellers, "seller_id", "listing_id")
+    located = listings.join(cities.select("city_id", "city_name"), "city_id", "left")
+    return located.join(sellers, "seller_id", "left")
+
+
+def _trade_rows(bookings: DataFrame, deals: DataFrame) -> DataFrame:
+    """Per listing id, the number of `trade_rows` that its bookings and their deals make."""
+    return (
+        bookings_with_deals(bookings.dropna(subset="listing_id"), deals)
+        .groupBy("listing_id")
+        .agg(F.sum(F.greatest("deals", F.lit(1))).alias("trade_rows"))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.numbers import percent, ratio, rounded_percent, total
 from marketlens.functions.statistics import proportion_test
 from marketlens.operators.funnels import flag_steps, funnel_steps
-from marketlens.operators.joins import lookup
+from marketlens.operators.joins import flag_matches
 from marketlens.plans.rollups import flag_owners, flag_traders
 from marketlens.plans.rules import MARKETS, ONBOARDING_STEPS, PROFILE_CREATED, STEP_COUNTS
 from marketlens.sources.schema import BOOKINGS, DISCOUNTS, EVENTS, LISTINGS, PROFILES, USERS
@@ -95,12 +95,14 @@ def two_proportion_ztest(
 def pet_type_segment(spark: SparkSession, source: Source) -> DataFrame:
     """Per pet type, the share of filled-in profiles whose user has used a partner discount."""
     profiles, discounts = read_tables(spark, source, PROFILES, DISCOUNTS)
-    pets = profiles.where("has_pet_profile").select("profile_id", "user_id", "pet_type")
-    takers = discounts.select("user_id").distinct().withColumn("taker", F.lit(True))
+    pets = profiles.where("has_pet_profile").groupBy("user_id", "pet_type").count()
     return (
-        lookup(pets, takers, "user_id", "profile_id")
+        flag_matches(pets, discounts, "user_id", "taker")
         .groupBy("pet_type")
-        .agg(F.count("*").alias("profiles"), F.count("taker").alias("with_discount"))
+        .agg(
+            total("count").alias("profiles"),
+            total(F.when(F.col("taker"), F.col("count"))).alias("with_discount"),
+        )
         .withColumn("discount_pct", percent("with_discount", "profiles"))
     )
 
@@ -131,7 +133,7 @@ def partner_reach(spark: SparkSession, source: Source) -> DataFrame:
     markets = people.groupBy("country").agg(F.count_if("owner").alias("market_owners"))
     uses = discounts.groupBy("partner_name", "user_id").count()
     reach = (
-        lookup(uses, people, "user_id", "partner_name", "inner")
+        uses.join(people, "user_id")
         .groupBy("partner_name", "country")
         .agg(
             F.sum("count").alias("uses"),

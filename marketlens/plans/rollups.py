@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.numbers import money, money_total, total
 from marketlens.functions.times import elapsed_days
 from marketlens.operators.duplicates import flag_copies
-from marketlens.operators.joins import flag_matches, lookup
+from marketlens.operators.joins import flag_matches
 from marketlens.plans.rules import is_confirmed, is_paid, title_key
 
 
@@ -101,11 +101,9 @@ def flag_traders(users: DataFrame, bookings: DataFrame, listings: DataFrame) ->
 
 def deals_with_listing(listings: DataFrame, bookings: DataFrame, deals: DataFrame) -> DataFrame:
     """Each deal that leads to a listing, with that listing's columns and the `days` it took."""
-    booked = lookup(
-        deals, bookings.select("booking_id", "listing_id"), "booking_id", "deal_id", "inner"
-    )
+    booked = deals.join(bookings.select("booking_id", "listing_id"), "booking_id")
     listed = listings.select("listing_id", "category_id", "city_id", "price", "created_at")
-    return lookup(booked, listed, "listing_id", "deal_id", "inner").withColumn(
+    return booked.join(listed, "listing_id").withColumn(
         "days", elapsed_days("created_at", "closed_at")
     )
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import percent
 from marketlens.functions.times import week_of
-from marketlens.operators.joins import lookup
 from marketlens.operators.ordering import with_position
 from marketlens.operators.reshape import as_rows
 from marketlens.plans.onboarding import user_journey
@@ -46,7 +45,7 @@ def event_coverage(spark: SparkSession, source: Source) -> DataFrame:
     )
     known = users.select("user_id", F.lit(True).alias("known"))
     return (
-        lookup(per_user, known, "user_id", "event_type")
+        per_user.join(known, "user_id", "left")
         .groupBy("event_type")
         .agg(F.sum("records").alias("records"), F.count("known").alias("users"))
         .withColumn("coverage_pct", percent("users", users.agg(F.count("*")).scalar()))

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators.joins import ROWS_PER_SLICE, flag_matches, lookup, with_children
+from marketlens.operators.joins import ROWS_PER_SLICE, HotKeys, flag_matches, lookup, with_children
 from tests.support import frame, plan_of, rows_of, session_settings
 
 
@@ -41,7 +41,7 @@ def test_empty_slices_of_a_hot_parent_yield_no_rows(large_data_plans, children,
 
 def test_both_sides_may_be_hot(large_data_plans, children):
     others = children.selectExpr("id AS other_id", "if(key = 99, 77, key) AS key")
-    joined = with_children(others, children, "key", "id", parent_id="other_id")
+    joined = with_children(others, children, "key", "id")
     assert rows_of(joined) == rows_of(others.join(children, "key", "left"))
 
 
@@ -60,15 +60,16 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, large_da
         assert largest_task_share(with_children(one, many, "key", "id")) < 0.12
 
 
-def test_hot_keys_beyond_those_that_are_sliced_are_joined_whole(spark, large_data_plans):
-    many = spark.range(12_000).select("id", (F.col("id") % 1200).alias("key"))
+def test_every_hot_key_is_split_however_many_there_are(spark, large_data_plans):
+    many = spark.range(48_000).select("id", (F.col("id") % 1200).alias("key"))
     one = spark.range(1200).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    slices = HotKeys(many, "key").deal(many, "id").groupBy("key").agg(F.count_distinct("_slice"))
+    assert sum(count > 1 for _, count in slices.collect()) == 1200
     assert rows_of(lookup(many, one, "key", "id", "inner")) == rows_of(many.join(one, "key"))
 
 
-def test_a_small_table_is_simply_broadcast(children, parents):
-    plan = plan_of(lookup(children, parents, "key", "id"))
-    assert "BroadcastHashJoin" in plan and "_slice" not in plan
+def test_small_tables_get_the_same_plan_as_large_ones(children, parents):
+    assert "_slice" in plan_of(lookup(children, parents, "key", "id"))
 
 
 def test_match_flags_are_never_null_and_repeat_no_rows(children, parents):
