@@ -96,7 +96,8 @@ def prior_strength(pools: DataFrame, parent: Sequence[str]) -> float:
         (F.count("*") - 1).alias("between_freedom"),
         (F.sum(n) - F.sum(n * n) / F.sum(n)).alias("weight"),
     )
-    sums = families.agg(*(F.sum(name).alias(name) for name in families.columns)).first()
+    terms = families.columns[len(parent) :]
+    sums = families.agg(*(F.sum(name).alias(name) for name in terms)).first()
     if not sums.within_freedom or not sums.between_freedom:
         return _STRONGEST_PRIOR
     noise = sums.within / sums.within_freedom

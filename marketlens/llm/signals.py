@@ -1,6 +1,6 @@
 """Counts and ratios that tell prose from junk, computed inside each row by built-in functions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,22 +22,24 @@ def text_counts(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     that have a word, and `n_dup_lines` of them that equal an earlier one; `n_repeat_words`;
     `n_capitals`; and `n_non_letters`, the digits, punctuation and symbols.
     """
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    text, words, lines, rest = map(F.col, ("text", "words", "lines", "rest"))
     parts = docs.select(*keep, text_or_empty()).withColumns(
         {
             "words": words_of(text),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+            # One quick pass removes most characters, so that three slow ones have little to do.
+            "rest": F.regexp_replace(text, "[a-z ]+", ""),
         }
     )
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+        "n_symbols": F.regexp_count(rest, F.lit(_SYMBOL)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": let(_windows(words, REPEAT_WINDOW), _words_in_repeats),
+        "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
-        "n_capitals": F.regexp_count(text, F.lit(_CAPITAL)),
-        "n_non_letters": F.regexp_count(text, F.lit(_NOT_A_LETTER)),
+        "n_capitals": F.regexp_count(rest, F.lit(_CAPITAL)),
+        "n_non_letters": F.regexp_count(rest, F.lit(_NOT_A_LETTER)),
     }
     return parts.select(*keep, *(count.cast("long").alias(name) for name, count in counts.items()))
 
@@ -58,15 +60,22 @@ def text_ratios() -> dict[str, Column]:
     }
 
 
-def _windows(words: Column, width: int) -> Column:
-    """The text of every window of `width` words, a power of two, joined from its two halves."""
+def _repeated_words(words: Column) -> Column:
+    """Hashes clear the many texts without a repeat. In the others, the windows' words decide."""
+    hashes = _windows(words, REPEAT_WINDOW, lambda a, b: F.hash(a, b))
+    all_differ = let(hashes, lambda each: F.size(F.array_distinct(each)) == F.size(each))
+    windows = _windows(words, REPEAT_WINDOW, lambda a, b: F.concat_ws(" ", a, b))
+    return F.when(all_differ, 0).otherwise(let(windows, _words_in_repeats))
+
+
+def _windows(words: Column, width: int, join: Callable[[Column, Column], Column]) -> Column:
+    """Every window of `width` words, a power of two, as the `join` of its two halves."""
 
     def doubled(halves: Column) -> Column:
         count = F.greatest(F.size(halves) - width // 2, F.lit(0))
-        first, second = F.slice(halves, 1, count), F.slice(halves, width // 2 + 1, count)
-        return F.zip_with(first, second, lambda a, b: F.concat_ws(" ", a, b))
+        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, width // 2 + 1, count), join)
 
-    return words if width == 1 else let(_windows(words, width // 2), doubled)
+    return words if width == 1 else let(_windows(words, width // 2, join), doubled)
 
 
 def _words_in_repeats(windows: Column) -> Column:
