@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ColumnLike
 from marketlens.llm.expressions import let, text_or_empty
-from marketlens.llm.tasks import text_slices
+from marketlens.llm.tasks import map_batches, text_slices
 from marketlens.llm.words import SPLIT_PATTERN, cut_into_words
 from marketlens.workspace import materialize
 
 # Longer words stay out of the broadcast table, which bounds the size of its rows.
 _MAX_TABLE_WORD_BYTES = 32
 
-_BYTES_AT_A_TIME = 6_000_000
+_BYTES_AT_A_TIME = 10_000_000
 
 # Spark searches a map from one end, so the rank map is hashed into a prime number of small ones.
 _BUCKETS = 32_749
@@ -122,8 +122,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = 1_000_000
         return F.when(word.isNull(), run).otherwise(F.concat(run, vocabulary.encode(word)))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    parts = texts.mapInArrow(look_up, f"doc_id {id_type}, runs array<array<int>>, rare array<string>")
-    return parts.select("doc_id", F.flatten(F.zip_with("runs", "rare", with_rare_word)).alias("ids"))
+    columns = f"doc_id {id_type}, runs array<array<int>>, rare array<string>"
+    ids = F.flatten(F.zip_with("runs", "rare", with_rare_word))
+    return map_batches(texts, look_up, columns).select("doc_id", ids.alias("ids"))
 
 
 def _literal(value: list, schema: str) -> Column:
@@ -152,7 +153,7 @@ def _merge_all(pieces: Column, ranks: Column, best: Column) -> Column:
 def _frequent_words(texts: DataFrame, limit: int) -> DataFrame:
     """At most `limit` distinct words, the most frequent, chosen by a histogram of their counts."""
     counted = materialize(
-        texts.mapInArrow(_count_words, "word string, count long")
+        map_batches(texts, _count_words, "word string, count long")
         .groupBy("word")
         .agg(F.floor(8 * F.log2(F.sum("count"))).alias("level"))
     )

@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.tasks import python_values
+from marketlens.llm.tasks import python_values, use_small_batches
 
 UNDETERMINED = "und"
 
@@ -77,6 +77,7 @@ def identify_language(
     A text that is null or has no letter is `und` with score 0, and is not accepted. So is every
     text if there are no dictionaries.
     """
+    use_small_batches(docs.sparkSession)
     languages = list(dictionaries)
     contents = docs.sparkSession.sparkContext.broadcast(list(dictionaries.values()))
     fields = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("margin", pa.float64())])

@@ -6,17 +6,37 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketlens.functions.columns import ColumnLike
 
+BatchProcess = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 # Reads rows as dicts and yields rows as tuples.
 RowProcess = Callable[[Iterator[dict]], Iterable[tuple]]
 
 _ROWS_AT_A_TIME = 256
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to a few megabytes, unless it has a limit of its own.
+
+    Each batch is copied several times outside the heap, so Spark's default of 64 MB overruns an
+    executor's memory overhead when the rows are whole documents.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def map_batches(rows: DataFrame, process: BatchProcess, schema: str) -> DataFrame:
+    """Run `process` once over the small Arrow batches of each partition."""
+    use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(process, schema)
+
 
 def python_values(values: pa.Array | pa.RecordBatch) -> Iterator:
     """The values of an Arrow array, or the rows of a batch, converted a few at a time."""
@@ -33,7 +53,7 @@ def map_rows(rows: DataFrame, process: RowProcess, schema: str) -> DataFrame:
         while some := list(islice(results, _ROWS_AT_A_TIME)):
             yield pa.record_batch([list(column) for column in zip(*some)], schema=arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def map_groups(

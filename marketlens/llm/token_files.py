@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.huffman import CanonicalCode, code_lengths
-from marketlens.llm.tasks import slices_by_size
+from marketlens.llm.tasks import map_batches, slices_by_size
 from marketlens.operators.ordering import with_running_total
 from marketlens.workspace import materialize
 
@@ -70,7 +70,7 @@ def write_token_files(
     in_shard = Window.partitionBy("shard").orderBy("doc_id", "n_tokens", "bits")
     so_far = F.sum("n_tokens").over(in_shard.rowsBetween(Window.unboundedPreceding, 0))
     (
-        tokens.mapInArrow(encode, f"{_CODED}, shard long, shard_start long")
+        map_batches(tokens, encode, f"{_CODED}, shard long, shard_start long")
         .withColumn("start", F.col("shard_start") + so_far - F.col("n_tokens"))
         .drop("shard_start")
         .write.parquet(f"{folder}/documents", partitionBy="shard", compression="none")
@@ -97,14 +97,14 @@ def read_token_files(
         return (_decode(part, code, first, end) for part in _in_parts(batches))
 
     start = F.col("start")
-    return (
+    touched = (
         spark.read.schema(f"{_CODED}, start long")
         .parquet(f"{folder}/documents")
         .where((start < end) & ((start >= first) | (start + F.col("n_tokens") > first)))
         # No array is longer than this, so row groups far before the range are not read at all.
         .where(start > first - 2**31)
-        .mapInArrow(decode, "doc_id long, start long, ids array<int>, ids_crc32 long")
     )
+    return map_batches(touched, decode, "doc_id long, start long, ids array<int>, ids_crc32 long")
 
 
 def _count_ids(tokens: DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from marketlens.llm.expressions import text_or_empty
-from marketlens.llm.tasks import text_slices
+from marketlens.llm.tasks import map_batches, text_slices
 from marketlens.llm.words import cut_into_words
 
-_BYTES_AT_A_TIME = 4_000_000
+_BYTES_AT_A_TIME = 4_100_000
 _WORDS_PER_CALL = 2000
 _REMEMBERED_BYTES = 32_000_000
 
@@ -46,7 +46,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int | None = N
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", text_or_empty())
-    return texts.mapInArrow(run, f"doc_id {id_type}, ids array<int>")
+    return map_batches(texts, run, f"doc_id {id_type}, ids array<int>")
 
 
 class _WordEncoder:

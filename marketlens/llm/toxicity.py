@@ -16,7 +16,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.tasks import python_values
+from marketlens.llm.tasks import map_batches, python_values, use_small_batches
 from marketlens.llm.training import MAX_EXAMPLES, fit_logistic, labelled_examples
 from marketlens.workspace import materialize
 
@@ -77,6 +77,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A column of that name is replaced. A null or empty text has no n-grams, and gets the score of
     a text with no telling ones.
     """
+    use_small_batches(docs.sparkSession)
     chosen = docs.sparkSession.sparkContext.broadcast(
         (model.ngrams, _membership(model.ngrams), model.ratios * model.weights)
     )
@@ -92,7 +93,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _log_count_ratios(examples: DataFrame, max_ngrams: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the most telling n-grams, ascending, and how much likelier each is if toxic."""
     counts = materialize(
-        examples.mapInArrow(_count_ngrams, "ngram int, clean int, toxic int")
+        map_batches(examples, _count_ngrams, "ngram int, clean int, toxic int")
         .groupBy("ngram")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
