@@ -22,6 +22,13 @@ _BYTES_AT_A_TIME = 4_100_000
 _WORDS_PER_CALL = 2000
 _REMEMBERED_BYTES = 32_000_000
 
+# Latin or Cyrillic letters, which every version of Unicode makes a single match of the split.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+
+# How byte-level vocabularies spell bytes: a visible one as itself, the others from U+0100 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and chr(byte) != " " for byte in range(256)])
+_SIGN_OF_BYTE = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
+
 
 def tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int | None = None) -> DataFrame:
     """One row per row of `docs`: `doc_id` and the `ids` of its whole `text`, then any `end_id`.
@@ -72,21 +79,27 @@ class _WordEncoder:
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        new = words.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new))
-        calls = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_new, calls)])
-        self._words = pa.concat_arrays([self._words, new])
+        new = np.flatnonzero(places < 0)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(new), _PLAIN_WORD))
+        for which, encode in ((new[is_plain], self._encode_plain), (new[~is_plain], self._encode)):
+            added = words.take(which)
+            places[which] = len(self._words) + np.arange(len(added))
+            calls = (added.slice(at, _WORDS_PER_CALL) for at in range(0, len(added), _WORDS_PER_CALL))
+            self._ids = pa.concat_arrays([self._ids, *(encode(some.to_pylist()) for some in calls)])
+            self._words = pa.concat_arrays([self._words, added])
         return self._ids.take(places)
 
-    def _encode_new(self, words: pa.Array) -> pa.ListArray:
-        encoding = self._tokenizer.encode(
-            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
-        )
+    def _encode(self, words: list[str]) -> pa.ListArray:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.int32()))
 
+    def _encode_plain(self, words: list[str]) -> pa.ListArray:
+        """These need no splitting, and calling the library's model directly is thrice as fast."""
+        signs = _SIGN_OF_BYTE[np.frombuffer("!".join(words).encode(), np.uint8)]
+        tokens = map(self._tokenizer.model.tokenize, signs.tobytes().decode("utf-16-le").split("!"))
+        return pa.array([[token.id for token in each] for each in tokens], pa.list_(pa.int32()))
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
