@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.id_filter import flag_maybe_among
 from marketlens.llm.probminhash import (
     ShingleIndex,
     mix,
@@ -79,7 +80,9 @@ def near_duplicate_classes(
 
     members, hot_buckets = _bucket_members(different)
     texts = materialize(
-        docs.join(members.select("doc_id"), "doc_id", "left_semi")
+        flag_maybe_among(docs, members, "wanted")
+        .where("wanted")
+        .join(members.select("doc_id").distinct(), "doc_id")
         .groupBy("doc_id")
         .agg(F.min("text").alias("text"))
     )
@@ -107,17 +110,22 @@ def near_duplicate_classes(
 
 def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
     """The rows of `docs` that `near_duplicate_classes` keeps. Of rows sharing an id, one stays."""
-    dropped = near_duplicate_classes(docs, **settings).where(~F.col("kept")).select("doc_id")
-    turn = "_" * max(map(len, docs.columns)) + "turn"
+    thinned = materialize(
+        near_duplicate_classes(docs, **settings)
+        .groupBy("doc_id")
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+        .where(~F.col("kept") | (F.col("rows") > 1))
+    )
+    helper = "_" * (1 + max(map(len, docs.columns)))
+    flagged = flag_maybe_among(docs, thinned, helper)
     # The join needs the rows in the order of their ids too, so the window costs no shuffle.
-    same_id = Window.partitionBy("doc_id").orderBy("text")
-    named = (
-        docs.where(F.col("doc_id").isNotNull())
-        .withColumn(turn, F.row_number().over(same_id))
-        .where(F.col(turn) == 1)
-        .join(dropped.distinct(), "doc_id", "left_anti")
+    survivors = (
+        flagged.where(F.col(helper))
+        .withColumn(helper, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
+        .where(F.col(helper) == 1)
+        .join(thinned.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
     )
-    return docs.where(F.col("doc_id").isNull()).unionByName(named.drop(turn))
+    return flagged.where(~F.col(helper)).drop(helper).unionByName(survivors.drop(helper))
 
 
 def _bucket_members(sketches: DataFrame) -> tuple[DataFrame, HotKeys]:
