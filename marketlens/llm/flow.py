@@ -41,7 +41,7 @@ class _Network:
         self._missing = dict(quotas)
 
     def push(self, pool: Pattern, words: int) -> bool:
-        """Send up to `words` more from a pool to the sink, and say whether all of them got there."""
+        """Send up to `words` more from a pool to the sink, and say whether they all got there."""
         while words:
             path = self._find_path(pool)
             if not path:
@@ -59,7 +59,7 @@ class _Network:
         return True
 
     def _find_path(self, pool: Pattern) -> list[tuple[Pattern, SourceName, SourceName]]:
-        """Steps back from a source with room to `pool`: a pool, whom it leaves and whom it joins."""
+        """Steps back from a source with room to `pool`: a pool, its old source and its new."""
         reached = {source: (pool, source, source) for source in pool if source in self._missing}
         queue = deque(reached)
         while queue:

@@ -80,7 +80,8 @@ def find_template(
         for block in blocks
     ]
     listed = pa.array(tokens, pa.list_(pa.string()))
-    ids, offsets = listed.flatten().dictionary_encode().indices.to_numpy(), listed.offsets.to_numpy()
+    ids = listed.flatten().dictionary_encode().indices.to_numpy()
+    offsets = listed.offsets.to_numpy()
     repeats = Repeats(np.split(ids, offsets[page_ends[:-1]]), min_tokens)
     first_word, words = offsets[:-1] + page_of + 2, np.diff(offsets) - 3
 

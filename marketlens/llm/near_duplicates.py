@@ -255,7 +255,9 @@ class _Method:
             return label
 
         for is_probe, rows in groupby(comparison, itemgetter("is_probe")):
-            texts = ((row["label"], shingles_of(row["text"], self.words_per_shingle)) for row in rows)
+            texts = (
+                (row["label"], shingles_of(row["text"], self.words_per_shingle)) for row in rows
+            )
             if not is_probe:
                 held = list(texts)
                 index = ShingleIndex([shingles for _, shingles in held])

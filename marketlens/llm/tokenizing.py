@@ -84,8 +84,9 @@ class _WordEncoder:
         for which, encode in ((new[is_plain], self._encode_plain), (new[~is_plain], self._encode)):
             added = words.take(which)
             places[which] = len(self._words) + np.arange(len(added))
-            calls = (added.slice(at, _WORDS_PER_CALL) for at in range(0, len(added), _WORDS_PER_CALL))
-            self._ids = pa.concat_arrays([self._ids, *(encode(some.to_pylist()) for some in calls)])
+            starts = range(0, len(added), _WORDS_PER_CALL)
+            calls = (added.slice(start, _WORDS_PER_CALL).to_pylist() for start in starts)
+            self._ids = pa.concat_arrays([self._ids, *map(encode, calls)])
             self._words = pa.concat_arrays([self._words, added])
         return self._ids.take(places)
 
