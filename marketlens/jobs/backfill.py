@@ -20,12 +20,12 @@ def event_log_backfill(spark: SparkSession, source: Source, store: str | None =
     """
     target, batch = open_store(spark, store), new_batch()
     target.seed(EVENTS.name, read_table(spark, source, EVENTS).distinct(), EVENTS.key)
-    log = target.read(EVENTS.name)
+    version, log = target.version(EVENTS.name), target.read(EVENTS.name)
     lost = _lost_events(*read_tables(spark, source, USERS, PROFILES, DISCOUNTS), log)
     lowest_id = log.agg(F.least(F.min("event_id"), F.lit(0))).scalar()
     numbered = with_position(lost, ["user_id", "event_type"], "position")
     added = numbered.withColumn("event_id", lowest_id - F.col("position"))
-    target.append(EVENTS.name, added, batch)
+    target.append(EVENTS.name, added, batch, since=version)
     return target.read_batch(EVENTS.name, batch).select(*lost.columns, "event_id")
 
 

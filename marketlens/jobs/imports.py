@@ -20,14 +20,16 @@ def listing_import_upsert(
 ) -> DataFrame:
     """Merge the feed into the stored catalog, and return that with each listing's `merge_action`.
 
-    A store without a catalog is first given a copy of the source's. Name the delivery with
+    A listing is `inserted` or `updated` if its stored version is one of this feed's, and else
+    `kept`. A store without a catalog is first given a copy of the source's. Name the delivery with
     `batch` to let a rerun finish exactly the merge that a failed run began.
     """
     listings, feed = read_tables(spark, source, LISTINGS, IMPORTS)
     target = open_store(spark, store)
     target.seed(LISTINGS.name, listings, LISTINGS.key)
     merge_imports(feed, target, batch or new_batch())
-    actions = target.read(VERSIONS).select("listing_id", "merge_action")
+    from_feed = target.read(VERSIONS).join(feed.select("import_id").distinct(), "import_id")
+    actions = from_feed.select("listing_id", "merge_action")
     catalog = target.read(LISTINGS.name)
     return catalog.join(actions, "listing_id", "left").fillna({"merge_action": "kept"})
 
@@ -49,11 +51,12 @@ def merge_imports(feed: DataFrame, store: TableStore, batch: str) -> None:
     )
 
     store.create(VERSIONS, StructType.fromDDL(_VERSION_COLUMNS), "listing_id")
+    read_at = {name: store.version(name) for name in (LISTINGS.name, VERSIONS)}
     changes = materialize(
         _changes(valid, store.read(LISTINGS.name, before=batch), store.read(VERSIONS, before=batch))
     )
-    store.upsert(LISTINGS.name, changes, batch)
-    store.upsert(VERSIONS, changes, batch)
+    for name, version in read_at.items():
+        store.upsert(name, changes, batch, version)
 
 
 def _changes(valid: DataFrame, catalog: DataFrame, versions: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.jobs.repeats import without_repeats
 from marketlens.operators.reshape import as_rows, stack
 from marketlens.sources.schema import LISTINGS, WAREHOUSE, Table
 from marketlens.sources.store import TableStore, open_store
@@ -33,8 +34,10 @@ def mirror_tables(
     for table in WAREHOUSE:
         if store.has_batch(table.name, batch):
             continue
-        rows = _unseen_rows(read_table(store.spark, source, table), store.read(table.name), table)
-        store.append(table.name, rows, batch, audit and partial(audit, table))
+        version = store.version(table.name)
+        stored = store.read(table.name) if version else None
+        new = without_repeats(read_table(store.spark, source, table), table, stored, unique=False)
+        store.append(table.name, new.rows, batch, audit and partial(audit, table), version)
 
 
 def warehouse_load_resume(
@@ -75,15 +78,6 @@ def warehouse_load_resume(
     return as_rows(spark.range(1), rows)
 
 
-def _unseen_rows(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    # Listings are so wide that counting their keys pays off: unique keys spare them a shuffle.
-    if table is LISTINGS:
-        total, keys = rows.union(stored).agg(F.count("*"), F.count_distinct(table.key)).first()
-        if total == keys:
-            return rows
-    return rows.distinct().subtract(stored)
-
-
 def _row_counts(store: TableStore) -> dict[str, int]:
     """The number of visible rows in each table that has any."""
     names = (store.read(table.name).select(F.lit(table.name).alias("name")) for table in WAREHOUSE)

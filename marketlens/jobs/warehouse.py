@@ -1,38 +1,21 @@
 """Loading raw extracts into a typed warehouse that holds no repeated key and no orphan."""
 
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.jobs.parallel import run_parents_first, run_together
-from marketlens.operators.constraints import (
-    LENGTH,
-    NULL,
-    ORPHAN,
-    first_violation,
-    reason,
-    split_rejects,
-)
-from marketlens.operators.joins import flag_matches, lookup
+from marketlens.jobs.repeats import NewRows, without_repeats
+from marketlens.operators.constraints import LENGTH, NULL, ORPHAN, first_violation, reason
+from marketlens.operators.joins import flag_matches
 from marketlens.operators.reshape import stack, tally
-from marketlens.sources.schema import TABLES, Field, Table
+from marketlens.sources.schema import TABLES, WAREHOUSE, Field, Table
 from marketlens.sources.store import TableStore, new_batch, open_store, quarantine_of
 from marketlens.sources.tables import Source, read_table
 from marketlens.workspace import materialize
 
 
-class KeyConflict(ValueError):
-    """Rows that differ share a primary key, and a load cannot know which one is right."""
-
-
-class NewRows(NamedTuple):
-    rows: DataFrame
-    read: int
-    repeated: int
-
-
 def warehouse_load(
     spark: SparkSession, source: Source, store: str | None = None, batch: str | None = None
 ) -> DataFrame:
@@ -40,62 +23,33 @@ def warehouse_load(
 
     A row is quarantined for the first of: a null in a required column, a text that is too long,
     and a foreign key without a loaded parent, so rejections cascade. Values are never changed.
-    Rows that the warehouse already holds count as repeated. Name the extract with `batch` to let
-    a rerun skip the writes that had finished, and report as if it were the first.
+    Rows that the warehouse already holds count as repeated, and differing rows with one key stop
+    the load before anything is written. Name the extract with `batch` to let a rerun skip the
+    writes that had finished, and report as if it were the first.
     """
     target, batch = open_store(spark, store), batch or new_batch()
-    ledgers = run_parents_first(
-        spark, lambda table: _load_table(read_table(spark, source, table), table, target, batch)
-    )
-    return tally("table_name", *(entry for ledger in ledgers for entry in ledger))
 
+    def screen(table: Table) -> tuple[int, NewRows]:
+        raw = read_table(spark, source, table)
+        target.create(table.name, table.struct, table.key)
+        version = target.version(table.name)
+        stored = target.read(table.name, before=batch) if version else None
+        return version, without_repeats(raw, table, stored)
 
-def without_repeats(rows: DataFrame, table: Table, stored: DataFrame | None = None) -> NewRows:
-    """Drop the rows that are identical to another row or to a `stored` one.
+    screens = run_together(spark, (partial(screen, table) for table in WAREHOUSE))
+    screened = dict(zip(WAREHOUSE, screens))
 
-    The keys alone are counted first. If they are unique, whole rows need no shuffle.
-    """
-    stored = rows.limit(0) if stored is None else stored
-
-    def count(candidates: DataFrame) -> tuple[int, bool]:
-        keys = stack([candidates.withColumn("new", F.lit(1)), stored])
-        return keys.agg(F.count("new"), F.count(table.key) == F.count_distinct(table.key)).first()
-
-    read, unique = count(rows)
-    if unique:
-        return NewRows(rows, read, 0)
-    distinct = materialize(rows.distinct().subtract(stored))
-    kept, unique = count(distinct)
-    if not unique:
-        raise KeyConflict(f"{table.name} has differing rows with the same {table.key}")
-    return NewRows(distinct, read, read - kept)
-
-
-def _load_table(raw: DataFrame, table: Table, store: TableStore, batch: str) -> list[DataFrame]:
-    """Load one table, and return counters that add up to its line of the report."""
-    store.create(table.name, table.struct, table.key)
-    new = without_repeats(raw, table, store.read(table.name, before=batch))
-    accepted, rejected = split_rejects(_with_reject_reason(new.rows, table, store))
-    quarantine = quarantine_of(table.name)
-    store.create(quarantine, rejected.schema)
-    writes = ((table.name, accepted), (quarantine, rejected))
-    run_together(store.spark, (partial(store.append, name, rows, batch) for name, rows in writes))
-
-    name = F.lit(table.name).alias("table_name")
-    reasons = (
-        F.col("reject_reason").startswith(kind).alias(f"rejected_{kind}")
-        for kind in (NULL, LENGTH, ORPHAN)
-    )
-    return [
-        store.spark.range(0, 1, numPartitions=1).select(
-            name, F.lit(new.read).alias("rows_read"), F.lit(new.repeated).alias("rows_repeated")
-        ),
-        store.read_batch(quarantine, batch).select(name, *reasons),
-        store.read_batch(table.name, batch).select(name, F.lit(1).alias("rows_loaded")),
-    ]
+    def load(table: Table) -> DataFrame:
+        version, new = screened[table]
+        if not target.has_batch(table.name, batch):
+            checked = _with_reject_reason(new, table, target)
+            target.append_checked(table.name, checked, batch, version)
+        return _ledger(new, table, target, batch)
+
+    return tally("table_name", *run_parents_first(spark, load))
 
 
-def _with_reject_reason(rows: DataFrame, table: Table, store: TableStore) -> DataFrame:
+def _with_reject_reason(new: NewRows, table: Table, store: TableStore) -> DataFrame:
     """Add each row's `reject_reason`.
 
     The missing parent keys are found from the key columns alone and written out. They are usually
@@ -104,14 +58,34 @@ def _with_reject_reason(rows: DataFrame, table: Table, store: TableStore) -> Dat
 
     def missing_parents(field: Field) -> DataFrame:
         parents = store.read(field.parent).select(TABLES[field.parent].key).toDF(field.name)
-        used = flag_matches(rows.select(field.name).distinct(), parents, field.name, "has_parent")
-        return materialize(used.where("NOT has_parent"))
-
-    searches = (partial(missing_parents, field) for field in table.foreign_keys)
-    checked = rows.withColumn("reject_reason", first_violation(table))
-    for field, missing in zip(table.foreign_keys, run_together(store.spark, searches)):
-        verdict = F.coalesce("reject_reason", reason(ORPHAN, field, ~F.col("has_parent")))
-        checked = lookup(checked, missing, field.name, table.key).select(
+        in_reach = parents.where(F.col(field.name).between(*new.ranges[field.name]))
+        used = flag_matches(new.rows.select(field.name).distinct(), in_reach, field.name, "found")
+        return used.where("NOT found").drop("found")
+
+    checked = new.rows.withColumn("reject_reason", first_violation(table))
+    if not table.foreign_keys:
+        return checked
+    missing = materialize(stack(map(missing_parents, table.foreign_keys)))
+    for field in table.foreign_keys:
+        orphans = missing.select(field.name, F.lit(True).alias("is_orphan"))
+        verdict = F.coalesce("reject_reason", reason(ORPHAN, field, F.col("is_orphan")))
+        checked = checked.join(orphans, field.name, "left").select(
             *table.columns, verdict.alias("reject_reason")
         )
     return checked
+
+
+def _ledger(new: NewRows, table: Table, store: TableStore, batch: str) -> DataFrame:
+    """Counters that add up to a table's line of the report."""
+    reasons = (
+        F.col("reject_reason").startswith(kind).alias(f"rejected_{kind}")
+        for kind in (NULL, LENGTH, ORPHAN)
+    )
+    counters = [
+        store.spark.range(0, 1, numPartitions=1).select(
+            F.lit(new.read).alias("rows_read"), F.lit(new.repeated).alias("rows_repeated")
+        ),
+        store.read_batch(quarantine_of(table.name), batch).select(*reasons),
+        store.read_batch(table.name, batch).select(F.lit(1).alias("rows_loaded")),
+    ]
+    return stack(counters).withColumn("table_name", F.lit(table.name))

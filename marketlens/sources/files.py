@@ -1,5 +1,6 @@
 """Small files next to the data, on whichever file system Spark is set up to reach."""
 
+import os
 import uuid
 from contextlib import closing
 
@@ -10,7 +11,7 @@ class Files:
     """File operations relative to one folder, through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._root = root
+        self._root, self._jvm = root, spark._jvm
         hadoop = spark._jvm.org.apache.hadoop.fs
         self._hadoop_path, self._paths_of = hadoop.Path, hadoop.FileUtil.stat2Paths
         self._as_sequence = spark._jvm.scala.Predef.genericWrapArray
@@ -28,22 +29,50 @@ class Files:
         paths = self._as_sequence(self._paths_of(self._system.listStatus(self._path(folder))))
         return sorted(path.rpartition("/")[2] for path in paths.mkString("\n").splitlines())
 
-    def touch(self, path: str) -> None:
-        """Create an empty file, which must not exist yet."""
-        self._system.create(self._path(path), False).close()
+    def parquet_columns(self, path: str) -> list[str]:
+        """The columns of a Parquet file, or of one file in a folder; none if it has no file."""
+        status = self._system.getFileStatus(self._path(path))
+        if status.isFile():
+            parquet = self._jvm.org.apache.parquet.hadoop
+            footer = parquet.ParquetFileReader.readFooter(self._system.getConf(), status)
+            return [field.getName() for field in footer.getFileMetaData().getSchema().getFields()]
+        for name in self.list_names(path):
+            if name[0] not in "_." and (found := self.parquet_columns(f"{path}/{name}")):
+                return found + ([name.partition("=")[0]] if "=" in name else [])
+        return []
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
+        self._system.mkdirs(self._path(path))
+
+    def move(self, path: str, target: str) -> None:
+        """Give a file or folder a new path, which must be free."""
+        self.make_folder(target.rpartition("/")[0])
+        if not self._system.rename(self._path(path), self._path(target)):
+            error = FileExistsError if self.exists(target) else OSError
+            raise error(f"could not create {self._root}/{target}")
 
     def write_text(self, path: str, text: str) -> None:
-        """Create a file that appears with its whole content or not at all."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}")
-        with closing(self._system.create(draft, False)) as stream:
+        """Create a file that appears whole or not at all, or raise `FileExistsError`."""
+        draft = f"{path}.{uuid.uuid4().hex}"
+        with closing(self._system.create(self._path(draft), False)) as stream:
             stream.write(text.encode())
-        if not self._system.rename(draft, self._path(path)):
-            raise OSError(f"could not create {self._root}/{path}")
+        try:
+            if self._system.getUri().getScheme() == "file":
+                # A local rename would replace another writer's file, but a link cannot.
+                os.link(self._local_path(draft), self._local_path(path))
+            else:
+                self.move(draft, path)
+        finally:
+            self._system.delete(self._path(draft), False)
 
     def read_text(self, path: str) -> str:
         """The content of a file."""
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def _local_path(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).toUri().getPath()
+
     def _path(self, path: str):
         return self._hadoop_path(f"{self._root}/{path}")

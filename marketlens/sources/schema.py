@@ -194,4 +194,26 @@ IMPORTS = _table(
     Field("status", TEXT),
 )
 
-TABLES = {table.name: table for table in (*WAREHOUSE, IMPORTS)}
+# Side tables, which add facts to complaints, bookings and listings.
+RESOLUTIONS = _table(
+    "moderation_resolutions",
+    "resolution_id",
+    Field("log_id", WHOLE, required=True),
+    Field("resolved_at", TIME),
+)
+STATUS_CHANGES = _table(
+    "booking_status_changes",
+    "change_id",
+    Field("booking_id", WHOLE, required=True),
+    Field("status", TEXT, required=True),
+    Field("status_changed_at", TIME, required=True),
+)
+TRIALS = _table(
+    "promotion_trials",
+    "trial_id",
+    Field("listing_id", WHOLE, required=True),
+    Field("assigned_at", TIME, required=True),
+    Field("treated", FLAG, required=True),
+)
+
+TABLES = {table.name: table for table in (*WAREHOUSE, IMPORTS, RESOLUTIONS, STATUS_CHANGES, TRIALS)}

@@ -1,14 +1,15 @@
 """Parquet tables whose writes are atomic and safe to repeat.
 
 A plain Parquet append shows half a load to readers and doubles rows when it is retried. Here each
-write goes to a folder of its own and becomes visible only once an empty marker file names it:
+write goes to a folder of its own and becomes visible only once a numbered marker file names it:
 
-    <root>/<table>/_table.json                                   schema and key
-    <root>/<table>/_commits/<number>.<mode>.<folder>.<batch>     one marker per finished write
-    <root>/<table>/<folder>/part-*.parquet                       the rows of one write
+    <root>/<table>/_table.json               schema, key and order
+    <root>/<table>/_commits/<number>         one marker per finished write
+    <root>/<table>/<folder>/part-*.parquet   the rows of one write
 
-The markers are also the record of progress: a write whose batch already has one is skipped.
-Nothing is overwritten or deleted. Each table takes one writer at a time.
+The markers are also the record of progress: a write whose batch already has one is skipped. Only
+one writer can create a marker, so of two that overlap, the slower one raises `WriteConflict`.
+Nothing is overwritten or deleted.
 """
 
 import json
@@ -16,6 +17,8 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import suppress
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,16 +35,31 @@ Audit = Callable[[DataFrame], None]
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
-_APPEND, _UPSERT, _REPLACE = "append", "upsert", "replace"
+_APPEND, _UPSERT, _REPLACE, _COMPACT = "append", "upsert", "replace", "compact"
+
+# A marker repeats the earlier commits of its page, so that opening a table reads one per page.
+_COMMITS_PER_PAGE = 100
+
+# Parquet skips whole pages, so those of an ordered table are kept small.
+_ORDERED_PAGE_ROWS = 500
+
+
+class WriteConflict(RuntimeError):
+    """Another writer changed a table first. Nothing was stored, and the job can be run again."""
 
 
 class _Commit(NamedTuple):
-    number: str
     mode: str
     folder: str
     batch: str
 
 
+class _Definition(NamedTuple):
+    schema: StructType
+    key: str | None
+    order_by: str | None
+
+
 class TableStore:
     """Named tables under one folder, which all executors must be able to reach."""
 
@@ -51,6 +69,7 @@ class TableStore:
         self.root = root
         self._compact_after = compact_after
         self._files = Files(spark, root)
+        self._known_commits: dict[str, list[_Commit]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
@@ -62,39 +81,80 @@ class TableStore:
         """The tables in the store."""
         return [name for name in self._files.list_names("") if name in self]
 
-    def create(self, name: str, schema: StructType, key: str | None = None) -> None:
-        """Declare a table unless it exists. Upserts need a `key`, which is never null."""
+    def create(
+        self, name: str, schema: StructType, key: str | None = None, order_by: str | None = None
+    ) -> None:
+        """Declare a table unless it exists. Upserts need a `key`, which is never null.
+
+        Each file is sorted by `order_by`, so that a filter on it reads little beyond its rows.
+        """
         if name not in self:
-            definition = {"schema": schema.toNullable().jsonValue(), "key": key}
-            self._files.write_text(f"{name}/_table.json", json.dumps(definition))
-        elif self._definition(name)[0].simpleString() != schema.simpleString():
+            definition = {"schema": schema.toNullable().jsonValue(), "key": key, "order": order_by}
+            with suppress(FileExistsError):
+                self._files.write_text(f"{name}/_table.json", json.dumps(definition))
+        if self._definition(name).schema.simpleString() != schema.simpleString():
             raise ValueError(f"table {name} already exists with other columns")
 
     def seed(self, name: str, rows: DataFrame, key: str | None = None) -> None:
         """Create a table with `rows` as its first content, unless it has been written to."""
         self.create(name, rows.schema, key)
-        if not self._commits(name):
-            self.replace(name, rows)
+        if not self.version(name):
+            self._write(name, rows, _REPLACE, "seed", 0)
+
+    def version(self, name: str) -> int:
+        """The number of finished writes to a table."""
+        return len(self._commits(name))
 
     def has_batch(self, name: str, batch: str) -> bool:
         """Whether the write of `batch` to a table has finished."""
         return any(commit.batch == batch for commit in self._commits(name))
 
-    def append(self, name: str, rows: DataFrame, batch: str, audit: Audit | None = None) -> None:
-        """Add rows. In a table with a key, their keys must be new."""
-        self._write(name, rows, _APPEND, batch, audit)
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        batch: str,
+        audit: Audit | None = None,
+        since: int | None = None,
+    ) -> None:
+        """Add rows. In a table with a key, their keys must be new.
 
-    def upsert(self, name: str, rows: DataFrame, batch: str) -> None:
+        If the rows were checked against the table, `since` is the `version` that was read.
+        """
+        self._write(name, rows, _APPEND, batch, since, audit)
+        if self._definition(name).order_by:
+            self._compact_if_due(name, _APPEND)
+
+    def append_checked(self, name: str, rows: DataFrame, batch: str, since: int) -> None:
+        """In one pass, add the rows without a `reject_reason`, and quarantine the others."""
+        quarantine, folder = quarantine_of(name), uuid.uuid4().hex
+        self.create(quarantine, rows.schema)
+        if self._is_finished(name, batch):
+            return
+        targets = {quarantine: ("true", self.version(quarantine)), name: ("false", since)}
+        judged = rows.withColumn("rejected", F.col("reject_reason").isNotNull())
+        judged.write.partitionBy("rejected").parquet(f"{self.root}/{name}/{folder}")
+        for table, (rejected, version) in targets.items():
+            if self.has_batch(table, batch):
+                continue
+            part = f"{folder}/rejected={rejected}"
+            self._files.make_folder(f"{name}/{part}")
+            if table != name:
+                self._files.move(f"{name}/{part}", f"{table}/{part}")
+            self._commit(table, _Commit(_APPEND, part, batch), version)
+
+    def upsert(self, name: str, rows: DataFrame, batch: str, since: int | None = None) -> None:
         """Insert or replace rows by key. Only these rows are written; readers merge them in."""
-        if self._definition(name)[1] is None:
+        if self._definition(name).key is None:
             raise ValueError(f"table {name} has no key")
-        self._write(name, rows, _UPSERT, batch)
-        if sum(commit.mode == _UPSERT for commit in self._live(name)) >= self._compact_after:
-            self.compact(name)
+        self._write(name, rows, _UPSERT, batch, since)
+        self._compact_if_due(name, _UPSERT)
 
     def compact(self, name: str) -> None:
         """Rewrite a table in one piece, so that readers have nothing to merge."""
-        self.replace(name, self.read(name))
+        since, order_by = self.version(name), self._definition(name).order_by
+        rows = self.read(name).repartitionByRange(order_by) if order_by else self.read(name)
+        self._write(name, rows, _COMPACT, new_batch(), since)
 
     def replace(
         self,
@@ -109,7 +169,7 @@ class TableStore:
         A table that is written with `partition_by` can only be replaced, not added to.
         """
         self.create(name, rows.schema)
-        self._write(name, rows, _REPLACE, batch or new_batch(), audit, partition_by)
+        self._write(name, rows, _REPLACE, batch or new_batch(), None, audit, partition_by)
 
     def read(
         self, name: str, before: str | None = None, narrow: RowFilter | None = None
@@ -120,7 +180,7 @@ class TableStore:
         its first attempt saw. `narrow` filters the rows before upserts are merged in, and so may
         look only at columns that an upsert never changes.
         """
-        schema, key = self._definition(name)
+        schema, key, _ = self._definition(name)
         live = self._live(name, before)
 
         def scan(commits: list[_Commit], columns: StructType) -> DataFrame:
@@ -131,7 +191,7 @@ class TableStore:
         upserts = [commit for commit in live if commit.mode == _UPSERT]
         if not upserts:
             return base
-        changes = scan(upserts, StructType(schema.fields.copy()).add("_commit", "string"))
+        changes = scan(upserts, StructType(schema.fields.copy()).add("_commit", "integer"))
         # A key has at most one row per upsert, so the window's groups are small.
         age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_commit")))
         newest = changes.withColumn("_age", age).where("_age = 1").select(schema.names)
@@ -140,7 +200,7 @@ class TableStore:
     def read_batch(self, name: str, batch: str) -> DataFrame:
         """The rows that one batch wrote."""
         commits = [commit for commit in self._commits(name) if commit.batch == batch]
-        return self._scan(name, commits, self._definition(name)[0])
+        return self._scan(name, commits, self._definition(name).schema)
 
     def register_views(self) -> None:
         """Make a snapshot of every table available to `spark.sql` under its name."""
@@ -149,7 +209,7 @@ class TableStore:
 
     def unused_folders(self, name: str) -> list[str]:
         """Folders of replaced or unfinished writes, for a retention policy to expire."""
-        used = {commit.folder for commit in self._live(name)}
+        used = {commit.folder.partition("/")[0] for commit in self._live(name)}
         return [
             f"{self.root}/{name}/{folder}"
             for folder in self._files.list_names(name)
@@ -162,23 +222,50 @@ class TableStore:
         rows: DataFrame,
         mode: str,
         batch: str,
+        since: int | None,
         audit: Audit | None = None,
         partition_by: Sequence[str] = (),
     ) -> None:
-        if not re.fullmatch(r"[\w-]+", batch):
-            raise ValueError(f"a batch name holds only letters, digits, _ and -, not {batch!r}")
-        commits = self._commits(name)
-        if any(commit.batch == batch for commit in commits):
+        since = self.version(name) if since is None else since
+        if self._is_finished(name, batch):
             return
-        schema, _ = self._definition(name)
-        commit = _Commit(f"{len(commits):09d}", mode, uuid.uuid4().hex, batch)
+        schema, _, order_by = self._definition(name)
+        commit = _Commit(mode, uuid.uuid4().hex, batch)
         rows = rows.select(schema.names).to(schema)
         if mode == _UPSERT:
-            rows = rows.withColumn("_commit", F.lit(commit.number))
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{name}/{commit.folder}")
+            rows = rows.withColumn("_commit", F.lit(since))
+        writer = rows.write.partitionBy(*partition_by)
+        if order_by:
+            writer = rows.sortWithinPartitions(order_by).write
+            writer = writer.option("parquet.page.row.count.limit", _ORDERED_PAGE_ROWS)
+        writer.parquet(f"{self.root}/{name}/{commit.folder}")
         if audit:
             audit(self._scan(name, [commit], schema))
-        self._files.touch(f"{name}/_commits/{'.'.join(commit)}")
+        self._commit(name, commit, since)
+
+    def _commit(self, name: str, commit: _Commit, since: int) -> None:
+        """Claim the next number. Only compactions, which change no row, may have come between."""
+        for number in count(since):
+            commits = self._commits(name)
+            if number == len(commits):
+                page = [*commits[number - number % _COMMITS_PER_PAGE :], commit]
+                with suppress(FileExistsError):
+                    self._files.write_text(_marker(name, number), json.dumps(page))
+            winner = self._commits(name)[number]
+            if winner.batch == commit.batch:
+                return
+            if winner.mode != _COMPACT:
+                raise WriteConflict(f"batch {winner.batch} changed {name} during {commit.batch}")
+
+    def _compact_if_due(self, name: str, mode: str) -> None:
+        if sum(commit.mode == mode for commit in self._live(name)) >= self._compact_after:
+            with suppress(WriteConflict):
+                self.compact(name)
+
+    def _is_finished(self, name: str, batch: str) -> bool:
+        if not re.fullmatch(r"[\w-]+", batch):
+            raise ValueError(f"a batch name holds only letters, digits, _ and -, not {batch!r}")
+        return self.has_batch(name, batch)
 
     def _scan(self, name: str, commits: list[_Commit], schema: StructType) -> DataFrame:
         folders = [f"{self.root}/{name}/{commit.folder}" for commit in commits]
@@ -187,22 +274,32 @@ class TableStore:
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(schema).parquet(*folders).select(schema.names)
 
-    def _definition(self, name: str) -> tuple[StructType, str | None]:
+    def _definition(self, name: str) -> _Definition:
         if name not in self:
             raise KeyError(f"no table {name} in {self.root}")
-        definition = json.loads(self._files.read_text(f"{name}/_table.json"))
-        return StructType.fromJson(definition["schema"]), definition["key"]
+        stored = json.loads(self._files.read_text(f"{name}/_table.json"))
+        if "order" not in stored:
+            raise ValueError(f"{self.root} has the layout of an older version; load it anew")
+        return _Definition(StructType.fromJson(stored["schema"]), stored["key"], stored["order"])
 
     def _commits(self, name: str) -> list[_Commit]:
-        markers = self._files.list_names(f"{name}/_commits")
-        return [_Commit(*marker.split(".")) for marker in markers]
+        """All commits in order. Markers never change, so only the new ones are read."""
+        known = self._known_commits.get(name, [])
+        while self._files.exists(newest := _marker(name, len(known))):
+            page_start = len(known) - len(known) % _COMMITS_PER_PAGE
+            if self._files.exists(whole_page := _marker(name, page_start + _COMMITS_PER_PAGE - 1)):
+                newest = whole_page
+            page = json.loads(self._files.read_text(newest))
+            known = known[:page_start] + [_Commit(*commit) for commit in page]
+        self._known_commits[name] = known
+        return known
 
     def _live(self, name: str, before: str | None = None) -> list[_Commit]:
         live = []
         for commit in self._commits(name):
             if commit.batch == before:
                 break
-            if commit.mode == _REPLACE:
+            if commit.mode in (_REPLACE, _COMPACT):
                 live.clear()
             live.append(commit)
         return live
@@ -224,3 +321,7 @@ def new_batch() -> str:
 def quarantine_of(name: str) -> str:
     """The name of the table that holds a table's rejected rows."""
     return f"{name}_rejects"
+
+
+def _marker(name: str, number: int) -> str:
+    return f"{name}/_commits/{number:09d}"

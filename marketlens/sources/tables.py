@@ -1,10 +1,14 @@
 """Reading the input tables of a query."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from pathlib import Path
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlens.sources.files import Files
 from marketlens.sources.schema import Table
 
 
@@ -18,11 +22,52 @@ class NamedTables(Protocol):
 Source = str | Path | NamedTables
 
 
+class MissingColumn(ValueError):
+    """A source lacks a column that its table requires."""
+
+
+@dataclass(frozen=True)
+class Renamed:
+    """A source whose columns bear other names. Per table, `names` maps them to declared ones."""
+
+    spark: SparkSession
+    source: Source
+    names: Mapping[str, Mapping[str, str]]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        rows, names = read_raw(self.spark, self.source, name), self.names.get(name, {})
+        if absent := sorted(set(names) - set(rows.columns)):
+            raise MissingColumn(f"{name} has no column {', '.join(absent)} to rename")
+        # A column that already bears a declared name gives way to the one that is mapped to it.
+        rows = rows.drop(*(set(names.values()) - set(names)))
+        return rows.toDF(*(names.get(column, column) for column in rows.columns))
+
+
+def read_raw(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One table with whatever columns the source has."""
+    if isinstance(source, str | Path):
+        return spark.read.parquet(f"{source}/{name}.parquet")
+    return source[name]
+
+
 def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
-    """One table with its declared columns and types. No job runs to infer a schema."""
+    """One table with its declared columns and types, matched by name. No job runs to find them.
+
+    An absent column raises `MissingColumn` if it is required, and otherwise takes its default.
+    """
     if isinstance(source, str | Path):
-        return spark.read.schema(table.struct).parquet(f"{source}/{table.name}.parquet")
-    return source[table.name].select(table.columns).to(table.struct)
+        path = f"{table.name}.parquet"
+        rows = spark.read.schema(table.struct).parquet(f"{source}/{path}")
+        present = Files(spark, str(source)).parquet_columns(path) or table.columns
+    else:
+        rows = source[table.name]
+        present = rows.columns
+    absent = [field for field in table.fields if field.name not in map(str.lower, present)]
+    if required := [field.name for field in absent if field.required]:
+        raise MissingColumn(f"{table.name} lacks the required column {', '.join(required)}")
+    if absent:
+        rows = rows.withColumns({it.name: F.lit(it.default).cast(it.type) for it in absent})
+    return rows if rows.schema == table.struct else rows.select(table.columns).to(table.struct)
 
 
 def read_tables(spark: SparkSession, source: Source, *tables: Table) -> list[DataFrame]:

@@ -46,6 +46,9 @@ _DEFAULTS = {
         "city_id": 1,
         "created_at": "2025-03-01 00:00:00",
     },
+    "moderation_resolutions": {"log_id": 1, "resolved_at": START},
+    "booking_status_changes": {"booking_id": 1, "status": "confirmed", "status_changed_at": START},
+    "promotion_trials": {"listing_id": 1, "assigned_at": START, "treated": True},
 }
 
 
@@ -245,4 +248,32 @@ def awkward_marketplace(seed):
             },
             repeats=True,
         ),
+        "moderation_resolutions": rows(
+            120,
+            lambda number: {
+                "resolution_id": number,
+                "log_id": key(90),
+                "resolved_at": maybe(time()),
+            },
+            repeats=True,
+        ),
+        "booking_status_changes": rows(
+            450,
+            lambda number: {
+                "change_id": number,
+                "booking_id": key(150),
+                "status": maybe(pick(["confirmed", "cancelled"] * 3 + ["pending", "canceled"])),
+                "status_changed_at": maybe(time()),
+            },
+            repeats=True,
+        ),
+        "promotion_trials": rows(
+            200,
+            lambda number: {
+                "trial_id": number,
+                "listing_id": key(200),
+                "assigned_at": time(),
+                "treated": pick([True, False]),
+            },
+        ),
     }

@@ -1,14 +1,17 @@
+import random
+
 import pytest
 
 from marketlens.jobs.database_load import load_database
 from marketlens.jobs.mirror import LoadStopped, mirror_tables
 from marketlens.jobs.parallel import run_parents_first
-from marketlens.jobs.warehouse import KeyConflict, warehouse_load
+from marketlens.jobs.repeats import KeyConflict
+from marketlens.jobs.warehouse import warehouse_load
 from marketlens.sources.database import private_database
 from marketlens.sources.schema import BOOKINGS, TABLES, WAREHOUSE
 from marketlens.sources.store import TableStore
 from marketlens.sources.tables import read_table
-from tests.support import by_key, rows_of
+from tests.support import by_key, measured, rows_of
 
 
 def test_no_table_starts_before_its_parents_have_finished(spark):
@@ -50,6 +53,18 @@ def test_rejections_cascade_and_later_extracts_double_nothing(spark, marketplace
     assert rows_of(store["listings"], "listing_id") == [(1,), (3,)]
 
 
+def test_a_small_extract_shuffles_no_wide_stored_rows(spark, marketplace, store):
+    chance = random.Random(0)
+    listings = [{"description": chance.randbytes(500).hex()} for _ in range(3000)]
+    parents = {"cities": [{}], "categories": [{}], "users": [{}]}
+    warehouse_load(spark, marketplace(**parents, listings=listings), store.root)
+    small = marketplace(listings=[listings[0], {"listing_id": 9999}])
+    with measured(spark) as work:
+        report = by_key(warehouse_load(spark, small, store.root), "table_name")
+    assert report["listings"][1:] == (2, 1, 0, 0, 0, 1)
+    assert work["bytes_shuffled"] < 100_000
+
+
 def test_differing_rows_with_one_key_stop_the_load(spark, marketplace, store):
     folder = marketplace(cities=[{"city_id": 1}, {"city_id": 1, "country": "PL"}])
     with pytest.raises(KeyConflict, match="cities"):

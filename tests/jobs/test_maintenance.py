@@ -45,6 +45,15 @@ def test_a_later_feed_is_merged_into_the_same_store(spark, marketplace, store):
     assert rows_of(merged, "title", "merge_action") == [("second", "updated")]
 
 
+def test_listings_that_a_later_feed_leaves_alone_are_kept(spark, marketplace, store):
+    first = marketplace(listings=[{}, {}], listing_imports=[{}, {"listing_id": 7}])
+    listing_import_upsert(spark, first, store.root)
+    second = marketplace(listing_imports=[{"import_id": 3, "listing_id": 2}] * 2)
+    merged = listing_import_upsert(spark, second, store.root)
+    actions = rows_of(merged, "listing_id", "merge_action")
+    assert actions == [(1, "kept"), (2, "updated"), (7, "kept")]
+
+
 def test_the_backfill_adds_only_lost_events_and_only_once(spark, marketplace, store):
     profiles = [{"updated_at": after(days=2)}, {"updated_at": after(days=1)}]
     profiles += [{"user_id": 2, "updated_at": None}, {"user_id": 9}]

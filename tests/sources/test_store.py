@@ -1,8 +1,12 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.sources.store import TableStore
+from marketlens.sources import store as store_module
+from marketlens.sources.files import Files
+from marketlens.sources.store import TableStore, WriteConflict
 from tests.support import frame, rows_of
 
 SCHEMA = "id long, name string"
@@ -87,3 +91,51 @@ def test_tables_can_be_queried_by_name(spark, store, pets):
     store.append("pets", pets((1, "x")), "a")
     store.register_views()
     assert rows_of(spark.sql("SELECT name FROM pets WHERE id = 1")) == [("x",)]
+
+
+def test_only_one_of_many_racing_writers_creates_a_file(spark, tmp_path):
+    files = Files(spark, str(tmp_path))
+    with ThreadPoolExecutor(8) as pool:
+        attempts = [pool.submit(files.write_text, "marker", str(number)) for number in range(8)]
+    errors = [type(attempt.exception()) for attempt in attempts]
+    assert errors.count(FileExistsError) == 7
+    assert errors[int(files.read_text("marker"))] is type(None)
+
+
+def test_overlapping_writers_neither_double_nor_lose_rows(spark, store, pets):
+    other = TableStore(spark, store.root)
+
+    def meanwhile(row, batch):
+        return lambda _: other.append("pets", pets(row), batch)
+
+    store.append("pets", pets((1, "x")), "same", audit=meanwhile((1, "x"), "same"))
+    with pytest.raises(WriteConflict, match="faster"):
+        store.append("pets", pets((3, "z")), "slower", audit=meanwhile((2, "y"), "faster"))
+    assert rows_of(store["pets"], "id") == [(1,), (2,)]
+    with pytest.raises(WriteConflict):
+        store.append("pets", pets((3, "z")), "slower", since=1)
+    store.append("pets", pets((3, "z")), "slower", audit=lambda _: other.compact("pets"))
+    assert rows_of(other["pets"], "id") == [(1,), (2,), (3,)]
+
+
+def test_a_compaction_gives_way_to_an_append(spark, store, pets, monkeypatch):
+    store.append("pets", pets((1, "x")), "a")
+    read = store.read
+
+    def read_and_be_overtaken(name):
+        snapshot = read(name)
+        TableStore(spark, store.root).append(name, pets((2, "y")), "b")
+        return snapshot
+
+    monkeypatch.setattr(store, "read", read_and_be_overtaken)
+    with pytest.raises(WriteConflict):
+        store.compact("pets")
+    assert rows_of(read("pets"), "id") == [(1,), (2,)]
+
+
+def test_commits_are_found_across_pages(spark, store, pets, monkeypatch):
+    monkeypatch.setattr(store_module, "_COMMITS_PER_PAGE", 3)
+    for number in range(7):
+        store.append("pets", pets((number, "x")), f"batch{number}")
+        assert TableStore(spark, store.root).version("pets") == number + 1
+    assert TableStore(spark, store.root)["pets"].count() == 7

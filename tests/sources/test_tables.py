@@ -1,11 +1,13 @@
 from decimal import Decimal
 
 import pandas as pd
+import pytest
 
-from marketlens.sources.schema import DEALS
-from marketlens.sources.tables import read_table
+from marketlens.jobs.extracts import load_extract
+from marketlens.sources.schema import DEALS, PROFILES
+from marketlens.sources.tables import MissingColumn, read_table
 from tests.builders import after
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 
 def test_a_frame_from_pandas_is_brought_to_the_declared_types(spark):
@@ -15,3 +17,20 @@ def test_a_frame_from_pandas_is_brought_to_the_declared_types(spark):
     deals = read_table(spark, {"deals": spark.createDataFrame(loose)}, DEALS)
     assert deals.schema.simpleString() == DEALS.struct.simpleString()
     assert rows_of(deals) == [(1, 2, Decimal("19.99"), after())]
+
+
+@pytest.mark.parametrize("layout", ["frames", "folder", "partitioned folder"])
+def test_columns_are_mapped_defaulted_or_missed_in_any_source(spark, store, tmp_path, layout):
+    extract = frame(spark, "pet_type string, owner_id long, profile_id long", [("dog", 7, 1)])
+    source = {PROFILES.name: extract}
+    if layout != "frames":
+        source, folders = str(tmp_path), ["profile_id"] if "partitioned" in layout else None
+        extract.write.parquet(f"{source}/{PROFILES.name}.parquet", partitionBy=folders)
+
+    with pytest.raises(MissingColumn, match="user_profiles lacks the required column user_id$"):
+        read_table(spark, source, PROFILES)
+    with pytest.raises(MissingColumn, match="no column owner to rename"):
+        load_extract(source, PROFILES, store, {"owner": "user_id"})
+    assert store.names() == []
+    load_extract(source, PROFILES, store, {"owner_id": "user_id"})
+    assert rows_of(store[PROFILES.name]) == [(1, 7, False, "dog", None, None)]

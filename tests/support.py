@@ -37,6 +37,22 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def measured(spark):
+    """Gives a dict that is filled with the jobs, rows read and bytes shuffled inside the block."""
+    context, work = spark.sparkContext._jsc.sc(), {}
+    first_job = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    stage_ids = {stage for job in map(tracker.getJobInfo, jobs) if job for stage in job.stageIds}
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in stage_ids]
+    work["jobs"] = len(jobs)
+    work["rows_read"] = sum(stage.inputRecords() for stage in stages)
+    work["bytes_shuffled"] = sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 def frame(spark, schema, rows):
     """A DataFrame of literal rows. Going through Arrow needs no Python workers."""
     struct = StructType.fromDDL(schema)

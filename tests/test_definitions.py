@@ -23,13 +23,14 @@ def compare(spark, name, folder):
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def comparisons(request, spark, data_root, awkward_tables, tmp_path_factory):
+def comparisons(request, spark, awkward_tables, tmp_path_factory):
     """The outcomes for one set of tables. Small queries mostly wait, so several run at once."""
-    folder, settings = {
-        "sample": (data_root / "sf0.01", {}),
-        "awkward": (awkward_tables, AWKWARD_SETTINGS),
-        "empty": (write_tables(tmp_path_factory.mktemp("empty")), {}),
-    }[request.param]
+    if request.param == "sample":
+        folder, settings = request.getfixturevalue("data_root") / "sf0.01", {}
+    elif request.param == "awkward":
+        folder, settings = awkward_tables, AWKWARD_SETTINGS
+    else:
+        folder, settings = write_tables(tmp_path_factory.mktemp("empty")), {}
     tests = (item for item in request.session.items if item.module is request.module)
     names = dict.fromkeys(item.callspec.params["name"] for item in tests)
     with session_settings(spark, settings), ThreadPoolExecutor(5) as pool:
