@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables up to date.
 
 Rows may arrive weeks late and in any order, and none may be dropped, so no job sets a watermark.
-Small running totals live in Spark's state store. Row-level history, which could never be evicted
-from there, lives in the stored tables, and each micro-batch reads only the keys that it touches.
+What a job must remember is one small row per key in Spark's state store, so a micro-batch costs
+what it holds. Stored rows are read only to revise them, and then only around the keys at stake.
 """

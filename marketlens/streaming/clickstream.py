@@ -4,18 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.times import day_of
-from marketlens.operators.constraints import first_violation, split_rejects
+from marketlens.operators.constraints import first_violation
+from marketlens.operators.reshape import stack
 from marketlens.sources.schema import EVENTS
 from marketlens.sources.store import TableStore, open_store, quarantine_of
 from marketlens.sources.tables import Source
-from marketlens.streaming.job import StreamJob, cached, sharing_id
+from marketlens.streaming.job import StreamJob, cached
 
 LOG = EVENTS.name
 QUARANTINE = quarantine_of(LOG)
 
 
 class ClickstreamIngest(StreamJob):
-    """Stores each valid event once, however often it is delivered, and quarantines the others."""
+    """Stores each valid event once, however often it is delivered, and quarantines the others.
+
+    The state counts each event's deliveries, starting from the events that are stored already. An
+    event is new if all of them are in this micro-batch. Unlike `dropDuplicates`, this is
+    pre-aggregated, so an event that is resent without end does not swamp a task.
+    """
 
     name = "clickstream_ingest"
     inputs = (EVENTS,)
@@ -26,14 +32,16 @@ class ClickstreamIngest(StreamJob):
         store.create(QUARANTINE, EVENTS.struct.add("reject_reason", "string"))
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return events.withColumn("reject_reason", first_violation(EVENTS))
+        stored = stack([self.store.read(LOG), self.store.read(QUARANTINE)]).select("event_id")
+        deliveries = stack([self.initial_state(stored), events]).groupBy("event_id").count()
+        return stack([deliveries, events.select("event_id", F.struct("*").alias("event"))])
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows) as events:
-            same_id = sharing_id(events, "event_id")
-            for table, arrived in zip((LOG, QUARANTINE), split_rejects(events.distinct())):
-                seen = self.store.read(table, narrow=same_id)
-                self.store.append(table, arrived.join(seen, "event_id", "left_anti"), batch)
+        is_new = F.max("count") == F.count("event")
+        new = rows.groupBy("event_id").agg(F.when(is_new, F.max("event")).alias("event")).dropna()
+        with cached(new.select("event.*")) as events:
+            checked = events.withColumn("reject_reason", first_violation(EVENTS))
+            self.store.append_checked(LOG, checked, batch, self.store.version(LOG))
 
     def result(self) -> DataFrame:
         return (

@@ -1,32 +1,43 @@
 """Catching copied titles when listings are submitted, instead of waiting for complaints."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BinaryType, StructType
 
 from marketlens.functions.text import fingerprint
 from marketlens.operators.duplicates import first_id
-from marketlens.operators.joins import lookup
 from marketlens.operators.reshape import stack
-from marketlens.sources.schema import IMPORTS, LISTINGS
+from marketlens.sources.files import Files
+from marketlens.sources.schema import IMPORTS, LISTINGS, TIME, WHOLE, Field, Table
 from marketlens.sources.store import TableStore, open_store
 from marketlens.sources.tables import Source, read_table
 from marketlens.streaming.job import StreamJob, cached, sharing_key
 
 VERDICTS = "duplicate_gate_verdicts"
-_OWNERS = "duplicate_gate_title_owners"
 _VERDICT_COLUMNS = (
     "import_id long, listing_id long, verdict string, original_id long, "
-    "sent_at timestamp_ntz, title_key binary"
+    "title_key binary, title_hash long"
+)
+
+# What the gate's first query hands to its second.
+_SUBMISSIONS = Table(
+    "submissions",
+    (
+        Field("import_id", WHOLE),
+        Field("listing_id", WHOLE),
+        Field("sent_at", TIME),
+        Field("title_key", BinaryType()),
+    ),
 )
 
 
 class DuplicateGate(StreamJob):
     """Marks each submission of a new listing as `accepted`, `catalog_copy` or `import_copy`.
 
-    Every title has one stored owner: its first catalog listing, or else its earliest submission.
-    When an even earlier submission arrives late, it takes the title over, and only that title's
-    stored verdicts are revised. The catalog's titles are indexed once, when the store is new.
+    Spark allows a query one running aggregate, and the gate needs two. This query keeps the
+    catalog's ids as state and drops the edits of those listings. It hands the rest, through a
+    folder in the store, to `_TitleVerdicts`. The catalog is read once, at the first start.
     """
 
     name = "duplicate_gate"
@@ -34,52 +45,89 @@ class DuplicateGate(StreamJob):
 
     def __init__(self, store: TableStore, catalog: DataFrame):
         super().__init__(store)
-        self._catalog_ids = catalog.select("listing_id")
-        store.create(VERDICTS, StructType.fromDDL(_VERDICT_COLUMNS), "import_id")
-        # Nulls sort first, so no submission ever outranks the catalog.
-        catalog_owners = catalog.groupBy(fingerprint("title").alias("title_key")).agg(
-            F.lit(None).cast("timestamp_ntz").alias("sent_at"),
-            F.lit(None).cast("long").alias("import_id"),
-            first_id("listing_id", "created_at").alias("listing_id"),
-        )
-        store.seed(_OWNERS, catalog_owners, "title_key")
+        self._catalog_ids = catalog.select("listing_id", F.lit(True).alias("in_catalog"))
+        self._verdicts = _TitleVerdicts(store, catalog)
+        self._handover = f"{store.root}/_streams/{self.name}_handover"
+        Files(self.spark, self._handover).make_folder(_SUBMISSIONS.name)
 
     def transform(self, imports: DataFrame) -> DataFrame:
-        return imports.dropna(subset=["title", "listing_id"]).select(
-            fingerprint("title").alias("title_key"), "sent_at", "import_id", "listing_id"
+        arrivals = imports.dropna(subset=["title", "listing_id"]).select(
+            "import_id", "listing_id", "sent_at", fingerprint("title").alias("title_key")
+        )
+        listed = (
+            stack([self.initial_state(self._catalog_ids), arrivals])
+            .groupBy("listing_id")
+            .agg(F.max("in_catalog").alias("in_catalog"))
         )
+        return stack([listed, arrivals])
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        with (
-            cached(rows) as imports,
-            cached(self._without_edits(imports)) as submissions,
-            cached(self._title_owners(submissions, batch)) as owners,
-        ):
-            changed = owners.where(~F.col("owner").eqNullSafe(F.col("former_owner")))
-            taken_over = changed.where(F.col("former_owner").isNotNull())
-            to_revise = self.store.read(VERDICTS, narrow=sharing_key(taken_over, "title_key"))
-            to_decide = to_revise.select(submissions.columns).unionByName(submissions).distinct()
-            self.store.upsert(VERDICTS, _with_verdict(to_decide, owners), batch)
-            new_owners = changed.select("title_key", "owner.*").hint("rebalance")
-            self.store.upsert(_OWNERS, new_owners, batch)
+        with cached(rows):
+            edited = rows.where("in_catalog").select("listing_id")
+            arrivals = rows.where(F.col("title_key").isNotNull()).select(_SUBMISSIONS.columns)
+            # A repeated batch hands its rows over twice, which changes no verdict.
+            submissions = arrivals.join(edited, "listing_id", "left_anti").distinct()
+            submissions.write.parquet(f"{self._handover}/{_SUBMISSIONS.name}", mode="append")
+
+    def start(
+        self, inbox: str, files_per_batch: int = 1000, **trigger: object
+    ) -> list[StreamingQuery]:
+        first = super().start(inbox, files_per_batch, **trigger)
+        return first + self._verdicts.start(self._handover, files_per_batch, **trigger)
+
+    def catch_up(self, inbox: str, files_per_batch: int = 1000) -> None:
+        super().catch_up(inbox, files_per_batch)
+        self._verdicts.catch_up(self._handover, files_per_batch)
 
     def result(self) -> DataFrame:
-        return self.store.read(VERDICTS).drop("sent_at", "title_key")
-
-    def _without_edits(self, imports: DataFrame) -> DataFrame:
-        # Narrowing the catalog to the batch first keeps it from being shuffled for the anti join.
-        edited = self._catalog_ids.join(imports.select("listing_id").distinct(), "listing_id")
-        return lookup(imports.distinct(), edited, "listing_id", "import_id", "left_anti")
-
-    def _title_owners(self, submissions: DataFrame, batch: str) -> DataFrame:
-        same_title = sharing_key(submissions, "title_key")
-        stored = self.store.read(_OWNERS, before=batch, narrow=same_title)
-        claim = F.struct("sent_at", "import_id", "listing_id")
-        return (
-            stack([stored.withColumn("former_owner", claim), submissions])
+        return self._verdicts.result()
+
+
+class _TitleVerdicts(StreamJob):
+    """Keeps each title's owner as state: its first catalog listing, or its earliest submission.
+
+    When an even earlier submission arrives late, it takes the title over, and only that title's
+    stored verdicts are read and revised.
+    """
+
+    name = "duplicate_gate_titles"
+    inputs = (_SUBMISSIONS,)
+
+    def __init__(self, store: TableStore, catalog: DataFrame):
+        super().__init__(store)
+        store.create(VERDICTS, StructType.fromDDL(_VERDICT_COLUMNS), "import_id", "title_hash")
+        self._catalog_owners = catalog.groupBy(fingerprint("title").alias("title_key")).agg(
+            first_id("listing_id", "created_at").alias("listing_id")
+        )
+
+    def transform(self, submissions: DataFrame) -> DataFrame:
+        # A catalog listing has no `sent_at`. Nulls sort first, so no submission outranks it.
+        owners = (
+            stack([self.initial_state(self._catalog_owners), submissions])
             .groupBy("title_key")
-            .agg(F.min(claim).alias("owner"), F.min("former_owner").alias("former_owner"))
+            .agg(F.min(_claim()).alias("owner"), F.count("*").alias("claims"))
         )
+        return stack([owners, submissions])
+
+    def write_batch(self, rows: DataFrame, batch: str) -> None:
+        with cached(rows.withColumn("title_hash", F.xxhash64("title_key"))) as rows:
+            owners = rows.where(F.col("claims").isNotNull()).select("title_key", "owner")
+            arrived = F.col("claims").isNull()
+            taken_over = (
+                rows.groupBy("title_key", "title_hash")
+                .agg(
+                    (F.min("owner") == F.min(F.when(arrived, _claim()))).alias("owner_arrived"),
+                    (F.max("claims") > F.count_if(arrived)).alias("had_claims"),
+                )
+                .where("owner_arrived AND had_claims")
+            )
+            to_revise = self.store.read(VERDICTS, narrow=sharing_key(taken_over, "title_hash"))
+            columns = ["import_id", "listing_id", "title_key", "title_hash"]
+            to_decide = to_revise.select(columns).union(rows.where(arrived).select(columns))
+            self.store.upsert(VERDICTS, _with_verdict(to_decide.distinct(), owners), batch)
+
+    def result(self) -> DataFrame:
+        return self.store.read(VERDICTS).drop("title_key", "title_hash")
 
 
 def stream_duplicate_gate(spark: SparkSession, source: Source) -> DataFrame:
@@ -87,6 +135,10 @@ def stream_duplicate_gate(spark: SparkSession, source: Source) -> DataFrame:
     return DuplicateGate(open_store(spark), read_table(spark, source, LISTINGS)).replay(source)
 
 
+def _claim() -> Column:
+    return F.struct("sent_at", "import_id", "listing_id")
+
+
 def _with_verdict(submissions: DataFrame, owners: DataFrame) -> DataFrame:
     original = F.col("owner.listing_id")
     verdict = (
@@ -94,5 +146,5 @@ def _with_verdict(submissions: DataFrame, owners: DataFrame) -> DataFrame:
         .when(original == F.col("listing_id"), "accepted")
         .otherwise("import_copy")
     )
-    owned = lookup(submissions, owners, "title_key", "import_id", "inner")
+    owned = submissions.join(owners, "title_key")
     return owned.withColumns({"verdict": verdict, "original_id": original})

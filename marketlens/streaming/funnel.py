@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.functions.numbers import percent
-from marketlens.operators.reshape import tally
+from marketlens.functions.numbers import percent, total
+from marketlens.operators.reshape import stack, tally
 from marketlens.plans.rules import ONBOARDING_STEPS, STEP_COUNTS
 from marketlens.sources.schema import EVENTS, USERS
 from marketlens.sources.store import TableStore, open_store
@@ -22,9 +22,10 @@ _COLUMNS = (
 class OnboardingFunnel(StreamJob):
     """Adds to each market's stored counts the users who reach a step for the first time.
 
-    The state is one row of event counts per user. A micro-batch carries both the updated counts
-    and its own events, and their difference tells what the user had reached before. Unlike
-    `dropDuplicates`, this is pre-aggregated, so one very busy user does not swamp a task.
+    The state is one row per user with their country and event counts. The users are read once, at
+    the first start. A micro-batch carries both the updated counts and its own events, and their
+    difference tells what the user had reached before. Unlike `dropDuplicates`, this is
+    pre-aggregated, so one very busy user does not swamp a task.
     """
 
     name = "onboarding_funnel"
@@ -32,7 +33,7 @@ class OnboardingFunnel(StreamJob):
 
     def __init__(self, store: TableStore, users: DataFrame):
         super().__init__(store)
-        self._countries = users.select("user_id", "country")
+        self._countries = users.select("user_id", F.struct("country").alias("home"))
         store.create(FUNNEL, StructType.fromDDL(_COLUMNS))
 
     def transform(self, events: DataFrame) -> DataFrame:
@@ -40,21 +41,28 @@ class OnboardingFunnel(StreamJob):
         arrivals = events.where(F.col("user_id").isNotNull() & kind.isin(*ONBOARDING_STEPS)).select(
             "user_id", *((kind == step).cast("long").alias(step) for step in ONBOARDING_STEPS)
         )
-        totals = arrivals.groupBy("user_id").agg(
-            *(F.sum(step).alias(f"{step}_total") for step in ONBOARDING_STEPS)
+        totals = (
+            stack([self.initial_state(self._countries), arrivals])
+            .groupBy("user_id")
+            .agg(
+                F.max("home").alias("home"),
+                *(total(step).alias(f"{step}_total") for step in ONBOARDING_STEPS),
+            )
         )
-        return totals.unionByName(arrivals, allowMissingColumns=True)
+        return stack([totals, arrivals])
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        now = {name: F.col(f"{step}_total") > 0 for step, name in STEP_COUNTS.items()}
-        before = {name: F.col(f"{step}_total") > F.col(step) for step, name in STEP_COUNTS.items()}
+        so_far = {step: total(f"{step}_total") for step in ONBOARDING_STEPS}
+        now = {name: so_far[step] > 0 for step, name in STEP_COUNTS.items()}
+        before = {name: so_far[step] > total(step) for step, name in STEP_COUNTS.items()}
         now["completed_users"] = F.least(*now.values())
         before["completed_users"] = F.least(*before.values())
-        firsts = tally("user_id", rows).select(
-            "user_id", *((now[name] & ~before[name]).cast("long").alias(name) for name in now)
+        firsts = rows.groupBy("user_id").agg(
+            F.max("home").alias("home"), *((now[name] & ~before[name]).alias(name) for name in now)
         )
-        with cached(firsts):
-            gains = self._countries.join(firsts, "user_id").drop("user_id")
+        advanced = firsts.where(F.col("home").isNotNull() & F.greatest(*now))
+        with cached(advanced.select("home.country", *now)) as users:
+            gains = tally("country", users)
             self.store.replace(FUNNEL, tally("country", self.store.read(FUNNEL), gains), batch)
 
     def result(self) -> DataFrame:

@@ -1,19 +1,23 @@
 """What all streaming jobs share: file inputs, saved progress and exactly-once writes."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from marketlens.operators.joins import lookup
 from marketlens.sources.files import Files
 from marketlens.sources.schema import Table
-from marketlens.sources.store import RowFilter, TableStore
+from marketlens.sources.store import RowFilter, TableStore, new_batch
 from marketlens.sources.tables import Source, read_table
-from marketlens.workspace import scratch_folder
+from marketlens.workspace import checkpoint, scratch_folder
+
+# The keys that a micro-batch looks up in a stored table are covered by at most this many ranges.
+_KEY_RANGES = 128
 
 
 class StreamJob(ABC):
@@ -44,13 +48,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The current result, read from the store."""
 
-    def start(self, inbox: str, files_per_batch: int = 1000, **trigger: object) -> StreamingQuery:
-        """Start from the saved progress. `trigger` holds the arguments of Spark's trigger."""
+    def start(
+        self, inbox: str, files_per_batch: int = 1000, **trigger: object
+    ) -> list[StreamingQuery]:
+        """Start the job's queries from their saved progress, with the arguments of a trigger."""
         streams = (
-            self.spark.readStream.schema(table.struct)
+            self._reader(table.struct)
             .option("maxFilesPerTrigger", files_per_batch)
-            # By default, a file whose modification time is a week old would be ignored.
-            .option("maxFileAge", "36500d")
             .parquet(f"{inbox}/{table.name}")
             for table in self.inputs
         )
@@ -60,53 +64,85 @@ class StreamJob(ABC):
             .option("checkpointLocation", self._checkpoint)
             .foreachBatch(lambda rows, number: self.write_batch(rows, f"{self.name}-{number}"))
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        return [(writer.trigger(**trigger) if trigger else writer).start()]
 
     def catch_up(self, inbox: str, files_per_batch: int = 1000) -> None:
         """Process everything that has landed since the last run, then stop."""
-        self.start(inbox, files_per_batch, availableNow=True).awaitTermination()
+        (query,) = StreamJob.start(self, inbox, files_per_batch, availableNow=True)
+        query.awaitTermination()
 
     def replay(self, source: Source, deliveries: int = 3) -> DataFrame:
         """Run whole tables through a job with a new store, and return the result.
 
-        The rows are dealt by hash into deliveries, so they arrive far out of order, and the job
-        is stopped and restarted between them. Use it to reconcile a stream with a batch extract.
+        The rows are dealt out in turn, so they arrive far out of order and the copies of a row in
+        different deliveries. The job is stopped and restarted between those. Use it to reconcile
+        a stream with a batch extract.
         """
         if Files(self.spark, self._checkpoint).exists("offsets"):
             raise ValueError(f"{self.name} has run in this store, so a replay would count twice")
         inbox = scratch_folder(self.spark, "inbox")
+        turn = F.monotonically_increasing_id() % deliveries
+        dealt = {
+            table.name: checkpoint(read_table(self.spark, source, table).withColumn("_turn", turn))
+            for table in self.inputs
+        }
         for delivery in range(deliveries):
-            for table in self.inputs:
-                rows = read_table(self.spark, source, table)
-                dealt = F.pmod(F.xxhash64(table.key), F.lit(deliveries))
-                rows.where(dealt == delivery).write.parquet(f"{inbox}/{table.name}", mode="append")
+            for name, rows in dealt.items():
+                share = rows.where(F.col("_turn") == delivery).drop("_turn")
+                share.write.parquet(f"{inbox}/{name}", mode="append")
             self.catch_up(inbox)
         return self.result()
 
+    def initial_state(self, rows: DataFrame) -> DataFrame:
+        """A stream that delivers `rows`, as they are at the job's first start, in its first batch.
+
+        This moves a fixed table into the state store, where later batches look it up by key.
+        """
+        files = Files(self.spark, self._checkpoint)
+        if not files.exists("initial"):
+            folder = f"initial-{new_batch()}"
+            rows.write.parquet(f"{self._checkpoint}/{folder}")
+            files.write_text("initial", folder)
+        return self._reader(rows.schema).parquet(f"{self._checkpoint}/{files.read_text('initial')}")
+
+    def _reader(self, schema: StructType) -> DataStreamReader:
+        # By default, a file whose modification time is a week old would be ignored.
+        return self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold `rows` for reuse within a micro-batch.
 
-    They are computed at once, so that the optimizer knows their size. If they are small, it then
-    broadcasts them and the stored tables that they are joined to need no shuffle.
+    They are computed at once and in full. That saves the state even if the write is then skipped,
+    and tells the optimizer their size.
     """
-    rows.persist()
+    # Spark cannot cache a sorted micro-batch as it is, but it can cache a projection of it.
+    held = rows.withColumn("_held", F.lit(True)).persist()
     try:
-        rows.write.format("noop").mode("append").save()
-        yield rows
+        held.write.format("noop").mode("append").save()
+        yield held.drop("_held")
     finally:
-        rows.unpersist()
+        held.unpersist()
 
 
 def sharing_key(arrivals: DataFrame, key: str) -> RowFilter:
-    """A filter that keeps the stored rows whose `key` occurs among the `arrivals`."""
-    keys = arrivals.select(key).distinct()
-    return lambda stored: lookup(stored, keys, key, stored.columns[0], "left_semi")
+    """A filter that keeps the stored rows whose whole-number `key` occurs among the `arrivals`.
 
-
-def sharing_id(arrivals: DataFrame, key: str) -> RowFilter:
-    """Like `sharing_key`, for a key that grows over time: its range lets scans skip older files."""
-    low, high = arrivals.agg(F.min(key), F.max(key)).first()
-    same_key = sharing_key(arrivals, key)
-    return lambda stored: same_key(stored.where(F.col(key).between(low, high)))
+    The keys' ranges reach the scan, so in a table ordered by that key it skips the other pages.
+    Without arrivals, nothing is read at all.
+    """
+    keys = arrivals.select(key).dropna().distinct()
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return lambda stored: stored.limit(0)
+    part = F.width_bucket(key, F.lit(float(low)), F.lit(float(high)), _KEY_RANGES - 1)
+    ranges = keys.groupBy(part).agg(F.min(key), F.max(key)).collect()
+    in_range = _any_of([F.col(key).between(first, last) for _, first, last in ranges])
+    return lambda stored: lookup(stored.where(in_range), keys, key, stored.columns[0], "left_semi")
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """The conditions joined as a balanced tree, since a long chain would overflow the planner."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]

@@ -6,13 +6,12 @@ from pyspark.sql.types import StructType
 
 from marketlens.functions.numbers import money, money_total
 from marketlens.functions.times import hours
-from marketlens.operators.joins import lookup
 from marketlens.operators.reshape import stack
 from marketlens.plans.rules import is_confirmed
 from marketlens.sources.schema import BOOKINGS, DEALS
 from marketlens.sources.store import TableStore, open_store
 from marketlens.sources.tables import Source
-from marketlens.streaming.job import StreamJob, cached, sharing_id
+from marketlens.streaming.job import StreamJob, cached, sharing_key
 
 CLOSE_WITHIN_HOURS = 72
 
@@ -29,8 +28,9 @@ class BookingDealMatch(StreamJob):
     """Keeps one stored outcome per confirmed booking: `closed` in time, or so far `unmatched`.
 
     An outer stream-stream join needs a watermark, which would drop late rows and hold back the
-    newest bookings. Instead each micro-batch works out again the bookings that it touches, from
-    either side, so a deal may arrive long before or after its booking.
+    newest bookings. Instead the state holds each booking with its first and last deal, and a
+    micro-batch works out again the bookings that it touches, from either side. A booking with more
+    than two deals would make the state unbounded, so its deals are read back from a stored table.
     """
 
     name = "booking_deal_match"
@@ -40,29 +40,36 @@ class BookingDealMatch(StreamJob):
         super().__init__(store)
         self._within_hours = within_hours
         store.create(OUTCOMES, StructType.fromDDL(_OUTCOME_COLUMNS), "booking_id")
-        store.create(_DEALS_SEEN, DEALS.struct)
+        store.create(_DEALS_SEEN, DEALS.struct, order_by="booking_id")
 
     def transform(self, bookings: DataFrame, deals: DataFrame) -> DataFrame:
         confirmed = bookings.where(is_confirmed() & F.col("booked_at").isNotNull())
-        return stack([confirmed.select(_BOOKING), deals.where(F.col("closed_at").isNotNull())])
+        deals = deals.where(F.col("closed_at").isNotNull())
+        deals = deals.select("booking_id", F.struct("*").alias("deal"))
+        booked = confirmed.select("booking_id", F.struct(*_BOOKING).alias("booking"))
+        known = (
+            stack([booked, deals])
+            .groupBy("booking_id")
+            .agg(
+                F.max("booking").alias("booking"),
+                F.count("deal").alias("deals"),
+                F.array(F.min("deal"), F.max("deal")).alias("outer_deals"),
+            )
+        )
+        return stack([known, deals])
 
     def write_batch(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows) as arrivals:
-            touched = sharing_id(arrivals, "booking_id")
-
-            def with_history(new: DataFrame, table: str) -> DataFrame:
-                old = self.store.read(table, narrow=touched).select(new.columns)
-                return old.unionByName(new).distinct()
-
-            new_bookings = arrivals.where(F.col("booked_at").isNotNull()).select(_BOOKING)
-            new_deals = arrivals.where(F.col("closed_at").isNotNull()).select(DEALS.columns)
-            outcomes = match_deals(
-                with_history(new_bookings, OUTCOMES),
-                with_history(new_deals, _DEALS_SEEN),
-                self._within_hours,
+        with cached(rows):
+            arrived = rows.where(F.col("deal").isNotNull()).select("deal.*")
+            self.store.append(_DEALS_SEEN, arrived, batch)
+            touched = rows.where(F.col("booking").isNotNull())
+            crowded = sharing_key(touched.where(F.col("deals") > 2), "booking_id")
+            deals = touched.select(F.inline(F.array_compact("outer_deals"))).unionByName(
+                self.store.read(_DEALS_SEEN, narrow=crowded)
             )
+            bookings = touched.select("booking.*")
+            outcomes = match_deals(bookings, deals.distinct(), self._within_hours)
             self.store.upsert(OUTCOMES, outcomes, batch)
-            self.store.append(_DEALS_SEEN, new_deals, batch)
 
     def result(self) -> DataFrame:
         return self.store.read(OUTCOMES).drop("booked_at")
@@ -72,7 +79,7 @@ def match_deals(bookings: DataFrame, deals: DataFrame, within_hours: int) -> Dat
     """Add to each booking the deals closed from its time until `within_hours` later, inclusive."""
     booked = F.col("booked_at")
     matches = (
-        lookup(deals, bookings, "booking_id", "deal_id", "inner")
+        deals.join(bookings, "booking_id")
         .where(F.col("closed_at").between(booked, booked + hours(within_hours)))
         .groupBy("booking_id")
         .agg(

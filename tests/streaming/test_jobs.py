@@ -1,42 +1,21 @@
 """Each job is fed by hand, stopped and restarted, so that its state between batches shows."""
 
-import uuid
-from pathlib import Path
-
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketlens.plans.rules import DISCOUNT_USED, PROFILE_CREATED
-from marketlens.sources.schema import LISTINGS, TABLES, USERS
+from marketlens.sources.schema import EVENTS, LISTINGS, USERS
 from marketlens.sources.tables import read_table
 from marketlens.streaming.clickstream import LOG, QUARANTINE, ClickstreamIngest
 from marketlens.streaming.duplicate_gate import DuplicateGate
 from marketlens.streaming.funnel import OnboardingFunnel
 from marketlens.streaming.matching import BookingDealMatch
 from marketlens.streaming.revenue import LEDGER, DailyRevenue
-from tests.builders import after, arrow_table
+from tests.builders import after
+from tests.streaming.inbox import Inbox
 from tests.support import rows_of
 
 
-class Inbox:
-    def __init__(self, folder):
-        self.path = str(folder)
-        for name in TABLES:
-            (folder / name).mkdir(parents=True)
-
-    def land(self, **tables):
-        for name, rows in tables.items():
-            draft = Path(self.path, name, f".{uuid.uuid4().hex}")
-            pq.write_table(arrow_table(name, rows), draft)
-            draft.rename(draft.with_name(f"{draft.name[1:]}.parquet"))
-
-    def deliver(self, job, **tables):
-        self.land(**tables)
-        job.catch_up(self.path)
-        return rows_of(job.result())
-
-
 @pytest.fixture
 def inbox(tmp_path):
     return Inbox(tmp_path / "inbox")
@@ -47,14 +26,14 @@ def deliver_with_crash(inbox, store, monkeypatch):
     """Delivers rows, lets the job die right after its first finished write, and restarts it."""
 
     def deliver(job, **tables):
-        write = store._write
+        write = store._commit
 
         def write_and_die(*arguments):
             write(*arguments)
             raise OSError("power cut")
 
         with monkeypatch.context() as patch:
-            patch.setattr(store, "_write", write_and_die)
+            patch.setattr(store, "_commit", write_and_die)
             with pytest.raises(StreamingQueryException, match="power cut"):
                 inbox.deliver(job, **tables)
         return inbox.deliver(job)
@@ -141,6 +120,25 @@ def test_an_earlier_submission_takes_over(spark, store, inbox, marketplace, deli
     assert inbox.deliver(job, listing_imports=[newest])[-1] == (20, 13, "import_copy", 11)
 
 
+def test_a_replay_sends_the_copies_of_a_row_in_different_batches(store, marketplace, monkeypatch):
+    job, arrivals = ClickstreamIngest(store), []
+    write_batch = job.write_batch
+
+    def count_and_write(rows, batch):
+        arrivals.append(rows.where("event IS NOT NULL").count())
+        write_batch(rows, batch)
+
+    monkeypatch.setattr(job, "write_batch", count_and_write)
+    result = job.replay(marketplace(clickstream_events=[{"event_id": 1}] * 3))
+    assert (arrivals, rows_of(result, "events")) == ([1, 1, 1], [(1,)])
+
+
+def test_ingest_knows_the_events_that_were_loaded_before_it_began(spark, store, inbox, marketplace):
+    store.seed(LOG, read_table(spark, marketplace(clickstream_events=[{}]), EVENTS), EVENTS.key)
+    inbox.deliver(ClickstreamIngest(store), clickstream_events=[{}, {}])
+    assert rows_of(store[LOG], "event_id") == [(1,), (2,)]
+
+
 def test_a_replay_refuses_a_store_that_the_job_has_run_in(store, inbox, marketplace):
     inbox.deliver(DailyRevenue(store), deals=[{}])
     with pytest.raises(ValueError, match="twice"):
@@ -149,7 +147,7 @@ def test_a_replay_refuses_a_store_that_the_job_has_run_in(store, inbox, marketpl
 
 def test_a_running_job_picks_up_files_as_they_land(store, inbox):
     job = DailyRevenue(store)
-    query = job.start(inbox.path, processingTime="100 milliseconds")
+    (query,) = job.start(inbox.path, processingTime="100 milliseconds")
     try:
         for expected in (100, 200):
             inbox.land(deals=[{}])

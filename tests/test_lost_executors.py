@@ -36,9 +36,9 @@ def test_a_computed_result_can_be_rebuilt(spark, awkward_tables, large_data_plan
 def test_a_recomputed_batch_updates_state_once(spark, awkward_tables, monkeypatch, module, name):
     @contextmanager
     def cached_and_lost(rows):
-        with job.cached(rows):
+        with job.cached(rows) as held:
             lose_executor_data(spark)
-            yield rows
+            yield held
 
     monkeypatch.setattr(module, "cached", cached_and_lost)
     result = QUERIES[name](spark, awkward_tables)
