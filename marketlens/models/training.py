@@ -117,5 +117,6 @@ def classifier_quality(scored: DataFrame) -> dict[str, float | None]:
     ).first()
     auc = None
     if quality.held_out_rows and 0 < quality.true_share < 1:
-        auc = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(held_out)
+        exact = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+        auc = exact.evaluate(held_out)
     return {**quality.asDict(), "roc_auc": auc}

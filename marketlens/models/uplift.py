@@ -12,7 +12,7 @@ from marketlens.models.training import (
     is_held_out,
     with_probability,
 )
-from marketlens.plans.rollups import flag_booked, flag_paid
+from marketlens.plans.rules import is_active, is_paid
 from marketlens.sources.schema import BOOKINGS, LISTINGS, PROMOTIONS
 from marketlens.sources.tables import Source, read_tables
 from marketlens.workspace import checkpoint
@@ -25,39 +25,68 @@ def promotion_uplift_model(
 ) -> DataFrame:
     """Each listing's chance of a booking without and with promotion, and whether to offer it.
 
-    One model learns bookings from the offer, from promotion and from how promotion's effect
-    varies with category, city and price; each listing is then scored both ways. Views and status
-    are left out, since promotion changes them. Sellers choose whether to promote, so the uplift
-    is causal only as far as the offer explains that choice.
+    One model learns bookings from the offer, from promotion and from how promotion's effect on an
+    active listing varies with category, city and price; each listing is then scored both ways. A
+    promoted listing counts as `booked` only by bookings that did not precede its first purchase.
+    The `offer` goes to active, unpromoted listings whose uplift reaches `min_uplift`.
+
+    Views are left out, since promotion changes them. Sellers choose whether to promote, so the
+    uplift is causal only as far as the offer explains that choice; `promotion_trial_effect` gives
+    the randomized figures to hold it against.
     """
     listings, promotions, bookings = read_tables(spark, source, LISTINGS, PROMOTIONS, BOOKINGS)
     offer, effects = offer_features(), _effect_features(F.col("promoted"))
     examples = checkpoint(
-        flag_booked(flag_paid(listings.withColumns(offer), promotions), bookings).select(
+        _with_outcome(listings.withColumns(offer), promotions, bookings).select(
             "listing_id",
-            F.col("paid").alias("promoted"),
-            F.col("booked").alias("label"),
+            F.coalesce(is_active(), F.lit(False)).alias("active"),
+            "promoted",
+            "label",
             is_held_out(listings, "created_at").alias("held_out"),
             *offer,
         )
     )
     run = ModelFolder(spark, folder)
     training = examples.where("NOT held_out").withColumns(effects)
-    model = run.save(fit_probability(training, [*offer, *effects]))
+    model = run.save(fit_probability(training, ["active", *offer, *effects]))
 
     scored = _with_chance(model, examples, False, "probability_unpromoted")
     scored = _with_chance(model, scored, True, "probability_promoted")
     uplift = F.col("probability_promoted") - F.col("probability_unpromoted")
-    scored = scored.drop(*offer).withColumns({"uplift": uplift, "offer": uplift >= min_uplift})
-    run.report(_quality(scored))
+    helps = F.col("active") & (uplift >= min_uplift)
+    offered = helps & ~F.col("promoted")
+    scored = scored.drop(*offer).withColumns({"uplift": uplift, "offer": offered})
+    run.report(_quality(scored, helps))
     return scored.withColumnRenamed("label", "booked")
 
 
+def _with_outcome(listings: DataFrame, promotions: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Add `promoted`, and the `label`: whether a booking is not known to precede the purchase."""
+    purchases = (
+        promotions.where(is_paid())
+        .groupBy("listing_id")
+        .agg(F.lit(True).alias("promoted"), F.min("purchased_at").alias("promoted_at"))
+    )
+    all_dated = F.count("booked_at") == F.count("*")
+    demand = bookings.groupBy("listing_id").agg(
+        F.lit(True).alias("booked"), F.when(all_dated, F.max("booked_at")).alias("last_booked_at")
+    )
+    in_time = F.coalesce(F.col("last_booked_at") >= F.col("promoted_at"), F.lit(True))
+    return (
+        listings.join(purchases, "listing_id", "left")
+        .join(demand, "listing_id", "left")
+        .fillna(False, ["promoted", "booked"])
+        .withColumn("label", F.col("booked") & in_time)
+    )
+
+
 def _effect_features(promoted: Column) -> dict[str, Column]:
+    on_offer = promoted & F.col("active")
     return {
-        "effect": promoted.cast("double"),
-        **{f"effect_{name}": F.when(promoted, F.col(name)) for name in ("category", "city")},
-        "effect_price": F.when(promoted, F.col("log_price")),
+        "effect": on_offer.cast("double"),
+        **{f"effect_{name}": F.when(on_offer, F.col(name)) for name in ("category", "city")},
+        "effect_price": F.when(on_offer, F.col("log_price")),
+        "effect_off_offer": (promoted & ~F.col("active")).cast("double"),
     }
 
 
@@ -66,8 +95,11 @@ def _with_chance(model: PipelineModel, rows: DataFrame, promoted: bool, name: st
     return with_probability(model, supposed, name).select(*rows.columns, name)
 
 
-def _quality(scored: DataFrame) -> dict[str, float | None]:
-    """The fit of the booking model, and the held-out uplift with and without a suggested offer."""
+def _quality(scored: DataFrame, helps: Column) -> dict[str, float | None]:
+    """The fit of the booking model, and the held-out uplift where promotion `helps` and elsewhere.
+
+    That includes the listings which are promoted already, or there would be nothing to compare.
+    """
     promoted, booked = F.col("promoted"), F.col("label").cast("int")
 
     def observed_uplift(among: Column) -> Column:
@@ -76,8 +108,8 @@ def _quality(scored: DataFrame) -> dict[str, float | None]:
     uplifts = scored.where("held_out").agg(
         F.avg("uplift").alias("predicted_uplift"),
         observed_uplift(F.lit(True)).alias("observed_uplift"),
-        observed_uplift(F.col("offer")).alias("observed_uplift_where_offered"),
-        observed_uplift(~F.col("offer")).alias("observed_uplift_elsewhere"),
+        observed_uplift(helps).alias("observed_uplift_where_offered"),
+        observed_uplift(~helps).alias("observed_uplift_elsewhere"),
     )
     actual = F.when(promoted, F.col("probability_promoted")).otherwise(
         F.col("probability_unpromoted")

@@ -40,7 +40,7 @@ def test_deals_are_predicted_well_and_calibrated(spark, data_root, run):
     training = scored[~scored.held_out]
     assert held_out_auc(scored) >= 0.72
     assert training.probability.mean() == pytest.approx(training.label.mean(), abs=0.005)
-    assert run.quality()["roc_auc"] == pytest.approx(held_out_auc(scored), abs=0.005)
+    assert run.quality()["roc_auc"] == pytest.approx(held_out_auc(scored))
 
     rescored = score_listings(run.load(), read_table(spark, folder, LISTINGS))
     count, mean = rescored.agg(F.count("probability"), F.avg("probability")).first()
@@ -155,11 +155,33 @@ def test_uplift_finds_where_promotion_helps_despite_self_selection(spark, market
     assert len(scored) == len(listings)
     assert scored.uplift[helped].mean() == pytest.approx(0.3, abs=0.04)
     assert scored.uplift[~helped].mean() == pytest.approx(0, abs=0.04)
-    assert (scored.offer == helped).all()
+    assert (scored.offer == (helped & ~scored.promoted)).all()
     assert run.quality()["observed_uplift_where_offered"] == pytest.approx(0.3, abs=0.06)
     assert run.quality()["observed_uplift_elsewhere"] == pytest.approx(0, abs=0.06)
 
 
+def test_only_active_unpromoted_listings_get_an_offer(spark, marketplace):
+    # All 100 promoted listings are booked and none of the 100 others, whatever their status.
+    listings = [{"status": status} for status in ["active", "active", "inactive", None] * 50]
+    promoted = [{"listing_id": key} for key in range(1, 101)]
+    folder = marketplace(
+        listings=[*listings, {"created_at": after(days=99)}],
+        listing_promotions=promoted,
+        view_bookings=promoted,
+    )
+    offered = rows_of(promotion_uplift_model(spark, folder).where("offer"), "listing_id")
+    assert offered == [(key,) for key in range(101, 202) if key % 4 in (1, 2)]
+
+
+def test_a_booking_before_the_purchase_earns_promotion_no_credit(spark, marketplace):
+    bought = [{"listing_id": key, "purchased_at": after(days=1)} for key in range(1, 101)]
+    booked = [{"listing_id": key} for key in range(1, 101)] + [{"booked_at": after(days=1)}]
+    listings = [{}] * 200 + [{"created_at": after(days=99)}]
+    folder = marketplace(listings=listings, listing_promotions=bought, view_bookings=booked)
+    scored = promotion_uplift_model(spark, folder)
+    assert rows_of(scored.where("booked OR offer OR uplift > 0.01"), "listing_id") == [(1,)]
+
+
 @pytest.mark.parametrize(
     "model",
     [
