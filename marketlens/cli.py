@@ -1,4 +1,4 @@
-"""The command line: list and run queries, run streaming jobs and maintain tables."""
+"""The command line: list and run queries, SQL and streaming jobs, and maintain tables."""
 
 import argparse
 import ast
@@ -10,13 +10,15 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from marketlens.jobs.adhoc import StatementError, run_sql
+from marketlens.jobs.extracts import load_extract
 from marketlens.queries import QUERIES
 from marketlens.session import build_session
 from marketlens.sources.database import Database
 from marketlens.sources.metastore import Metastore
-from marketlens.sources.schema import LISTINGS, USERS
-from marketlens.sources.store import TableStore
-from marketlens.sources.tables import Source, read_table
+from marketlens.sources.schema import LISTINGS, TABLES, USERS
+from marketlens.sources.store import TableStore, WriteConflict
+from marketlens.sources.tables import MissingColumn, Renamed, Source, read_table
 from marketlens.streaming.clickstream import ClickstreamIngest
 from marketlens.streaming.duplicate_gate import DuplicateGate
 from marketlens.streaming.funnel import OnboardingFunnel
@@ -41,7 +43,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("marketlens").setLevel(logging.INFO)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except (MissingColumn, StatementError, WriteConflict) as error:
+        sys.exit(str(error))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -50,6 +55,14 @@ def _parser() -> argparse.ArgumentParser:
         "--input", help="a folder of <table>.parquet, a store, a JDBC URL or metastore:<database>"
     )
     inputs.add_argument("--jdbc-properties", type=Path, help="a file of name=value lines")
+    inputs.add_argument(
+        "--rename",
+        type=_option,
+        action="append",
+        default=[],
+        metavar="TABLE.COLUMN=NAME",
+        help="the declared name of an input column, such as clickstream_events.timestamp=event_ts",
+    )
 
     parser = argparse.ArgumentParser(prog="marketlens", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -72,6 +85,20 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.set_defaults(command=_run)
 
+    sql = commands.add_parser("sql", parents=[inputs], help="run SQL over the input's tables")
+    script = sql.add_mutually_exclusive_group(required=True)
+    script.add_argument("text", nargs="?", help="statements separated by semicolons")
+    script.add_argument("--file", type=Path, help="a file of such statements")
+    sql.add_argument("--output", help="write the result to this new folder instead of showing it")
+    sql.add_argument("--show", type=int, default=40, help="how many rows to show")
+    sql.set_defaults(command=_sql)
+
+    load = commands.add_parser("load", parents=[inputs], help="append a table to a store as it is")
+    load.add_argument("table", choices=TABLES, metavar="TABLE")
+    load.add_argument("--store", required=True)
+    load.add_argument("--batch", help="a name for this extract, so that it is never loaded twice")
+    load.set_defaults(command=_load)
+
     stream = commands.add_parser("stream", parents=[inputs], help="run a streaming job")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="files land in <inbox>/<table>/")
@@ -124,13 +151,28 @@ def _run(arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=60)
 
 
+def _sql(arguments: argparse.Namespace) -> None:
+    spark = build_session("sql")
+    text = arguments.file.read_text(encoding="utf-8-sig") if arguments.file else arguments.text
+    result = run_sql(spark, _source(spark, arguments), text, arguments.output)
+    if not arguments.output:
+        result.show(arguments.show, truncate=60)
+
+
+def _load(arguments: argparse.Namespace) -> None:
+    spark = build_session("load")
+    store = TableStore(spark, arguments.store)
+    load_extract(_source(spark, arguments), TABLES[arguments.table], store, batch=arguments.batch)
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.job)
     job_type, fixed = _STREAMS[arguments.job]
     tables = (read_table(spark, _source(spark, arguments), table) for table in fixed)
     job = job_type(TableStore(spark, arguments.store), *tables)
     if arguments.every:
-        job.start(arguments.inbox, processingTime=arguments.every).awaitTermination()
+        job.start(arguments.inbox, processingTime=arguments.every)
+        spark.streams.awaitAnyTermination()
     else:
         job.catch_up(arguments.inbox)
 
@@ -165,6 +207,17 @@ def _value(text: str, parameter: inspect.Parameter) -> object:
 
 
 def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
+    names: dict[str, dict[str, str]] = {}
+    for column, declared in arguments.rename:
+        table, _, name = column.partition(".")
+        if table not in TABLES or not name:
+            sys.exit(f"--rename takes TABLE.COLUMN=NAME with a known table, not {column}")
+        names.setdefault(table, {})[name] = declared
+    source = _input(spark, arguments)
+    return Renamed(spark, source, names) if names else source
+
+
+def _input(spark: SparkSession, arguments: argparse.Namespace) -> Source:
     if not arguments.input:
         sys.exit("--input is needed")
     if arguments.input.startswith("jdbc:"):

@@ -1,5 +1,6 @@
 """Significance tests and least-squares fits, as expressions over aggregates."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -17,6 +18,15 @@ def is_significant(z: Column, critical_z: float = CRITICAL_Z) -> Column:
     return F.coalesce(F.abs(z) > critical_z, F.lit(False))
 
 
+def is_significant_among(z: Column, comparisons: Column, level: float = 0.05) -> Column:
+    """Whether a positive z-score is beyond chance even as the largest of so many `comparisons`.
+
+    This is Bonferroni's correction, with the normal tail bounded from above by density / z.
+    """
+    density = F.exp(-z * z / 2) / math.sqrt(2 * math.pi)
+    return F.coalesce(2 * comparisons * density < level * z, F.lit(False))
+
+
 class ProportionTest(NamedTuple):
     rate_a: Column
     rate_b: Column

@@ -1,8 +1,12 @@
 """The whole product analysis in one run: funnels, segments, markets, money and sanity checks."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.jobs.parallel import run_together
 from marketlens.jobs.report import write_sections
 from marketlens.operators.reshape import stack
 from marketlens.plans import (
@@ -16,25 +20,21 @@ from marketlens.plans import (
     segments,
     tracking,
 )
+from marketlens.plans.rollups import with_demand
+from marketlens.sources.schema import BOOKINGS, CATEGORIES, DEALS, LISTINGS, PROMOTIONS, USERS
 from marketlens.sources.store import open_store
-from marketlens.sources.tables import Source
+from marketlens.sources.tables import Source, read_tables
+from marketlens.workspace import materialize
 
-_SECTIONS = (
+# The sections that share no step with another.
+_SEPARATE_SECTIONS = (
     facts.join_fanout_check,
-    tracking.registration_audit,
     tracking.event_type_inventory,
-    onboarding.onboarding_funnel,
-    onboarding.two_proportion_ztest,
     onboarding.pet_type_segment,
     onboarding.profile_activity,
     demand.demand_funnel,
     demand.booking_outcomes,
     demand.price_deal_correlation,
-    promotions.promotion_segment,
-    segments.category_segment,
-    markets.market_comparison,
-    markets.bootstrap_interval,
-    markets.bootstrap_histogram,
     revenue.revenue_sources,
     revenue.realized_take_rate,
     consistency.chronology_check,
@@ -53,12 +53,45 @@ _HEADLINES = {
 
 
 def product_analysis(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write every section of the product analysis to a store, and return its headline figures."""
+    """Write every section of the product analysis to a store, and return its headline figures.
+
+    The users' journeys, the listings' demand and the bootstrap are each computed and saved once.
+    """
     target = open_store(spark, output)
-    write_sections(_SECTIONS, source, target)
+
+    def write(build: Callable[[SparkSession, Source], dict[str, DataFrame]]) -> None:
+        sections = build(spark, source).items()
+        run_together(spark, (partial(target.replace, name, rows) for name, rows in sections))
+
+    shared = (partial(write, build) for build in (_journey_sections, _demand_sections))
+    run_together(spark, [*shared, partial(write_sections, _SEPARATE_SECTIONS, source, target)])
     return stack(
         target.read(section)
         .select(F.lit(section).alias("section"), *(F.col(name).cast("double") for name in metrics))
         .unpivot("section", metrics, "metric", "value")
         for section, metrics in _HEADLINES.items()
     )
+
+
+def _journey_sections(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    journeys = materialize(onboarding.user_journey(spark, source))
+    return {
+        "registration_audit": tracking.count_registrations(journeys),
+        "onboarding_funnel": onboarding.funnel_by_market(journeys),
+        "two_proportion_ztest": onboarding.compare_profile_rates(journeys),
+    }
+
+
+def _demand_sections(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    listings, bookings, deals, users, categories, purchases = read_tables(
+        spark, source, LISTINGS, BOOKINGS, DEALS, USERS, CATEGORIES, PROMOTIONS
+    )
+    listings = materialize(with_demand(listings.drop("title", "description"), bookings, deals))
+    resampled = materialize(markets.resample_markets(markets.with_seller_gmv(users, listings)))
+    return {
+        "promotion_segment": promotions.demand_by_promotion(listings, purchases),
+        "category_segment": segments.demand_by_category(listings, categories),
+        "market_comparison": markets.demand_by_market(listings, users),
+        "bootstrap_interval": markets.difference_interval(resampled),
+        "bootstrap_histogram": markets.difference_histogram(resampled),
+    }

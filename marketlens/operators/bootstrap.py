@@ -26,9 +26,6 @@ CONFIDENCE = 0.95
 # blocks nor their size grows faster than the square root.
 _BLOCK_SCALE = 5
 
-# Up to this many units per value, picking units one by one is cheaper than a multinomial draw.
-_FEW_UNITS = 4
-
 # A task works on at most this many replicate-by-value cells at a time.
 _CELLS_PER_DRAW = 500_000
 
@@ -107,19 +104,13 @@ def _picks_per_block(blocks: DataFrame, replicates: int, seed: int) -> DataFrame
 def _totals_per_block(blocks: DataFrame, seed: int) -> DataFrame:
     """For each block, the `totals` of the values that it contributes to each replicate."""
 
-    def draw(random: np.random.Generator, block: pd.Series, picks: np.ndarray) -> np.ndarray:
-        amounts, counts, size = block["amounts"], block["counts"], block["size"]
-        if size > _FEW_UNITS * len(amounts):
-            return random.multinomial(picks, counts / size) @ amounts
-        running = np.append(0, random.choice(np.repeat(amounts, counts), picks.sum())).cumsum()
-        return np.diff(running[picks.cumsum()], prepend=0)
-
     def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, block in batch.iterrows():
                 random, picks = np.random.default_rng(block["seed"]), block["picks"]
-                parts = 1 + len(picks) * len(block["amounts"]) // _CELLS_PER_DRAW
-                totals = [draw(random, block, part) for part in np.array_split(picks, parts)]
+                amounts, chances = block["amounts"], block["counts"] / block["size"]
+                parts = np.array_split(picks, 1 + len(picks) * len(amounts) // _CELLS_PER_DRAW)
+                totals = [random.multinomial(part, chances) @ amounts for part in parts]
                 row = block["group"], block["size"], block["observed"], np.concatenate(totals)
                 yield pd.DataFrame([row])
 

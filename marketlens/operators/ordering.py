@@ -1,8 +1,7 @@
-"""Row numbers, ranks and exact medians without sorting any group in one task.
+"""Row numbers, running totals and ranks without sorting any group in one task.
 
-A window sends its whole partition to one task, and Spark's `median` holds a group's values in
-memory. Here the rows are range-partitioned instead, so that a large group spans many tasks, and
-each task's rows are numbered from the count of all rows before it.
+A window sends its whole partition to one task. Here the rows are range-partitioned instead, so that
+a large group spans many tasks, and each task's rows are numbered from the count of all before it.
 """
 
 from collections.abc import Sequence
@@ -47,39 +46,18 @@ def with_running_total(
 
 
 def with_rank(rows: DataFrame, by: Sequence[str], value: str, row_id: str, name: str) -> DataFrame:
-    """Add 1 plus the number of rows in the same group that have a greater `value`."""
-    # Keys are wrapped in structs, which are equal even when they hold nulls.
-    placed = with_position(rows, [*by, F.desc(value), row_id], "_position").withColumns(
-        {"_group": F.struct(*by), "_tie": F.struct(*by, value)}
-    )
-    ranked = placed
-    for key in ("_group", "_tie"):
-        starts = placed.groupBy(key).agg(F.min("_position").alias(f"{key}_start"))
-        ranked = lookup(ranked, materialize(starts), key, row_id)
-    rank = F.col("_tie_start") - F.col("_group_start") + 1
-    return ranked.select(*rows.columns, rank.alias(name))
-
-
-def aggregate_with_median(
-    rows: DataFrame, by: Sequence[str], value: str, row_id: str, *aggregates: Column
-) -> DataFrame:
-    """One row per group with the `aggregates` and the exact `median` of the non-null values.
+    """Add 1 plus the number of rows in the same group that have a greater `value`.
 
-    The median averages the two middle values, and is null for a group without any.
+    Only the distinct values are sorted, each with the number of rows that tie on it.
     """
-    placed = with_position(rows, [*by, F.asc_nulls_last(value), row_id], "_position")
-    start, size = F.min("_position"), F.count(value)
-    lower, upper = F.shiftright(F.greatest(size - 1, F.lit(0)), 1), F.shiftright(size, 1)
-    groups = placed.groupBy(*by).agg(
-        *aggregates, F.array(start + lower, start + upper).alias("_middle")
-    )
-    summary = groups.columns[:-1]
-    return (
-        groups.select(*summary, F.explode("_middle").alias("_position"))
-        .join(placed.select("_position", F.col(value).alias("_value")), "_position")
-        .groupBy(*summary)
-        .agg(F.avg("_value").alias("median"))
-    )
+    # Keys are wrapped in structs, which are equal even when they hold nulls.
+    keyed = checkpoint(rows).withColumn("_tie", F.struct(F.struct(*by).alias("group"), value))
+    ties = keyed.groupBy("_tie").count().withColumn("_group", F.col("_tie.group"))
+    ties = with_running_total(ties, ["_group", F.col("_tie")[value].desc()], "count", "_above")
+    groups = materialize(ties.groupBy("_group").agg(F.min("_above").alias("_before_group")))
+    rank = (F.col("_above") - F.col("_before_group") + 1).alias(name)
+    ranks = ties.join(groups, "_group").select("_tie", rank)
+    return lookup(keyed, ranks, "_tie", row_id).select(*rows.columns, name)
 
 
 def first_rows(rows: DataFrame, order_by: Sequence[ColumnLike], count: int) -> DataFrame:

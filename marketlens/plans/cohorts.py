@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import money_total, ratio
 from marketlens.functions.times import elapsed_hours, month_of, week_of
-from marketlens.operators.ordering import aggregate_with_median
+from marketlens.operators.percentiles import aggregate_with_percentiles
 from marketlens.operators.reshape import stack
 from marketlens.plans.rules import DISCOUNT_USED, PROFILE_CREATED, is_confirmed
 from marketlens.sources.schema import BOOKINGS, EVENTS, LISTINGS, PROMOTIONS, USERS
@@ -34,21 +34,19 @@ def ordered_onboarding_cohorts(spark: SparkSession, source: Source) -> DataFrame
         )
     )
     journeys = users.join(times, "user_id", "left").select(
-        "user_id",
         "country",
         week_of("registered_at").alias("cohort_week"),
         elapsed_hours("registered_at", "profile_at").alias("hours"),
         (F.col("last_discount_at") >= F.col("profile_at")).alias("discounted"),
     )
-    return aggregate_with_median(
+    return aggregate_with_percentiles(
         journeys,
         ["country", "cohort_week"],
-        "hours",
-        "user_id",
+        {"median_hours_to_profile": ("hours", 0.5)},
         F.count("*").alias("users"),
         F.count("hours").alias("profile_users"),
         F.count_if("discounted").alias("discount_users"),
-    ).withColumnRenamed("median", "median_hours_to_profile")
+    )
 
 
 def cohort_lifetime_value(spark: SparkSession, source: Source) -> DataFrame:

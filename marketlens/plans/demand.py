@@ -7,7 +7,7 @@ from marketlens.functions.numbers import bucket_start, money_total, percent, tot
 from marketlens.functions.statistics import line_fit
 from marketlens.operators.funnels import funnel_losses, funnel_steps
 from marketlens.operators.reshape import side_by_side, stack
-from marketlens.plans.onboarding import onboarding_counts
+from marketlens.plans.onboarding import onboarding_counts, user_journey
 from marketlens.plans.rollups import bookings_with_deals, deals_with_listing, flag_booked
 from marketlens.plans.rules import is_active, is_cancelled, is_confirmed
 from marketlens.sources.schema import BOOKINGS, DEALS, LISTINGS, USERS
@@ -27,7 +27,7 @@ def demand_funnel(spark: SparkSession, source: Source) -> DataFrame:
 def funnel_dropoff(spark: SparkSession, source: Source) -> DataFrame:
     """What each step of the onboarding and demand funnels loses, and which step loses most."""
     funnels = {
-        "onboarding": onboarding_counts(spark, source),
+        "onboarding": onboarding_counts(user_journey(spark, source)),
         "demand": _demand_counts(spark, source),
     }
     return stack(

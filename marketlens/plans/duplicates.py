@@ -7,7 +7,7 @@ original, with ties going to the lower id, and each of the others counts as one
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.text import fingerprint, has_content
+from marketlens.functions.text import fingerprint, has_content, normalized
 from marketlens.operators.components import connected_components
 from marketlens.operators.duplicates import first_id, with_original
 from marketlens.operators.joins import lookup
@@ -32,7 +32,7 @@ def duplicate_clusters(spark: SparkSession, source: Source) -> DataFrame:
     original = F.min(F.struct("created_at", "listing_id", active.alias("active")))
     return (
         read_table(spark, source, LISTINGS)
-        .groupBy(title_key().alias("normalized_title"))
+        .groupBy(normalized("title").alias("normalized_title"))
         .agg(
             original["listing_id"].alias("original_id"),
             F.count("*").alias("listings"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import percent, total
 from marketlens.operators.bootstrap import REPLICATES, SEED, percentile_interval, resample_totals
-from marketlens.operators.ordering import aggregate_with_median
+from marketlens.operators.percentiles import aggregate_with_percentiles
 from marketlens.operators.reshape import stack
 from marketlens.plans.rollups import deals_with_listing, flag_title_copies, with_sales
 from marketlens.plans.rules import is_dead
@@ -26,9 +26,9 @@ def city_liquidity(spark: SparkSession, source: Source) -> DataFrame:
         spark, source, CITIES, USERS, LISTINGS, BOOKINGS, DEALS
     )
     residents = users.groupBy("city_id").agg(F.count("*").alias("users"))
-    closed = deals_with_listing(listings, bookings, deals).select("city_id", "days", "deal_id")
-    sales = aggregate_with_median(
-        closed, ["city_id"], "days", "deal_id", F.count("*").alias("deals")
+    closed = deals_with_listing(listings, bookings, deals).select("city_id", "days")
+    sales = aggregate_with_percentiles(
+        closed, ["city_id"], {"median": ("days", 0.5)}, F.count("*").alias("deals")
     )
     return (
         cities.join(residents, "city_id", "left")
@@ -54,19 +54,18 @@ def time_to_deal(spark: SparkSession, source: Source) -> DataFrame:
     """
     no_city = F.lit(None).cast("long")
     closed = _timed_deals(spark, source).select(
-        F.explode(F.array("city_id", no_city)).alias("city_id"), "days", "deal_id"
+        F.explode(F.array("city_id", no_city)).alias("city_id"), "days"
     )
     # A row without days counts for nothing, but keeps the overall group from being empty.
     overall = spark.range(1).select(no_city.alias("city_id"))
-    return aggregate_with_median(
+    return aggregate_with_percentiles(
         stack([closed, overall]),
         ["city_id"],
-        "days",
-        "deal_id",
+        {"median_days": ("days", 0.5)},
         F.count("days").alias("deals"),
         F.min("days").alias("min_days"),
         F.max("days").alias("max_days"),
-    ).select("city_id", "deals", "min_days", F.col("median").alias("median_days"), "max_days")
+    ).select("city_id", "deals", "min_days", "median_days", "max_days")
 
 
 def approx_time_to_deal(spark: SparkSession, source: Source, accuracy: int = 10_000) -> DataFrame:

@@ -32,15 +32,18 @@ from marketlens.workspace import checkpoint
 def market_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """Supply, conversion, GMV and average check of every market that has listings."""
     users, listings, bookings, deals = read_tables(spark, source, USERS, LISTINGS, BOOKINGS, DEALS)
+    return demand_by_market(with_demand(listings, bookings, deals), users)
+
+
+def demand_by_market(listings: DataFrame, users: DataFrame) -> DataFrame:
+    """`market_comparison`, from listings that already carry their `bookings`, `deals` and `gmv`."""
     totals = [
         total("bookings").alias("bookings"),
         total("deals").alias("deals"),
         money_total("gmv").alias("gmv"),
     ]
-    sellers = (
-        with_demand(listings, bookings, deals)
-        .groupBy(F.col("seller_id").alias("user_id"))
-        .agg(F.count("*").alias("listings"), *totals)
+    sellers = listings.groupBy(F.col("seller_id").alias("user_id")).agg(
+        F.count("*").alias("listings"), *totals
     )
     return (
         users.join(sellers, "user_id", "left")
@@ -60,11 +63,12 @@ def market_comparison(spark: SparkSession, source: Source) -> DataFrame:
 def gmv_per_user(spark: SparkSession, source: Source) -> DataFrame:
     """Every user's GMV as a seller. Those who sold nothing stay in with zero, or means inflate."""
     users, listings, bookings, deals = read_tables(spark, source, USERS, LISTINGS, BOOKINGS, DEALS)
-    sellers = (
-        listings.join(sales_per_listing(bookings, deals), "listing_id")
-        .groupBy(F.col("seller_id").alias("user_id"))
-        .agg(F.sum("gmv").alias("gmv"))
-    )
+    return with_seller_gmv(users, listings.join(sales_per_listing(bookings, deals), "listing_id"))
+
+
+def with_seller_gmv(users: DataFrame, listings: DataFrame) -> DataFrame:
+    """`gmv_per_user`, from listings that already carry their `gmv`."""
+    sellers = listings.groupBy(F.col("seller_id").alias("user_id")).agg(F.sum("gmv").alias("gmv"))
     return users.join(sellers, "user_id", "left").select(
         "user_id", "country", money("gmv").alias("gmv")
     )
@@ -105,7 +109,7 @@ def bootstrap_replicates(
 
     Every difference is null if a market has no users.
     """
-    resampled = _resampled_markets(spark, source, markets, replicates, seed)
+    resampled = resample_markets(gmv_per_user(spark, source), markets, replicates, seed)
     numbers = spark.range(1, replicates + 1).select(F.col("id").cast("int").alias("replicate"))
     return numbers.join(resampled, "replicate", "left").select("replicate", "difference")
 
@@ -122,17 +126,8 @@ def bootstrap_interval(
 
     If it contains zero, the data does not show that the markets differ.
     """
-    first, second = (market.lower() for market in markets)
-    return (
-        _resampled_markets(spark, source, markets, replicates, seed)
-        .agg(
-            F.coalesce(F.max("first_users"), F.lit(0)).alias(f"users_{first}"),
-            F.coalesce(F.max("second_users"), F.lit(0)).alias(f"users_{second}"),
-            F.max("observed_difference").alias("observed_difference"),
-            *percentile_interval("difference", confidence),
-        )
-        .withColumn("contains_zero", F.lit(0).between(F.col("ci_low"), F.col("ci_high")))
-    )
+    resampled = resample_markets(gmv_per_user(spark, source), markets, replicates, seed)
+    return difference_interval(resampled, markets, confidence)
 
 
 def bootstrap_histogram(
@@ -144,7 +139,25 @@ def bootstrap_histogram(
     bins: int = 10,
 ) -> DataFrame:
     """The bootstrap differences in equal-width bins, with the interval's bounds, for a chart."""
-    resampled = checkpoint(_resampled_markets(spark, source, markets, replicates, seed))
+    resampled = resample_markets(gmv_per_user(spark, source), markets, replicates, seed)
+    return difference_histogram(checkpoint(resampled), bins)
+
+
+def difference_interval(
+    resampled: DataFrame, markets: tuple[str, str] = MARKETS, confidence: float = CONFIDENCE
+) -> DataFrame:
+    """`bootstrap_interval`, from the rows of `resample_markets`."""
+    first, second = (market.lower() for market in markets)
+    return resampled.agg(
+        F.coalesce(F.max("first_users"), F.lit(0)).alias(f"users_{first}"),
+        F.coalesce(F.max("second_users"), F.lit(0)).alias(f"users_{second}"),
+        F.max("observed_difference").alias("observed_difference"),
+        *percentile_interval("difference", confidence),
+    ).withColumn("contains_zero", F.lit(0).between(F.col("ci_low"), F.col("ci_high")))
+
+
+def difference_histogram(resampled: DataFrame, bins: int = 10) -> DataFrame:
+    """`bootstrap_histogram`, from the saved rows of `resample_markets`."""
     interval = resampled.agg(F.struct(*percentile_interval("difference"))).scalar()
     return (
         histogram(resampled, "difference", bins)
@@ -153,9 +166,13 @@ def bootstrap_histogram(
     )
 
 
-def _resampled_markets(
-    spark: SparkSession, source: Source, markets: tuple[str, str], replicates: int, seed: int
+def resample_markets(
+    sellers: DataFrame,
+    markets: tuple[str, str] = MARKETS,
+    replicates: int = REPLICATES,
+    seed: int = SEED,
 ) -> DataFrame:
+    """From the rows of `gmv_per_user`, each replicate's `difference` and the observed figures."""
     first, second = markets
 
     def of(market: str, value: Column) -> Column:
@@ -165,11 +182,8 @@ def _resampled_markets(
         mean = ratio(cents, F.col("size") * 100)
         return of(first, mean) - of(second, mean)
 
-    users = (
-        gmv_per_user(spark, source)
-        .where(F.col("country").isin(*markets))
-        .withColumn("cents", (F.col("gmv") * 100).cast("long"))
-    )
+    cents = (F.col("gmv") * 100).cast("long")
+    users = sellers.where(F.col("country").isin(*markets)).withColumn("cents", cents)
     return (
         resample_totals(users, "country", "cents", replicates, seed)
         .groupBy("replicate")

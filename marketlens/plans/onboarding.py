@@ -25,9 +25,8 @@ def user_journey(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def onboarding_counts(spark: SparkSession, source: Source, *by: str) -> DataFrame:
+def onboarding_counts(journeys: DataFrame, *by: str) -> DataFrame:
     """The number of users who reach each step, in a column named after the step."""
-    journeys = user_journey(spark, source)
     return journeys.groupBy(*by).agg(
         *(F.count_if(F.col(step) == 1).alias(step) for step in ONBOARDING_STEPS)
     )
@@ -35,7 +34,12 @@ def onboarding_counts(spark: SparkSession, source: Source, *by: str) -> DataFram
 
 def onboarding_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Each market's conversion from registration to pet profile to partner discount."""
-    counts = onboarding_counts(spark, source, "country").withColumnsRenamed(STEP_COUNTS)
+    return funnel_by_market(user_journey(spark, source))
+
+
+def funnel_by_market(journeys: DataFrame) -> DataFrame:
+    """`onboarding_funnel`, from the rows of `user_journey`."""
+    counts = onboarding_counts(journeys, "country").withColumnsRenamed(STEP_COUNTS)
     return counts.withColumns(
         {
             "profile_pct": percent("profile_users", "registered_users"),
@@ -47,7 +51,8 @@ def onboarding_funnel(spark: SparkSession, source: Source) -> DataFrame:
 
 def funnel_long(spark: SparkSession, source: Source) -> DataFrame:
     """The onboarding funnel as one row per market and step, ready for a chart."""
-    steps = funnel_steps(onboarding_counts(spark, source, "country"), ONBOARDING_STEPS, ["country"])
+    counts = onboarding_counts(user_journey(spark, source), "country")
+    steps = funnel_steps(counts, ONBOARDING_STEPS, ["country"])
     return steps.select("country", "step_no", "step", F.col("units").alias("users"))
 
 
@@ -71,10 +76,15 @@ def two_proportion_ztest(
 
     Each market's columns end in its lower-cased code, and z is positive if the first leads.
     """
+    return compare_profile_rates(user_journey(spark, source), markets)
+
+
+def compare_profile_rates(journeys: DataFrame, markets: tuple[str, str] = MARKETS) -> DataFrame:
+    """`two_proportion_ztest`, from the rows of `user_journey`."""
     a, b = (market.lower() for market in markets)
     in_a, in_b = (F.col("country") == market for market in markets)
     converted = F.col(PROFILE_CREATED) == 1
-    counts = user_journey(spark, source).agg(
+    counts = journeys.agg(
         F.count_if(in_a).alias(f"users_{a}"),
         F.count_if(in_b).alias(f"users_{b}"),
         F.count_if(in_a & converted).alias(f"converted_{a}"),

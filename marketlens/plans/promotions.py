@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import money_total, percent, ratio, total
+from marketlens.functions.statistics import proportion_test
 from marketlens.functions.times import hours, month_of
 from marketlens.operators.ordering import first_rows
 from marketlens.plans.rollups import flag_booked, flag_paid, with_demand
 from marketlens.plans.rules import is_paid, latest
-from marketlens.sources.schema import BOOKINGS, DEALS, LISTINGS, PROMOTIONS
+from marketlens.sources.schema import BOOKINGS, DEALS, LISTINGS, PROMOTIONS, TRIALS
 from marketlens.sources.tables import Source, read_table, read_tables
 
 
@@ -17,8 +18,13 @@ def promotion_segment(spark: SparkSession, source: Source) -> DataFrame:
     listings, promotions, bookings, deals = read_tables(
         spark, source, LISTINGS, PROMOTIONS, BOOKINGS, DEALS
     )
+    return demand_by_promotion(with_demand(listings, bookings, deals), promotions)
+
+
+def demand_by_promotion(listings: DataFrame, promotions: DataFrame) -> DataFrame:
+    """`promotion_segment`, from listings that already carry their `bookings` and `deals`."""
     return (
-        with_demand(flag_paid(listings, promotions), bookings, deals)
+        flag_paid(listings, promotions)
         .groupBy(F.when(F.col("paid"), "paid").otherwise("unpaid").alias("segment"))
         .agg(
             F.count("*").alias("listings"),
@@ -72,6 +78,42 @@ def promotion_adjusted_effect(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def promotion_trial_effect(spark: SparkSession, source: Source) -> DataFrame:
+    """Per category, how much free placement raised the chance of a booking in the random trial.
+
+    A listing stays in the arm of its first lot, whatever its seller bought later, and only dated
+    bookings from that moment on count. So, unlike the comparisons of paid listings, the difference
+    is caused by the placement.
+    """
+    listings, trials, bookings = read_tables(spark, source, LISTINGS, TRIALS, BOOKINGS)
+    first_lot = F.min(F.struct("assigned_at", "trial_id", "treated")).alias("lot")
+    last_bookings = bookings.groupBy("listing_id").agg(F.max("booked_at").alias("last_booked_at"))
+    treated, booked = F.col("lot.treated"), F.col("last_booked_at") >= F.col("lot.assigned_at")
+    counts = {
+        "treated_listings": treated,
+        "treated_booked": treated & booked,
+        "control_listings": ~treated,
+        "control_booked": ~treated & booked,
+    }
+    test = proportion_test(
+        "treated_booked", "treated_listings", "control_booked", "control_listings"
+    )
+    return (
+        listings.join(trials.groupBy("listing_id").agg(first_lot), "listing_id")
+        .join(last_bookings, "listing_id", "left")
+        .groupBy("category_id")
+        .agg(*(F.count_if(counted).alias(name) for name, counted in counts.items()))
+        .select(
+            "*",
+            (100 * test.rate_a).alias("treated_pct"),
+            (100 * test.rate_b).alias("control_pct"),
+            (100 * (test.rate_a - test.rate_b)).alias("uplift_points"),
+            test.z.alias("z"),
+            test.significant.alias("significant"),
+        )
+    )
+
+
 def promotion_seller_churn(spark: SparkSession, source: Source) -> DataFrame:
     """Per month, how many paying and other sellers list nothing in the month after.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.text import normalized
+from marketlens.functions.text import fingerprint
 from marketlens.functions.times import days
 
 # The onboarding steps, and then the rest of the product path, as clickstream event types.
@@ -81,7 +81,7 @@ def is_open() -> Column:
 
 def title_key() -> Column:
     """The value on which listings count as copies of each other."""
-    return normalized("title")
+    return fingerprint("title")
 
 
 def latest(rows: DataFrame, time: str) -> Column:

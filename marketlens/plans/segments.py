@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import money, money_total, percent, ratio, total
-from marketlens.functions.statistics import is_significant, proportion_test
+from marketlens.functions.statistics import is_significant, is_significant_among, proportion_test
 from marketlens.operators.hierarchy import roll_up
 from marketlens.operators.ordering import first_rows
 from marketlens.operators.reshape import stack
@@ -19,10 +19,14 @@ def category_segment(spark: SparkSession, source: Source) -> DataFrame:
     listings, categories, bookings, deals = read_tables(
         spark, source, LISTINGS, CATEGORIES, BOOKINGS, DEALS
     )
+    return demand_by_category(with_demand(listings, bookings, deals), categories)
+
+
+def demand_by_category(listings: DataFrame, categories: DataFrame) -> DataFrame:
+    """`category_segment`, from listings that already carry their `bookings` and `deals`."""
     demand = [total("bookings").alias("bookings"), total("deals").alias("deals")]
     return (
-        with_demand(listings, bookings, deals)
-        .groupBy("category_id")
+        listings.groupBy("category_id")
         .agg(
             F.count("*").alias("listings"),
             *demand,
@@ -121,16 +125,50 @@ def segment_gap(spark: SparkSession, source: Source) -> DataFrame:
     return segments.groupBy("cut").agg(*_best_against_worst("segment", "pct"))
 
 
-def city_category_spread(spark: SparkSession, source: Source, min_listings: int = 1) -> DataFrame:
-    """Each city's most against its least liquid category. A wide gap makes its average useless.
+def city_category_spread(
+    spark: SparkSession, source: Source, prior_listings: int = 100
+) -> DataFrame:
+    """Each city's average beside its most and least liquid category, and whether they differ.
 
-    Raise `min_listings` to keep cells that are too small to trust from taking either end.
+    Cells are ranked as if each also had `prior_listings` at the city's average, so a tiny cell
+    cannot take an end by luck; the figures shown are their real ones. `z` compares the two shares
+    of sold listings, and `significant` allows for their being the widest of all the city's pairs.
     """
+    city = Window.partitionBy("city_id")
+    size, closed = F.sum("listings").over(city), F.sum("deals").over(city)
+    # Scaled by the city's size, so that equal rates compare as equal.
+    shrunken = ratio(
+        F.col("deals").cast("double") * size + prior_listings * closed,
+        F.col("listings") + prior_listings,
+    )
+    shown = ["category_id", "listings", "deals", "pct"]
+    cell = F.struct(*shown, "sold_listings")
+    test = proportion_test(
+        "best.sold_listings", "best.listings", "worst.sold_listings", "worst.listings"
+    )
+    pairs = F.col("categories") * (F.col("categories") - 1) / 2
     return (
-        _cells(spark, source)
-        .where(F.col("listings") >= min_listings)
+        _cell_counts(spark, source)
+        .withColumns({"shrunken": shrunken, "pct": percent("deals", "listings")})
         .groupBy("city_id")
-        .agg(F.count("*").alias("categories"), *_best_against_worst("category_id", "liquidity_pct"))
+        .agg(
+            F.count("*").alias("categories"),
+            F.sum("listings").alias("listings"),
+            percent(F.sum("deals"), F.sum("listings")).alias("city_pct"),
+            F.min_by(cell, F.struct(-F.col("shrunken"), "category_id")).alias("best"),
+            F.min_by(cell, F.struct("shrunken", "category_id")).alias("worst"),
+        )
+        .select(
+            "city_id",
+            "categories",
+            "listings",
+            "city_pct",
+            *(F.col(end)[it].alias(f"{end}_{it}") for end in ("best", "worst") for it in shown),
+            (F.col("best.pct") - F.col("worst.pct")).alias("gap_points"),
+            ratio("best.pct", "worst.pct").alias("gap_ratio"),
+            test.z.alias("z"),
+            is_significant_among(test.z, pairs).alias("significant"),
+        )
     )
 
 
@@ -198,22 +236,26 @@ def _best_against_worst(label: str, pct: str) -> list[Column]:
     ]
 
 
-def _sold_per_cell(spark: SparkSession, source: Source) -> DataFrame:
+def _listings_with_sales(spark: SparkSession, source: Source) -> DataFrame:
+    return with_sales(*read_tables(spark, source, LISTINGS, BOOKINGS, DEALS))
+
+
+def _cell_counts(spark: SparkSession, source: Source) -> DataFrame:
     return (
         _listings_with_sales(spark, source)
         .groupBy("city_id", "category_id")
-        .agg(F.count("*").alias("listings"), F.count_if(F.col("deals") > 0).alias("sold_listings"))
+        .agg(
+            F.count("*").alias("listings"),
+            total("deals").alias("deals"),
+            F.count_if(F.col("deals") > 0).alias("sold_listings"),
+        )
     )
 
 
-def _listings_with_sales(spark: SparkSession, source: Source) -> DataFrame:
-    return with_sales(*read_tables(spark, source, LISTINGS, BOOKINGS, DEALS))
+def _sold_per_cell(spark: SparkSession, source: Source) -> DataFrame:
+    return _cell_counts(spark, source).drop("deals")
 
 
 def _cells(spark: SparkSession, source: Source) -> DataFrame:
-    return (
-        _listings_with_sales(spark, source)
-        .groupBy("city_id", "category_id")
-        .agg(F.count("*").alias("listings"), total("deals").alias("deals"))
-        .withColumn("liquidity_pct", percent("deals", "listings"))
-    )
+    cells = _cell_counts(spark, source).drop("sold_listings")
+    return cells.withColumn("liquidity_pct", percent("deals", "listings"))

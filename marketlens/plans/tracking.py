@@ -20,8 +20,13 @@ from marketlens.sources.tables import Source, read_table, read_tables
 
 def registration_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Whether every user has a registration event, which is the base of every funnel."""
+    return count_registrations(user_journey(spark, source))
+
+
+def count_registrations(journeys: DataFrame) -> DataFrame:
+    """`registration_audit`, from the rows of `user_journey`."""
     missing = F.count_if(F.col(REGISTERED) == 0)
-    return user_journey(spark, source).agg(
+    return journeys.agg(
         F.count("*").alias("users"),
         F.count_if(F.col(REGISTERED) == 1).alias("registered_users"),
         missing.alias("missing_users"),

@@ -4,10 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from marketlens.jobs.adhoc import adhoc_sql_run
 from marketlens.jobs.analysis import product_analysis
 from marketlens.jobs.backfill import event_log_backfill
 from marketlens.jobs.cleanup import catalog_cleanup
 from marketlens.jobs.database_load import database_batch_load
+from marketlens.jobs.history import booking_status_history
 from marketlens.jobs.imports import listing_import_upsert
 from marketlens.jobs.mirror import warehouse_load_resume
 from marketlens.jobs.publish import listing_fact_publish
@@ -83,6 +85,7 @@ from marketlens.plans.promotions import (
     promotion_adjusted_effect,
     promotion_segment,
     promotion_seller_churn,
+    promotion_trial_effect,
 )
 from marketlens.plans.revenue import (
     double_charges,
@@ -116,6 +119,7 @@ from marketlens.plans.validation import (
     primary_key_check,
     type_bounds_check,
 )
+from marketlens.plans.waits import booking_cancellation_timing, moderation_response_time
 from marketlens.streaming.clickstream import stream_clickstream_ingest
 from marketlens.streaming.duplicate_gate import stream_duplicate_gate
 from marketlens.streaming.funnel import stream_onboarding_funnel
@@ -200,6 +204,11 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         not_null_check,
         type_bounds_check,
         conform_schema,
+        promotion_trial_effect,
+        moderation_response_time,
+        booking_cancellation_timing,
+        booking_status_history,
+        adhoc_sql_run,
         product_analysis,
         event_log_backfill,
         catalog_cleanup,

@@ -1,15 +1,9 @@
 import random
-import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators.ordering import (
-    aggregate_with_median,
-    first_rows,
-    with_position,
-    with_rank,
-)
+from marketlens.operators.ordering import first_rows, with_position, with_rank, with_running_total
 from tests.support import frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("large_data_plans")
@@ -43,17 +37,10 @@ def test_ranks_count_the_greater_values_of_the_same_group(spark, scores):
     assert rows_of(ranked, "id", "rank") == expected
 
 
-def test_medians_are_exact_and_skip_nulls(spark, scores):
-    extra = [("even", 4), ("even", 5), ("even", None), ("one", -2), ("none", None), ("none", None)]
-    scores += [(1000 + number, *row) for number, row in enumerate(extra)]
-    found = aggregate_with_median(
-        frame(spark, SCHEMA, scores), ["team"], "score", "id", F.count("*").alias("rows")
-    ).collect()
-    assert {row.team for row in found} == {team for _, team, _ in scores}
-    for team, size, median in found:
-        members = [score for _, other, score in scores if other == team]
-        values = [score for score in members if score is not None]
-        assert (size, median) == (len(members), statistics.median(values) if values else None)
+def test_running_totals_carry_across_many_tasks(spark):
+    totals = with_running_total(spark.range(500), ["id"], "id", "before")
+    assert rows_of(totals) == [(number, sum(range(number))) for number in range(500)]
+    assert with_running_total(spark.range(0), ["id"], "id", "before").count() == 0
 
 
 def test_first_rows_are_numbered_and_may_be_fewer(spark):

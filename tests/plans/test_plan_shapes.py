@@ -5,7 +5,7 @@ import re
 import pytest
 
 from marketlens.queries import QUERIES
-from tests.support import plan_of
+from tests.support import measured, plan_of
 
 
 @pytest.fixture
@@ -40,5 +40,18 @@ def test_counting_queries_need_no_join(plan, name):
 @pytest.mark.parametrize(
     "name", ["duplicate_copies", "listing_quality_score", "seller_scorecard", "time_to_deal"]
 )
-def test_groups_that_can_be_huge_meet_no_window_and_no_broadcast(plan, large_data_plans, name):
-    assert not re.search(r"Window|Broadcast|percentile\(|collect_list", plan(name))
+def test_groups_that_can_be_huge_never_meet_in_one_place(plan, large_data_plans, name):
+    text = plan(name)
+    assert not re.search(r"percentile\(|collect_list", text)
+    # A window may see only one range of a sort, or the few values around a percentile.
+    window_keys = re.findall(r"windowspecdefinition\((?:_group#\d+, )?(\w+)", text)
+    assert set(window_keys) <= {"_range", "name"}
+    # Only the hashes of hot keys, whose number is bounded, may be broadcast.
+    assert set(re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(\w+)", text)) <= {"_key_hash"}
+
+
+@pytest.mark.parametrize("name", ["listing_deal_fact", "consistency_audit", "event_coverage"])
+def test_building_a_plan_starts_no_job(spark, awkward_tables, large_data_plans, name):
+    with measured(spark) as work:
+        QUERIES[name](spark, awkward_tables)
+    assert work["jobs"] == 0

@@ -177,3 +177,31 @@ def test_views_make_no_difference_to_bookings(spark, marketplace):
     folder = marketplace(listings=listings, view_bookings=[{"listing_id": key} for key in booked])
     rates = figures(demand.views_conversion_buckets(spark, folder), "bucket_start", "booking_pct")
     assert rates == [(0, 29.93), (30, 28.82), (60, 28.07), (90, 30.82), (120, 29.57)]
+
+
+@pytest.mark.parametrize("lone_deals", [[], [0], [1]])
+def test_a_city_average_hides_its_spread_and_no_lone_listing_takes_an_end(
+    spark, marketplace, lone_deals
+):
+    def sales(city, cells):
+        return [
+            ({"city_id": city, "category_id": category}, number < deals)
+            for category, (deals, listings) in enumerate(cells, start=1)
+            for number in range(listings)
+        ]
+
+    cells = [(6, 171), (18, 197), (6, 171)]
+    rows = sales(1, cells + [(deals, 1) for deals in lone_deals])
+    rows += sales(2, [(3 * deals, 3 * listings) for deals, listings in cells])
+    sold = [key for key, (_, has_deal) in enumerate(rows, start=1) if has_deal]
+    folder = marketplace(
+        listings=[listing for listing, _ in rows],
+        view_bookings=[{"booking_id": key, "listing_id": key} for key in sold],
+        deals=[{"booking_id": key} for key in sold],
+    )
+    spread = segments.city_category_spread(spark, folder)
+    assert figures(spread, "worst_pct", "best_pct", "gap_ratio") == [(3.51, 9.14, 2.6)] * 2
+    assert figures(spread.where("categories = 3"), "city_pct")[0] == (5.57,)
+    # The same rates are chance in the small city, and proven in the one with thrice the listings.
+    sizes = figures(spread, "worst_listings", "best_listings", "z", "significant")
+    assert sizes == [(171, 197, 2.18, False), (513, 591, 3.78, True)]

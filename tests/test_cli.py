@@ -5,7 +5,7 @@ import pytest
 
 from marketlens.cli import main
 from marketlens.queries import QUERIES
-from tests.builders import arrow_table
+from tests.builders import START, arrow_table
 from tests.support import rows_of
 
 
@@ -65,3 +65,24 @@ def test_a_streamed_store_can_be_queried(store, tmp_path, capsys):
     main(["stream", "clickstream_ingest", "--inbox", str(landing.parent), "--store", store.root])
     main(["run", "event_type_inventory", "--input", store.root])
     assert "app_opened" in capsys.readouterr().out
+
+
+def test_sql_comes_as_text_or_as_a_file(spark, marketplace, tmp_path, capsys):
+    folder, script = marketplace(users=[{}] * 3), tmp_path / "count.sql"
+    script.write_text("-- How many; just that.\nSELECT count(*) AS people FROM users;\n")
+    main(["sql", "--file", str(script), "--input", folder, "--output", f"{tmp_path}/out"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(3,)]
+    main(["sql", "SELECT max(country) FROM users", "--input", folder])
+    assert "UA" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="statement 1 failed"):
+        main(["sql", "SELECT * FROM nowhere", "--input", folder])
+
+
+def test_an_extract_loads_only_once_its_columns_are_renamed(store, tmp_path):
+    events = arrow_table("clickstream_events", [{}]).rename_columns({"event_ts": "timestamp"})
+    pq.write_table(events, tmp_path / "clickstream_events.parquet")
+    load = ["load", "clickstream_events", "--input", str(tmp_path), "--store", store.root]
+    with pytest.raises(SystemExit, match="lacks the required column event_ts"):
+        main(load)
+    main([*load, "--rename", "clickstream_events.timestamp=event_ts"])
+    assert rows_of(store["clickstream_events"], "event_ts") == [(START,)]
