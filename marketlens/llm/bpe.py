@@ -90,12 +90,11 @@ class Vocabulary:
             entry = F.array_position(self._pairs[bucket], pair).cast("int") - 1
             return F.get(self._ranks[bucket], entry)
 
-        def byte(at: Column) -> Column:
-            value = F.ascii(F.decode(F.substring(word, at, 1), "ISO-8859-1"))
-            return self._bytes[value]
-
-        positions = F.sequence(F.lit(1), F.length(word))
-        return F.aggregate(positions, state(F.transform(positions, byte), False), step)["pieces"]
+        # In this encoding, each byte is the character of the same number.
+        characters = F.split(F.decode(word, "ISO-8859-1"), "")
+        single_bytes = F.transform(characters, lambda byte: self._bytes[F.ascii(byte)])
+        steps = F.sequence(F.lit(1), F.length(word))
+        return F.aggregate(steps, state(single_bytes, False), step)["pieces"]
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = 1_000_000) -> DataFrame:
@@ -107,16 +106,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = 1_000_000
     """
     texts = docs.select("doc_id", text_or_empty())
     frequent = _frequent_words(texts.select("text"), table_words)
-    table = frequent.select("word", vocabulary.encode("word").alias("ids")).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (
-            table["word"].cast(pa.large_string()).combine_chunks(),
-            table["ids"].cast(pa.list_(pa.int32())).combine_chunks(),
-        )
-    )
+    table = frequent.select("word", vocabulary.encode("word").alias("ids"))
+    shared = docs.sparkSession.sparkContext.broadcast(table.toArrow())
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_look_up(part, *shared.value) for part in text_slices(batches, _BYTES_AT_A_TIME))
+        return (_look_up(part, shared.value) for part in text_slices(batches, _BYTES_AT_A_TIME))
 
     def with_rare_word(run: Column, word: Column) -> Column:
         return F.when(word.isNull(), run).otherwise(F.concat(run, vocabulary.encode(word)))
@@ -175,10 +169,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted.filter(pc.less_equal(pc.binary_length(words), _MAX_TABLE_WORD_BYTES))
 
 
-def _look_up(docs: pa.RecordBatch, known: pa.Array, known_ids: pa.ListArray) -> pa.RecordBatch:
+def _look_up(docs: pa.RecordBatch, table: pa.Table) -> pa.RecordBatch:
     """Each document's `rare` words, and the `runs` of known ids before, between and after them."""
     words, bounds = cut_into_words(docs["text"])
-    per_word = known_ids.take(pc.index_in(words, known))
+    places = pc.index_in(words, table["word"].combine_chunks().cast(words.type))
+    per_word = table["ids"].combine_chunks().take(places)
     rare = np.flatnonzero(per_word.is_null())
     rare_bounds = np.searchsorted(rare, bounds).astype(np.int32)
     run_bounds = per_word.offsets.take(np.sort(np.append(bounds, rare)))
