@@ -20,6 +20,7 @@ _EMPTY_TAGS = frozenset("area base br col embed hr img input link meta source tr
 _CODE_TAGS = ("iframe", "noscript", "script", "style", "textarea", "title")
 _UNSEEN_TAGS = frozenset("audio button canvas object select svg template video".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_GROUPING_TAGS = frozenset("blockquote dl figure li ol p table tbody tfoot thead tr ul".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Start tags that end an open element of these kinds. Any block ends a paragraph.
@@ -75,7 +76,7 @@ class Element:
     section: "Element | None" = None
 
 
-@dataclass(slots=True)
+@dataclass(eq=False, slots=True)
 class Block:
     """A paragraph, heading, list item or the like, and the element that holds it."""
 
@@ -83,6 +84,11 @@ class Block:
     element: Element
     mostly_links: bool
 
+    @property
+    def in_article(self) -> bool:
+        """Whether the markup declares this to be part of an article."""
+        return self.element.content is not None and self.element.content.is_article
+
     @property
     def is_furniture(self) -> bool:
         """Whether the markup calls this a menu, advert, comment or the like."""
@@ -96,8 +102,8 @@ def read_blocks(page: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed.
 
     Each block's element tells its `cues` (the furniture that it lies in), its `content` (the
-    enclosing article or main element) and its `section` (the nearest named element that holds
-    other blocks too).
+    enclosing article or main element) and its `section` (the nearest element that holds other
+    blocks too, and is not just a list, table or quotation).
     """
     reader = _Reader()
     for text, is_end, tag, attributes in _events(page):
@@ -227,4 +233,5 @@ def _resolve(elements: list[Element]) -> None:
             element.cues |= {"comment"}
         declares = (element.is_article or element.is_main) and not in_article
         element.content = element if declares and not element.cues else parent.content
-        element.section = element if element.names and element.blocks > 1 else parent.section
+        divides = element.box is element and element.tag not in _GROUPING_TAGS
+        element.section = element if divides and element.blocks > 1 else parent.section

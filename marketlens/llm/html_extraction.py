@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.expressions import text_or_empty
-from marketlens.llm.html_blocks import Block, Element, read_blocks
+from marketlens.llm.html_article import article_blocks
+from marketlens.llm.html_blocks import Block, read_blocks
 from marketlens.llm.suffix_array import Repeats
 from marketlens.llm.tasks import map_groups
 from marketlens.llm.urls import host_of
@@ -33,8 +34,9 @@ _COVERED_SHARE = 0.7
 # article are not distinct, so they cannot make it look like a template.
 _OWN_SHARE = 0.1
 
-# Inside a declared article, a repeat is template only if nearly all of enough pages have it.
-_ARTICLE_PAGE_SHARE, _ARTICLE_MIN_PAGES = 0.9, 8
+# Amid a page's own text, a repeat is template only if at least so many pages have it. Inside a
+# declared article it takes more, and nearly all of the pages.
+_MIN_PAGES, _ARTICLE_MIN_PAGES, _ARTICLE_PAGE_SHARE = 3, 8, 0.9
 
 # One suffix array covers about this many characters of HTML, and at most twice as many and a page.
 _CHARS_PER_ARRAY = 2_000_000
@@ -94,18 +96,21 @@ def find_template(
     per_page = partial(np.bincount, page_of, minlength=len(sizes))
     distinct = per_page(own_words) > _OWN_SHARE * per_page(plain_words)
     apart = map(_stand_apart, different.values(), np.split(own_words > 0, page_ends[:-1]))
-    is_template = np.where(
-        np.array([block.element.content is not None for block in blocks], bool),
+    is_template = repeated(distinct, 2) & np.fromiter(chain.from_iterable(apart), bool)
+    is_template |= np.where(
+        np.array([block.in_article for block in blocks], bool),
         repeated(distinct, max(_ARTICLE_MIN_PAGES, _ARTICLE_PAGE_SHARE * distinct.sum())),
-        repeated(distinct, max(2, page_share * distinct.sum()))
-        | repeated(distinct, 2) & np.fromiter(chain.from_iterable(apart), bool),
+        repeated(distinct, max(_MIN_PAGES, page_share * distinct.sum())),
     )
     flags = dict(zip(different, np.split(is_template, page_ends[:-1])))
     return [flags[content] for content in contents]
 
 
 def _stand_apart(blocks: Sequence[Block], is_own: np.ndarray) -> list[bool]:
-    """Whether each block is no sibling of the page's own text, its headline or its bulk."""
+    """Whether each block is no sibling of the page's own text, its headline or its bulk.
+
+    Lists and quotations inside a declared article are not apart from it, unless they have a name.
+    """
     weights = Counter()
     for block in blocks:
         if not block.is_furniture:
@@ -115,7 +120,11 @@ def _stand_apart(blocks: Sequence[Block], is_own: np.ndarray) -> list[bool]:
         if own or "h1" in (block.element.tag, before and before.element.tag):
             places.add((block.element.parent, block.element.names))
     places |= {(parent, "") for parent, _ in places}
-    return [(block.element.parent, block.element.names) not in places for block in blocks]
+    return [
+        (block.element.parent, block.element.names) not in places
+        and (bool(block.element.names) or not block.in_article)
+        for block in blocks
+    ]
 
 
 def _extract_slice(rows: Iterator[dict], min_tokens: int, page_share: float) -> Iterator[tuple]:
@@ -126,10 +135,9 @@ def _extract_slice(rows: Iterator[dict], min_tokens: int, page_share: float) ->
         else:
             templates = [np.zeros(len(blocks), bool) for blocks in pages]
         for row, blocks, template in zip(batch, pages, templates):
-            unique = [block for block, repeats in zip(blocks, template) if not repeats]
-            kept = _article(unique)
+            kept, repeated = article_blocks(blocks, template), int(template.sum())
             text = "\n".join(block.text for block in kept)
-            yield row["page_id"], row["url"], text, int(template.sum()), len(unique) - len(kept)
+            yield row["page_id"], row["url"], text, repeated, len(blocks) - repeated - len(kept)
 
 
 def _batches(rows: Iterator[dict]) -> Iterator[list[dict]]:
@@ -143,53 +151,3 @@ def _batches(rows: Iterator[dict]) -> Iterator[list[dict]]:
                 yield full
             full, filling, chars = filling, [], 0
     yield full + filling
-
-
-def _article(unique: list[Block]) -> list[Block]:
-    """Those of a page's unique blocks that its markup does not put outside the article."""
-    blocks = [block for block in unique if not block.is_furniture]
-    declared = {block.element.content for block in blocks} - {None}
-    declared = {element for element in declared if element.is_article} or declared
-    headed = {element for element in declared if element.has_headline}
-    inside = [block for block in blocks if block.element.content in (headed or declared)]
-    # Without a headline, a small declared article is more likely a teaser for another page.
-    if not headed and 5 * _chars(inside) <= _chars(blocks):
-        inside = _main_sections([block for block in blocks if not block.mostly_links])
-    chosen = set(map(id, inside))
-    return [
-        block for block in blocks if id(block) in chosen or block.element.tag == "h1" and not headed
-    ]
-
-
-def _main_sections(blocks: list[Block]) -> list[Block]:
-    """The blocks in and plainly around the sections that follow the headline or hold most text."""
-    weights = Counter()
-    for block in blocks:
-        weights[block.element.section] += len(block.text)
-    heaviest = max(weights.values(), default=0)
-    main = {section for section, weight in weights.items() if 2 * weight >= heaviest}
-    main.update(b.element.section for a, b in zip(blocks, blocks[1:]) if a.element.tag == "h1")
-    names = {section.names for section in main}
-
-    around: set[Element] = set()
-    for section in main:
-        while (section := section.parent) and section not in around:
-            around.add(section)
-    is_inside: dict[Element | None, bool] = {None: False}
-    for section in weights:
-        trail = []
-        while section not in is_inside:
-            trail.append(section)
-            section = section.parent and section.parent.section
-        for lower in reversed(trail):
-            is_inside[lower], section = is_inside[section] or lower.names in names, lower
-    return [
-        block
-        for block in blocks
-        if is_inside[block.element.section]
-        or (block.element.section in around and not block.element.names)
-    ]
-
-
-def _chars(blocks: list[Block]) -> int:
-    return sum(len(block.text) for block in blocks)

@@ -108,3 +108,13 @@ def test_odd_rows_each_keep_a_row(spark):
     found = [text for _, text in rows_of(extract_main_text(pages), "page_id", "text")]
     assert found == ["", "", "", "twice", "twice", "\n".join(long), "plain"]
     assert extract(spark, []) == []
+
+
+def test_unique_comments_beyond_the_template_are_no_part_of_the_article(spark):
+    def page(at):
+        story = f"<h1>{prose(at, 5)}</h1><p>{prose(at + 100)}<ul><li>{prose(at + 200, 9)}</ul>"
+        talk = f"<h3>What others say</h3><p>{prose(at + 300)}<p>{prose(at + 400)}"
+        return "http://site.test/", f"<table><tr><td>{story}<tr><td>{talk}</table>"
+
+    expected = [f"{prose(at, 5)}\n{prose(at + 100)}\n{prose(at + 200, 9)}" for at in range(6)]
+    assert extract(spark, map(page, range(6))) == expected
