@@ -8,11 +8,13 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Split a skewed join partition even when the next step then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key compress well, so their partition looks smaller than its work is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Join by hash instead of sorting when every partition of one side proves to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let adaptive execution size the partitions of cached micro-batches too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Streaming state has a row per user, so keep it on disk and upload only its changes.
+    # Streaming state has a row per key, so keep it on disk and upload only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
