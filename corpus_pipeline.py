@@ -32,12 +32,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unclear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in one of the languages that `lang` names.
 
-    Null and letterless texts go, and so does everything if no document has a `lang`. The `lang` of
-    those that stay is left as it is.
+    Null and letterless texts go too. If no text has a `lang`, there is nothing to judge by and
+    nothing goes. The `lang` of those that stay is left as it is.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
-    identified = identify_language(docs, train_dictionaries(docs))
-    return identified.where("lang_accepted").select(DOCUMENT_COLUMNS)
+    if not (dictionaries := train_dictionaries(docs)):
+        return docs
+    return identify_language(docs, dictionaries).where("lang_accepted").select(DOCUMENT_COLUMNS)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +56,16 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per row of `docs`: `doc_id`, its token `ids` and `n_tokens`; none for a null text."""
+    """One row per row of `docs`: `doc_id`, its token `ids` and `n_tokens`; none for a null text.
+
+    `decoded_sha256` is the digest of what the ids decode to, and so equals that of the text.
+    """
     vocabulary = bpe.Vocabulary.from_file(tokenizer_path(RANK_FILE))
-    return bpe.encode(docs, vocabulary).withColumn("n_tokens", F.size("ids").cast("long"))
+    return bpe.encode(docs, vocabulary).select(
+        "*",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(vocabulary.decode("ids"), 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
