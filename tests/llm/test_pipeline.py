@@ -1,3 +1,5 @@
+import hashlib
+
 import pytest
 
 import corpus_pipeline
@@ -42,10 +44,16 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, corpus, expec
     assert polite == sorted([*clear, 300, 301, 302])
     assert {mixed.count(key) for key in different} >= {0, 1, 3} and encoded == mixed
     assert all(output.columns == corpus_pipeline.DOCUMENT_COLUMNS for output in outputs[:-1])
-    for key, ids in rows_of(docs, "doc_id", "ids"):
+    for key, ids, digest in rows_of(docs, "doc_id", "ids", "decoded_sha256"):
         assert ids == expected_ids(clean[key]["text"])
+        assert digest == hashlib.sha256(clean[key]["text"].encode()).hexdigest()
+
+
+def test_without_any_language_no_document_is_judged(spark):
+    docs = documents(spark, [{"text": prose(1), "lang": None}])
+    assert corpus_pipeline.drop_unclear_language(spark, docs, "").count() == 1
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, corpus):
     tokens = corpus_pipeline.run(spark, corpus(documents(spark, []), []))
-    assert (tokens.columns, tokens.count()) == (["doc_id", "ids", "n_tokens"], 0)
+    assert (tokens.columns, tokens.count()) == (["doc_id", "ids", "n_tokens", "decoded_sha256"], 0)
