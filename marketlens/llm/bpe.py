@@ -2,9 +2,9 @@
 
 A word starts as the array of its bytes, and a fold merges the pair of lowest rank until no pair has
 one. The ranks are a literal in the plan. Folding is slow, so the corpus's distinct words are
-counted and the most frequent are folded once each, into a table of bounded size that is broadcast.
-The rare rest go through the same fold where they stand. Python only cuts texts into words and looks
-them up; it merges nothing. No text is shuffled.
+counted and the most frequent are folded once each, into a table of bounded size that every executor
+gets. The rare rest go through the same fold where they stand. Python only cuts texts into words and
+looks them up; it merges nothing. No text is shuffled.
 """
 
 import base64
@@ -15,6 +15,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from marketlens.llm.tasks import map_batches, text_slices
 from marketlens.llm.words import SPLIT_PATTERN, cut_into_words
 from marketlens.workspace import materialize
 
-# Longer words stay out of the broadcast table, which bounds the size of its rows.
+# Longer words stay out of the table, which bounds the size of its rows.
 _MAX_TABLE_WORD_BYTES = 32
 
 _BYTES_AT_A_TIME = 10_000_000
@@ -101,16 +103,23 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = 1_000_000
     """One row per row of `docs`: `doc_id` and the `ids` of its whole `text`.
 
     No string is special, and letters and digits are those of the JVM's version of Unicode.
-    `table_words` bounds the broadcast table, and affects only speed. A null or empty text has no
-    ids. Other columns are ignored.
+    `table_words` bounds the table of frequent words, and affects only speed. A null or empty text
+    has no ids. Other columns are ignored.
     """
     texts = docs.select("doc_id", text_or_empty())
     frequent = _frequent_words(texts.select("text"), table_words)
-    table = frequent.select("word", vocabulary.encode("word").alias("ids"))
-    shared = docs.sparkSession.sparkContext.broadcast(table.toArrow())
+    folded = materialize(frequent.select("word", vocabulary.encode("word").alias("ids")))
+    # Executors fetch the table as one file, so that it never passes through this process's memory.
+    (table_file,) = materialize(folded.coalesce(1)).inputFiles()
+    docs.sparkSession.sparkContext.addFile(table_file)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_look_up(part, shared.value) for part in text_slices(batches, _BYTES_AT_A_TIME))
+        table = None
+        for part in text_slices(batches, _BYTES_AT_A_TIME):
+            if table is None:
+                fetched = SparkFiles.get(table_file.rpartition("/")[2])
+                table = pq.ParquetFile(fetched).read(use_threads=False)
+            yield _look_up(part, table)
 
     def with_rare_word(run: Column, word: Column) -> Column:
         return F.when(word.isNull(), run).otherwise(F.concat(run, vocabulary.encode(word)))
@@ -173,7 +182,7 @@ def _look_up(docs: pa.RecordBatch, table: pa.Table) -> pa.RecordBatch:
     """Each document's `rare` words, and the `runs` of known ids before, between and after them."""
     words, bounds = cut_into_words(docs["text"])
     places = pc.index_in(words, table["word"].combine_chunks().cast(words.type))
-    per_word = table["ids"].combine_chunks().take(places)
+    per_word = table["ids"].combine_chunks().cast(pa.list_(pa.int32())).take(places)
     rare = np.flatnonzero(per_word.is_null())
     rare_bounds = np.searchsorted(rare, bounds).astype(np.int32)
     run_bounds = per_word.offsets.take(np.sort(np.append(bounds, rare)))

@@ -61,11 +61,11 @@ def train_toxicity(
     if examples.isEmpty():
         return ToxicityModel(np.zeros(0, np.int32), np.zeros(0), np.zeros(0), _UNTRAINED_LOG_ODDS)
     ngrams, ratios = _log_count_ratios(examples, max_ngrams)
-    chosen = docs.sparkSession.sparkContext.broadcast((ngrams, _membership(ngrams), ratios))
+    scaled = _Features(ngrams, ratios)
 
     @F.udf(returnType=VectorUDT(), useArrow=False)
     def features(text: str | None) -> SparseVector:
-        return SparseVector(len(chosen.value[0]), *_features(text, *chosen.value))
+        return SparseVector(len(ngrams), *scaled.of(text))
 
     fitted = fit_logistic(examples.withColumn("features", features("text")), len(ngrams), _PENALTY)
     return ToxicityModel(ngrams, ratios, fitted.weights, fitted.intercept)
@@ -78,13 +78,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     a text with no telling ones.
     """
     use_small_batches(docs.sparkSession)
-    chosen = docs.sparkSession.sparkContext.broadcast(
-        (model.ngrams, _membership(model.ngrams), model.ratios * model.weights)
-    )
+    weighted = _Features(model.ngrams, model.ratios * model.weights)
 
     @F.arrow_udf("double")
     def evidence(texts: pa.Array) -> pa.Array:
-        sums = [_features(text, *chosen.value)[1].sum() for text in python_values(texts)]
+        sums = [weighted.of(text)[1].sum() for text in python_values(texts)]
         return pa.array(sums, pa.float64())
 
     return docs.withColumn("toxicity", 1 / (1 + F.exp(-model.intercept - evidence("text"))))
@@ -144,18 +142,20 @@ def _damped_counts(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, np.frexp(counts)[1]
 
 
-def _membership(ngrams: np.ndarray) -> np.ndarray:
-    is_chosen = np.zeros(2**_HASH_BITS, bool)
-    is_chosen[ngrams] = True
-    return is_chosen
+class _Features:
+    """Turns texts into the counts of the chosen `ngrams`, times their `scales`."""
 
+    def __init__(self, ngrams: np.ndarray, scales: np.ndarray):
+        self._ngrams, self._scales, self._is_chosen = ngrams, scales, None
 
-def _features(
-    text: str | None, ngrams: np.ndarray, is_chosen: np.ndarray, scales: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The positions in `ngrams` of those in the text, and their counts times their `scales`."""
-    hashes = _ngram_hashes(text)
-    found, amounts = _damped_counts(hashes[is_chosen[hashes]])
-    positions = np.searchsorted(ngrams, found.astype(ngrams.dtype))
-    by_length = math.sqrt(_ORDINARY_NGRAMS / (len(hashes) + _ADDED_NGRAMS))
-    return positions, amounts * scales[positions] * by_length
+    def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The positions among the chosen n-grams of those in a text, and their values."""
+        # This index is large, so each task builds its own instead of receiving it.
+        if self._is_chosen is None:
+            self._is_chosen = np.zeros(2**_HASH_BITS, bool)
+            self._is_chosen[self._ngrams] = True
+        hashes = _ngram_hashes(text)
+        found, amounts = _damped_counts(hashes[self._is_chosen[hashes]])
+        positions = np.searchsorted(self._ngrams, found.astype(self._ngrams.dtype))
+        by_length = math.sqrt(_ORDINARY_NGRAMS / (len(hashes) + _ADDED_NGRAMS))
+        return positions, amounts * self._scales[positions] * by_length
