@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from marketlens.operators.constraints import first_violation
 from marketlens.operators.ordering import with_position
 from marketlens.operators.reshape import stack
+from marketlens.sources.pruning import sharing_key
 from marketlens.sources.schema import BOOKINGS, STATUS_CHANGES
 from marketlens.sources.store import TableStore, new_batch, open_store, quarantine_of
 from marketlens.sources.tables import Source, read_tables
@@ -52,16 +53,14 @@ def merge_status_changes(feed: DataFrame, store: TableStore, batch: str) -> None
     store.create(PERIODS, StructType.fromDDL(_PERIOD_COLUMNS), "period_key")
     log_version, periods_version = store.version(log), store.version(PERIODS)
 
-    seen = stack([store.read(log), store.read(quarantine)]).select("change_id")
+    same_change = sharing_key(feed, "change_id")
+    seen = same_change(stack([store.read(log), store.read(quarantine)]).select("change_id"))
     new = materialize(feed.distinct().join(seen, "change_id", "left_anti"))
     new = new.withColumn("reject_reason", first_violation(STATUS_CHANGES))
     valid = new.where(F.isnull("reject_reason"))
-    booking_ids = materialize(valid.select("booking_id").distinct())
 
-    def touched(rows: DataFrame) -> DataFrame:
-        return rows.join(booking_ids, "booking_id", "left_semi")
-
-    now = status_periods(stack([touched(store.read(log)), valid]))
+    touched = sharing_key(valid, "booking_id")
+    now = status_periods(stack([store.read(log, narrow=touched), valid]))
     before = store.read(PERIODS, narrow=touched).select(now.columns)
     # A late change can merge periods. The numbers that fall away are stored without a status.
     number = ["booking_id", "period_no"]

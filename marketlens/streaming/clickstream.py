@@ -32,7 +32,9 @@ class ClickstreamIngest(StreamJob):
         store.create(QUARANTINE, EVENTS.struct.add("reject_reason", "string"))
 
     def transform(self, events: DataFrame) -> DataFrame:
-        stored = stack([self.store.read(LOG), self.store.read(QUARANTINE)]).select("event_id")
+        def stored() -> DataFrame:
+            return stack([self.store.read(LOG), self.store.read(QUARANTINE)]).select("event_id")
+
         deliveries = stack([self.initial_state(stored), events]).groupBy("event_id").count()
         return stack([deliveries, events.select("event_id", F.struct("*").alias("event"))])
 

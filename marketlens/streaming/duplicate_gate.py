@@ -9,10 +9,11 @@ from marketlens.functions.text import fingerprint
 from marketlens.operators.duplicates import first_id
 from marketlens.operators.reshape import stack
 from marketlens.sources.files import Files
+from marketlens.sources.pruning import sharing_key
 from marketlens.sources.schema import IMPORTS, LISTINGS, TIME, WHOLE, Field, Table
 from marketlens.sources.store import TableStore, open_store
 from marketlens.sources.tables import Source, read_table
-from marketlens.streaming.job import StreamJob, cached, sharing_key
+from marketlens.streaming.job import StreamJob, cached
 
 VERDICTS = "duplicate_gate_verdicts"
 _VERDICT_COLUMNS = (
@@ -55,7 +56,7 @@ class DuplicateGate(StreamJob):
             "import_id", "listing_id", "sent_at", fingerprint("title").alias("title_key")
         )
         listed = (
-            stack([self.initial_state(self._catalog_ids), arrivals])
+            stack([self.initial_state(lambda: self._catalog_ids), arrivals])
             .groupBy("listing_id")
             .agg(F.max("in_catalog").alias("in_catalog"))
         )
@@ -103,7 +104,7 @@ class _TitleVerdicts(StreamJob):
     def transform(self, submissions: DataFrame) -> DataFrame:
         # A catalog listing has no `sent_at`. Nulls sort first, so no submission outranks it.
         owners = (
-            stack([self.initial_state(self._catalog_owners), submissions])
+            stack([self.initial_state(lambda: self._catalog_owners), submissions])
             .groupBy("title_key")
             .agg(F.min(_claim()).alias("owner"), F.count("*").alias("claims"))
         )

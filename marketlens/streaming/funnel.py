@@ -42,7 +42,7 @@ class OnboardingFunnel(StreamJob):
             "user_id", *((kind == step).cast("long").alias(step) for step in ONBOARDING_STEPS)
         )
         totals = (
-            stack([self.initial_state(self._countries), arrivals])
+            stack([self.initial_state(lambda: self._countries), arrivals])
             .groupBy("user_id")
             .agg(
                 F.max("home").alias("home"),

@@ -1,24 +1,21 @@
 """What all streaming jobs share: file inputs, saved progress and exactly-once writes."""
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from marketlens.operators.joins import lookup
 from marketlens.sources.files import Files
 from marketlens.sources.schema import Table
-from marketlens.sources.store import RowFilter, TableStore, new_batch
+from marketlens.sources.store import TableStore, new_batch
 from marketlens.sources.tables import Source, read_table
 from marketlens.workspace import checkpoint, scratch_folder
 
-# The keys that a micro-batch looks up in a stored table are covered by at most this many ranges.
-_KEY_RANGES = 128
-
 
 class StreamJob(ABC):
     """A job that reads Parquet files as they land in `<inbox>/<table>/` and updates a store.
@@ -93,17 +90,18 @@ class StreamJob(ABC):
             self.catch_up(inbox)
         return self.result()
 
-    def initial_state(self, rows: DataFrame) -> DataFrame:
-        """A stream that delivers `rows`, as they are at the job's first start, in its first batch.
+    def initial_state(self, read: Callable[[], DataFrame]) -> DataFrame:
+        """A stream whose first batch is the rows that `read` gives at the job's first start.
 
         This moves a fixed table into the state store, where later batches look it up by key.
         """
         files = Files(self.spark, self._checkpoint)
         if not files.exists("initial"):
-            folder = f"initial-{new_batch()}"
+            rows, folder = read(), f"initial-{new_batch()}"
             rows.write.parquet(f"{self._checkpoint}/{folder}")
-            files.write_text("initial", folder)
-        return self._reader(rows.schema).parquet(f"{self._checkpoint}/{files.read_text('initial')}")
+            files.write_text("initial", json.dumps([folder, rows.schema.jsonValue()]))
+        folder, schema = json.loads(files.read_text("initial"))
+        return self._reader(StructType.fromJson(schema)).parquet(f"{self._checkpoint}/{folder}")
 
     def _reader(self, schema: StructType) -> DataStreamReader:
         # By default, a file whose modification time is a week old would be ignored.
@@ -124,25 +122,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield held.drop("_held")
     finally:
         held.unpersist()
-
-
-def sharing_key(arrivals: DataFrame, key: str) -> RowFilter:
-    """A filter that keeps the stored rows whose whole-number `key` occurs among the `arrivals`.
-
-    The keys' ranges reach the scan, so in a table ordered by that key it skips the other pages.
-    Without arrivals, nothing is read at all.
-    """
-    keys = arrivals.select(key).dropna().distinct()
-    low, high = keys.agg(F.min(key), F.max(key)).first()
-    if low is None:
-        return lambda stored: stored.limit(0)
-    part = F.width_bucket(key, F.lit(float(low)), F.lit(float(high)), _KEY_RANGES - 1)
-    ranges = keys.groupBy(part).agg(F.min(key), F.max(key)).collect()
-    in_range = _any_of([F.col(key).between(first, last) for _, first, last in ranges])
-    return lambda stored: lookup(stored.where(in_range), keys, key, stored.columns[0], "left_semi")
-
-
-def _any_of(conditions: Sequence[Column]) -> Column:
-    """The conditions joined as a balanced tree, since a long chain would overflow the planner."""
-    half = len(conditions) // 2
-    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]

@@ -8,10 +8,11 @@ from marketlens.functions.numbers import money, money_total
 from marketlens.functions.times import hours
 from marketlens.operators.reshape import stack
 from marketlens.plans.rules import is_confirmed
+from marketlens.sources.pruning import sharing_key
 from marketlens.sources.schema import BOOKINGS, DEALS
 from marketlens.sources.store import TableStore, open_store
 from marketlens.sources.tables import Source
-from marketlens.streaming.job import StreamJob, cached, sharing_key
+from marketlens.streaming.job import StreamJob, cached
 
 CLOSE_WITHIN_HOURS = 72
 

@@ -29,5 +29,8 @@ def test_percentiles_are_exact_for_groups_of_any_size_and_skip_nulls(spark, larg
     assert {row.team for row in found} == set(groups)
     for team, size, *percentiles in found:
         values = [value for value in groups[team] if value is not None]
-        exact = np.quantile(values, list(shares.values())).tolist() if values else [None] * 4
-        assert (size, percentiles) == (len(groups[team]), pytest.approx(exact, rel=1e-15))
+        assert size == len(groups[team])
+        if values:
+            assert percentiles == pytest.approx(np.quantile(values, [*shares.values()]), rel=1e-15)
+        else:
+            assert percentiles == [None] * 4
