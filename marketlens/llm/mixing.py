@@ -12,7 +12,7 @@ from fractions import Fraction
 from itertools import accumulate, cycle
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.expressions import text_or_empty, words_of
@@ -25,6 +25,9 @@ Weights = Mapping[SourceName, float]
 # The flow is solved in one process and its rules are broadcast, so the pools are counted first.
 MAX_POOLS = 200_000
 
+# A pool's last few words are made up from this many of the documents that come next in its order.
+_SPARE_LOTS = 32
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -87,7 +90,7 @@ def mix_sources(
 
     rules = F.broadcast(_selection_rules(lots, pools, drawn))
     rule = F.col(rules.columns[0])
-    extra = (draw < rule["cut"]) | draw.eqNullSafe(rule["filler"])
+    extra = (draw < rule["cut"]) | F.array_contains(rule["fillers"], draw)
     copies = rule["passes"] + F.when(extra, 1).otherwise(0)
     documents = docs.drop(*rules.columns).join(rules, pool == rule["pool"], "left")
     documents = documents.withColumns({"size": size.cast("long"), "copies": copies.cast("int")})
@@ -121,7 +124,7 @@ def _selection_rules(
 ) -> DataFrame:
     """For each pool, the whole `passes` over it, and which of its lots are taken once more.
 
-    Those are the lots drawn before the `cut`, and the `filler` that best closes the gap they leave.
+    Those are the lots drawn before the `cut`, and the `fillers` that close the gap they leave.
     """
     given = Counter()
     for words in drawn.values():
@@ -144,12 +147,34 @@ def _selection_rules(
         .where((gap >= 0) & (gap < F.col("size")))
         .select("pool", F.col("draw").alias("cut"), gap.alias("gap"))
     )
-    miss = F.abs(F.col("size") - F.col("gap"))
+    turn = F.row_number().over(Window.partitionBy("pool").orderBy("draw"))
     fillers = (
         lots.join(F.broadcast(cuts), "pool")
-        .where((F.col("draw") >= F.col("cut")) & (miss < F.col("gap")))
-        .groupBy("pool")
-        .agg(F.min_by("draw", F.struct(miss, "draw")).alias("filler"))
+        .where((F.col("draw") >= F.col("cut")) & (F.col("size") > 0))
+        .withColumn("turn", turn)
+        .where(F.col("turn") <= _SPARE_LOTS)
+        .groupBy("pool", "cut", "gap")
+        .agg(F.collect_list(F.struct("size", "draw")).alias("spare"))
+        .select("pool", "cut", _fill(F.col("gap"), F.col("spare")).alias("fillers"))
     )
-    rules = plan.join(cuts, "pool", "left").join(fillers, "pool", "left")
-    return materialize(rules.select(F.struct("pool", "passes", "cut", "filler").alias("_mix_rule")))
+    rule = F.struct("pool", "passes", "cut", "fillers").alias("_mix_rule")
+    return materialize(plan.join(fillers, "pool", "left").select(rule))
+
+
+def _fill(gap: Column, spare: Column) -> Column:
+    """The draws of the `spare` lots that fit the gap, largest first, and one more if it helps."""
+
+    def state(left: Column, taken: Column) -> Column:
+        return F.struct(left.alias("left"), taken.alias("taken"))
+
+    def step(before: Column, lot: Column) -> Column:
+        after = state(before["left"] - lot["size"], F.array_append(before["taken"], lot))
+        return F.when(lot["size"] <= before["left"], after).otherwise(before)
+
+    def finish(end: Column) -> Column:
+        smallest = F.array_min(F.array_except(spare, end["taken"]))
+        overfilled = F.array_append(end["taken"], smallest)
+        return F.when(smallest["size"] < 2 * end["left"], overfilled).otherwise(end["taken"])
+
+    nothing = state(gap, F.slice(spare, 1, 0))
+    return F.aggregate(F.sort_array(spare, asc=False), nothing, step, finish)["draw"]
