@@ -29,6 +29,9 @@ _REFINEMENT = 4
 # Bounds are rounded floats, so they are loosened by this share of the vectors' squared lengths.
 _ROUNDING = 1e-9
 
+# So many queries share each matrix product. A candidate goes on if any of them may still want it.
+_QUERIES_AT_A_TIME = 16
+
 _LONG = np.iinfo(np.int64)
 
 
@@ -88,41 +91,40 @@ class VectorBlock:
     """The rows of an integer matrix with their segment statistics, from coarse to fine."""
 
     def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
-        real = vectors.astype(np.float64)
-        self.squared_lengths = np.square(real).sum(axis=1)
+        self.vectors, self.real = vectors, vectors.astype(np.float64)
+        self.squared_lengths = np.square(self.real).sum(axis=1)
         lengths = [_REFINEMENT]
         while lengths[0] * _REFINEMENT < vectors.shape[1]:
             lengths.insert(0, lengths[0] * _REFINEMENT)
-        self.statistics = [_segment_statistics(real, length) for length in lengths]
+        self.statistics = [_segment_statistics(self.real, length) for length in lengths]
 
-    def survivors(
-        self, rows: np.ndarray, queries: "VectorBlock", query: int, k: int, metric: str
-    ) -> np.ndarray:
-        """Those of `rows` that the bounds cannot rule out of one query's best `k`."""
-        bar = -math.inf
+    def survivors(self, queries: "VectorBlock", k: int, metric: str) -> np.ndarray:
+        """The rows that the bounds cannot rule out of the best `k` of every query."""
+        rows, bars = np.arange(len(self.vectors)), -math.inf
         for own, asked in zip(self.statistics, queries.statistics):
-            if len(rows) <= k:
+            if len(rows) <= 2 * k:
                 break
-            lengths = self.squared_lengths[rows] + queries.squared_lengths[query]
-            bounds = own[rows] @ asked[query]
+            lengths = self.squared_lengths[rows] + queries.squared_lengths[:, None]
+            bounds = asked @ own[rows].T
             if metric == "euclidean":
                 bounds = 2 * bounds - lengths
             bounds = np.maximum(bounds + _ROUNDING * lengths, _LONG.min)
-            # Any k exact scores give a bar that the best k must reach.
-            promising = rows[np.argpartition(bounds, -min(4 * k, len(rows)))[-4 * k :]]
-            bar = max(bar, np.sort(self.scores(promising, queries, query, metric))[-k])
-            rows = rows[bounds >= bar]
+            # Any k exact scores give a bar that a query's best k must reach.
+            promising = np.unique(np.argpartition(bounds, -2 * k)[:, -2 * k :])
+            known = self.scores(rows[promising], queries, metric)
+            bars = np.maximum(bars, np.partition(known, -k)[:, -k, None])
+            rows = rows[(bounds >= bars).any(axis=0)]
         return rows
 
-    def scores(
-        self, rows: np.ndarray, queries: "VectorBlock", query: int, metric: str
-    ) -> np.ndarray:
-        """The exact scores of `rows` for one query."""
-        own, asked = self.vectors[rows], queries.vectors[query]
-        if self.squared_lengths[rows].max(initial=0) + queries.squared_lengths[query] > 2**61:
-            own, asked = own.astype(object), asked.astype(object)
-        exact = -np.square(own - asked).sum(axis=1) if metric == "euclidean" else own @ asked
+    def scores(self, rows: np.ndarray, queries: "VectorBlock", metric: str) -> np.ndarray:
+        """For each query, the exact scores of `rows`."""
+        own, asked = self.real[rows], queries.real
+        # Floats hold whole numbers exactly only up to a limit. Beyond it, Python's integers do.
+        if self.squared_lengths.max(initial=0) + queries.squared_lengths.max() > 2**51:
+            own, asked = self.vectors[rows].astype(object), queries.vectors.astype(object)
+        exact = asked @ own.T
+        if metric == "euclidean":
+            exact = 2 * exact - np.square(own).sum(axis=1) - np.square(asked).sum(axis=1)[:, None]
         return np.clip(exact, _LONG.min, _LONG.max).astype(np.int64)
 
 
@@ -147,15 +149,19 @@ def _in_blocks(rows: DataFrame, name: str, per_block: int) -> tuple[DataFrame, i
 def _search_block(
     queries: pa.Table, candidates: pa.Table, k: int, metric: str, skip_same_id: bool
 ) -> pa.Table:
-    asked, known = map(VectorBlock, _matrices(queries["vector"], candidates["vector"]))
-    ids = candidates["vec_id"].to_numpy()
-    found = [np.zeros((3, 0), np.int64)]
-    for query, query_id in enumerate(queries["vec_id"].to_pylist()):
-        rows = np.flatnonzero(ids != query_id) if skip_same_id else np.arange(len(ids))
-        rows = known.survivors(rows, asked, query, k, metric)
-        scores = known.scores(rows, asked, query, metric)
-        best = np.lexsort((ids[rows], ~scores))[:k]
-        found.append(np.stack([np.full(len(best), query_id), ids[rows[best]], scores[best]]))
+    asked, vectors = _matrices(queries["vector"], candidates["vector"])
+    known, ids = VectorBlock(vectors), candidates["vec_id"].to_numpy()
+    query_ids, found = queries["vec_id"].to_pylist(), [np.zeros((3, 0), np.int64)]
+    for start in range(0, len(asked), _QUERIES_AT_A_TIME):
+        group = VectorBlock(asked[start : start + _QUERIES_AT_A_TIME])
+        # One more than is asked for, since a query's own row may be among the best.
+        rows = known.survivors(group, k + 1, metric)
+        for query_id, scores in zip(query_ids[start:], known.scores(rows, group, metric)):
+            bar = np.partition(scores, -k - 1)[-k - 1] if len(rows) > k else _LONG.min
+            best = np.flatnonzero(scores >= bar)
+            best = best[ids[rows[best]] != query_id] if skip_same_id else best
+            best = best[np.lexsort((ids[rows[best]], ~scores[best]))[:k]]
+            found.append(np.stack([np.full(len(best), query_id), ids[rows[best]], scores[best]]))
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
 

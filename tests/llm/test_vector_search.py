@@ -59,7 +59,7 @@ def test_the_bounds_rule_out_most_of_a_clustered_block(metric):
     chance = np.random.default_rng(0)
     centres = chance.integers(-20, 20, (40, 64))
     block = VectorBlock(np.repeat(centres, 50, axis=0) + chance.integers(-2, 3, (2000, 64)))
-    assert 10 <= len(block.survivors(np.arange(2000), block, 0, 10, metric)) <= 100
+    assert 10 <= len(block.survivors(VectorBlock(block.vectors[:1]), 10, metric)) <= 100
 
 
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
