@@ -6,6 +6,7 @@ bytes, and the library sees each distinct word once per task instead of every ti
 
 import json
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 
 from marketlens.llm.expressions import text_or_empty
 from marketlens.llm.tasks import map_batches, text_slices
-from marketlens.llm.words import cut_into_words
+from marketlens.llm.words import bytes_of, cut_into_words
 
 _BYTES_AT_A_TIME = 4_100_000
 _WORDS_PER_CALL = 2000
@@ -85,21 +86,28 @@ class _WordEncoder:
             added = words.take(which)
             places[which] = len(self._words) + np.arange(len(added))
             starts = range(0, len(added), _WORDS_PER_CALL)
-            calls = (added.slice(start, _WORDS_PER_CALL).to_pylist() for start in starts)
+            calls = (added.slice(start, _WORDS_PER_CALL) for start in starts)
             self._ids = pa.concat_arrays([self._ids, *map(encode, calls)])
             self._words = pa.concat_arrays([self._words, added])
         return self._ids.take(places)
 
-    def _encode(self, words: list[str]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    def _encode(self, words: pa.Array) -> pa.ListArray:
+        encoding = self._tokenizer.encode(
+            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
+        )
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.int32()))
 
-    def _encode_plain(self, words: list[str]) -> pa.ListArray:
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
         """These need no splitting, and calling the library's model directly is thrice as fast."""
-        signs = _SIGN_OF_BYTE[np.frombuffer("!".join(words).encode(), np.uint8)]
-        tokens = map(self._tokenizer.model.tokenize, signs.tobytes().decode("utf-16-le").split("!"))
-        return pa.array([[token.id for token in each] for each in tokens], pa.list_(pa.int32()))
+        raw, bounds = bytes_of(words)
+        spelled = _SIGN_OF_BYTE[raw].tobytes().decode("utf-16-le")
+        encode_word, tokens, offsets = self._tokenizer.model.tokenize, [], [0]
+        for start, end in pairwise(bounds.tolist()):
+            tokens += encode_word(spelled[start:end])
+            offsets.append(len(tokens))
+        ids = pa.array([token.id for token in tokens], pa.int32())
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())

@@ -1,5 +1,7 @@
 """Cutting texts into words that a byte-level tokenizer encodes independently of each other."""
 
+import string
+
 import numpy as np
 import pyarrow as pa
 
@@ -11,27 +13,40 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _STARTS_A_WORD = np.arange(256) > 0x20
 _STARTS_A_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
-_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_PUNCTUATION = bytes(chr(byte) in string.punctuation for byte in range(256))
+
+# U+00C0 to U+00FF start with this byte. All are letters but × and ÷, which end with these.
+_ACCENTED, _TIMES, _DIVIDED_BY = 0xC3, 0x97, 0xB7
+
+
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all `texts` in a row, and the bounds of each text in them."""
+    _, offsets, data = pa.concat_arrays([texts]).cast(pa.large_string()).buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    return np.frombuffer(data, np.uint8, bounds[-1]), bounds
 
 
 def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all `texts`, which hold no null, and the bounds of each text's words.
 
     Cuts are made only where the bytes prove that a match of `SPLIT_PATTERN` begins: before the last
-    space or line end ahead of a word, and between a letter and a full stop or comma. A word may
+    space ahead of a word, around such a line end, and between a letter and punctuation. A word may
     thus be several matches, but splitting it gives the same ones as splitting the whole text.
     """
-    _, offsets, data = pa.concat_arrays([texts]).cast(pa.large_string()).buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1)
-    raw = np.frombuffer(data, np.uint8, bounds[-1])
+    raw, bounds = bytes_of(texts)
     is_cut = np.zeros(len(raw) + 1, bool)
     spaces = np.flatnonzero((raw[:-1] == ord(" ")) | (raw[:-1] == ord("\n")))
     is_cut[spaces] = _STARTS_A_WORD[raw[spaces + 1]]
-    before_stops = np.flatnonzero((raw[1:] == ord(".")) | (raw[1:] == ord(",")))
-    is_cut[before_stops + 1] = _IS_ASCII_LETTER[raw[before_stops]]
     # A space at the end of one text does not belong to the first word of the next.
     is_cut[bounds - 1] = False
+    is_cut[spaces[is_cut[spaces] & (raw[spaces] == ord("\n"))] + 1] = True
+
+    signs = np.flatnonzero(np.frombuffer(raw.tobytes().translate(_IS_PUNCTUATION), bool)[2:]) + 2
+    last, lead = raw[signs - 1], raw[signs - 2]
+    is_accented = (lead == _ACCENTED) & (last != _TIMES) & (last != _DIVIDED_BY)
+    is_cut[signs[_IS_ASCII_LETTER[last] | is_accented]] = True
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(raw))
     return words, np.searchsorted(cuts, bounds)

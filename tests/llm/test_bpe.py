@@ -14,7 +14,7 @@ from tests.support import frame, in_order, rows_of
 def jumbles(count):
     """Short random texts, dense in the places where splitting can go wrong."""
     chance = random.Random(0)
-    pieces = [*"aaab  \n\t.,,'7é漢🐾!=\xa0\u2003\x85\x1f", "'s", "'ll", " the", "\r\n"]
+    pieces = [*"aaab  \n\t.,,'7é×÷#я漢🐾!=\xa0\u2003\x85\x1f", "'s", "'ll", " the", "\r\n"]
     return ["".join(chance.choices(pieces, k=chance.randint(0, 30))) for _ in range(count)]
 
 
