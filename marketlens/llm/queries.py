@@ -125,7 +125,8 @@ def token_file_index(
     """
     output = output or scratch_folder(spark, "tokens")
     tokenizer = tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
-    write_token_files(tokenize(read_corpus(spark, folder), tokenizer, END_OF_DOCUMENT), output)
+    tokens = tokenize(read_corpus(spark, folder), tokenizer, END_OF_DOCUMENT, packed=True)
+    write_token_files(tokens, output)
     return read_token_files(spark, output).select(
         "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), "ids_crc32"
     )

@@ -23,15 +23,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.huffman import CanonicalCode, code_lengths
+from marketlens.llm.packing import ID_LIMIT, NO_IDS, pack, packed_size, unpack
 from marketlens.llm.tasks import map_batches, slices_by_size
 from marketlens.operators.ordering import with_running_total
 from marketlens.workspace import materialize
 
 BLOCK_TOKENS = 256
 
-# Ids must be below this, which bounds the counts that are collected and the code that is broadcast.
-ID_LIMIT = 2**20
-
 _SMALLEST_SHARD = 2**16
 _TOKENS_AT_A_TIME = 500_000
 _CODED = "doc_id long, n_tokens long, bits binary, checkpoints array<long>, checksum long"
@@ -42,15 +40,12 @@ def write_token_files(
 ) -> None:
     """Write `doc_id` and `ids` of every row to `folder`, which must not hold such files yet.
 
-    There is a shard per shuffle partition, or more if they would exceed `max_shard_tokens`. A null
-    array is an empty document, a null `doc_id` comes first, and rows that repeat a `doc_id` are
-    all written, in the order of their codes. An id that is null, negative or not below `ID_LIMIT`
-    raises before anything is written there. Other columns are ignored.
+    `ids` is an array, or packed. There is a shard per shuffle partition, or more if they would
+    exceed `max_shard_tokens`. Null `ids` are an empty document, a null `doc_id` comes first, and
+    rows that repeat a `doc_id` are all written, the shorter first. An id that is null, negative or
+    not below `ID_LIMIT` raises before anything is written there. Other columns are ignored.
     """
-    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
-    tokens = materialize(
-        tokens.select(F.col("doc_id").cast("long"), ids.alias("ids"), F.size(ids).alias("n_tokens"))
-    )
+    tokens = materialize(_packed(tokens))
     spark = tokens.sparkSession
     symbols, counts = _count_ids(tokens)
     lengths = code_lengths(counts, max_code_bits)
@@ -107,13 +102,34 @@ def read_token_files(
     return map_batches(touched, decode, "doc_id long, start long, ids array<int>, ids_crc32 long")
 
 
+def _packed(tokens: DataFrame) -> DataFrame:
+    """`doc_id`, the packed `ids` and `n_tokens`."""
+
+    def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.set_column(1, "ids", pack(batch["ids"])) for batch in batches)
+
+    doc_id = F.col("doc_id").cast("long")
+    if dict(tokens.dtypes)["ids"] != "binary":
+        listed = F.coalesce(F.col("ids").cast("array<long>"), F.array()).alias("ids")
+        tokens = map_batches(tokens.select(doc_id, listed), pack_all, "doc_id long, ids binary")
+    return tokens.select(doc_id, F.coalesce("ids", F.lit(NO_IDS)).alias("ids")).withColumn(
+        "n_tokens", packed_size("ids")
+    )
+
+
 def _count_ids(tokens: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The ids that occur, ascending, and how often each does."""
-    valid = F.when(F.col("id").between(0, ID_LIMIT - 1), F.col("id")).alias("id")
-    table = tokens.select(F.explode("ids").alias("id")).groupBy(valid).count().toArrow()
-    if table["id"].null_count:
-        raise ValueError(f"token ids must lie between 0 and {ID_LIMIT - 1}")
-    table = table.sort_by("id")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(ID_LIMIT, np.int64)
+        for part in _in_parts(batches):
+            found = np.bincount(unpack(part["ids"]))
+            counts[: len(found)] += found
+        yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    partial_counts = map_batches(tokens, count, "id long, count long")
+    totals = partial_counts.groupBy(F.col("id").cast("int")).agg(F.sum("count").alias("count"))
+    table = totals.toArrow().sort_by("id")
     return table["id"].to_numpy(), table["count"].to_numpy()
 
 
@@ -137,7 +153,7 @@ def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _encode(docs: pa.RecordBatch, code: CanonicalCode) -> pa.RecordBatch:
-    ids, sizes = docs["ids"].flatten().to_numpy(), docs["n_tokens"].to_numpy().astype(np.int64)
+    ids, sizes = unpack(docs["ids"]), docs["n_tokens"].to_numpy()
     bounds = _bounds(sizes)
     data, byte_bounds, bits = code.encode(ids, bounds)
     block_bounds, doc_of, offsets = _blocks(sizes)

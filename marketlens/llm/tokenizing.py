@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from marketlens.llm.expressions import text_or_empty
+from marketlens.llm.packing import pack
 from marketlens.llm.tasks import map_batches, text_slices
 from marketlens.llm.words import bytes_of, cut_into_words
 
@@ -31,11 +32,14 @@ _IS_VISIBLE = np.array([chr(byte).isprintable() and chr(byte) != " " for byte in
 _SIGN_OF_BYTE = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int | None = None) -> DataFrame:
+def tokenize(
+    docs: DataFrame, tokenizer_file: str | Path, end_id: int | None = None, packed: bool = False
+) -> DataFrame:
     """One row per row of `docs`: `doc_id` and the `ids` of its whole `text`, then any `end_id`.
 
     No special token is added, and their strings in a text are ordinary text. A null text counts as
-    empty. Other columns are ignored. Only this process needs to be able to read the file.
+    empty. Other columns are ignored. Only this process needs to be able to read the file. `packed`
+    gives the ids as binary (see `packing`), which is the fastest way into `write_token_files`.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     settings = json.loads(definition)
@@ -50,11 +54,11 @@ def tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int | None = N
         for part in text_slices(batches, _BYTES_AT_A_TIME):
             encoder = encoder or _WordEncoder(shared.value)
             ids = encoder.encode_texts(part["text"], end_id)
-            yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids})
+            yield pa.record_batch({"doc_id": part["doc_id"], "ids": pack(ids) if packed else ids})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", text_or_empty())
-    return map_batches(texts, run, f"doc_id {id_type}, ids array<int>")
+    return map_batches(texts, run, f"doc_id {id_type}, ids {'binary' if packed else 'array<int>'}")
 
 
 class _WordEncoder:

@@ -95,6 +95,7 @@ def test_damaged_bits_are_noticed(spark, written, tmp_path):
     [
         ([], []),
         ([(1, None)], [(0, 1, [])]),
+        ([(1, [2**20 - 1, 0, 2**16])], [(0, 1, [2**20 - 1, 0, 2**16])]),
         ([(1, [7]), (1, [7]), (None, [7, 7])], [(0, None, [7, 7]), (2, 1, [7]), (3, 1, [7])]),
     ],
 )
@@ -104,6 +105,6 @@ def test_odd_rows(spark, tmp_path, rows, expected):
 
 
 def test_ids_out_of_range_are_refused(spark, tmp_path):
-    with pytest.raises(ValueError, match="token ids"):
+    with pytest.raises(Exception, match="token ids must lie between"):
         write_token_files(frame(spark, TOKENS, [(1, [3, -1])]), str(tmp_path))
     assert not any(tmp_path.iterdir())
