@@ -70,7 +70,9 @@ def find_template(
     pages: Sequence[Sequence[Block]], min_tokens: int, page_share: float
 ) -> list[np.ndarray]:
     """For each of a host's pages, whether each of its blocks belongs to the host's template."""
-    contents = [tuple(block.text for block in blocks) for blocks in pages]
+    contents = [
+        tuple((block.text, block.element.tag, block.in_article) for block in page) for page in pages
+    ]
     different = dict(zip(contents, pages))
     blocks = list(chain.from_iterable(different.values()))
     sizes = [len(content) for content in different]
