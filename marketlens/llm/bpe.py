@@ -9,7 +9,8 @@ looks them up; it merges nothing. No text is shuffled.
 
 import base64
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import ColumnLike
+from marketlens.functions.columns import ColumnLike, as_column
 from marketlens.llm.expressions import let, text_or_empty
 from marketlens.llm.tasks import map_batches, text_slices
 from marketlens.llm.words import SPLIT_PATTERN, cut_into_words
@@ -32,7 +33,9 @@ _MAX_TABLE_WORD_BYTES = 32
 _BYTES_AT_A_TIME = 10_000_000
 
 # Spark searches a map from one end, so the rank map is hashed into a prime number of small ones.
-_BUCKETS = 32_749
+_BUCKETS = 8191
+
+Encoder = Callable[[ColumnLike], Column]
 
 
 class Vocabulary:
@@ -46,13 +49,17 @@ class Vocabulary:
         merges = [{} for _ in range(_BUCKETS)]
         for token, rank in ranks.items():
             tokens[rank] = base64.b64encode(token).decode()
-            for cut in range(1, len(token)):
-                if token[:cut] in ranks and token[cut:] in ranks:
-                    pair = ranks[token[:cut]] * self._size + ranks[token[cut:]]
-                    merges[pair % _BUCKETS][pair] = rank
-        self._pairs = _literal([list(bucket) for bucket in merges], "array<array<long>>")
-        self._ranks = _literal([list(bucket.values()) for bucket in merges], "array<array<long>>")
-        self._bytes = _literal([ranks[bytes([byte])] for byte in range(256)], "array<long>")
+            if halves := _last_merge(token, ranks):
+                key, bucket = divmod(ranks[halves[0]] * self._size + ranks[halves[1]], _BUCKETS)
+                merges[bucket][key] = rank
+        rank_map = {
+            "keys": [list(bucket) for bucket in merges],
+            "ranks": [list(bucket.values()) for bucket in merges],
+            "bytes": [ranks[bytes([byte])] for byte in range(256)],
+        }
+        self._rank_map = _literal(
+            rank_map, "keys array<array<long>>, ranks array<array<long>>, bytes array<long>"
+        )
         self._tokens = _literal(tokens, "array<binary>")
 
     @classmethod
@@ -63,16 +70,37 @@ class Vocabulary:
 
     def encode(self, text: ColumnLike) -> Column:
         """The ids of a text, folding each match of `SPLIT_PATTERN` by itself; null for null."""
-        matches = F.regexp_extract_all(text, F.lit(f"(?U){SPLIT_PATTERN}"), 0)
-        return F.flatten(F.transform(matches.cast("array<binary>"), self._fold)).cast("array<int>")
+        return let(as_column(text), lambda whole: self.with_encoder(lambda encoder: encoder(whole)))
+
+    def with_encoder(self, body: Callable[[Encoder], Column]) -> Column:
+        """The expression that `body` builds with an `encode` of its own.
+
+        The rank map is bound once at the top. Spark copies an expression's text at every level
+        when it describes a plan, which for a literal deep inside takes hundreds of megabytes.
+        """
+
+        def bound(rank_map: Column) -> Column:
+            def encoder(text: ColumnLike) -> Column:
+                matches = F.regexp_extract_all(text, F.lit(f"(?U){SPLIT_PATTERN}"), 0)
+                words = matches.cast("array<binary>")
+                folded = F.transform(words, lambda word: self._fold(word, rank_map))
+                return F.flatten(folded).cast("array<int>")
+
+            return body(encoder)
+
+        return let(self._rank_map, bound)
 
     def decode(self, ids: ColumnLike) -> Column:
         """The bytes that an array of ids stands for. Unknown and null ids stand for nothing."""
+
         # The casts keep every byte as it is, even where a piece is only part of a character.
-        pieces = self._tokens.cast("array<string>")
-        return F.concat_ws("", F.transform(ids, lambda token: F.get(pieces, token))).cast("binary")
+        def joined(given: Column) -> Column:
+            pieces = F.transform(given["ids"], lambda token: F.get(given["tokens"], token))
+            return F.concat_ws("", pieces.cast("array<string>")).cast("binary")
+
+        return let(F.struct(self._tokens.alias("tokens"), as_column(ids).alias("ids")), joined)
 
-    def _fold(self, word: Column) -> Column:
+    def _fold(self, word: Column, rank_map: Column) -> Column:
         def state(pieces: Column, done: bool) -> Column:
             return F.struct(pieces.alias("pieces"), F.lit(done).alias("done"))
 
@@ -88,13 +116,14 @@ class Vocabulary:
             return F.when(before["done"], before).otherwise(let(F.transform(pairs, rank), merge))
 
         def rank(pair: Column) -> Column:
+            key = F.call_function("div", pair, F.lit(_BUCKETS))
             bucket = (pair % _BUCKETS).cast("int")
-            entry = F.array_position(self._pairs[bucket], pair).cast("int") - 1
-            return F.get(self._ranks[bucket], entry)
+            entry = F.array_position(rank_map["keys"][bucket], key).cast("int") - 1
+            return F.get(rank_map["ranks"][bucket], entry)
 
         # In this encoding, each byte is the character of the same number.
         characters = F.split(F.decode(word, "ISO-8859-1"), "")
-        single_bytes = F.transform(characters, lambda byte: self._bytes[F.ascii(byte)])
+        single_bytes = F.transform(characters, lambda byte: rank_map["bytes"][F.ascii(byte)])
         steps = F.sequence(F.lit(1), F.length(word))
         return F.aggregate(steps, state(single_bytes, False), step)["pieces"]
 
@@ -121,16 +150,32 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = 1_000_000
                 table = pq.ParquetFile(fetched).read(use_threads=False)
             yield _look_up(part, table)
 
-    def with_rare_word(run: Column, word: Column) -> Column:
-        return F.when(word.isNull(), run).otherwise(F.concat(run, vocabulary.encode(word)))
+    def spliced(encoder: Encoder) -> Column:
+        def with_rare_word(run: Column, word: Column) -> Column:
+            return F.when(word.isNull(), run).otherwise(F.concat(run, encoder(word)))
+
+        return F.flatten(F.zip_with("runs", "rare", with_rare_word))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {id_type}, runs array<array<int>>, rare array<string>"
-    ids = F.flatten(F.zip_with("runs", "rare", with_rare_word))
+    ids = vocabulary.with_encoder(spliced)
     return map_batches(texts, look_up, columns).select("doc_id", ids.alias("ids"))
 
 
-def _literal(value: list, schema: str) -> Column:
+def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes] | None:
+    """The two pieces that a token is made of. Its bytes merge in the same order in every word."""
+    pieces = [token[at : at + 1] for at in range(len(token))]
+    while len(pieces) > 2:
+        pairs = (left + right for left, right in pairwise(pieces))
+        known = [(ranks[pair], at, pair) for at, pair in enumerate(pairs) if pair in ranks]
+        if not known:
+            return None
+        _, at, merged = min(known)
+        pieces[at : at + 2] = [merged]
+    return pieces if len(pieces) == 2 else None
+
+
+def _literal(value: list | dict, schema: str) -> Column:
     """A large constant that crosses to the JVM as one string, which the optimizer then parses."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), schema)
 
