@@ -51,15 +51,10 @@ class Vocabulary:
             tokens[rank] = base64.b64encode(token).decode()
             if halves := _last_merge(token, ranks):
                 key, bucket = divmod(ranks[halves[0]] * self._size + ranks[halves[1]], _BUCKETS)
-                merges[bucket][key] = rank
-        rank_map = {
-            "keys": [list(bucket) for bucket in merges],
-            "ranks": [list(bucket.values()) for bucket in merges],
-            "bytes": [ranks[bytes([byte])] for byte in range(256)],
-        }
-        self._rank_map = _literal(
-            rank_map, "keys array<array<long>>, ranks array<array<long>>, bytes array<long>"
-        )
+                # The lowest bit marks pairs of equal pieces, the only ones that can overlap.
+                merges[bucket][key] = 2 * rank + (halves[0] == halves[1])
+        rank_map = {"merges": merges, "bytes": [ranks[bytes([byte])] for byte in range(256)]}
+        self._rank_map = _literal(rank_map, "merges array<map<string, long>>, bytes array<long>")
         self._tokens = _literal(tokens, "array<binary>")
 
     @classmethod
@@ -116,10 +111,8 @@ class Vocabulary:
             return F.when(before["done"], before).otherwise(let(F.transform(pairs, rank), merge))
 
         def rank(pair: Column) -> Column:
-            key = F.call_function("div", pair, F.lit(_BUCKETS))
-            bucket = (pair % _BUCKETS).cast("int")
-            entry = F.array_position(rank_map["keys"][bucket], key).cast("int") - 1
-            return F.get(rank_map["ranks"][bucket], entry)
+            key = F.call_function("div", pair, F.lit(_BUCKETS)).cast("string")
+            return rank_map["merges"][(pair % _BUCKETS).cast("int")][key]
 
         # In this encoding, each byte is the character of the same number.
         characters = F.split(F.decode(word, "ISO-8859-1"), "")
@@ -182,20 +175,20 @@ def _literal(value: list | dict, schema: str) -> Column:
 
 def _merge_all(pieces: Column, ranks: Column, best: Column) -> Column:
     """Merge every pair of the `best` rank at once, so that a long word takes few steps."""
+    token = F.shiftright(best, 1)
 
     def merged(chosen: Column) -> Column:
         def piece_after(piece: Column, at: Column) -> Column:
             was_taken = F.get(chosen, at - 1) == best
-            return F.when(chosen[at] == best, best).when(was_taken, -1).otherwise(piece)
+            return F.when(chosen[at] == best, token).when(was_taken, -1).otherwise(piece)
 
         return F.array_remove(F.transform(pieces, piece_after), -1)
 
-    # Only pairs of equal pieces can overlap, as in "aaa", and then the left one wins.
-    second = F.array_position(ranks, best).cast("int")
+    # Where pairs overlap, as in "aaa", the left one wins.
     marks = F.array_join(F.transform(ranks, lambda rank: F.when(rank == best, "+")), "", "-")
     apart = F.split(F.replace(marks, F.lit("++"), F.lit("+-")), "")
     thinned = F.transform(apart, lambda mark: F.when(mark == "+", best))
-    return let(F.when(pieces[second - 1] == pieces[second], thinned).otherwise(ranks), merged)
+    return let(F.when(best % 2 == 1, thinned).otherwise(ranks), merged)
 
 
 def _frequent_words(texts: DataFrame, limit: int) -> DataFrame:
