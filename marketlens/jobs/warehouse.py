@@ -1,16 +1,14 @@
 """Loading raw extracts into a typed warehouse that holds no repeated key and no orphan."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.jobs.parallel import run_parents_first, run_together
+from marketlens.jobs.parallel import run_parents_first
 from marketlens.jobs.repeats import NewRows, without_repeats
 from marketlens.operators.constraints import LENGTH, NULL, ORPHAN, first_violation, reason
 from marketlens.operators.joins import flag_matches
 from marketlens.operators.reshape import stack, tally
-from marketlens.sources.schema import TABLES, WAREHOUSE, Field, Table
+from marketlens.sources.schema import TABLES, Field, Table
 from marketlens.sources.store import TableStore, new_batch, open_store, quarantine_of
 from marketlens.sources.tables import Source, read_table
 from marketlens.workspace import materialize
@@ -24,20 +22,18 @@ def warehouse_load(
     A row is quarantined for the first of: a null in a required column, a text that is too long,
     and a foreign key without a loaded parent, so rejections cascade. Values are never changed.
     Rows that the warehouse already holds count as repeated, and differing rows with one key stop
-    the load before anything is written. Name the extract with `batch` to let a rerun skip the
+    the load before that table's write. Name the extract with `batch` to let a rerun skip the
     writes that had finished, and report as if it were the first.
     """
     target, batch = open_store(spark, store), batch or new_batch()
+    screened: dict[Table, tuple[int, NewRows]] = {}
 
-    def screen(table: Table) -> tuple[int, NewRows]:
+    def screen(table: Table) -> None:
         raw = read_table(spark, source, table)
         target.create(table.name, table.struct, table.key)
         version = target.version(table.name)
         stored = target.read(table.name, before=batch) if version else None
-        return version, without_repeats(raw, table, stored)
-
-    screens = run_together(spark, (partial(screen, table) for table in WAREHOUSE))
-    screened = dict(zip(WAREHOUSE, screens))
+        screened[table] = version, without_repeats(raw, table, stored)
 
     def load(table: Table) -> DataFrame:
         version, new = screened[table]
@@ -46,7 +42,7 @@ def warehouse_load(
             target.append_checked(table.name, checked, batch, version)
         return _ledger(new, table, target, batch)
 
-    return tally("table_name", *run_parents_first(spark, load))
+    return tally("table_name", *run_parents_first(spark, load, screen))
 
 
 def _with_reject_reason(new: NewRows, table: Table, store: TableStore) -> DataFrame:
