@@ -5,8 +5,9 @@ substrings that many distinct pages share. Blocks that those cover are the host'
 their markup. Comments and rotating adverts never repeat, and a lone page has nothing to be compared
 with, so the unique runs that remain are then checked against the markup as well.
 
-A large host is dealt into slices of pages, each with a suffix array of its own. A template shows in
-a few hundred of its pages, so nothing is lost, and no task depends on the size of a host.
+Pages are worked on in slices, each with a suffix array of its own, so no task depends on the size
+of a host. Slices decide nothing: the pages that hold each run of tokens are added up over the whole
+host, under a 64-bit hash of the run, before any block is judged.
 """
 
 from collections import Counter
@@ -16,16 +17,19 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.expressions import text_or_empty
 from marketlens.llm.html_article import article_blocks
 from marketlens.llm.html_blocks import Block, read_blocks
-from marketlens.llm.suffix_array import Repeats
-from marketlens.llm.tasks import map_groups
+from marketlens.llm.html_runs import Outline, Runs
+from marketlens.llm.slice_counts import Counts, total_counts
+from marketlens.llm.tasks import map_batches, map_rows, slices_by_size
 from marketlens.llm.urls import host_of
-from marketlens.operators.joins import HotKeys
+from marketlens.workspace import materialize
 
 # A block is repeated if repeats cover this share of its words; the rest may be a date or a name.
 _COVERED_SHARE = 0.7
@@ -38,9 +42,16 @@ _OWN_SHARE = 0.1
 # declared article it takes more, and nearly all of the pages.
 _MIN_PAGES, _ARTICLE_MIN_PAGES, _ARTICLE_PAGE_SHARE = 3, 8, 0.9
 
-# One suffix array covers about this many characters of HTML, and at most twice as many and a page.
-_CHARS_PER_ARRAY = 2_000_000
+# A slice ends with the page that brings it to this many bytes of HTML.
+_BYTES_PER_SLICE = 2_000_000
 
+# The runs of about this many bytes of HTML are added up at a time.
+_BYTES_PER_BUCKET = 2_000_000
+
+# Short hashes have this many bits more than it takes to number the bytes of all pages.
+_SPARE_BITS = 6
+
+_OUTLINES = "slice long, outline binary, contents array<struct<content binary, markup binary>>"
 _COLUMNS = "page_id long, url string, text string, template_blocks int, other_removed_blocks int"
 
 
@@ -57,55 +68,131 @@ def extract_main_text(
 
     A null or empty page gives the empty text. Pages without a host are judged by their markup
     alone. Copies of a page count once and each keep their text. Other columns are ignored.
+    `pages_per_slice` sizes the units of work, and has no effect on the result.
     """
-    hosted = pages.select(
-        F.col("page_id").cast("long"), "url", text_or_empty("html"), host_of("url").alias("host")
-    )
-    sliced = HotKeys(hosted, "host", rows_per_slice=pages_per_slice).deal(hosted, "page_id")
-    extract = partial(_extract_slice, min_tokens=min_tokens, page_share=page_share)
-    return map_groups(sliced, ["host", "_slice"], ["page_id", "url"], extract, _COLUMNS)
+    host = F.coalesce(host_of("url"), F.lit("")).alias("host")
+    hosted = pages.select(F.col("page_id").cast("long"), "url", text_or_empty("html"), host)
+    pack = partial(_pack_slices, pages_per_slice=pages_per_slice)
+    packed = map_batches(hosted, pack, "pages binary, size long")
+    slices = materialize(packed.withColumn("slice", F.monotonically_increasing_id()))
+    size = slices.agg(F.sum("size")).first()[0] or 0
+    buckets = max(size // _BYTES_PER_BUCKET, pages.sparkSession.sparkContext.defaultParallelism)
+
+    # Most runs are on one page only, and short hashes rule those out cheaply. Two runs with the
+    # same short hash both stay candidates, and their full hashes then tell them apart.
+    hashing = {"min_tokens": min_tokens, "bits": min(size.bit_length() + _SPARE_BITS, 64)}
+    rough = total_counts(slices, partial(_count_pages, **hashing), buckets, "in_pages")
+    screened = slices.join(rough, "slice", "left")
+    outlines = materialize(map_rows(screened, partial(_outline, **hashing), _OUTLINES))
+
+    # Which pages are distinct depends on the whole host, so they take a count of their own.
+    known = outlines.drop("contents").join(materialize(_originals(outlines)), "slice", "left")
+    shared = materialize(total_counts(known, _count_originals, buckets, "in_originals"))
+    known = known.join(shared, "slice", "left")
+    count = partial(_count_distinct, min_tokens=min_tokens)
+    known = known.join(total_counts(known, count, buckets, "in_distinct"), "slice", "left")
+
+    extract = partial(_extract, min_tokens=min_tokens, page_share=page_share)
+    return map_rows(slices.join(known, "slice", "left"), extract, _COLUMNS)
+
+
+def _pack_slices(
+    batches: Iterator[pa.RecordBatch], pages_per_slice: int
+) -> Iterator[pa.RecordBatch]:
+    """One compressed row for each slice of neighbouring pages, whatever their hosts."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for batch in batches:
+        for start in range(0, len(batch), pages_per_slice):
+            some = batch.slice(start, pages_per_slice)
+            sizes = pc.binary_length(some["html"]).to_pylist()
+            for pages in slices_by_size(some, sizes, _BYTES_PER_SLICE):
+                sink, size = pa.BufferOutputStream(), pc.sum(pc.binary_length(pages["html"]))
+                with pa.ipc.new_stream(sink, pages.schema, options=options) as writer:
+                    writer.write_batch(pages)
+                packed = sink.getvalue().to_pybytes()
+                yield pa.record_batch([[packed], [size.as_py()]], names=["pages", "size"])
+
+
+def _read_slice(row: dict) -> tuple[list[dict], list[list[Block]]]:
+    """A slice's pages, and the blocks that each has compared: none if it has no host."""
+    pages = pa.ipc.open_stream(row["pages"]).read_all().to_pylist()
+    return pages, [read_blocks(page["html"]) if page["host"] else [] for page in pages]
+
+
+def _count_pages(row: dict, min_tokens: int, bits: int) -> Counts:
+    pages, compared = _read_slice(row)
+    return Runs([page["host"] for page in pages], compared, min_tokens).holders(bits)
+
+
+def _outline(rows: Iterator[dict], min_tokens: int, bits: int) -> Iterator[tuple]:
+    for row in rows:
+        pages, compared = _read_slice(row)
+        hosts = [page["host"] for page in pages]
+        outline = Runs(hosts, compared, min_tokens).outline(row["in_pages"], bits)
+        yield row["slice"], outline.pack(), list(map(_digests, hosts, compared))
+
+
+def _digests(host: str, blocks: Sequence[Block]) -> tuple[bytes, bytes]:
+    """Of what the copies of a page have in common, and of the markup in which they may differ."""
+    content = "\n".join([host, *(f"{it.element.tag} {it.in_article} {it.text}" for it in blocks)])
+    markup = repr([block.element.section.names for block in blocks])
+    return xxhash.xxh3_128_digest(content.encode()), xxhash.xxh3_64_digest(markup.encode())
+
+
+def _originals(outlines: DataFrame) -> DataFrame:
+    """For each slice, the places of the pages that stand for all their copies on their host."""
+    pages = outlines.select("slice", F.posexplode("contents").alias("place", "page"))
+    first = F.min(F.struct("page.markup", "slice", "place")).alias("first")
+    chosen = pages.groupBy("page.content").agg(first).select("first.*")
+    return chosen.groupBy("slice").agg(F.collect_list("place").alias("originals"))
+
+
+def _is_original(row: dict, outline: Outline) -> np.ndarray:
+    return np.isin(np.arange(len(outline.hosts)), row["originals"] or [])
+
+
+def _count_originals(row: dict) -> Counts:
+    outline = Outline.unpack(row["outline"])
+    return outline.holders(_is_original(row, outline))
 
 
-def find_template(
-    pages: Sequence[Sequence[Block]], min_tokens: int, page_share: float
+def _own_words(row: dict, outline: Outline, min_tokens: int) -> np.ndarray:
+    """The words of each block, unless it is furniture or another page of the host has it too."""
+    holders = Counts.read(np.unique(outline.run_hashes), row["in_originals"])
+    covered = outline.covered_words(holders, np.full(len(outline.hosts), 2), min_tokens)
+    return outline.plain_words * (covered < _COVERED_SHARE * outline.words)
+
+
+def _count_distinct(row: dict, min_tokens: int) -> Counts:
+    """How many distinct pages hold each run and, under each host's hash, how many it has."""
+    outline = Outline.unpack(row["outline"])
+    per_page = partial(np.bincount, outline.page_of, minlength=len(outline.hosts))
+    own, plain = per_page(_own_words(row, outline, min_tokens)), per_page(outline.plain_words)
+    distinct = _is_original(row, outline) & (own > _OWN_SHARE * plain)
+    return Counts.merged([outline.holders(distinct), Counts.summed(outline.hosts, distinct)])
+
+
+def _find_template(
+    row: dict, pages: Sequence[Sequence[Block]], min_tokens: int, page_share: float
 ) -> list[np.ndarray]:
-    """For each of a host's pages, whether each of its blocks belongs to the host's template."""
-    contents = [
-        tuple((block.text, block.element.tag, block.in_article) for block in page) for page in pages
-    ]
-    different = dict(zip(contents, pages))
-    blocks = list(chain.from_iterable(different.values()))
-    sizes = [len(content) for content in different]
-    page_of, page_ends = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes)
-
-    # Two tags open each block and one closes it, so a lone "Advertisement" is a long run too.
-    tokens = [
-        [f"<{block.element.section.names} ", f"<{block.element.tag} ", *block.text.split(), "> "]
-        for block in blocks
-    ]
-    listed = pa.array(tokens, pa.list_(pa.string()))
-    ids = listed.flatten().dictionary_encode().indices.to_numpy()
-    offsets = listed.offsets.to_numpy()
-    repeats = Repeats(np.split(ids, offsets[page_ends[:-1]]), min_tokens)
-    first_word, words = offsets[:-1] + page_of + 2, np.diff(offsets) - 3
-
-    def repeated(counted: np.ndarray, min_pages: float) -> np.ndarray:
-        covered = np.append(0, np.cumsum(repeats.covered(counted, min_pages)))
-        return covered[first_word + words] - covered[first_word] >= _COVERED_SHARE * words
-
-    plain_words = words * np.array([not block.is_furniture for block in blocks], bool)
-    own_words = plain_words * ~repeated(np.ones(len(sizes), bool), 2)
-    per_page = partial(np.bincount, page_of, minlength=len(sizes))
-    distinct = per_page(own_words) > _OWN_SHARE * per_page(plain_words)
-    apart = map(_stand_apart, different.values(), np.split(own_words > 0, page_ends[:-1]))
-    is_template = repeated(distinct, 2) & np.fromiter(chain.from_iterable(apart), bool)
+    """For each of a slice's pages, whether each of its blocks belongs to its host's template."""
+    outline = Outline.unpack(row["outline"])
+    holders = Counts.read(np.union1d(outline.run_hashes, outline.hosts), row["in_distinct"])
+    distinct, page_ends = holders.of(outline.hosts), np.cumsum([len(page) for page in pages])
+
+    def repeated(min_pages: int, share: float) -> np.ndarray:
+        needed = np.maximum(min_pages, share * distinct)
+        return outline.covered_words(holders, needed, min_tokens) >= _COVERED_SHARE * outline.words
+
+    is_own = _own_words(row, outline, min_tokens) > 0
+    apart = map(_stand_apart, pages, np.split(is_own, page_ends[:-1]))
+    is_template = repeated(2, 0) & np.fromiter(chain.from_iterable(apart), bool)
     is_template |= np.where(
-        np.array([block.in_article for block in blocks], bool),
-        repeated(distinct, max(_ARTICLE_MIN_PAGES, _ARTICLE_PAGE_SHARE * distinct.sum())),
-        repeated(distinct, max(_MIN_PAGES, page_share * distinct.sum())),
+        np.array([block.in_article for block in chain.from_iterable(pages)], bool),
+        repeated(_ARTICLE_MIN_PAGES, _ARTICLE_PAGE_SHARE),
+        repeated(_MIN_PAGES, page_share),
     )
-    flags = dict(zip(different, np.split(is_template, page_ends[:-1])))
-    return [flags[content] for content in contents]
+    return np.split(is_template, page_ends[:-1])
 
 
 def _stand_apart(blocks: Sequence[Block], is_own: np.ndarray) -> list[bool]:
@@ -129,27 +216,14 @@ def _stand_apart(blocks: Sequence[Block], is_own: np.ndarray) -> list[bool]:
     ]
 
 
-def _extract_slice(rows: Iterator[dict], min_tokens: int, page_share: float) -> Iterator[tuple]:
-    for batch in _batches(rows):
-        pages = [read_blocks(row["html"]) for row in batch]
-        if batch[0]["host"]:
-            templates = find_template(pages, min_tokens, page_share)
-        else:
-            templates = [np.zeros(len(blocks), bool) for blocks in pages]
-        for row, blocks, template in zip(batch, pages, templates):
+def _extract(rows: Iterator[dict], min_tokens: int, page_share: float) -> Iterator[tuple]:
+    for row in rows:
+        pages, compared = _read_slice(row)
+        templates = _find_template(row, compared, min_tokens, page_share)
+        for page, blocks, template in zip(pages, compared, templates):
+            if not page["host"]:
+                blocks = read_blocks(page["html"])
+                template = np.zeros(len(blocks), bool)
             kept, repeated = article_blocks(blocks, template), int(template.sum())
             text = "\n".join(block.text for block in kept)
-            yield row["page_id"], row["url"], text, repeated, len(blocks) - repeated - len(kept)
-
-
-def _batches(rows: Iterator[dict]) -> Iterator[list[dict]]:
-    """Runs of pages for one suffix array each. A short last run joins the one before it."""
-    full, filling, chars = [], [], 0
-    for row in rows:
-        filling.append(row)
-        chars += max(len(row["html"]), 1000)
-        if chars >= _CHARS_PER_ARRAY:
-            if full:
-                yield full
-            full, filling, chars = filling, [], 0
-    yield full + filling
+            yield page["page_id"], page["url"], text, repeated, len(blocks) - repeated - len(kept)

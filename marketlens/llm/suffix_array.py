@@ -50,10 +50,19 @@ class Repeats:
             visits[np.diff(visits, prepend=-1) > 0], len(streams)
         )
 
+    def holders(self) -> tuple[np.ndarray, np.ndarray]:
+        """One start of each distinct run of `min_tokens` tokens, and how many streams hold it."""
+        return self._order[np.diff(self._runs, prepend=-1) > 0], np.bincount(self._visited_runs)
+
     def covered(self, counted: np.ndarray, min_streams: float) -> np.ndarray:
         """Whether each token lies in a repeat that `min_streams` of the `counted` streams hold."""
         holders = np.bincount(self._visited_runs, counted[self._visitors])
         opens = np.zeros(len(self._order), np.int32)
         opens[self._order] = holders[self._runs] >= min_streams
-        opened = np.cumsum(opens)
-        return opened > np.pad(opened, (self._min_tokens, 0))[: len(opened)]
+        return covered_tokens(opens, self._min_tokens)
+
+
+def covered_tokens(opens: np.ndarray, length: int) -> np.ndarray:
+    """Whether each token lies in one of the runs of `length` tokens that start at `opens`."""
+    opened = np.cumsum(opens)
+    return opened > np.pad(opened, (length, 0))[: len(opened)]

@@ -118,3 +118,24 @@ def test_unique_comments_beyond_the_template_are_no_part_of_the_article(spark):
 
     expected = [f"{prose(at, 5)}\n{prose(at + 100)}\n{prose(at + 200, 9)}" for at in range(6)]
     assert extract(spark, map(page, range(6))) == expected
+
+
+def boxed(seed, box=None, host="site.test", script=""):
+    """An article, with a box whose markup does not tell what it is."""
+    box = f"<div class=box7>{box}</div>" if box else ""
+    return f"http://{host}/", f"<script>{script}</script><article><p>{prose(seed)}{box}</article>"
+
+
+@pytest.mark.parametrize("pages_per_slice", [1, 200])
+def test_repeats_are_counted_over_the_whole_host(spark, pages_per_slice):
+    notice, aside = prose("notice", 15), prose("aside", 15)
+    pages = [boxed(at, notice if at in (0, 39) else None) for at in range(40)]
+    pages += [boxed(0, notice), boxed(40, notice, "other.test"), *[boxed(41, aside)] * 3]
+    expected = [*map(prose, range(40)), prose(0), f"{prose(40)}\n{notice}"]
+    expected += [f"{prose(41)}\n{aside}"] * 3
+    assert extract(spark, pages, pages_per_slice=pages_per_slice) == expected
+
+
+def test_repeats_are_found_between_very_large_pages(spark):
+    pages = [boxed(at, prose("notice", 15), script="x" * 2_100_000) for at in range(2)]
+    assert extract(spark, pages) == [prose(0), prose(1)]
