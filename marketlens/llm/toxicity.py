@@ -4,6 +4,9 @@ Each n-gram's count is scaled by its naive Bayes log-count ratio before a logist
 fitted (Wang and Manning, "Baselines and bigrams", 2012). The ridge penalty then costs little on
 n-grams that the counts already mark as telling, so a few hundred examples go a long way. Characters
 catch inflected and misspelt insults that a word list would miss. Scoring shuffles nothing.
+
+A long text is scored in overlapping windows of ordinary length, so that the text around a toxic
+passage does not dilute it.
 """
 
 import math
@@ -35,6 +38,13 @@ _PENALTY = 1.0
 _ORDINARY_NGRAMS = 7000
 _ADDED_NGRAMS = 500
 
+# A window is a text of ordinary length.
+_WINDOW_CHARS = _ORDINARY_NGRAMS // len(NGRAM_LENGTHS)
+
+# One in some thousands of clean windows looks toxic by chance. Among this many, about 5,000 words,
+# that is rare enough for the worst window to decide alone.
+_TRUSTED_WINDOWS = 25
+
 # The log-odds of toxicity when there is no example to go by: about one in a hundred.
 _UNTRAINED_LOG_ODDS = -4.6
 
@@ -74,6 +84,9 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `toxicity`, the chance from 0 to 1 that each whole `text` is toxic.
 
+    A text scores as its worst window. Chance hits add up with length, so beyond about 5,000 words
+    the odds are at most those that all windows give per 5,000 words.
+
     A column of that name is replaced. A null or empty text has no n-grams, and gets the score of
     a text with no telling ones.
     """
@@ -82,12 +95,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf("double")
     def evidence(texts: pa.Array) -> pa.Array:
-        sums = [weighted.of(text)[1].sum() for text in python_values(texts)]
-        return pa.array(sums, pa.float64())
+        worst = [_soft_maximum(weighted.window_sums(text)) for text in python_values(texts)]
+        return pa.array(worst, pa.float64())
 
     return docs.withColumn("toxicity", 1 / (1 + F.exp(-model.intercept - evidence("text"))))
 
 
+def _soft_maximum(evidence: np.ndarray) -> float:
+    """The greatest of the windows' log-odds, held to `_TRUSTED_WINDOWS` times their mean odds."""
+    most = evidence.max()
+    return most + min(0.0, math.log(_TRUSTED_WINDOWS * np.exp(evidence - most).mean()))
+
+
 def _log_count_ratios(examples: DataFrame, max_ngrams: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the most telling n-grams, ascending, and how much likelier each is if toxic."""
     counts = materialize(
@@ -117,15 +136,26 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     counts = np.zeros((2, 2**_HASH_BITS), np.int32)
     for batch in batches:
         for example in python_values(batch):
-            ngrams, amounts = _damped_counts(_ngram_hashes(example["text"]))
+            ngrams, amounts = _damped_counts(_ngram_hashes(_spaced(example["text"])))
             counts[example["label"]][ngrams] += amounts
     seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
     yield pa.record_batch([seen, *counts[:, seen]], names=["ngram", "clean", "toxic"])
 
 
-def _ngram_hashes(text: str | None) -> np.ndarray:
-    """The hash of every n-gram of the text, in lower case and with single spaces."""
-    spaced = f" {' '.join((text or '').lower().split())} "
+def _spaced(text: str | None) -> str:
+    """The text in lower case, with single spaces between and around its words."""
+    return f" {' '.join((text or '').lower().split())} "
+
+
+def _windows(spaced: str) -> Iterator[str]:
+    """Equally long windows from the text's start to its end, each overlapping half of the next."""
+    last = max(len(spaced) - _WINDOW_CHARS, 0)
+    for start in [*range(0, last, _WINDOW_CHARS // 2), last]:
+        yield spaced[start : start + _WINDOW_CHARS]
+
+
+def _ngram_hashes(spaced: str) -> np.ndarray:
+    """The hash of every n-gram of a spaced text."""
     points = np.frombuffer(spaced.encode("utf-32-le"), np.uint32)
     rolling, found = np.zeros(len(points), np.uint64), []
     for length in range(1, max(NGRAM_LENGTHS) + 1):
@@ -150,11 +180,18 @@ class _Features:
 
     def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The positions among the chosen n-grams of those in a text, and their values."""
+        return self._of_spaced(_spaced(text))
+
+    def window_sums(self, text: str | None) -> np.ndarray:
+        """The sum of the values in each window of a text."""
+        return np.array([self._of_spaced(window)[1].sum() for window in _windows(_spaced(text))])
+
+    def _of_spaced(self, spaced: str) -> tuple[np.ndarray, np.ndarray]:
         # This index is large, so each task builds its own instead of receiving it.
         if self._is_chosen is None:
             self._is_chosen = np.zeros(2**_HASH_BITS, bool)
             self._is_chosen[self._ngrams] = True
-        hashes = _ngram_hashes(text)
+        hashes = _ngram_hashes(spaced)
         found, amounts = _damped_counts(hashes[self._is_chosen[hashes]])
         positions = np.searchsorted(self._ngrams, found.astype(self._ngrams.dtype))
         by_length = math.sqrt(_ORDINARY_NGRAMS / (len(hashes) + _ADDED_NGRAMS))

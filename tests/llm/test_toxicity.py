@@ -38,6 +38,21 @@ def test_inflected_insults_count_in_any_case_and_at_the_very_end(spark, model):
     assert before < 0.1 < 0.5 < after
 
 
+def test_a_very_long_text_is_toxic_only_if_its_parts_are(spark, model):
+    parts = [prose(("part", seed), 400) for seed in range(250)]
+    toxic = [insulting(part, seed) for seed, part in enumerate(parts)]
+    clean_score, toxic_score = scores(spark, [" ".join(parts), " ".join(toxic)], model)
+    assert clean_score < 0.5 < toxic_score
+
+
+@pytest.mark.parametrize("place", [0, 9_990, 20_000])
+def test_a_toxic_passage_counts_anywhere_in_a_long_clean_text(spark, model, place):
+    words, passage = prose("book", 20_000).split(), insulting(insulting(prose("passage", 60)), 1)
+    texts = [" ".join(words), " ".join([*words[:place], passage, *words[place:]])]
+    before, after = scores(spark, texts, model)
+    assert before < 0.5 < after
+
+
 def test_odd_texts_are_clean_and_keep_their_columns(spark, model):
     docs = with_clashes(documents(spark, ODD_TEXTS + [{"doc_id": None}] * 2), "toxicity")
     scored = score_toxicity(docs, model)
