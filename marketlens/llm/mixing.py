@@ -25,9 +25,6 @@ Weights = Mapping[SourceName, float]
 # The flow is solved in one process and its rules are broadcast, so the pools are counted first.
 MAX_POOLS = 200_000
 
-# A pool's last few words are made up from this many of the documents that come next in its order.
-_SPARE_LOTS = 32
-
 
 @dataclass(frozen=True)
 class Mix:
@@ -61,10 +58,10 @@ def mix_sources(
 
     No document is taken more than `max_copies` times, and what a source therefore cannot give is
     shared among the others. Each copy counts toward one source only, so sources that overlap may
-    fall short of their targets; `Mix.drawn` shows that. A pool misses its share by at most half a
-    document. The choice depends only on the seed, the ids and the sizes. Rows that share a
-    `doc_id`, null included, each count and are chosen together. Every row and column is returned,
-    but columns named `size` or `copies` are replaced.
+    fall short of their targets; `Mix.drawn` shows that. A pool misses its share by at most half the
+    smallest document that it could still give. The choice depends only on the seed, the ids and the
+    sizes. Rows that share a `doc_id`, null included, each count and are chosen together. Every row
+    and column is returned, but columns named `size` or `copies` are replaced.
     """
     sources = F.array("source") if sources is None else sources
     pool = F.array_sort(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array())))
@@ -147,34 +144,57 @@ def _selection_rules(
         .where((gap >= 0) & (gap < F.col("size")))
         .select("pool", F.col("draw").alias("cut"), gap.alias("gap"))
     )
-    turn = F.row_number().over(Window.partitionBy("pool").orderBy("draw"))
-    fillers = (
-        lots.join(F.broadcast(cuts), "pool")
-        .where((F.col("draw") >= F.col("cut")) & (F.col("size") > 0))
+    rule = F.struct("pool", "passes", "cut", "fillers").alias("_mix_rule")
+    rules = plan.join(cuts, "pool", "left").join(_fillers(lots, cuts), "pool", "left")
+    return materialize(rules.select(rule))
+
+
+def _fillers(lots: DataFrame, cuts: DataFrame) -> DataFrame:
+    """For each pool, the draws that close its gap, chosen among all lots from its cut on.
+
+    Lots of one size are interchangeable, so the choice needs only the number of lots of each size.
+    """
+    spare = lots.join(F.broadcast(cuts), "pool")
+    spare = spare.where((F.col("draw") >= F.col("cut")) & (F.col("size") > 0))
+    wanted = materialize(
+        spare.groupBy("pool", "gap", "size")
+        .agg(F.count("*").alias("lots"))
+        .groupBy("pool", "gap")
+        .agg(F.collect_list(F.struct("size", "lots")).alias("stock"))
+        .select("pool", F.inline(_fill(F.col("gap"), F.col("stock"))))
+        .groupBy("pool", "size")
+        .agg(F.sum("lots").alias("lots"))
+    )
+    # A constant bound lets each task discard its later lots before they are shuffled.
+    most = wanted.agg(F.max("lots")).first()[0] or 0
+    turn = F.row_number().over(Window.partitionBy("pool", "size").orderBy("draw"))
+    return (
+        spare.join(F.broadcast(wanted), ["pool", "size"])
         .withColumn("turn", turn)
-        .where(F.col("turn") <= _SPARE_LOTS)
-        .groupBy("pool", "cut", "gap")
-        .agg(F.collect_list(F.struct("size", "draw")).alias("spare"))
-        .select("pool", "cut", _fill(F.col("gap"), F.col("spare")).alias("fillers"))
+        .where((F.col("turn") <= most) & (F.col("turn") <= F.col("lots")))
+        .groupBy("pool")
+        .agg(F.collect_list("draw").alias("fillers"))
     )
-    rule = F.struct("pool", "passes", "cut", "fillers").alias("_mix_rule")
-    return materialize(plan.join(fillers, "pool", "left").select(rule))
 
 
-def _fill(gap: Column, spare: Column) -> Column:
-    """The draws of the `spare` lots that fit the gap, largest first, and one more if it helps."""
+def _fill(gap: Column, stock: Column) -> Column:
+    """How many `lots` of each `size` in stock fit the gap, largest first, and one if it helps."""
+
+    def state(left: Column, taken: Column, smallest_unused: Column) -> Column:
+        return F.struct(left.alias("left"), taken.alias("taken"), smallest_unused.alias("unused"))
 
-    def state(left: Column, taken: Column) -> Column:
-        return F.struct(left.alias("left"), taken.alias("taken"))
+    def taking(before: Column, size: Column, lots: Column) -> Column:
+        more = F.array_append(before["taken"], F.struct(size.alias("size"), lots.alias("lots")))
+        return F.when(lots > 0, more).otherwise(before["taken"])
 
-    def step(before: Column, lot: Column) -> Column:
-        after = state(before["left"] - lot["size"], F.array_append(before["taken"], lot))
-        return F.when(lot["size"] <= before["left"], after).otherwise(before)
+    def step(before: Column, held: Column) -> Column:
+        size = held["size"]
+        lots = F.least(held["lots"], F.floor(before["left"] / size))
+        unused = F.when(lots < held["lots"], size).otherwise(before["unused"])
+        return state(before["left"] - lots * size, taking(before, size, lots), unused)
 
     def finish(end: Column) -> Column:
-        smallest = F.array_min(F.array_except(spare, end["taken"]))
-        overfilled = F.array_append(end["taken"], smallest)
-        return F.when(smallest["size"] < 2 * end["left"], overfilled).otherwise(end["taken"])
+        return taking(end, end["unused"], (end["unused"] < 2 * end["left"]).cast("long"))
 
-    nothing = state(gap, F.slice(spare, 1, 0))
-    return F.aggregate(F.sort_array(spare, asc=False), nothing, step, finish)["draw"]
+    nothing = state(gap, F.slice(stock, 1, 0), F.lit(None).cast("long"))
+    return F.aggregate(F.sort_array(stock, asc=False), nothing, step, finish)

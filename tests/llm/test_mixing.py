@@ -70,6 +70,16 @@ def test_sources_meet_their_targets_and_only_the_seed_changes_the_choice(spark,
     assert again(0) == chosen != again(1)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_short_documents_close_the_gap_that_a_very_long_one_leaves(spark, seed):
+    docs = frame(spark, "doc_id long, words long", enumerate([1_000_000] + [10, 7] * 500))
+    mix = mix_sources(
+        docs, {"web": 1}, F.array(F.lit("web")), F.col("words"), budget=0.008, seed=seed
+    )
+    taken = sum(size for _, size in rows_of(mix.repeated(), "doc_id", "size"))
+    assert taken == pytest.approx(mix.targets["web"], abs=3.5)
+
+
 def test_odd_rows_are_all_returned(spark):
     rows = [*ODD_TEXTS, {"source": "wordless"}]
     rows += [{"doc_id": None, "text": "a b", "source": None}] * 2
