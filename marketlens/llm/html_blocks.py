@@ -98,14 +98,15 @@ class Block:
         return bool(cues)
 
 
-def read_blocks(page: str) -> list[Block]:
+def read_blocks(page: str, start_tags: dict | None = None) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed.
 
     Each block's element tells its `cues` (the furniture that it lies in), its `content` (the
     enclosing article or main element) and its `section` (the nearest element that holds other
-    blocks too, and is not just a list, table or quotation).
+    blocks too, and is not just a list, table or quotation). Sites repeat their start tags, and
+    calls that are given the same dict `start_tags` read each of them once.
     """
-    reader = _Reader()
+    reader = _Reader({} if start_tags is None else start_tags)
     for text, is_end, tag, attributes in _events(page):
         if text:
             reader.add_text(text)
@@ -118,12 +119,40 @@ def read_blocks(page: str) -> list[Block]:
     return reader.blocks
 
 
+def layout_of(blocks: list[Block]) -> tuple[list, list]:
+    """What the markup says about a page's blocks, as flat lists that can be stored as JSON."""
+    places, elements = {None: 0}, []
+    for block in blocks:
+        trail, element = [], block.element
+        while element not in places:
+            trail.append(element)
+            element = element.parent
+        for it in reversed(trail):
+            places[it] = len(places)
+            links = places[it.parent], places[it.content], places[it.section]
+            flags = it.has_headline, it.is_article
+            elements.append((it.tag, it.names, sorted(it.cues), *flags, *links))
+    return elements, [(places[block.element], block.mostly_links) for block in blocks]
+
+
+def restore_blocks(layout: tuple[list, list], texts: Iterator[str]) -> list[Block]:
+    """The blocks of a `layout_of` with the next of `texts`, less what only parsing needs."""
+    described, blocks = layout
+    elements = [None]
+    for tag, names, cues, has_headline, is_article, parent, content, section in described:
+        elements.append(element := Element(tag, elements[parent], names, frozenset(cues)))
+        element.has_headline, element.is_article = has_headline, is_article
+        element.content, element.section = elements[content], elements[section]
+    return [Block(next(texts), elements[place], mostly_links) for place, mostly_links in blocks]
+
+
 def _events(page: str) -> Iterator[tuple[str, bool, str, str]]:
     """Each tag with the text before it. Comments have no tag, and scripts are skipped."""
     position = int(page.startswith("\N{BYTE ORDER MARK}"))
     while markup := _MARKUP.search(page, position):
         text, position = page[position : markup.start()], markup.end()
-        is_end, tag, attributes = bool(markup[1]), (markup[2] or "").lower(), markup[3] or ""
+        slash, tag, attributes = markup.groups("")
+        is_end, tag = slash == "/", tag.lower()
         if tag in _CODE_ENDS:
             if not is_end and not attributes.endswith("/"):
                 position = _CODE_ENDS[tag].search(page, position).end()
@@ -135,7 +164,8 @@ def _events(page: str) -> Iterator[tuple[str, bool, str, str]]:
 class _Reader:
     """The open elements, and the text that has been seen since the last block ended."""
 
-    def __init__(self):
+    def __init__(self, start_tags: dict):
+        self._start_tags = start_tags
         self.current = Element("")
         self.current.box = self.current.section = self.current
         self.elements, self.blocks = [self.current], []
@@ -148,7 +178,9 @@ class _Reader:
             self._link_chars += len(text.strip()) if self.current.in_link else 0
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self._texts).split()):
+        if not self._texts:
+            return
+        if text := _collapsed("".join(self._texts)):
             box = self.current.box
             box.blocks += 1
             box.chars += len(text)
@@ -165,7 +197,9 @@ class _Reader:
             self.close(tag)
         if tag in _EMPTY_TAGS or attributes.endswith("/") and tag != "a":
             return
-        element = _element(tag, attributes, self.current)
+        if (start_tag := self._start_tags.get((tag, attributes))) is None:
+            start_tag = self._start_tags[tag, attributes] = _read_start_tag(tag, attributes)
+        element = _element(tag, start_tag, self.current)
         if element.box is element:
             self.end_block()
         self.elements.append(element)
@@ -183,7 +217,24 @@ class _Reader:
             self.current = self.current.parent
 
 
-def _element(tag: str, attribute_text: str, parent: Element) -> Element:
+def _collapsed(text: str) -> str:
+    """The space is the only printable white space, so most texts need not be split into words."""
+    text = text.strip()
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
+def _element(tag: str, start_tag: tuple, parent: Element) -> Element:
+    names, cues, unseen, is_link, is_article, is_main = start_tag
+    element = Element(tag, parent, names, cues, parent.unseen or unseen, parent.in_link or is_link)
+    element.is_article, element.is_main = is_article, is_main
+    # Marked furniture is a block of its own, unless it is just a few words inside a paragraph.
+    stands_apart = bool(cues) and parent.box.tag not in ("p", "pre")
+    element.box = element if tag in _BLOCK_TAGS or stands_apart else parent.box
+    return element
+
+
+def _read_start_tag(tag: str, attribute_text: str) -> tuple[str, frozenset, bool, bool, bool, bool]:
+    """An element's names and cues, and whether it is unseen, a link, an article, the main part."""
     attributes = {name.lower(): "".join(rest) for name, *rest in _ATTRIBUTE.findall(attribute_text)}
     names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
     cues = _FURNITURE_TAGS & {tag}
@@ -197,20 +248,10 @@ def _element(tag: str, attribute_text: str, parent: Element) -> Element:
         or attributes.get("aria-hidden") == "true"
         or _HIDING_STYLE.search(attributes.get("style", "")) is not None
     )
-    element = Element(
-        tag,
-        parent,
-        names,
-        cues,
-        unseen=parent.unseen or hidden or tag in _UNSEEN_TAGS,
-        in_link=parent.in_link or tag == "a" and "href" in attributes,
-        is_article=tag == "article" or attributes.get("itemprop") == "articleBody",
-        is_main=tag == "main" or attributes.get("role") == "main",
-    )
-    # Marked furniture is a block of its own, unless it is just a few words inside a paragraph.
-    stands_apart = bool(cues) and parent.box.tag not in ("p", "pre")
-    element.box = element if tag in _BLOCK_TAGS or stands_apart else parent.box
-    return element
+    is_link = tag == "a" and "href" in attributes
+    is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
+    is_main = tag == "main" or attributes.get("role") == "main"
+    return names, cues, hidden or tag in _UNSEEN_TAGS, is_link, is_article, is_main
 
 
 def _resolve(elements: list[Element]) -> None:

@@ -7,11 +7,13 @@ with, so the unique runs that remain are then checked against the markup as well
 
 Pages are worked on in slices, each with a suffix array of its own, so no task depends on the size
 of a host. Slices decide nothing: the pages that hold each run of tokens are added up over the whole
-host, under a 64-bit hash of the run, before any block is judged.
+host, under a 64-bit hash of the run, before any block is judged. Each page is parsed once and its
+blocks are stored; only hashes and their counts are shuffled.
 """
 
+import json
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import chain
 
@@ -19,17 +21,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.expressions import text_or_empty
 from marketlens.llm.html_article import article_blocks
-from marketlens.llm.html_blocks import Block, read_blocks
-from marketlens.llm.html_runs import Outline, Runs
-from marketlens.llm.slice_counts import Counts, total_counts
+from marketlens.llm.html_blocks import Block, layout_of, read_blocks, restore_blocks
+from marketlens.llm.html_runs import TAGS_PER_BLOCK, Outline, Runs
+from marketlens.llm.slice_counts import Counts, total_counts, totals_of
 from marketlens.llm.tasks import map_batches, map_rows, slices_by_size
 from marketlens.llm.urls import host_of
-from marketlens.workspace import materialize
+from marketlens.workspace import materialize_by
 
 # A block is repeated if repeats cover this share of its words; the rest may be a date or a name.
 _COVERED_SHARE = 0.7
@@ -45,13 +48,13 @@ _MIN_PAGES, _ARTICLE_MIN_PAGES, _ARTICLE_PAGE_SHARE = 3, 8, 0.9
 # A slice ends with the page that brings it to this many bytes of HTML.
 _BYTES_PER_SLICE = 2_000_000
 
-# The runs of about this many bytes of HTML are added up at a time.
-_BYTES_PER_BUCKET = 2_000_000
-
-# Short hashes have this many bits more than it takes to number the bytes of all pages.
+# Short hashes have this many bits more than it takes to number the tokens of all pages.
 _SPARE_BITS = 6
 
-_OUTLINES = "slice long, outline binary, contents array<struct<content binary, markup binary>>"
+_SLICES = (
+    "text binary, outline binary, layouts binary, tokens long, hosts long, "
+    "contents array<struct<content binary, markup binary>>"
+)
 _COLUMNS = "page_id long, url string, text string, template_blocks int, other_removed_blocks int"
 
 
@@ -72,119 +75,144 @@ def extract_main_text(
     """
     host = F.coalesce(host_of("url"), F.lit("")).alias("host")
     hosted = pages.select(F.col("page_id").cast("long"), "url", text_or_empty("html"), host)
-    pack = partial(_pack_slices, pages_per_slice=pages_per_slice)
-    packed = map_batches(hosted, pack, "pages binary, size long")
-    slices = materialize(packed.withColumn("slice", F.monotonically_increasing_id()))
-    size = slices.agg(F.sum("size")).first()[0] or 0
-    buckets = max(size // _BYTES_PER_BUCKET, pages.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(hosted.rdd.getNumPartitions(), pages.sparkSession.sparkContext.defaultParallelism)
+    store = partial(materialize_by, key="slice", buckets=tasks)
+    parsed = map_batches(hosted, partial(_parse_slices, pages_per_slice=pages_per_slice), _SLICES)
+    slices = store(parsed.withColumn("slice", F.monotonically_increasing_id()))
+    known = _beside(slices.drop("contents"), store(_originals(slices, tasks)))
+    size = _sum(slices, "tokens")
+
+    def add_up(rows: DataFrame, count: Callable, size: int, bits: int = 64) -> DataFrame:
+        count = partial(count, min_tokens=min_tokens)
+        return store(total_counts(rows.drop("layouts"), count, size, tasks, bits))
 
     # Most runs are on one page only, and short hashes rule those out cheaply. Two runs with the
     # same short hash both stay candidates, and their full hashes then tell them apart.
-    hashing = {"min_tokens": min_tokens, "bits": min(size.bit_length() + _SPARE_BITS, 64)}
-    rough = total_counts(slices, partial(_count_pages, **hashing), buckets, "in_pages")
-    screened = slices.join(rough, "slice", "left")
-    outlines = materialize(map_rows(screened, partial(_outline, **hashing), _OUTLINES))
+    bits = min(size.bit_length() + _SPARE_BITS, 64)
+    rough = add_up(known, partial(_count_roughly, bits=bits), size, bits)
+    screened = _beside(known, rough.selectExpr("slice", "totals AS at_most"))
+    shared = add_up(screened, partial(_count_originals, bits=bits), _sum(rough, "repeats"))
+    known = _beside(known, shared.selectExpr("slice", "totals AS in_originals", "note AS places"))
 
     # Which pages are distinct depends on the whole host, so they take a count of their own.
-    known = outlines.drop("contents").join(materialize(_originals(outlines)), "slice", "left")
-    shared = materialize(total_counts(known, _count_originals, buckets, "in_originals"))
-    known = known.join(shared, "slice", "left")
-    count = partial(_count_distinct, min_tokens=min_tokens)
-    known = known.join(total_counts(known, count, buckets, "in_distinct"), "slice", "left")
-
+    distinct = add_up(known, _count_distinct, _sum(shared, "repeats") + _sum(slices, "hosts"))
+    known = _beside(known, distinct.selectExpr("slice", "totals AS in_distinct"))
     extract = partial(_extract, min_tokens=min_tokens, page_share=page_share)
-    return map_rows(slices.join(known, "slice", "left"), extract, _COLUMNS)
+    return map_rows(known, extract, _COLUMNS)
+
+
+def _beside(slices: DataFrame, more: DataFrame) -> DataFrame:
+    """Both sides are stored by slice, so they are merged where they lie, with no broadcast."""
+    return slices.join(more.hint("merge"), "slice", "left")
+
 
+def _sum(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.sum(column)).first()[0] or 0
 
-def _pack_slices(
+
+def _parse_slices(
     batches: Iterator[pa.RecordBatch], pages_per_slice: int
 ) -> Iterator[pa.RecordBatch]:
     """One compressed row for each slice of neighbouring pages, whatever their hosts."""
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for batch in batches:
         for start in range(0, len(batch), pages_per_slice):
             some = batch.slice(start, pages_per_slice)
             sizes = pc.binary_length(some["html"]).to_pylist()
-            for pages in slices_by_size(some, sizes, _BYTES_PER_SLICE):
-                sink, size = pa.BufferOutputStream(), pc.sum(pc.binary_length(pages["html"]))
-                with pa.ipc.new_stream(sink, pages.schema, options=options) as writer:
-                    writer.write_batch(pages)
-                packed = sink.getvalue().to_pybytes()
-                yield pa.record_batch([[packed], [size.as_py()]], names=["pages", "size"])
-
-
-def _read_slice(row: dict) -> tuple[list[dict], list[list[Block]]]:
-    """A slice's pages, and the blocks that each has compared: none if it has no host."""
-    pages = pa.ipc.open_stream(row["pages"]).read_all().to_pylist()
-    return pages, [read_blocks(page["html"]) if page["host"] else [] for page in pages]
-
-
-def _count_pages(row: dict, min_tokens: int, bits: int) -> Counts:
-    pages, compared = _read_slice(row)
-    return Runs([page["host"] for page in pages], compared, min_tokens).holders(bits)
-
-
-def _outline(rows: Iterator[dict], min_tokens: int, bits: int) -> Iterator[tuple]:
-    for row in rows:
-        pages, compared = _read_slice(row)
-        hosts = [page["host"] for page in pages]
-        outline = Runs(hosts, compared, min_tokens).outline(row["in_pages"], bits)
-        yield row["slice"], outline.pack(), list(map(_digests, hosts, compared))
-
-
-def _digests(host: str, blocks: Sequence[Block]) -> tuple[bytes, bytes]:
+            yield from map(_parse, slices_by_size(some, sizes, _BYTES_PER_SLICE))
+
+
+def _parse(batch: pa.RecordBatch) -> pa.RecordBatch:
+    ids, urls, htmls, hosts = batch.to_pydict().values()
+    pages = list(map(partial(read_blocks, start_tags={}), htmls))
+    outline = Outline.of(hosts, pages)
+    text = "\n".join(block.text for block in chain.from_iterable(pages))
+    layouts = json.dumps(list(zip(ids, urls, map(layout_of, pages))))
+    row = {
+        "text": zstandard.compress(text.encode()),
+        "outline": outline.pack(),
+        "layouts": zstandard.compress(layouts.encode()),
+        "tokens": int(outline.words.sum()) + TAGS_PER_BLOCK * len(outline.words),
+        "hosts": len(set(hosts)),
+        "contents": list(map(_digests, hosts, pages)),
+    }
+    return pa.RecordBatch.from_pylist([row])
+
+
+def _digests(host: str, blocks: Sequence[Block]) -> dict[str, bytes]:
     """Of what the copies of a page have in common, and of the markup in which they may differ."""
     content = "\n".join([host, *(f"{it.element.tag} {it.in_article} {it.text}" for it in blocks)])
     markup = repr([block.element.section.names for block in blocks])
-    return xxhash.xxh3_128_digest(content.encode()), xxhash.xxh3_64_digest(markup.encode())
+    return {
+        "content": xxhash.xxh3_128_digest(content.encode()),
+        "markup": xxhash.xxh3_64_digest(markup.encode()),
+    }
 
 
-def _originals(outlines: DataFrame) -> DataFrame:
+def _originals(slices: DataFrame, tasks: int) -> DataFrame:
     """For each slice, the places of the pages that stand for all their copies on their host."""
-    pages = outlines.select("slice", F.posexplode("contents").alias("place", "page"))
+    pages = slices.select("slice", F.posexplode("contents").alias("place", "page"))
     first = F.min(F.struct("page.markup", "slice", "place")).alias("first")
-    chosen = pages.groupBy("page.content").agg(first).select("first.*")
+    chosen = pages.groupBy("page.content").agg(first).select("first.*").repartition(tasks, "slice")
     return chosen.groupBy("slice").agg(F.collect_list("place").alias("originals"))
 
 
+def _runs(row: dict, min_tokens: int, places: bytes | None = None) -> Runs:
+    text = zstandard.decompress(row["text"])
+    return Runs(Outline.unpack(row["outline"]), text, min_tokens, places)
+
+
 def _is_original(row: dict, outline: Outline) -> np.ndarray:
     return np.isin(np.arange(len(outline.hosts)), row["originals"] or [])
 
 
-def _count_originals(row: dict) -> Counts:
-    outline = Outline.unpack(row["outline"])
-    return outline.holders(_is_original(row, outline))
+def _count_roughly(row: dict, min_tokens: int, bits: int) -> tuple[Counts, None]:
+    runs = _runs(row, min_tokens)
+    return runs.rough_holders(_is_original(row, runs.outline), bits), None
+
+
+def _count_originals(row: dict, min_tokens: int, bits: int) -> tuple[Counts, bytes]:
+    """How many originals hold each run that the rough count left, and where those runs lie."""
+    runs = _runs(row, min_tokens)
+    runs.keep_repeats(row["at_most"], bits)
+    return runs.holders(_is_original(row, runs.outline)), runs.places()
+
+
+def _shared_runs(row: dict, min_tokens: int) -> Runs:
+    """Those of a slice's runs that two originals hold."""
+    runs = _runs(row, min_tokens, row["places"] or b"")
+    runs.keep_repeats(row["in_originals"])
+    return runs
 
 
-def _own_words(row: dict, outline: Outline, min_tokens: int) -> np.ndarray:
+def _own_words(shared: Runs) -> np.ndarray:
     """The words of each block, unless it is furniture or another page of the host has it too."""
-    holders = Counts.read(np.unique(outline.run_hashes), row["in_originals"])
-    covered = outline.covered_words(holders, np.full(len(outline.hosts), 2), min_tokens)
-    return outline.plain_words * (covered < _COVERED_SHARE * outline.words)
+    outline = shared.outline
+    return outline.plain_words * (shared.covered_words() < _COVERED_SHARE * outline.words)
 
 
-def _count_distinct(row: dict, min_tokens: int) -> Counts:
-    """How many distinct pages hold each run and, under each host's hash, how many it has."""
-    outline = Outline.unpack(row["outline"])
+def _count_distinct(row: dict, min_tokens: int) -> tuple[Counts, None]:
+    """How many distinct pages hold each shared run and, under each host's hash, how many it has."""
+    shared = _shared_runs(row, min_tokens)
+    outline = shared.outline
     per_page = partial(np.bincount, outline.page_of, minlength=len(outline.hosts))
-    own, plain = per_page(_own_words(row, outline, min_tokens)), per_page(outline.plain_words)
+    own, plain = per_page(_own_words(shared)), per_page(outline.plain_words)
     distinct = _is_original(row, outline) & (own > _OWN_SHARE * plain)
-    return Counts.merged([outline.holders(distinct), Counts.summed(outline.hosts, distinct)])
+    return Counts.merged([shared.holders(distinct), Counts.summed(outline.hosts, distinct)]), None
 
 
 def _find_template(
-    row: dict, pages: Sequence[Sequence[Block]], min_tokens: int, page_share: float
+    shared: Runs, in_distinct: list[bytes], pages: Sequence[Sequence[Block]], page_share: float
 ) -> list[np.ndarray]:
     """For each of a slice's pages, whether each of its blocks belongs to its host's template."""
-    outline = Outline.unpack(row["outline"])
-    holders = Counts.read(np.union1d(outline.run_hashes, outline.hosts), row["in_distinct"])
-    distinct, page_ends = holders.of(outline.hosts), np.cumsum([len(page) for page in pages])
+    outline, page_ends = shared.outline, np.cumsum([len(page) for page in pages])
+    totals = totals_of(np.concatenate([outline.hosts, shared.hashes]), in_distinct)
+    distinct, holders = np.split(totals, [len(pages)])
 
     def repeated(min_pages: int, share: float) -> np.ndarray:
-        needed = np.maximum(min_pages, share * distinct)
-        return outline.covered_words(holders, needed, min_tokens) >= _COVERED_SHARE * outline.words
+        needed = np.maximum(min_pages, share * distinct)[shared.pages]
+        return shared.covered_words(holders >= needed) >= _COVERED_SHARE * outline.words
 
-    is_own = _own_words(row, outline, min_tokens) > 0
+    is_own = _own_words(shared) > 0
     apart = map(_stand_apart, pages, np.split(is_own, page_ends[:-1]))
     is_template = repeated(2, 0) & np.fromiter(chain.from_iterable(apart), bool)
     is_template |= np.where(
@@ -218,12 +246,12 @@ def _stand_apart(blocks: Sequence[Block], is_own: np.ndarray) -> list[bool]:
 
 def _extract(rows: Iterator[dict], min_tokens: int, page_share: float) -> Iterator[tuple]:
     for row in rows:
-        pages, compared = _read_slice(row)
-        templates = _find_template(row, compared, min_tokens, page_share)
-        for page, blocks, template in zip(pages, compared, templates):
-            if not page["host"]:
-                blocks = read_blocks(page["html"])
-                template = np.zeros(len(blocks), bool)
+        ids, urls, layouts = zip(*json.loads(zstandard.decompress(row["layouts"])))
+        texts = iter(zstandard.decompress(row["text"]).decode().split("\n"))
+        pages = [restore_blocks(layout, texts) for layout in layouts]
+        shared = _shared_runs(row, min_tokens)
+        templates = _find_template(shared, row["in_distinct"], pages, page_share)
+        for page_id, url, blocks, template in zip(ids, urls, pages, templates):
             kept, repeated = article_blocks(blocks, template), int(template.sum())
             text = "\n".join(block.text for block in kept)
-            yield page["page_id"], page["url"], text, repeated, len(blocks) - repeated - len(kept)
+            yield page_id, url, text, repeated, len(blocks) - repeated - len(kept)

@@ -5,36 +5,49 @@ A run's hash includes its host, so the pages of different hosts share nothing.
 
 import io
 from collections.abc import Iterable, Sequence
-from itertools import chain
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 import zstandard
 
 from marketlens.llm.html_blocks import Block
-from marketlens.llm.slice_counts import Counts
+from marketlens.llm.slice_counts import Counts, totals_of
 from marketlens.llm.suffix_array import Repeats, covered_tokens
 
+# Two tags open each block and one closes it, so a lone "Advertisement" is a long run too.
+TAGS_PER_BLOCK = 3
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Outline(NamedTuple):
-    """A slice without its text: where its blocks lie, and the runs that may be on other pages."""
+    """A slice without its text: the hosts of its pages, and the sizes and tags of its blocks."""
 
-    # For each page, the hash of its host.
+    # For each page, the hash of its host, and whether it has one.
     hosts: np.ndarray
+    has_host: np.ndarray
     # For each block.
     page_of: np.ndarray
-    first_word: np.ndarray
     words: np.ndarray
-    plain_words: np.ndarray
-    # For each token, whether such a run starts there.
-    opens: np.ndarray
-    # For each of those starts, its page and the run's hash.
-    run_pages: np.ndarray
-    run_hashes: np.ndarray
+    is_plain: np.ndarray
+    section_hashes: np.ndarray
+    tag_hashes: np.ndarray
+
+    @classmethod
+    def of(cls, hosts: Sequence[str], pages: Sequence[Sequence[Block]]) -> "Outline":
+        """The outline of some pages. The empty string stands for no host."""
+        blocks = list(chain.from_iterable(pages))
+        return cls(
+            hosts=_hashes(map(str.encode, hosts)),
+            has_host=np.array([bool(host) for host in hosts]),
+            page_of=np.repeat(np.arange(len(pages), dtype=np.int32), [len(it) for it in pages]),
+            words=np.array([it.text.count(" ") + 1 for it in blocks], np.int32),
+            is_plain=np.array([not it.is_furniture for it in blocks], bool),
+            section_hashes=_hashes(f"<{it.element.section.names} ".encode() for it in blocks),
+            tag_hashes=_hashes(f"<{it.element.tag} ".encode() for it in blocks),
+        )
 
     @classmethod
     def unpack(cls, packed: bytes) -> "Outline":
@@ -46,79 +59,88 @@ class Outline(NamedTuple):
         np.savez(buffer := io.BytesIO(), **self._asdict())
         return zstandard.compress(buffer.getvalue())
 
+    @property
+    def plain_words(self) -> np.ndarray:
+        """The words of each block, unless it is furniture."""
+        return self.words * self.is_plain
+
+
+class Runs:
+    """The runs of `min_tokens` tokens in a slice, whose pages are laid end to end as in `Repeats`.
+
+    `text` has a line for each block of the `outline`. Pages without a host have no runs. Given the
+    `places` of some runs, only those are listed, and only their blocks' words are hashed.
+    """
+
+    def __init__(self, outline: Outline, text: bytes, min_tokens: int, places: bytes | None = None):
+        self.outline, self._min_tokens = outline, min_tokens
+        sizes, count = outline.words + TAGS_PER_BLOCK, len(outline.hosts)
+        lengths = np.bincount(outline.page_of, sizes, count).astype(np.int64) + 1
+        self._ends, owners = np.cumsum(lengths) - 1, np.repeat(np.arange(count), lengths)
+        self._first_word = np.cumsum(sizes) - sizes + outline.page_of + 2
+
+        self._tokens = tokens = np.zeros(len(owners), np.uint64)
+        tokens[self._first_word - 2] = outline.section_hashes
+        tokens[self._first_word - 1] = outline.tag_hashes
+        tokens[self._first_word + outline.words] = _hashes([b"> "])
+
+        words = outline.words
+        if places is None:
+            is_whole = np.arange(len(tokens)) + min_tokens <= self._ends[owners]
+            self._starts = np.flatnonzero(is_whole & outline.has_host[owners])
+        else:
+            bitmap = np.frombuffer(places and zstandard.decompress(places), np.uint8)
+            self._starts = np.flatnonzero(np.unpackbits(bitmap).view(bool))
+            is_needed = self.covered_words() > 0
+            words, text = words * is_needed, b" ".join(compress(text.split(b"\n"), is_needed))
+        skipped = np.repeat(self._first_word - (np.cumsum(words) - words), words)
+        tokens[np.arange(len(skipped)) + skipped] = _hashes(text.split())
+
+        self.pages = owners[self._starts]
+        self.hashes = outline.hosts[self.pages]
+        for step in range(min_tokens):
+            self.hashes += tokens[step:][self._starts]
+            self.hashes *= _MULTIPLIER
+            self.hashes ^= self.hashes >> np.uint64(32)
+
+    def rough_holders(self, counted: np.ndarray, bits: int) -> Counts:
+        """Like `holders`, from a suffix array over the slice, and by the hashes' first `bits`."""
+        streams = [
+            ((tokens[:-1] ^ host) >> np.uint64(1)).astype(np.int64)
+            for tokens, host in zip(np.split(self._tokens, self._ends + 1), self.outline.hosts)
+        ]
+        starts, pages = Repeats(streams, self._min_tokens).holders(counted)
+        held = np.zeros(len(self._tokens))
+        held[starts] = pages
+        return Counts.summed(self.hashes >> np.uint64(64 - bits), held[self._starts])
+
     def holders(self, counted: np.ndarray) -> Counts:
         """How many of the `counted` pages hold each run. Zeros stay, to ask for their totals."""
-        hashes, runs = np.unique(self.run_hashes, return_inverse=True)
-        visits = runs * len(self.hosts) + self.run_pages
-        held = np.unique(visits[counted[self.run_pages]]) // len(self.hosts)
+        hashes, runs = np.unique(self.hashes, return_inverse=True)
+        visits = np.sort((runs * len(counted) + self.pages)[counted[self.pages]])
+        held = visits[np.diff(visits, prepend=-1) > 0] // len(counted)
         return Counts(hashes, np.bincount(held, minlength=len(hashes)))
 
-    def covered_words(self, holders: Counts, min_pages: np.ndarray, min_tokens: int) -> np.ndarray:
-        """The words of each block that lie in runs with at least their page's `min_pages`."""
-        opens = self.opens.copy()
-        opens[self.opens] = holders.of(self.run_hashes) >= min_pages[self.run_pages]
-        covered = np.append(0, np.cumsum(covered_tokens(opens, min_tokens)))
-        return covered[self.first_word + self.words] - covered[self.first_word]
+    def keep_repeats(self, totals: list[bytes] | None, bits: int = 64) -> None:
+        """Forget the runs that no two pages hold, going by all slices' `totals` of holders."""
+        kept = np.flatnonzero(totals_of(self.hashes >> np.uint64(64 - bits), totals) > 1)
+        self._starts = self._starts[kept]
+        self.pages, self.hashes = self.pages[kept], self.hashes[kept]
 
+    def places(self) -> bytes:
+        """Where the runs start, as a compressed bitmap. The empty value stands for no runs too."""
+        return zstandard.compress(np.packbits(self._opens(True)).tobytes())
 
-class Runs:
-    """Every run of `min_tokens` tokens in some pages, which are laid end to end as in `Repeats`."""
-
-    def __init__(self, hosts: Sequence[str], pages: Sequence[Sequence[Block]], min_tokens: int):
-        self._min_tokens, self._hosts = min_tokens, _hashes(hosts)
-        self._blocks = list(chain.from_iterable(pages))
-        sizes = [len(page) for page in pages]
-        self._page_of = np.repeat(np.arange(len(pages)), sizes)
-
-        # Two tags open each block and one closes it, so a lone "Advertisement" is a long run too.
-        tokens = [
-            [f"<{it.element.section.names} ", f"<{it.element.tag} ", *it.text.split(), "> "]
-            for it in self._blocks
-        ]
-        listed = pa.array(tokens, pa.list_(pa.string()))
-        encoded = listed.flatten().dictionary_encode()
-        ids, self._offsets = encoded.indices.to_numpy(), listed.offsets.to_numpy()
-        ends = self._offsets[np.cumsum(sizes)]
-        self._streams = np.split(ids.astype(np.int64), ends[:-1])
-
-        hashed = np.insert(_hashes(encoded.dictionary.to_pylist())[ids], ends, 0)
-        self._owners = np.repeat(np.arange(len(pages)), np.diff(ends, prepend=0) + 1)
-        self._is_whole = np.arange(len(hashed)) + min_tokens <= ends[self._owners] + self._owners
-        self._hashes = self._hosts[self._owners]
-        for step in range(min_tokens):
-            self._hashes = (self._hashes + np.roll(hashed, -step)) * _MULTIPLIER
-            self._hashes ^= self._hashes >> np.uint64(32)
-
-    def holders(self, bits: int) -> Counts:
-        """How many pages hold each run, by the first `bits` bits of its hash."""
-        hosts, host_of = np.unique(self._hosts, return_inverse=True)
-        streams = [stream * len(hosts) + host for stream, host in zip(self._streams, host_of)]
-        starts, pages = Repeats(streams, self._min_tokens).holders()
-        whole = self._is_whole[starts]
-        return Counts.summed(_shortened(self._hashes[starts[whole]], bits), pages[whole])
-
-    def outline(self, totals: list[bytes] | None, bits: int) -> Outline:
-        """Keep the runs that may be on other pages, going by all slices' `totals` of `holders`."""
-        short = _shortened(self._hashes[self._is_whole], bits)
-        counted, which = np.unique(short, return_inverse=True)
-        opens = self._is_whole.copy()
-        opens[self._is_whole] = Counts.read(counted, totals).amounts[which] > 1
-        words = np.diff(self._offsets) - 3
-        return Outline(
-            hosts=self._hosts,
-            page_of=self._page_of,
-            first_word=self._offsets[:-1] + self._page_of + 2,
-            words=words,
-            plain_words=words * np.array([not it.is_furniture for it in self._blocks], bool),
-            opens=opens,
-            run_pages=self._owners[opens].astype(np.int32),
-            run_hashes=self._hashes[opens],
-        )
-
+    def covered_words(self, chosen: np.ndarray | bool = True) -> np.ndarray:
+        """The words of each block that lie in the `chosen` runs."""
+        covered = np.append(0, np.cumsum(covered_tokens(self._opens(chosen), self._min_tokens)))
+        return covered[self._first_word + self.outline.words] - covered[self._first_word]
 
-def _hashes(texts: Iterable[str]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, texts)), np.uint64)
+    def _opens(self, chosen: np.ndarray | bool) -> np.ndarray:
+        opens = np.zeros(len(self._tokens), bool)
+        opens[self._starts] = chosen
+        return opens
 
 
-def _shortened(hashes: np.ndarray, bits: int) -> np.ndarray:
-    return hashes & np.uint64(2**64 - 2 ** (64 - bits))
+def _hashes(texts: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64)

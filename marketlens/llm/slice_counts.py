@@ -7,11 +7,24 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import zstandard
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.tasks import map_groups, map_rows
+from marketlens.llm.packed_numbers import (
+    SORTED_COLUMNS,
+    pack_small,
+    pack_sorted,
+    unpack_small,
+    unpack_sorted,
+)
+from marketlens.llm.tasks import map_batches, python_values
+
+# About this many hashes are added up at a time.
+_HASHES_PER_BUCKET = 1_000_000
+
+_DEALT = f"bucket long, slice long, note binary, {SORTED_COLUMNS}, amounts binary"
+_ADDED = "bucket long, slice long, note binary, totals binary, repeats long"
 
 
 class Counts(NamedTuple):
@@ -32,54 +45,63 @@ class Counts(NamedTuple):
         nothing = cls(np.zeros(0, np.uint64), np.zeros(0, np.int64))
         return cls.summed(*map(np.concatenate, zip(nothing, *parts)))
 
-    @classmethod
-    def read(cls, hashes: np.ndarray, totals: list[bytes] | None) -> "Counts":
-        """The `totals` that `total_counts` gave a slice, beside the `hashes` that it counted."""
-        return cls(hashes, np.concatenate([np.zeros(0, np.uint64), *map(_unpack, totals or [])]))
-
-    def of(self, hashes: np.ndarray) -> np.ndarray:
-        """The count of each of `hashes`, which must all have been counted."""
-        return self.amounts[np.searchsorted(self.hashes, hashes)]
-
 
 def total_counts(
-    slices: DataFrame, count: Callable[[dict], Counts], buckets: int, name: str
+    slices: DataFrame,
+    count: Callable[[dict], tuple[Counts, bytes | None]],
+    size: int,
+    tasks: int,
+    bits: int = 64,
 ) -> DataFrame:
-    """For each `slice`, the totals of its hashes over all slices.
+    """For each `slice`, the `totals` of its hashes over all slices; `repeats` of them exceed 1.
 
-    `count` gives one slice's own counts. They are added up in `buckets` equal ranges of hashes,
-    one at a time. The column `name` is for `Counts.read`; a slice without hashes has no row.
+    `count` gives one slice's own counts, and a `note` that comes back with its totals. There are
+    about `size` hashes in all, of `bits` bits, and they are added up in equal ranges, one at a
+    time. `totals` is for `totals_of`; a slice without hashes has no row. The result is dealt by
+    slice into `tasks` partitions.
     """
-
-    def deal(rows: Iterator[dict]) -> Iterator[tuple]:
-        for row in rows:
-            hashes, amounts = count(row)
-            bucket_of = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            filled, starts = np.unique(bucket_of, return_index=True)
-            for bucket, start, end in zip(filled.tolist(), starts, [*starts[1:], len(hashes)]):
-                steps = np.diff(hashes[start:end], prepend=np.uint64(0))
-                yield bucket, row["slice"], _pack(steps), _pack(amounts[start:end])
-
-    dealt = map_rows(slices, deal, "bucket long, slice long, steps binary, amounts binary")
-    totals = map_groups(dealt, ["bucket"], [], _add_up, "bucket long, slice long, totals binary")
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "totals")))
-    return totals.groupBy("slice").agg(in_order["totals"].alias(name))
-
-
-def _add_up(rows: Iterator[dict]) -> Iterator[tuple]:
-    rows = list(rows)
-    hashes = [np.cumsum(_unpack(row["steps"])) for row in rows]
-    _, which = np.unique(np.concatenate(hashes), return_inverse=True)
-    totals = np.bincount(which, np.concatenate([_unpack(row["amounts"]) for row in rows]))[which]
-    for row, own in zip(rows, np.split(totals, np.cumsum([len(part) for part in hashes]))):
-        yield row["bucket"], row["slice"], _pack(own)
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Small numbers compress well once their bytes are grouped by significance."""
-    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<u8").ravel()
+    buckets = max(size // _HASHES_PER_BUCKET, slices.sparkSession.sparkContext.defaultParallelism)
+    width = np.uint64(max((2**bits - 1) // buckets, 1))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in python_values(batch)):
+            (hashes, amounts), note = count(row)
+            if not len(hashes):
+                continue
+            bucket_of, within = np.divmod(hashes, width)
+            starts = np.flatnonzero(np.append(True, bucket_of[1:] != bucket_of[:-1]))
+            # Any one row can carry the note, as long as the slices do not all pick the same bucket.
+            notes = [None] * len(starts)
+            notes[hash((row["slice"],)) % len(starts)] = note
+            yield pa.record_batch(
+                {
+                    "bucket": bucket_of[starts].astype(np.int64),
+                    "slice": np.full(len(starts), row["slice"], np.int64),
+                    "note": pa.array(notes, pa.binary()),
+                    **pack_sorted(within, starts),
+                    "amounts": pack_small(amounts, starts),
+                }
+            )
+
+    dealt = map_batches(slices, deal, _DEALT).repartition(tasks, "bucket")
+    added = dealt.groupBy("bucket").applyInArrow(_add_up, _ADDED).repartition(tasks, "slice")
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "totals")))["totals"]
+    return added.groupBy("slice").agg(
+        in_order.alias("totals"),
+        F.sum("repeats").alias("repeats"),
+        F.first("note", ignorenulls=True).alias("note"),
+    )
+
+
+def totals_of(hashes: np.ndarray, totals: list[bytes] | None) -> np.ndarray:
+    """The total of each of `hashes`: all that a slice counted, in any order and however often."""
+    return unpack_small(totals or [])[np.unique(hashes, return_inverse=True)[1]]
+
+
+def _add_up(bucket: pa.Table) -> pa.Table:
+    hashes, starts = unpack_sorted(bucket)
+    _, which = np.unique(hashes, return_inverse=True)
+    totals = np.bincount(which, unpack_small(bucket["amounts"].to_pylist()))[which]
+    added = bucket.select(["bucket", "slice", "note"])
+    added = added.append_column("totals", pack_small(totals, starts))
+    return added.append_column("repeats", [np.add.reduceat(totals > 1, starts, dtype=np.int64)])

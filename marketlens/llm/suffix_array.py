@@ -9,22 +9,26 @@ def suffix_array(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts of all suffixes in sorted order, and each one's overlap with the one before.
 
     The last token must occur nowhere else. Suffixes are ranked by their first 1, 2, 4, ... tokens
-    until all differ (Manber and Myers, 1993). The ranks of each pass then give one bit of the
-    overlaps.
+    until all differ (Manber and Myers, 1993), and each pass sorts only those that are still tied
+    (Larsson and Sadakane, 2007). The ranks of each pass then give one bit of the overlaps.
     """
     size = len(tokens)
-    ranks = [np.unique(tokens, return_inverse=True)[1].astype(np.int32)]
-    while ranks[-1].max() < size - 1:
-        width = 2 ** (len(ranks) - 1)
-        pairs = ranks[-1].astype(np.int64) * size
-        pairs[:-width] += ranks[-1][width:]
-        ranks.append(np.unique(pairs, return_inverse=True)[1].astype(np.int32))
-    order = np.empty(size, np.int32)
-    order[ranks.pop()] = np.arange(size)
+    order = np.argsort(tokens)
+    tied, keys = np.arange(size), tokens[order]
+    rank, passes = np.empty(size, np.int32), []
+    while not (differs := np.append(True, keys[1:] != keys[:-1])).all():
+        rank[order[tied]] = np.maximum.accumulate(tied * differs)
+        width = 2 ** len(passes)
+        passes.append((width, rank.copy(), tied[~differs].astype(np.int32)))
+        tied = tied[~(differs & np.append(differs[1:], True))]
+        starts = order[tied]
+        keys = rank[starts].astype(np.int64) * size + rank[starts + width]
+        by_key = np.argsort(keys)
+        order[tied], keys = starts[by_key], keys[by_key]
     overlaps = np.zeros(size, np.int32)
-    while ranks:
-        rank, known = ranks.pop(), overlaps[1:]
-        known += (rank[order[:-1] + known] == rank[order[1:] + known]) * np.int32(2 ** len(ranks))
+    for width, rank, alike in reversed(passes):
+        known = overlaps[alike]
+        overlaps[alike] += width * (rank[order[alike - 1] + known] == rank[order[alike] + known])
     return order, overlaps
 
 
@@ -50,9 +54,10 @@ class Repeats:
             visits[np.diff(visits, prepend=-1) > 0], len(streams)
         )
 
-    def holders(self) -> tuple[np.ndarray, np.ndarray]:
-        """One start of each distinct run of `min_tokens` tokens, and how many streams hold it."""
-        return self._order[np.diff(self._runs, prepend=-1) > 0], np.bincount(self._visited_runs)
+    def holders(self, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One start of each distinct run, and how many of the `counted` streams hold it."""
+        starts = self._order[np.diff(self._runs, prepend=-1) > 0]
+        return starts, np.bincount(self._visited_runs, counted[self._visitors])
 
     def covered(self, counted: np.ndarray, min_streams: float) -> np.ndarray:
         """Whether each token lies in a repeat that `min_streams` of the `counted` streams hold."""

@@ -42,3 +42,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_by(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `materialize`, but results with equally many `buckets` join on `key` with no shuffle."""
+    spark, name = rows.sparkSession, f"marketlens_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    # Only tables have buckets. This one is external, so its files outlast its name in the catalog.
+    rows.write.bucketBy(buckets, key).saveAsTable(
+        name, "parquet", path=scratch_folder(spark, "rows"), compression="zstd"
+    )
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

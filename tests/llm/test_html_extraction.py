@@ -1,15 +1,17 @@
 """The sites and pages here are made up."""
 
+import json
 import os
 
 import numpy as np
 import pytest
 
-from marketlens.llm.html_blocks import read_blocks
+from marketlens.llm.html_article import article_blocks
+from marketlens.llm.html_blocks import layout_of, read_blocks, restore_blocks
 from marketlens.llm.html_extraction import extract_main_text
 from marketlens.llm.suffix_array import Repeats, suffix_array
 from tests.llm.prose import prose, with_clashes
-from tests.support import frame, rows_of
+from tests.support import frame, measured, rows_of
 
 PAGES = "page_id long, url string, html string"
 
@@ -139,3 +141,24 @@ def test_repeats_are_counted_over_the_whole_host(spark, pages_per_slice):
 def test_repeats_are_found_between_very_large_pages(spark):
     pages = [boxed(at, prose("notice", 15), script="x" * 2_100_000) for at in range(2)]
     assert extract(spark, pages) == [prose(0), prose(1)]
+
+
+def test_only_hashes_are_shuffled_and_never_the_text(spark, large_data_plans):
+    # Long random words do not compress, and make few runs.
+    chance = np.random.default_rng(0)
+    articles = [chance.bytes(50_000).hex(" ", 500) for _ in range(40)]
+    pages = [("http://site.test/", f"<div>Home News</div><p>{text}") for text in articles]
+    tables = spark.catalog.listTables()
+    with measured(spark) as work:
+        assert extract(spark, pages) == articles
+    assert 0 < work["bytes_shuffled"] < sum(map(len, articles)) / 20
+    assert spark.catalog.listTables() == tables
+
+
+def test_stored_blocks_are_judged_like_parsed_ones_however_deep_they_lie():
+    story = "<article><h1>Title</h1><p>Body<article>Talk</article></article>"
+    parsed = read_blocks(f"<nav>Menu</nav>{'<div>' * 50_000}{story}<p><a href=/>More</a>")
+    layout = json.loads(json.dumps(layout_of(parsed)))
+    restored = restore_blocks(layout, (block.text for block in parsed))
+    assert layout_of(restored) == layout_of(parsed)
+    assert [it.text for it in article_blocks(restored, [False] * 5)] == ["Title", "Body"]
