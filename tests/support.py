@@ -2,9 +2,11 @@
 
 import math
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -47,7 +49,14 @@ def measured(spark):
     tracker = spark.sparkContext.statusTracker()
     jobs = range(first_job, context.dagScheduler().numTotalJobs())
     stage_ids = {stage for job in map(tracker.getJobInfo, jobs) if job for stage in job.stageIds}
-    stages = [context.statusStore().lastStageAttempt(stage) for stage in stage_ids]
+    stages = []
+    for stage in stage_ids:
+        try:
+            stages.append(context.statusStore().lastStageAttempt(stage))
+        except Py4JJavaError as error:
+            # A long session forgets skipped stages first, however recent. They did no work.
+            if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
+                raise
     work["jobs"] = len(jobs)
     work["rows_read"] = sum(stage.inputRecords() for stage in stages)
     work["bytes_shuffled"] = sum(stage.shuffleWriteBytes() for stage in stages)
@@ -101,7 +110,7 @@ def assert_same_rows(actual, expected):
 def assert_matches_sql(result, sql, folder):
     """The same column names, types and rows as `sql` gives in DuckDB over a folder of tables."""
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in {*TABLES, *(path.stem for path in Path(folder).glob("*.parquet"))}:
             database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         columns = [column[:2] for column in database.execute(f"DESCRIBE {sql}").fetchall()]
         expected = database.execute(sql).fetchall()
