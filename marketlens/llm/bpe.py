@@ -10,13 +10,14 @@ looks them up; it merges nothing. No text is shuffled.
 import base64
 import json
 from collections.abc import Callable, Iterator, Mapping
-from itertools import pairwise
+from itertools import pairwise, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,11 @@ from marketlens.workspace import materialize
 # Longer words stay out of the table, which bounds the size of its rows.
 _MAX_TABLE_WORD_BYTES = 32
 
-_BYTES_AT_A_TIME = 10_000_000
+# Cutting a text takes many times its size, and a reused Python worker keeps what it once took.
+_BYTES_AT_A_TIME = 2_000_000
+
+# The seed of Spark's `xxhash64`.
+_HASH_SEED = 42
 
 # Spark searches a map from one end, so the rank map is hashed into a prime number of small ones.
 _BUCKETS = 8191
@@ -132,15 +137,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_words: int = 1_000_000
     frequent = _frequent_words(texts.select("text"), table_words)
     folded = materialize(frequent.select("word", vocabulary.encode("word").alias("ids")))
     # Executors fetch the table as one file, so that it never passes through this process's memory.
-    (table_file,) = materialize(folded.coalesce(1)).inputFiles()
+    table_file = _write_word_table(folded)
     docs.sparkSession.sparkContext.addFile(table_file)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = None
         for part in text_slices(batches, _BYTES_AT_A_TIME):
             if table is None:
-                fetched = SparkFiles.get(table_file.rpartition("/")[2])
-                table = pq.ParquetFile(fetched).read(use_threads=False)
+                table = _WordTable(SparkFiles.get(table_file.rpartition("/")[2]))
             yield _look_up(part, table)
 
     def spliced(encoder: Encoder) -> Column:
@@ -216,11 +220,42 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted.filter(pc.less_equal(pc.binary_length(words), _MAX_TABLE_WORD_BYTES))
 
 
-def _look_up(docs: pa.RecordBatch, table: pa.Table) -> pa.RecordBatch:
+def _write_word_table(folded: DataFrame) -> str:
+    """Save each `word` with its `ids` in one file, ordered by hash, and return the file's path."""
+    hashed = folded.withColumn("hash", F.xxhash64("word"))
+    (table_file,) = materialize(hashed.coalesce(1).sortWithinPartitions("hash")).inputFiles()
+    return table_file
+
+
+class _WordTable:
+    """The frequent words, searched by their ordered hashes, so that a task builds no index."""
+
+    def __init__(self, path: str):
+        def column(name: str, kind: pa.DataType) -> pa.Array:
+            parts = pq.ParquetFile(path).iter_batches(columns=[name], use_threads=False)
+            values = pa.chunked_array([part[name].cast(kind) for part in parts], kind)
+            return values.combine_chunks()
+
+        self._ids = column("ids", pa.list_(pa.int32()))
+        self._words = column("word", pa.binary())
+        self._hashes = column("hash", pa.int64()).to_numpy()
+        pa.default_memory_pool().release_unused()
+
+    def ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word, or null unless the first entry with its hash is that very word."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.binary())
+        hashes = map(xxhash.xxh64_intdigest, np.asarray(distinct), repeat(_HASH_SEED))
+        found = np.searchsorted(self._hashes, np.fromiter(hashes, np.uint64).view(np.int64))
+        places = pa.array(found, mask=found == len(self._hashes))
+        places = pc.if_else(pc.equal(self._words.take(places), distinct), places, None)
+        return self._ids.take(places).take(coded.indices)
+
+
+def _look_up(docs: pa.RecordBatch, table: _WordTable) -> pa.RecordBatch:
     """Each document's `rare` words, and the `runs` of known ids before, between and after them."""
     words, bounds = cut_into_words(docs["text"])
-    places = pc.index_in(words, table["word"].combine_chunks().cast(words.type))
-    per_word = table["ids"].combine_chunks().cast(pa.list_(pa.int32())).take(places)
+    per_word = table.ids_of(words)
     rare = np.flatnonzero(per_word.is_null())
     rare_bounds = np.searchsorted(rare, bounds).astype(np.int32)
     run_bounds = per_word.offsets.take(np.sort(np.append(bounds, rare)))

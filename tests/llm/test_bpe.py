@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from itertools import pairwise
 
 import pyarrow as pa
@@ -6,6 +7,7 @@ import pytest
 
 from marketlens.llm import bpe
 from marketlens.llm.queries import RANK_FILE, tokenizer_path
+from marketlens.llm.tasks import map_batches
 from marketlens.llm.words import cut_into_words
 from tests.llm.prose import LANGUAGES, ODD_TEXTS, documents, prose, with_clashes
 from tests.support import frame, in_order, rows_of
@@ -42,6 +44,33 @@ def test_ids_are_exact_and_decode_to_the_text(spark, vocabulary, expected_ids, t
     assert rows_of(encoded.withColumn("back", vocabulary.decode("ids"))) == in_order(expected)
 
 
+def test_a_task_needs_less_than_twice_its_batch_in_working_memory(spark, vocabulary, monkeypatch):
+    text, peaks = prose(1, 1000), []
+    copies = 8_000_000 // len(text)
+    batch = pa.record_batch({"doc_id": range(copies), "text": [text] * copies})
+
+    def measuring(rows, process, schema):
+        tracemalloc.start()
+        try:
+            assert sum(map(len, process(iter([batch]))))
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+        return map_batches(rows, process, schema)
+
+    monkeypatch.setattr(bpe, "map_batches", measuring)
+    bpe.encode(documents(spark, [text]), vocabulary)
+    assert len(peaks) == 2 and max(peaks) < 2 * batch.nbytes
+
+
+def test_the_word_table_finds_all_its_words_and_no_others(spark):
+    known = {f" {'é' * (key % 20)}{key}": [key] * (1 + key % 3) for key in range(70_000)}
+    folded = frame(spark, "word string, ids array<int>", known.items())
+    table = bpe._WordTable(bpe._write_word_table(folded))
+    words = [*known, *(f"{word}?" for word in known), *known]
+    assert table.ids_of(pa.array(words)).to_pylist() == [known.get(word) for word in words]
+
+
 def test_no_documents_give_no_rows(spark, vocabulary):
     assert bpe.encode(documents(spark, []), vocabulary).count() == 0
 
